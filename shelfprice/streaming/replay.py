@@ -1,0 +1,82 @@
+"""Playing stored history through an incremental job, oldest rows first.
+
+This fills a new job's tables before it goes live, or rebuilds them after a change to its rules.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from shelfprice.sources.folders import Folder, Version, Versions
+from shelfprice.sources.inputs import read_stream
+
+DEFAULT_LOADS = 3
+
+
+class History(NamedTuple):
+    """Stored rows and the timestamp column that puts them in order."""
+
+    rows: DataFrame
+    time_column: str
+
+    def load_number(self, load_count: int) -> Column:
+        """Which of some similarly sized loads a row is in. Equal times are never split."""
+        time = F.unix_micros(self.time_column)
+        shares = [number / load_count for number in range(1, load_count + 1)]
+        bounds = self.rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
+        return sum(((time > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
+
+    def loads(self, load_count: int = DEFAULT_LOADS) -> list[DataFrame]:
+        """The rows as consecutive loads."""
+        number = self.load_number(load_count)
+        return [self.rows.where(number == load) for load in range(load_count)]
+
+
+def replay(
+    start: Callable[..., StreamingQuery],
+    folder: Folder,
+    *histories: History,
+    load_count: int = DEFAULT_LOADS,
+) -> None:
+    """Land each history as files, load by load, and run a streaming job after every load.
+
+    ``start`` gets one stream per history. The job ends after each load and is started afresh for
+    the next, from its checkpoint. A replay that was interrupted goes on where it stopped, and
+    one that is finished does nothing more.
+    """
+    landings = [
+        _Landing(folder / f"feed-{index}", history, load_count)
+        for index, history in enumerate(histories)
+    ]
+    for load in range(load_count):
+        for landing in landings:
+            landing.deliver(load)
+        start(*(landing.stream() for landing in landings)).awaitTermination()
+
+
+class _Landing:
+    """A folder into which one history's loads are moved, after being written in a single pass."""
+
+    def __init__(self, folder: Folder, history: History, load_count: int) -> None:
+        def write(new: Version) -> None:
+            numbered = history.rows.withColumn("load", history.load_number(load_count))
+            numbered.write.partitionBy("load").parquet(new.path)
+
+        prepared = Versions(folder / "prepared")
+        self._waiting = Folder(folder.spark, (prepared.newest() or prepared.publish(write)).path)
+        self._schema = history.rows.schema
+        self._landed = folder / "landed"
+        self._landed.create()
+
+    def deliver(self, load: int) -> None:
+        files = self._waiting / f"load={load}"
+        if files.exists():
+            files.move_to(self._landed / f"load-{load}")
+
+    def stream(self) -> DataFrame:
+        return read_stream(self._landed.spark, self._schema, self._landed.path)
