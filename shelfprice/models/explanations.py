@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,10 +19,9 @@ from shelfprice.operators.features import FEATURES
 cloudpickle.register_pickle_by_value(shapley)
 
 
-def saved_leaves(spark: SparkSession, regressor_dir: str) -> list[Leaf]:
+def saved_leaves(spark: SparkSession, regressor_dir: str, weights: Sequence[float]) -> list[Leaf]:
     """The leaves of a saved regressor. Their number follows its settings and not the data."""
     nodes = spark.read.parquet(f"{regressor_dir}/data").select("treeID", "nodeData.*")
-    weights = spark.read.parquet(f"{regressor_dir}/treesMetadata").select("treeID", "weights")
     trees: dict[int, dict[int, Node]] = defaultdict(dict)
     for tree, node, *fields in nodes.select(
         "treeID",
@@ -34,9 +34,7 @@ def saved_leaves(spark: SparkSession, regressor_dir: str) -> list[Leaf]:
         F.get("split.leftCategoriesOrThreshold", 0),
     ).collect():
         trees[tree][node] = Node(*fields)
-    return [
-        leaf for tree, weight in sorted(weights.collect()) for leaf in tree_leaves(trees[tree], weight)
-    ]
+    return [leaf for n, weight in enumerate(weights) for leaf in tree_leaves(trees[n], weight)]
 
 
 def explain(scored: DataFrame, leaves: list[Leaf], reasons: int = 3) -> DataFrame:

@@ -41,18 +41,21 @@ def ingest_expiry_changes(
 def ingest_new_price_batches(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load price files in runs that each take only what is new; return totals per batch."""
-    warehouse = Warehouse(spark, output_dir)
-    bronze = _stream_to_bronze(Inputs(spark, data_dir), warehouse, PRICE_CONDITIONS)
-    return prices.control_totals(bronze)
+    """Load price files in runs that each take only what is new, and total each batch.
+
+    The totals are taken after a closing run, which finds nothing left and adds nothing.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    _stream_to_bronze(inputs, warehouse, PRICE_CONDITIONS)
+    return prices.control_totals(_stream_to_bronze(inputs, warehouse, PRICE_CONDITIONS))
 
 
 def current_stock(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the stock changes, load by load, into the stored level of every storage location."""
-    warehouse = Warehouse(spark, output_dir)
+    table = Warehouse(spark, output_dir).newest_changes(LOCATIONS)
     for load in History(Inputs(spark, data_dir).read(STOCK_CHANGES), "ingest_ts").loads():
-        merge_changes(warehouse, LOCATIONS, load)
-    return drop_tombstones(warehouse.newest_changes(LOCATIONS).read()).drop("cdc_op")
+        merge_changes(table, LOCATIONS, load)
+    return drop_tombstones(table.read()).drop("cdc_op")
 
 
 def current_expiry(spark: SparkSession, data_dir: str) -> DataFrame:

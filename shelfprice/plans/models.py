@@ -181,9 +181,10 @@ def explain_markdowns(
 ) -> DataFrame:
     """Each item's SHAP values, and its three strongest reasons in French and Dutch."""
     store = trained_store(spark, data_dir, model_dir, boosting)
-    leaves = explanations.saved_leaves(spark, store.saved_regressor().path)
+    models, saved = store.load(), store.saved_regressor()
+    leaves = explanations.saved_leaves(spark, saved.path, models.regressor.treeWeights)
     items = Inputs(spark, data_dir).read(INVENTORY_FEATURES)
-    return explanations.explain(scoring.score_items(items, store.load()), leaves)
+    return explanations.explain(scoring.score_items(items, models), leaves)
 
 
 def trained_store(

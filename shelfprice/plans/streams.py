@@ -13,10 +13,11 @@ from shelfprice.models.boosting import Boosting
 from shelfprice.operators.decisions import queued_approvals
 from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.plans.models import trained_store
+from shelfprice.session import checkpointed
 from shelfprice.sources import schemas
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.warehouse import Warehouse
-from shelfprice.streaming import approvals, inventory, sales, scores
+from shelfprice.streaming import approvals, inventory, reply_watch, sales, scores
 from shelfprice.streaming.replay import History, replay
 
 __all__ = [
@@ -103,14 +104,15 @@ def stream_reply_watch(
 ) -> DataFrame:
     """Match queued requests with ERP replies, and flag those unanswered for 30 seconds."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    requests = queued_approvals(inputs.read(schemas.DECISION_EVENTS))
+    requests = checkpointed(queued_approvals(inputs.read(schemas.DECISION_EVENTS)))
+    replies = inputs.read(schemas.ERP_REPLIES).drop("reply_body")
     replay(
-        partial(approvals.start_reply_watch, warehouse),
+        partial(reply_watch.start_reply_watch, warehouse),
         warehouse.replay_folder("reply_watch"),
         History(requests, "ts"),
-        History(inputs.read(schemas.ERP_REPLIES), "reply_ts"),
+        History(replies, "reply_ts"),
     )
-    return approvals.settle_reply_watch(warehouse, requests)
+    return reply_watch.settle(warehouse, requests, replies)
 
 
 def stream_sales_velocity(

@@ -151,7 +151,7 @@ class Warehouse:
         self.retries = VersionedTable(erp / "retries", _RETRIES)
         self.write_back_failures = VersionedTable(erp / "failures", _WRITE_BACK_FAILURES)
         self.overdue_requests = VersionedTable(erp / "overdue", _DECISION)
-        self.reply_matches = erp / "reply_matches"
+        self.reply_watch = erp / "reply_watch"
 
         features = self.folder / "features"
         self.items = VersionedTable(
@@ -174,10 +174,13 @@ class Warehouse:
         """The bronze copy of a feed from which the last daily refresh was made."""
         return VersionedTable(self.bronze.folder / "snapshots" / table.name, table.schema)
 
-    def newest_changes(self, feed: ChangeFeed) -> VersionedTable:
-        """The newest change of every storage location or bin, deletes included."""
-        folder = self.folder / "silver" / feed.name
-        return VersionedTable(folder, _NEWEST_CHANGES[feed], ERP_ITEM_STORE)
+    def newest_changes(self, feed: ChangeFeed, job: str | None = None) -> VersionedTable:
+        """The newest change of every storage location or bin, deletes included.
+
+        A streaming ``job`` has a copy of its own, so that several can follow one feed at a time.
+        """
+        folder = self.stream_folder(job) if job else self.folder / "silver"
+        return VersionedTable(folder / feed.name, _NEWEST_CHANGES[feed], ERP_ITEM_STORE)
 
     def recommendations(self, day: date) -> VersionedTable:
         """One date's part of the gold table. Replacing it leaves all other dates alone."""

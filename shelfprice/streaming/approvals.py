@@ -1,31 +1,16 @@
-"""Deciding approvals as they arrive, and watching for the ERP's answers."""
+"""Deciding approvals as they arrive."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfprice.functions.dates import instant
 from shelfprice.operators import decisions
-from shelfprice.operators.keys import ITEM_STORE
-from shelfprice.sources.tables import no_rows
 from shelfprice.sources.warehouse import Warehouse
-from shelfprice.streaming.running import resumable, start_merging
-
-# The ERP is expected to answer a request within this time.
-REPLY_DEADLINE = timedelta(seconds=30)
-
-ANSWERED = "answered"
-OVERDUE = "overdue"
-WAITING = "waiting"
-
-_REQUEST = ("decision_id", *ITEM_STORE, "ts")
-_MATCHES = """
-    decision_id bigint, item_id string, store_id string, ts timestamp, reply_id bigint,
-    reply_ts timestamp, status string"""
+from shelfprice.streaming.running import start_merging
 
 
 def decide_new_requests(warehouse: Warehouse, events: DataFrame) -> None:
@@ -48,67 +33,5 @@ def start_deciding(
     warehouse: Warehouse, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``warehouse.approvals`` current from the stream of decision events."""
-    progress = warehouse.stream_folder("approvals")
-    return start_merging(events, lambda batch: decide_new_requests(warehouse, batch), progress, every)
-
-
-def start_reply_watch(
-    warehouse: Warehouse,
-    requests: DataFrame,
-    replies: DataFrame,
-    every: str | None = None,
-    disorder: str = "2 minutes",
-) -> StreamingQuery:
-    """Match queued requests with their timely replies, holding each only until its deadline.
-
-    Each stream may be out of order by ``disorder``. Once both have passed a request's deadline
-    without a reply, the request appears in the ``status=overdue`` folder of the matches.
-    """
-    asked = requests.select(*_REQUEST).withWatermark("ts", disorder)
-    answers = replies.select(
-        F.col("decision_id").alias("answers_id"), "reply_id", "reply_ts"
-    ).withWatermark("reply_ts", disorder)
-    timely = (F.col("answers_id") == F.col("decision_id")) & F.col("reply_ts").between(
-        F.col("ts"), F.col("ts") + REPLY_DEADLINE
-    )
-    status = F.when(F.col("reply_id").isNull(), OVERDUE).otherwise(ANSWERED)
-    matches = asked.join(answers, timely, "left").select(
-        *_REQUEST, "reply_id", "reply_ts", status.alias("status")
-    )
-    writer = resumable(matches, warehouse.stream_folder("reply_watch"), every)
-    return writer.start(warehouse.reply_matches.path, "parquet", partitionBy="status")
-
-
-def reply_matches(warehouse: Warehouse) -> DataFrame:
-    """What the reply watch has written: a row per timely reply, and one per overdue request."""
-    if not warehouse.reply_matches.exists():
-        return no_rows(warehouse.spark, _MATCHES)
-    return warehouse.spark.read.schema(_MATCHES).parquet(warehouse.reply_matches.path)
-
-
-def settle_reply_watch(
-    warehouse: Warehouse, requests: DataFrame, as_of: datetime | None = None
-) -> DataFrame:
-    """Every request's standing, which also replaces the managers' list of overdue ones.
-
-    The watch needs later rows to learn that a deadline has passed, so it can't flag the very
-    last requests, nor any while the ERP is silent. This goes by the clock instead: a request is
-    ``waiting`` if its deadline is not before ``as_of``. Without ``as_of``, none is.
-    """
-    answers = (
-        reply_matches(warehouse)
-        .where(F.col("status") == ANSWERED)
-        .groupBy("decision_id")
-        .agg(F.count_distinct("reply_id").alias("replies"), F.min("reply_ts").alias("first_reply_ts"))
-    )
-    status = F.when(F.col("replies") > 0, ANSWERED)
-    if as_of:
-        status = status.when(F.col("ts") + REPLY_DEADLINE >= instant(as_of), WAITING)
-    standing = requests.join(answers, "decision_id", "left").select(
-        *_REQUEST,
-        F.coalesce("replies", F.lit(0)).alias("timely_replies"),
-        "first_reply_ts",
-        status.otherwise(OVERDUE).alias("status"),
-    )
-    warehouse.overdue_requests.replace(standing.where(F.col("status") == OVERDUE))
-    return standing
+    merge = partial(decide_new_requests, warehouse)
+    return start_merging(events, merge, warehouse.stream_folder("approvals"), every)

@@ -18,18 +18,20 @@ from shelfprice.operators import ledger, prices, pricing
 from shelfprice.operators.changes import BINS, LOCATIONS, ChangeFeed, newest_changes
 from shelfprice.operators.keys import ERP_ITEM_STORE, ITEM_STORE
 from shelfprice.session import concurrently
-from shelfprice.sources.folders import Versions
+from shelfprice.sources.tables import VersionedTable
 from shelfprice.sources.warehouse import Warehouse
-from shelfprice.streaming.running import start_merging
+from shelfprice.streaming.running import move_clock, start_merging
 
 
-def merge_changes(warehouse: Warehouse, feed: ChangeFeed, changes: DataFrame) -> DataFrame:
-    """Merge a load into the stored newest changes, in any order and any number of times.
+def merge_changes(
+    table: VersionedTable, feed: ChangeFeed, changes: DataFrame, scope: DataFrame | None = None
+) -> DataFrame:
+    """Merge a load into a table of newest changes, in any order and any number of times.
 
-    Returns all stored rows, deletes included, of the items and stores that the load mentions.
+    Returns all stored rows, deletes included, of the items and stores in ``scope``. That must
+    cover the load, and by default is the load.
     """
-    table = warehouse.newest_changes(feed)
-    stored = table.read_keys(changes)
+    stored = table.read_keys(changes if scope is None else scope)
     return table.upsert(newest_changes(stored.unionByName(changes.select(stored.columns)), feed))
 
 
@@ -37,81 +39,71 @@ def start_stock_on_hand(
     warehouse: Warehouse, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``warehouse.stock_on_hand`` current from the stock change stream."""
+    job = "stock_on_hand"
 
     def merge(batch: DataFrame) -> None:
-        locations = merge_changes(warehouse, LOCATIONS, batch)
+        locations = merge_changes(warehouse.newest_changes(LOCATIONS, job), LOCATIONS, batch)
         warehouse.stock_on_hand.upsert(ledger.stock_on_hand(locations), _item_stores(locations))
 
-    return start_merging(changes, merge, warehouse.stream_folder("stock_on_hand"), every)
+    return start_merging(changes, merge, warehouse.stream_folder(job), every)
 
 
 def start_earliest_expiry(
     warehouse: Warehouse, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``warehouse.earliest_expiry`` current from the bin change stream."""
+    job = "earliest_expiry"
 
     def merge(batch: DataFrame) -> None:
-        bins = merge_changes(warehouse, BINS, batch)
+        bins = merge_changes(warehouse.newest_changes(BINS, job), BINS, batch)
         warehouse.earliest_expiry.upsert(ledger.earliest_expiry(bins), _item_stores(bins))
 
-    return start_merging(changes, merge, warehouse.stream_folder("earliest_expiry"), every)
+    return start_merging(changes, merge, warehouse.stream_folder(job), every)
 
 
 class LiveMarkdowns:
-    """Keeps the ledger and the day's recommendations current between refreshes.
+    """Keeps the ledger and the day's recommendations current, in place of the daily refresh.
 
-    Prices age without any change arriving. So the job works at a fixed ``as_of``, and is started
-    again with a later one, at least daily, which reprices everything that it has received.
+    The job works at a fixed ``as_of``. Start it again with a later one at least daily, which
+    rereads the prices and reprices everything that it has received.
     """
 
+    _JOB = "markdowns"
+
     def __init__(self, warehouse: Warehouse, conditions: DataFrame, as_of: datetime) -> None:
         self.warehouse = warehouse
         self.conditions = conditions
         self.as_of = in_utc(as_of)
         self.recommendations = warehouse.recommendations(business_day(as_of))
-        self._progress = warehouse.stream_folder("markdowns")
-        self._refreshes = Versions(self._progress / "refreshes")
+        self._stored = {feed: warehouse.newest_changes(feed, self._JOB) for feed in (LOCATIONS, BINS)}
 
     def start(self, stock: DataFrame, expiry: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow both change streams in one query, so that every table has a single writer."""
-        last_refresh = self._refreshes.newest()
-        if not last_refresh or last_refresh.notes["as_of"] != self.as_of.isoformat():
-            self.refresh()
+        progress = self.warehouse.stream_folder(self._JOB)
+        move_clock(progress, self.as_of, self.refresh)
         both = stock.withColumn("feed", F.lit(LOCATIONS.name)).unionByName(
             expiry.withColumn("feed", F.lit(BINS.name)), allowMissingColumns=True
         )
-        return start_merging(both, self._merge, self._progress, every)
+        return start_merging(both, self._merge, progress, every)
 
     def refresh(self) -> None:
         """Reread the prices and rebuild both tables in full. The stream must not be running."""
-        self._refreshes.publish(lambda new: self._rebuild(), as_of=self.as_of.isoformat())
-
-    def _rebuild(self) -> None:
         warehouse = self.warehouse
-        book = prices.price_book(self.conditions, business_day(self.as_of))
-        rows = self._ledger(
-            warehouse.newest_changes(LOCATIONS).read(),
-            warehouse.newest_changes(BINS).read(),
-            warehouse.price_book.replace(book),
-        )
-        self.recommendations.replace(pricing.recommend(warehouse.ledger.replace(rows)))
+        today = business_day(self.as_of)
+        book = warehouse.price_book.replace(prices.price_book(self.conditions, today))
+        if warehouse.ledger.exists() or self.recommendations.exists():
+            rows = self._ledger(*(table.read() for table in self._stored.values()), book)
+            self.recommendations.replace(pricing.recommend(warehouse.ledger.replace(rows)))
 
     def _merge(self, batch: DataFrame) -> None:
-        warehouse = self.warehouse
-        concurrently(
-            batch.sparkSession,
-            [
-                partial(merge_changes, warehouse, feed, batch.where(F.col("feed") == feed.name))
-                for feed in (LOCATIONS, BINS)
-            ],
-        )
-        touched = _item_stores(batch)
-        rows = self._ledger(
-            warehouse.newest_changes(LOCATIONS).read_keys(batch),
-            warehouse.newest_changes(BINS).read_keys(batch),
-            warehouse.price_book.read_keys(touched),
-        )
-        changed = warehouse.ledger.upsert(rows, touched)
+        merges = [
+            partial(merge_changes, table, feed, batch.where(F.col("feed") == feed.name), batch)
+            for feed, table in self._stored.items()
+        ]
+        locations, bins = concurrently(batch.sparkSession, merges)
+        touched = _item_stores(locations)
+        rows = self._ledger(locations, bins, self.warehouse.price_book.read_keys(touched))
+        changed = self.warehouse.ledger.upsert(rows, touched)
         self.recommendations.upsert(pricing.recommend(changed), touched)
 
     def _ledger(self, locations: DataFrame, bins: DataFrame, book: DataFrame) -> DataFrame:

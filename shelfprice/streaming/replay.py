@@ -15,8 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfprice.sources.folders import Folder, Version, Versions
 from shelfprice.sources.inputs import read_stream
 
-DEFAULT_LOADS = 3
-
 
 class History(NamedTuple):
     """Stored rows and the timestamp column that puts them in order."""
@@ -31,32 +29,35 @@ class History(NamedTuple):
         bounds = self.rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
         return sum(((time > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
 
-    def loads(self, load_count: int = DEFAULT_LOADS) -> list[DataFrame]:
-        """The rows as consecutive loads."""
+    def loads(self, load_count: int = 2) -> list[DataFrame]:
+        """The rows as consecutive loads for a batch job, which must bear getting a load twice.
+
+        The last one does come twice, as it would after a run whose success went unreported.
+        """
         number = self.load_number(load_count)
-        return [self.rows.where(number == load) for load in range(load_count)]
+        return [self.rows.where(number == load) for load in (*range(load_count), load_count - 1)]
 
 
 def replay(
     start: Callable[..., StreamingQuery],
     folder: Folder,
     *histories: History,
-    load_count: int = DEFAULT_LOADS,
+    load_count: int = 3,
 ) -> None:
     """Land each history as files, load by load, and run a streaming job after every load.
 
     ``start`` gets one stream per history. The job ends after each load and is started afresh for
     the next, from its checkpoint. A replay that was interrupted goes on where it stopped, and
-    one that is finished does nothing more.
+    one that is finished runs the job once with nothing new.
     """
     landings = [
         _Landing(folder / f"feed-{index}", history, load_count)
         for index, history in enumerate(histories)
     ]
     for load in range(load_count):
-        for landing in landings:
-            landing.deliver(load)
-        start(*(landing.stream() for landing in landings)).awaitTermination()
+        delivered = [landing.deliver(load) for landing in landings]
+        if any(delivered) or load == load_count - 1:
+            start(*(landing.stream() for landing in landings)).awaitTermination()
 
 
 class _Landing:
@@ -73,10 +74,12 @@ class _Landing:
         self._landed = folder / "landed"
         self._landed.create()
 
-    def deliver(self, load: int) -> None:
+    def deliver(self, load: int) -> bool:
         files = self._waiting / f"load={load}"
-        if files.exists():
-            files.move_to(self._landed / f"load-{load}")
+        if not files.exists():
+            return False
+        files.move_to(self._landed / f"load-{load}")
+        return True
 
     def stream(self) -> DataFrame:
         return read_stream(self._landed.spark, self._schema, self._landed.path)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfprice.sources.folders import Folder
+from shelfprice.sources.folders import Folder, Versions
 
 
 def resumable(rows: DataFrame, progress: Folder, every: str | None) -> DataStreamWriter:
@@ -22,3 +23,14 @@ def start_merging(
 ) -> StreamingQuery:
     """Hand every micro-batch to ``merge``, which may see a batch again after a failure."""
     return resumable(rows, progress, every).foreachBatch(lambda batch, _: merge(batch)).start()
+
+
+def move_clock(progress: Folder, clock: date, refresh: Callable[[], object]) -> None:
+    """Call ``refresh`` unless the job's tables were last refreshed for this date or instant.
+
+    Prices and rates age without any row arriving, and a batch renews only what it mentions.
+    """
+    refreshes = Versions(progress / "refreshes")
+    last = refreshes.newest()
+    if not last or last.notes["clock"] != clock.isoformat():
+        refreshes.publish(lambda new: refresh(), clock=clock.isoformat())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from shelfprice.operators import sales
 from shelfprice.operators.joins import lookup
 from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.sources.warehouse import Warehouse
-from shelfprice.streaming.running import start_merging
+from shelfprice.streaming.running import move_clock, start_merging
 
 
 def count_till_lines(warehouse: Warehouse, till_lines: DataFrame, today: date) -> None:
@@ -34,16 +35,16 @@ def count_till_lines(warehouse: Warehouse, till_lines: DataFrame, today: date) -
     warehouse.sales_rates.upsert(sales.current_rates(daily, today))
 
 
-def refresh_rates(warehouse: Warehouse, today: date) -> DataFrame:
-    """Move every rate to a new date, also for items that haven't sold since."""
-    return warehouse.sales_rates.replace(sales.current_rates(warehouse.daily_sales.read(), today))
-
-
 def start_sales_rates(
     warehouse: Warehouse, till_lines: DataFrame, today: date, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``warehouse.sales_rates`` current. For a new date, stop and ``refresh_rates`` first."""
+    """Keep ``warehouse.sales_rates`` current. Starting on a new date moves every rate to it."""
+
+    def refresh() -> None:
+        if warehouse.daily_sales.exists():
+            warehouse.sales_rates.replace(sales.current_rates(warehouse.daily_sales.read(), today))
+
     progress = warehouse.stream_folder("sales_rates")
-    return start_merging(
-        till_lines, lambda batch: count_till_lines(warehouse, batch, today), progress, every
-    )
+    move_clock(progress, today, refresh)
+    merge = partial(count_till_lines, warehouse, today=today)
+    return start_merging(till_lines, merge, progress, every)
