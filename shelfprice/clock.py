@@ -45,6 +45,11 @@ class DateRange:
         """The ``days`` dates up to and including ``last``."""
         return cls(last - timedelta(days=days - 1), last)
 
+    def weeks(self) -> list[DateRange]:
+        """The same dates, seven at a time."""
+        starts = list(self)[::7]
+        return [DateRange(first, min(first + timedelta(days=6), self.last)) for first in starts]
+
     def __iter__(self) -> Iterator[date]:
         for offset in range((self.last - self.first).days + 1):
             yield self.first + timedelta(days=offset)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -26,6 +27,9 @@ STACKED_FEATURES = (*FEATURES, "expiry_risk")
 # off, needs nothing learned from the data, and works for a feature that is never known.
 MISSING = -1e30
 
+# Every level of every tree is a Spark job, whose tasks aren't worth starting for fewer rows.
+_MIN_EXAMPLES_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -124,13 +128,16 @@ def predicted_label() -> Column:
 def _fit(estimator: Estimator, examples: DataFrame) -> Any:
     # MLlib passes over its input several times before it caches anything.
     stored = checkpointed(examples)
-    if stored.isEmpty():
+    example_count = stored.count()
+    if not example_count:
         raise EmptyInputError("there are no labelled rows to fit a model on")
-    return estimator.fit(stored)
+    return estimator.fit(stored.coalesce(ceil(example_count / _MIN_EXAMPLES_PER_TASK)))
 
 
 def _with_output(
     rows: DataFrame, model: Model, names: Sequence[str], name: str, output: Column
 ) -> DataFrame:
     scored = model.transform(rows.withColumn("features", array_to_vector(feature_array(names))))
-    return scored.select(*(kept for kept in rows.columns if kept != name), output.alias(name))
+    # A filter on a plain column would be pushed down, with one more model call for each mention.
+    computed_once = F.explode(F.array(output))
+    return scored.select(*rows.drop(name).columns, computed_once.alias(name))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfprice.clock import DateRange
 from shelfprice.functions.dates import first_refresh_date
 from shelfprice.operators.history import greatest_by_date
+from shelfprice.operators.keys import key_hash
 
 DELETE = "D"
 
@@ -48,8 +49,8 @@ def newest_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     Deletes are kept, so that the result can be merged with later loads without a late update
     reviving a deleted key.
     """
-    newest = _images(changes, feed).groupBy(*feed.key).agg(F.max("image").alias("image"))
-    return _unpacked(newest, feed)
+    by_key = _images(changes, feed).groupBy(key_hash(feed.key), *feed.key)
+    return _unpacked(by_key.agg(F.max("image").alias("image")).select(*feed.key, "image"), feed)
 
 
 def current_rows(changes: DataFrame, feed: ChangeFeed) -> DataFrame:

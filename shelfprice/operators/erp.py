@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.functions.dates import compact_text
+from shelfprice.functions.dates import compact_text, seconds_between
 from shelfprice.functions.json_text import whole_json
 from shelfprice.operators import decisions
 from shelfprice.operators.decisions import ALREADY_APPLIED, ITEM_STORE_DAY, QUEUED
@@ -35,6 +35,12 @@ FAILED = "failed"
 CALL_FAILED = "bapi_error"
 AWAITING_REPLY = "awaiting_reply"
 
+# The ERP is expected to answer within this many seconds, and how a request can stand with that.
+DEADLINE_SECONDS = 30
+ANSWERED = "answered"
+OVERDUE = "overdue"
+WAITING = "waiting"
+
 
 def record_fields(record_number: Column) -> dict[str, Column]:
     """The columns of an approval's condition record, which is valid until the next day."""
@@ -194,6 +200,24 @@ def settle_approvals(events: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def reply_standing(queued: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each request with the replies that came within the deadline, whatever they say."""
+    asked = lookup(replies, queued.select("decision_id", "ts"), ["decision_id"], "inner")
+    timely = (
+        asked.where(seconds_between("ts", "reply_ts").between(0, DEADLINE_SECONDS))
+        .groupBy("decision_id")
+        .agg(F.count_distinct("reply_id").alias("replies"), F.min("reply_ts").alias("first"))
+    )
+    return queued.join(timely, "decision_id", "left").select(
+        "decision_id",
+        *ITEM_STORE,
+        "ts",
+        F.coalesce("replies", F.lit(0)).alias("timely_replies"),
+        F.col("first").alias("first_reply_ts"),
+        F.when(F.col("replies") > 0, ANSWERED).otherwise(OVERDUE).alias("status"),
+    )
+
+
 def _deciding_reply() -> Column:
     """Of a request's replies the earliest success, or else the latest failure."""
     reply = F.struct("reply_ts", "reply_id", "outcome", "condition_record", "error_message")

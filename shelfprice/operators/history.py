@@ -4,17 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.clock import DateRange
-
-
-def dates_between(start: Column, end: Column, dates: DateRange) -> Column:
-    """One row for each of ``dates`` from ``start`` to ``end``, as ``snapshot_date``."""
-    first = F.greatest(start, F.lit(dates.first))
-    last = F.least(end, F.lit(dates.last))
-    return F.explode(F.when(first <= last, F.sequence(first, last))).alias("snapshot_date")
+from shelfprice.operators.keys import key_hash
 
 
 def greatest_by_date(
@@ -22,15 +16,20 @@ def greatest_by_date(
 ) -> DataFrame:
     """Per key and ``snapshot_date``, the greatest ``value`` among the rows known by that date.
 
-    The log is first reduced to one row per key and date, so neither the window nor the expansion
-    to dates grows with a key's number of rows.
+    Every date has its own maximum in one aggregation. So the log is shuffled once, and only
+    after it has been reduced to a row per key.
     """
-    steps = (
-        rows.where(known_from <= F.lit(dates.last))
-        .groupBy(*keys, F.greatest(known_from, F.lit(dates.first)).alias("_since"))
-        .agg(F.max(value).alias(value))
-    )
-    by_date = Window.partitionBy(*keys).orderBy("_since")
-    until = F.coalesce(F.date_sub(F.lead("_since").over(by_date), 1), F.lit(dates.last))
-    spans = steps.withColumns({value: F.max(value).over(by_date), "_until": until})
-    return spans.select(*keys, value, dates_between(F.col("_since"), F.col("_until"), dates))
+    greatest = [
+        F.struct(
+            F.lit(day).alias("snapshot_date"),
+            F.max(F.when(known_from <= day, F.col(value))).alias(value),
+        )
+        for day in dates
+    ]
+    by_key = rows.groupBy(key_hash(keys), *keys).agg(F.array(*greatest).alias("_by_date"))
+    return by_key.select(*keys, F.inline("_by_date")).where(F.col(value).isNotNull())
+
+
+def on_snapshot_date(by_date: str, dates: DateRange) -> Column:
+    """The row's own element of an array that has one for each of ``dates``."""
+    return F.get(by_date, F.datediff("snapshot_date", F.lit(dates.first)))

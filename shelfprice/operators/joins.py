@@ -8,6 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def aligned_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join two aggregates with a few rows per key, in the partitions that grouping gave them.
+
+    Both grow with items times stores, so neither is ever broadcast. Left to itself, the planner
+    would guess their size from that of the compressed files.
+    """
+    return rows.join(summary.hint("merge"), list(keys), how)
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -23,6 +34,11 @@ def lookup(
     return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def matching(stored: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a load. For a small load they are only scanned."""
+    return lookup(stored, load.select(*keys).distinct(), keys, "left_semi")
+
+
 def as_of_lookup(
     rows: DataFrame, snapshots: DataFrame, keys: Sequence[str], row_date: str, snapshot_date: str
 ) -> DataFrame:

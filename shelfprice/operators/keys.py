@@ -1,5 +1,12 @@
 """The grains at which tables meet."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 ITEM_STORE = ("item_id", "store_id")
 
 # An item that is stocked in two units has a row for each.
@@ -8,3 +15,12 @@ ITEM_STORE_UNIT = (*ITEM_STORE, "uom")
 # Item and store as the ERP's feeds name them, and the names that those columns get here.
 ERP_ITEM_STORE = ("matnr", "werks")
 FROM_ERP_NAMES = {"matnr": "item_id", "werks": "store_id", "meinh": "uom"}
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """A column to group by ahead of the keys themselves, which changes no group.
+
+    Taking the greatest struct makes Spark sort by the grouping. Ids begin with the same zeros and
+    are slow to tell apart, whereas their hash settles nearly every comparison at once.
+    """
+    return F.xxhash64(*keys).alias("_key_hash")

@@ -28,6 +28,8 @@ from shelfprice.operators.changes import (
     drop_tombstones,
     newest_changes,
 )
+from shelfprice.operators.history import on_snapshot_date
+from shelfprice.operators.joins import aligned_join
 from shelfprice.operators.keys import FROM_ERP_NAMES, ITEM_STORE
 from shelfprice.operators.prices import price_book, price_book_by_morning
 from shelfprice.policy import LedgerDefaults
@@ -78,51 +80,58 @@ def build_ledger(
     That is right for feeds of inserts. Where they carry updates and deletes too, pass
     ``feeds.current()``, or an update will be added to the level that it replaces.
     """
-    return assemble_ledger(
-        earliest_expiry(feeds.expiry),
-        stock_on_hand(feeds.stock),
-        price_book(feeds.prices, business_day(as_of)),
-        instant(as_of),
-        defaults=defaults,
-    )
+    book = price_book(feeds.prices, business_day(as_of))
+    return priced_ledger(feeds.stock, feeds.expiry, book, as_of, defaults)
+
+
+def priced_ledger(
+    stock: DataFrame,
+    expiry: DataFrame,
+    book: DataFrame,
+    as_of: datetime,
+    defaults: LedgerDefaults = LedgerDefaults(),
+) -> DataFrame:
+    """``build_ledger`` with a price book that has been made already."""
+    sellable = sellable_stock(stock, expiry, instant(as_of), ITEM_STORE)
+    priced = aligned_join(sellable, book, ITEM_STORE)
+    return _with_features(priced, instant(as_of), ITEM_STORE, defaults)
 
 
 def ledger_by_morning(
     feeds: Feeds, dates: DateRange, defaults: LedgerDefaults = LedgerDefaults()
 ) -> DataFrame:
     """Each morning's ledger of current stock, as it could be known then, in one pass."""
-    grain = ("snapshot_date", *ITEM_STORE)
-    return assemble_ledger(
-        earliest_expiry(current_rows_by_morning(feeds.expiry, BINS, dates), grain),
-        stock_on_hand(current_rows_by_morning(feeds.stock, LOCATIONS, dates), grain),
-        price_book_by_morning(feeds.prices, dates),
-        refresh_instant("snapshot_date"),
-        grain,
-        defaults,
+    grain, morning = ("snapshot_date", *ITEM_STORE), refresh_instant("snapshot_date")
+    stock = current_rows_by_morning(feeds.stock, LOCATIONS, dates)
+    expiry = current_rows_by_morning(feeds.expiry, BINS, dates)
+    books = price_book_by_morning(feeds.prices, dates)
+    priced = aligned_join(sellable_stock(stock, expiry, morning, grain), books, ITEM_STORE)
+    entries = priced.withColumn("entry", on_snapshot_date("prices", dates))
+    return _with_features(entries.select("*", "entry.*"), morning, grain, defaults)
+
+
+def sellable_stock(
+    stock: DataFrame, expiry: DataFrame, as_of: Column, grain: Sequence[str]
+) -> DataFrame:
+    """What the two change feeds hold that is in stock and unexpired, with its hours left."""
+    dated = earliest_expiry(expiry, grain).withColumn(
+        "shelf_life_hours", shelf_life_hours("earliest_expiry", as_of)
     )
+    in_stock = stock_on_hand(stock, grain).where(F.col("stock") > 0)
+    return aligned_join(in_stock, dated.where(F.col("shelf_life_hours") > 0), grain, "inner")
 
 
-def assemble_ledger(
-    expiry: DataFrame,
-    stock: DataFrame,
-    prices: DataFrame,
-    as_of: Column,
-    grain: Sequence[str] = ITEM_STORE,
-    defaults: LedgerDefaults = LedgerDefaults(),
+def _with_features(
+    priced: DataFrame, as_of: Column, grain: Sequence[str], defaults: LedgerDefaults
 ) -> DataFrame:
-    """Join the three reduced feeds, keep what is in stock and unexpired, and add the features.
+    """The ledger's columns.
 
     The feeds hold no sales, receipts or weather, so the model features are stand-ins here: age
     is the days of shelf life left, and pressure is stock over mean price. The ``signals`` module
     computes the measured ones.
     """
-    unexpired = expiry.withColumn(
-        "shelf_life_hours", shelf_life_hours("earliest_expiry", as_of)
-    ).where(F.col("shelf_life_hours") > 0)
-    in_stock = stock.where(F.col("stock") > 0)
-    sellable = unexpired.join(in_stock, list(grain)).join(prices, list(grain), "left")
     pressure = F.try_divide(F.col("stock").cast("double"), "price_history_mean")
-    return sellable.select(
+    return priced.select(
         *grain,
         "uom",
         F.coalesce("latest_price", F.lit(defaults.price)).alias("current_price"),

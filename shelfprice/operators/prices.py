@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.clock import DateRange
 from shelfprice.functions.dates import first_refresh_date, iso_date
 from shelfprice.functions.json_text import array_mean
 from shelfprice.functions.money import ratio_if_positive
-from shelfprice.operators.history import dates_between, greatest_by_date
 from shelfprice.operators.keys import ITEM_STORE
 
 # The ERP's condition type for a base price, and the columns that identify a condition line.
@@ -26,18 +24,17 @@ MEAN_DAYS = 7
 def base_price_lines(conditions: DataFrame, until: date) -> DataFrame:
     """The base prices of known items and stores in the batches up to a date.
 
-    ``line`` orders an item's prices from oldest to newest, also within one batch.
+    ``line`` orders an item's prices from oldest to newest, also within one batch. ``batch_date``
+    stays text: ISO dates sort as text, and in that form a bound prunes files and partitions.
     """
-    batch_date = iso_date(F.col("batch_date"))
     priced = conditions.where(
         (F.col("kschl") == BASE_PRICE)
         & F.col("matnr").isNotNull()
         & F.col("werks").isNotNull()
-        # ISO dates sort as text, and in this form the bound prunes files and partitions.
-        & (F.col("batch_date") <= until.isoformat())
-        & batch_date.isNotNull()
+        & _is_batch_until(until)
+        & iso_date(F.col("batch_date")).isNotNull()
     )
-    return priced.withColumn("batch_date", batch_date).select(
+    return priced.select(
         F.col("matnr").alias("item_id"),
         F.col("werks").alias("store_id"),
         "batch_date",
@@ -49,36 +46,24 @@ def base_price_lines(conditions: DataFrame, until: date) -> DataFrame:
 
 def price_book(conditions: DataFrame, day: date, mean_days: int = MEAN_DAYS) -> DataFrame:
     """Per item and store: the newest base price, however old, and the mean of recent ones."""
-    recent = F.when(F.col("batch_date") >= F.date_sub(F.lit(day), mean_days), F.col("kbetr"))
-    lines = base_price_lines(conditions, day).withColumns(
-        {"recent_total": recent, "recent_rows": recent.isNotNull().cast("long")}
-    )
-    return _book(lines, ITEM_STORE)
+    lines = base_price_lines(conditions, day)
+    return lines.groupBy(*ITEM_STORE).agg(*_book_entry(F.lit(True), day, mean_days))
 
 
 def price_book_by_morning(
     conditions: DataFrame, dates: DateRange, mean_days: int = MEAN_DAYS
 ) -> DataFrame:
-    """``price_book`` per ``snapshot_date``, from the batches that had arrived by that morning."""
-    lines = base_price_lines(conditions, dates.last).withColumn(
-        "known_from", F.greatest("batch_date", first_refresh_date("ingest_ts"))
-    )
-    newest = greatest_by_date(lines, ITEM_STORE, "line", F.col("known_from"), dates)
-    counts_until = F.date_add("batch_date", mean_days)
-    recent = (
-        lines.where(counts_until >= F.lit(dates.first))
-        .groupBy(*ITEM_STORE, "known_from", counts_until.alias("counts_until"))
-        .agg(F.sum("kbetr").alias("recent_total"), F.count("kbetr").alias("recent_rows"))
-        .select("*", dates_between(F.col("known_from"), F.col("counts_until"), dates))
-    )
-    parts = newest.unionByName(recent, allowMissingColumns=True)
-    return _book(parts, [*ITEM_STORE, "snapshot_date"])
+    """Per item and store, ``prices``: for each date, its entry from what had arrived by morning."""
+    known_from = F.greatest(F.col("batch_date").try_cast("date"), first_refresh_date("ingest_ts"))
+    entries = [F.struct(*_book_entry(known_from <= day, day, mean_days)) for day in dates]
+    lines = base_price_lines(conditions, dates.last)
+    return lines.groupBy(*ITEM_STORE).agg(F.array(*entries).alias("prices"))
 
 
 def price_arrays(conditions: DataFrame, dates: DateRange) -> DataFrame:
     """Per item and store, the price in force on each date since its first, and their mean."""
     lines = base_price_lines(conditions, dates.last).where(F.col("kbetr").isNotNull())
-    in_force = [F.max(F.when(F.col("batch_date") <= day, F.col("line")))["kbetr"] for day in dates]
+    in_force = [F.max(F.when(_is_batch_until(day), F.col("line")))["kbetr"] for day in dates]
     arrays = lines.groupBy(*ITEM_STORE).agg(
         F.array_compact(F.array(*in_force)).alias("price_history_7d")
     )
@@ -97,12 +82,17 @@ def control_totals(conditions: DataFrame) -> DataFrame:
     )
 
 
-def _book(parts: DataFrame, grain: Sequence[str]) -> DataFrame:
-    newest = F.max("line")
-    recent_rows = F.coalesce(F.sum("recent_rows"), F.lit(0))
-    return parts.groupBy(*grain).agg(
+def _book_entry(is_known: Column, day: date, mean_days: int) -> list[Column]:
+    is_recent = F.col("batch_date") >= (day - timedelta(days=mean_days)).isoformat()
+    recent = F.when(is_known & is_recent, F.col("kbetr"))
+    newest, recent_rows = F.max(F.when(is_known, F.col("line"))), F.count(recent)
+    return [
         newest["kbetr"].alias("latest_price"),
-        newest["batch_date"].alias("latest_batch_date"),
+        newest["batch_date"].cast("date").alias("latest_batch_date"),
         recent_rows.alias("recent_rows"),
-        ratio_if_positive(F.sum("recent_total"), recent_rows).alias("price_history_mean"),
-    )
+        ratio_if_positive(F.sum(recent), recent_rows).alias("price_history_mean"),
+    ]
+
+
+def _is_batch_until(day: date) -> Column:
+    return F.col("batch_date") <= day.isoformat()

@@ -28,16 +28,28 @@ def countable_lines(till_lines: DataFrame, dates: DateRange | None = None) -> Da
     return lines.withColumn("sale_date", utc_date("sold_ts"))
 
 
-def daily_totals(distinct_lines: DataFrame) -> DataFrame:
-    """Units and the last sale per item, store and date, from lines that are free of copies."""
-    return distinct_lines.groupBy(*ITEM_STORE, "sale_date").agg(
-        F.sum("units").alias("day_units"), F.max("sold_ts").alias("last_sold_ts")
-    )
+def daily_sales(till_lines: DataFrame) -> DataFrame:
+    """``day_units`` per item, store and date that has a sale."""
+    by_day = countable_lines(till_lines).distinct().groupBy(*ITEM_STORE, "sale_date")
+    return by_day.agg(F.sum("units").alias("day_units"))
+
 
+def recent_totals(totals: DataFrame, distinct_lines: DataFrame, today: date) -> DataFrame:
+    """Add lines to the daily totals that a rate of today, or of any later date, can depend on.
 
-def daily_sales(till_lines: DataFrame, dates: DateRange | None = None) -> DataFrame:
-    """``daily_totals`` of raw till lines, on the given dates or on all."""
-    return daily_totals(countable_lines(till_lines, dates).distinct())
+    Earlier dates matter only for the time of the last sale. They share one row without a date,
+    so that an item's rows don't grow with its history.
+    """
+    as_totals = distinct_lines.withColumnsRenamed({"units": "day_units", "sold_ts": "last_sold_ts"})
+    is_recent = F.col("sale_date") >= DateRange.ending(today, VELOCITY_DAYS).first
+    return (
+        totals.unionByName(as_totals.select(totals.columns))
+        .groupBy(*ITEM_STORE, F.when(is_recent, F.col("sale_date")).alias("sale_date"))
+        .agg(
+            F.sum(F.when(is_recent, F.col("day_units"))).alias("day_units"),
+            F.max("last_sold_ts").alias("last_sold_ts"),
+        )
+    )
 
 
 def week_units(till_lines: DataFrame, last_day: date) -> DataFrame:

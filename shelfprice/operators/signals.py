@@ -16,8 +16,8 @@ from shelfprice.functions.dates import compact_date
 from shelfprice.functions.money import QUANTITY, ratio_if_positive
 from shelfprice.operators import decisions, sales
 from shelfprice.operators.features import FEATURES
-from shelfprice.operators.history import dates_between, greatest_by_date
-from shelfprice.operators.joins import as_of_lookup, lookup
+from shelfprice.operators.history import on_snapshot_date
+from shelfprice.operators.joins import aligned_join, as_of_lookup, lookup
 from shelfprice.operators.keys import FROM_ERP_NAMES, ITEM_STORE, ITEM_STORE_UNIT
 from shelfprice.operators.ledger import stock_on_hand
 from shelfprice.operators.sales import VELOCITY_DAYS
@@ -54,7 +54,7 @@ def inventory_age(levels: DataFrame, receipts: DataFrame, today: date) -> DataFr
         .groupBy(*ITEM_STORE)
         .agg(F.max("receipt_date").alias("last_receipt_date"))
     )
-    return stocked.join(delivered, list(ITEM_STORE), "left").withColumn(
+    return aligned_join(stocked, delivered, ITEM_STORE).withColumn(
         "inventory_age_days", F.datediff(F.lit(today), "last_receipt_date")
     )
 
@@ -63,7 +63,7 @@ def stock_pressure(levels: DataFrame, till_lines: DataFrame, today: date) -> Dat
     """Current stock as days of sales, and as a share of the store's largest in that unit."""
     stock = stock_on_hand(levels).withColumn("stock", F.coalesce("stock", F.lit(0)))
     largest = stock.groupBy("store_id", "uom").agg(F.max("stock").alias("largest"))
-    with_sales = stock.join(sales.week_units(till_lines, today), list(ITEM_STORE), "left")
+    with_sales = aligned_join(stock, sales.week_units(till_lines, today), ITEM_STORE)
     velocity = sales.velocity(F.col("units_7d"))
     return lookup(with_sales, largest, ["store_id", "uom"]).select(
         *ITEM_STORE_UNIT,
@@ -87,18 +87,15 @@ def feature_snapshots(
         F.max("hour_of_day").alias("hour_of_day"),
         F.max("price_history_7d").alias("price_history_mean"),
     )
-    delivered = greatest_by_date(receipts, ITEM_STORE, "receipt_date", F.col("receipt_date"), dates)
-    recent = _before(dates, WEATHER_DAYS)
-    weather = weather_signal(
-        readings.where(F.col("reading_date").between(recent.first, recent.last))
-    ).select("store_id", F.date_add("reading_date", 1).alias("snapshot_date"), "weather_signal")
-    joined = stocked.join(_units_of_week_before(till_lines, dates), _ITEM_STORE_DATE, "left").join(
-        delivered, _ITEM_STORE_DATE, "left"
-    )
-    velocity = sales.velocity(F.col("units_7d"))
+    sold, delivered = _units_of_weeks_before(till_lines, dates), _last_receipts(receipts, dates)
+    joined = aligned_join(aligned_join(stocked, sold, ITEM_STORE), delivered, ITEM_STORE)
+
+    velocity = sales.velocity(on_snapshot_date("week_units", dates))
+    last_receipt = on_snapshot_date("last_receipts", dates)
+    weather = _weather_of_days_before(readings, dates)
     measured = lookup(joined, weather, ["store_id", "snapshot_date"]).withColumns(
         {
-            "inventory_age_days": F.datediff("snapshot_date", "receipt_date"),
+            "inventory_age_days": F.datediff("snapshot_date", last_receipt),
             "stock_pressure": ratio_if_positive(F.col("stock"), velocity),
             "sales_velocity_7d": velocity,
         }
@@ -141,7 +138,7 @@ def expected_waste(bins: DataFrame, till_lines: DataFrame, today: date) -> DataF
     selling_days = F.datediff("expiry_date", F.lit(today)) + 1
     demand = F.greatest("units_7d", F.lit(0)) * selling_days
     supply = F.sum("quantity").over(by_date) * VELOCITY_DAYS
-    short = lots.join(last_week, list(ITEM_STORE), "left").withColumn("shortfall", supply - demand)
+    short = aligned_join(lots, last_week, ITEM_STORE).withColumn("shortfall", supply - demand)
 
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     wasted_before = F.greatest(F.max("shortfall").over(earlier), F.lit(0))
@@ -161,10 +158,24 @@ def _before(dates: DateRange, days: int) -> DateRange:
     return DateRange(dates.first - timedelta(days=days), dates.last - timedelta(days=1))
 
 
-def _units_of_week_before(till_lines: DataFrame, dates: DateRange) -> DataFrame:
-    daily = sales.daily_sales(till_lines, _before(dates, VELOCITY_DAYS))
-    counts_on = dates_between(
-        F.date_add("sale_date", 1), F.date_add("sale_date", VELOCITY_DAYS), dates
-    )
-    spread = daily.select(*ITEM_STORE, "day_units", counts_on)
-    return spread.groupBy(*_ITEM_STORE_DATE).agg(F.sum("day_units").alias("units_7d"))
+def _units_of_weeks_before(till_lines: DataFrame, dates: DateRange) -> DataFrame:
+    """Per item and store, ``week_units``: for each date, what sold in the week before it."""
+    lines = sales.countable_lines(till_lines, _before(dates, VELOCITY_DAYS)).distinct()
+    weeks = [DateRange.ending(day - timedelta(days=1), VELOCITY_DAYS) for day in dates]
+    sold_on, units = F.col("sale_date"), F.col("units")
+    totals = [F.sum(F.when(sold_on.between(week.first, week.last), units)) for week in weeks]
+    return lines.groupBy(*ITEM_STORE).agg(F.array(*totals).alias("week_units"))
+
+
+def _last_receipts(receipts: DataFrame, dates: DateRange) -> DataFrame:
+    """Per item and store, ``last_receipts``: for each date, the last delivery up to it."""
+    received = F.col("receipt_date")
+    latest = [F.max(F.when(received <= day, received)) for day in dates]
+    return receipts.groupBy(*ITEM_STORE).agg(F.array(*latest).alias("last_receipts"))
+
+
+def _weather_of_days_before(readings: DataFrame, dates: DateRange) -> DataFrame:
+    needed = _before(dates, WEATHER_DAYS)
+    recent = readings.where(F.col("reading_date").between(needed.first, needed.last))
+    next_day = F.date_add("reading_date", 1).alias("snapshot_date")
+    return weather_signal(recent).select("store_id", next_day, "weather_signal")

@@ -15,7 +15,7 @@ from shelfprice.functions.cells import (
 )
 from shelfprice.functions.dates import upload_hours, utc_date
 from shelfprice.functions.money import PRICE
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.joins import lookup, matching
 from shelfprice.operators.pricing import DayTiers, with_markdown
 from shelfprice.policy import LedgerDefaults
 
@@ -54,10 +54,16 @@ def priced_lines(lines: DataFrame, tiers: DayTiers = DayTiers()) -> DataFrame:
     return priced.select(*values, "upload_ts", utc_date("upload_ts").alias("upload_date"))
 
 
-def lines_in_force(priced: DataFrame) -> DataFrame:
-    """Per store and day, the lines of the newest sheet that has a priced line."""
-    newest = priced.groupBy(*STORE_DAY).agg(F.max(F.struct(*_SHEET)).alias("sheet"))
-    return lookup(priced, newest.select(*STORE_DAY, "sheet.*"), [*STORE_DAY, *_SHEET], "left_semi")
+def lines_in_force(priced: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Per store and day, the lines of the newest sheet that has a priced line.
+
+    A store-day gets none if ``stored`` holds a still newer sheet for it.
+    """
+    sheets = priced.select(*STORE_DAY, *_SHEET)
+    if stored is not None:
+        sheets = sheets.unionByName(stored.select(sheets.columns))
+    newest = sheets.groupBy(*STORE_DAY).agg(F.max(F.struct(*_SHEET)).alias("sheet"))
+    return lookup(priced, newest.select(*STORE_DAY, "sheet.*"), sheets.columns, "left_semi")
 
 
 def daily_counts(lines: DataFrame) -> DataFrame:
@@ -78,8 +84,7 @@ def daily_counts(lines: DataFrame) -> DataFrame:
 
 def gaps(todays_uploads: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Compare, item by item, each sheet in force with the recommendations that it displaces."""
-    uploading = todays_uploads.select("store_id").distinct()
-    displaced = lookup(recommendations, uploading, ["store_id"], "left_semi")
+    displaced = matching(recommendations, todays_uploads, ["store_id"])
     both = _deepest_offers(todays_uploads, "upload").join(
         _deepest_offers(displaced, "gold"), ["store_id", "item_id"], "full"
     )

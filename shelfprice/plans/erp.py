@@ -43,7 +43,7 @@ def condition_outbox(
 
 def parse_erp_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ERP reply once, as a success with its record number or a failure with its messages."""
-    return erp.parse_replies(Inputs(spark, data_dir).read(ERP_REPLIES)).distinct()
+    return erp.parse_replies(Inputs(spark, data_dir).read_for_parsing(ERP_REPLIES)).distinct()
 
 
 def reconcile_responses(
@@ -52,7 +52,7 @@ def reconcile_responses(
     """Match requests with replies, and replace the list of failed requests to retry."""
     inputs = Inputs(spark, data_dir)
     queued = decisions.queued_approvals(inputs.read(DECISION_EVENTS))
-    matched = checkpointed(erp.reconcile(queued, inputs.read(ERP_REPLIES)))
+    matched = checkpointed(erp.reconcile(queued, inputs.read_for_parsing(ERP_REPLIES)))
     Warehouse(spark, output_dir).retries.replace(matched.where(F.col("status") == erp.FAILED))
     return matched
 
@@ -67,7 +67,7 @@ def approval_write_back(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     settled = checkpointed(
-        erp.settle_approvals(inputs.read(DECISION_EVENTS), inputs.read(ERP_REPLIES))
+        erp.settle_approvals(inputs.read(DECISION_EVENTS), inputs.read_for_parsing(ERP_REPLIES))
     )
     warehouse.conditions.upsert(settled.where(F.col("status") == decisions.QUEUED))
     warehouse.write_back_failures.replace(settled.where(F.col("status") == erp.CALL_FAILED))

@@ -46,7 +46,9 @@ def upsert_features(
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six model features and the two training labels per item; an error without items."""
-    return features.feature_matrix(Inputs(spark, data_dir).read_filled(INVENTORY_FEATURES))
+    inputs = Inputs(spark, data_dir)
+    inputs.require_rows(INVENTORY_FEATURES)
+    return _matrix(inputs)
 
 
 def label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def stored_items(inputs: Inputs, warehouse: Warehouse) -> VersionedTable:
 
 
 def _matrix(inputs: Inputs) -> DataFrame:
-    return features.feature_matrix(inputs.read(INVENTORY_FEATURES))
+    return features.feature_matrix(inputs.read_for_parsing(INVENTORY_FEATURES))
 
 
 def _rule_scores(inputs: Inputs) -> DataFrame:

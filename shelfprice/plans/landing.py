@@ -8,6 +8,7 @@ with ``every`` runs until it is stopped.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +21,22 @@ from shelfprice.plans.uploads import store_files
 from shelfprice.sources import schemas, sheets
 from shelfprice.sources.extracts import load_price_extracts
 from shelfprice.sources.folders import Folder
-from shelfprice.sources.inputs import read_stream
+from shelfprice.sources.inputs import read_stream, read_table
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming import approvals, bronze, inventory, reply_watch, sales, scores
+from shelfprice.streaming.running import start_merging
 
 __all__ = [
     "load_nightly_prices",
     "load_upload_folder",
+    "flag_overdue_requests",
     "follow_price_conditions",
     "follow_stock_changes",
     "follow_expiry_changes",
     "follow_stock_on_hand",
     "follow_earliest_expiry",
     "follow_markdowns",
+    "follow_uploads",
     "follow_approvals",
     "follow_replies",
     "follow_sales",
@@ -55,6 +59,18 @@ def load_upload_folder(spark: SparkSession, uploads_dir: str, *, output_dir: str
     return warehouse.manual_uploads.read()
 
 
+def flag_overdue_requests(
+    spark: SparkSession, landing_dir: str, *, output_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Renew the managers' list of unanswered requests by the clock, even if the ERP is silent."""
+    warehouse, table = Warehouse(spark, output_dir), schemas.ERP_REPLIES
+    requests = warehouse.approvals.read().where(F.col("status") == decisions.QUEUED)
+    path = f"{landing_dir}/{table.name}"
+    replies = read_table(spark, table, path=path, recursiveFileLookup="true")
+    reply_watch.settle(warehouse, requests, replies, as_of)
+    return warehouse.overdue_requests.read()
+
+
 def follow_price_conditions(
     spark: SparkSession, landing_dir: str, *, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -107,6 +123,16 @@ def follow_markdowns(
     return job.start(stock, _arrivals(spark, landing_dir, schemas.EXPIRY_CHANGES), every)
 
 
+def follow_uploads(
+    spark: SparkSession, uploads_dir: str, *, output_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Price each new sheet in the ``store_id=<store>`` subfolders, decoding no file twice."""
+    warehouse = Warehouse(spark, output_dir)
+    files = sheets.read_upload_folder(spark, uploads_dir, stream=True)
+    progress = warehouse.stream_folder("uploads")
+    return start_merging(files, partial(store_files, warehouse), progress, every)
+
+
 def follow_approvals(
     spark: SparkSession, landing_dir: str, *, output_dir: str, every: str | None = None
 ) -> StreamingQuery:

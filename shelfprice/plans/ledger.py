@@ -69,11 +69,11 @@ def backfill_ledger(
 ) -> DataFrame:
     """Rebuild past mornings' ledgers from what had arrived by each, and keep them by date.
 
-    Later arrivals never alter a morning, so a rerun resumes at the first date that is missing.
+    Each pass over the feeds stores a week. Later arrivals never alter a morning, so a rerun
+    resumes at the first date that is missing.
     """
-    history = Warehouse(spark, output_dir).ledger_history
-    missing = [day for day in dates if not history.has(day)]
-    if missing:
-        remaining = DateRange(missing[0], missing[-1])
-        history.replace_dates(ledger_by_morning(Inputs(spark, data_dir).feeds(), remaining))
+    feeds, history = Inputs(spark, data_dir).feeds(), Warehouse(spark, output_dir).ledger_history
+    for week in dates.weeks():
+        if missing := [day for day in week if not history.has(day)]:
+            history.replace_dates(ledger_by_morning(feeds, DateRange(missing[0], missing[-1])))
     return history.read(dates)

@@ -20,6 +20,7 @@ from shelfprice.models.store import ModelStore
 from shelfprice.operators import pricing, serving
 from shelfprice.operators.ledger import build_ledger
 from shelfprice.plans.features import feature_matrix, stored_items
+from shelfprice.session import spread
 from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import INVENTORY_FEATURES
@@ -119,7 +120,7 @@ def score_markdowns(
         scores = ("expiry_risk", "raw_discount", "predicted_discount")
         return scoring.markdown_list(items.withColumns(dict.fromkeys(scores, F.lit(0.0))))
     models = trained_store(spark, data_dir, model_dir, boosting).load()
-    return scoring.markdown_list(scoring.score_items(items, models))
+    return scoring.markdown_list(scoring.score_items(spread(items), models))
 
 
 def scored_item_records(
@@ -183,7 +184,7 @@ def explain_markdowns(
     store = trained_store(spark, data_dir, model_dir, boosting)
     models, saved = store.load(), store.saved_regressor()
     leaves = explanations.saved_leaves(spark, saved.path, models.regressor.treeWeights)
-    items = Inputs(spark, data_dir).read(INVENTORY_FEATURES)
+    items = Inputs(spark, data_dir).read_for_parsing(INVENTORY_FEATURES)
     return explanations.explain(scoring.score_items(items, models), leaves)
 
 

@@ -35,7 +35,7 @@ def upload_file_status(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Accept or refuse each uploaded file, and record the refused ones with their reason."""
-    files = Inputs(spark, data_dir).read(UPLOAD_FILES)
+    files = Inputs(spark, data_dir).read_for_parsing(UPLOAD_FILES)
     statuses = checkpointed(sheets.file_statuses(sheets.decode_files(files)))
     _record_refused_files(Warehouse(spark, output_dir), statuses)
     return statuses
@@ -43,12 +43,12 @@ def upload_file_status(
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of every accepted CSV file, found by header name."""
-    return _cells(Inputs(spark, data_dir).read(UPLOAD_FILES), "csv")
+    return _cells(Inputs(spark, data_dir).read_for_parsing(UPLOAD_FILES), "csv")
 
 
 def read_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of every accepted workbook's first sheet, found by header name."""
-    return _cells(Inputs(spark, data_dir).read(UPLOAD_FILES), "xlsx")
+    return _cells(Inputs(spark, data_dir).read_for_parsing(UPLOAD_FILES), "xlsx")
 
 
 def upload_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def price_upload_files(
 ) -> DataFrame:
     """The whole upload job: decode, check, price and store the files, keeping what is refused."""
     warehouse = Warehouse(spark, output_dir)
-    store_files(warehouse, Inputs(spark, data_dir).read(UPLOAD_FILES))
+    store_files(warehouse, Inputs(spark, data_dir).read_for_parsing(UPLOAD_FILES))
     return warehouse.manual_uploads.read().withColumnRenamed("upload_id", "file_id")
 
 
@@ -99,8 +99,9 @@ def store_files(warehouse: Warehouse, files: DataFrame) -> None:
 
 
 def store_sheets(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Take in one load of whole sheets. Only the store-days with a priced line are replaced."""
-    warehouse.manual_uploads.upsert(uploads.lines_in_force(uploads.priced_lines(lines)))
+    """Take in one load of whole sheets. Each replaces its store-day, unless a newer one has."""
+    table = warehouse.manual_uploads
+    table.upsert(uploads.lines_in_force(uploads.priced_lines(lines), stored=table.read()))
 
 
 def uploads_in_force_on(lines: DataFrame, day: date) -> DataFrame:

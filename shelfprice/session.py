@@ -1,4 +1,4 @@
-"""The Spark session, its shared folder, and running independent jobs side by side."""
+"""The Spark session, its shared folder, and keeping all of its cores busy."""
 
 from __future__ import annotations
 
@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One micro-batch generates more classes than the default keeps, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Let Spark remove its own checkpoints once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -59,6 +63,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out over all cores, ahead of work that costs far more than reading.
+
+    Scans are split by compressed size, so a compact file of sheets or JSON would be decoded in
+    a single task. A scan with more splits than there are cores is left alone and not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

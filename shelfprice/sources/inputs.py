@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfprice.operators.ledger import Feeds
+from shelfprice.session import spread
 from shelfprice.sources.folders import Folder
 from shelfprice.sources.schemas import EXPIRY_CHANGES, PRICE_CONDITIONS, STOCK_CHANGES, InputTable
 from shelfprice.sources.tables import no_rows
 
+_STREAM_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # A backlog is worked through in parts, each of which is kept if a later one fails.
+    "maxFilesPerTrigger": "10000",
+    # Spark would silently skip a file that was made over a week before the newest one.
+    "maxFileAge": "36500d",
+}
+
 
 class EmptyInputError(ValueError):
     """A table that a job can't do without has no rows."""
@@ -31,18 +40,20 @@ class Inputs:
         """The table; an error if it is missing."""
         return read_table(self.spark, table, path=self.location(table).path)
 
+    def read_for_parsing(self, table: InputTable) -> DataFrame:
+        """The table, on all cores even if it is small, for jobs that decode files or JSON."""
+        return spread(self.read(table))
+
     def read_if_present(self, table: InputTable) -> DataFrame:
         """The table, or no rows if it is missing. A table that is unreadable is still an error."""
         if self.location(table).exists():
             return self.read(table)
         return no_rows(self.spark, table.schema)
 
-    def read_filled(self, table: InputTable) -> DataFrame:
-        """The table; an error if it is missing or has no rows."""
-        rows = self.read(table)
-        if rows.isEmpty():
+    def require_rows(self, table: InputTable) -> None:
+        """Fail if the table is missing or has no rows."""
+        if self.read(table).isEmpty():
             raise EmptyInputError(f"{self.location(table).path} has no rows")
-        return rows
 
     def feeds(self) -> Feeds:
         """The three ERP feeds that the ledger is made from."""
@@ -66,12 +77,9 @@ def read_stream(
     source_format: str = "parquet",
     **options: str,
 ) -> DataFrame:
-    """The files that land anywhere below a folder, as a stream.
-
-    Pass ``maxBytesPerTrigger`` or ``maxFilesPerTrigger`` to work through a backlog in parts.
-    """
+    """The files that land anywhere below a folder, as a stream."""
     reader = spark.readStream.format(source_format).schema(schema)
-    return reader.options(recursiveFileLookup="true", **options).load(landing_dir)
+    return reader.options(**(_STREAM_OPTIONS | options)).load(landing_dir)
 
 
 def admitted(rows: DataFrame, table: InputTable) -> DataFrame:

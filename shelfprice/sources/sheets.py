@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.cells import clean_store_id
 from shelfprice.sources import sheet_decoding
+from shelfprice.sources.inputs import read_stream
 from shelfprice.sources.schemas import SHEET_CELLS, SHEET_COLUMNS
 from shelfprice.sources.sheet_decoding import sheet_lines
 
@@ -22,12 +23,16 @@ _FOLDER_LISTING = """
     path string, modificationTime timestamp, length bigint, content binary, store_id string"""
 
 
-def read_upload_folder(spark: SparkSession, uploads_dir: str) -> DataFrame:
+def read_upload_folder(spark: SparkSession, uploads_dir: str, stream: bool = False) -> DataFrame:
     """The files in subfolders ``store_id=<store>``, shaped like the ``upload_files`` table.
 
     A file's id follows from its path and time, so reading the folder again gives the same ids.
     """
-    files = spark.read.format("binaryFile").schema(_FOLDER_LISTING).load(str(uploads_dir))
+    path = str(uploads_dir)
+    if stream:
+        files = read_stream(spark, _FOLDER_LISTING, path, "binaryFile", recursiveFileLookup="false")
+    else:
+        files = spark.read.load(path, "binaryFile", _FOLDER_LISTING)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("modificationTime").alias("upload_ts"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.joins import lookup, matching
 from shelfprice.sources.folders import Folder, Version, Versions
 
 
@@ -69,20 +69,17 @@ class VersionedTable(_Table):
         """Whether any write has been completed."""
         return self._versions.newest() is not None
 
-    def read(self) -> DataFrame:
-        """The table as of the last completed write."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of the last completed write; if given, only for the keys in ``keys``."""
         live = self._live_versions()
-        rows = self._load([version.path for version in live[-1:]], self.schema)
-        if len(live) < 2:
-            return rows
-        patches = self._load_patches(live[:-1])
-        newest = patches.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        patched = lookup(patches, newest, [*self.key, "_version"], "left_semi")
-        return lookup(rows, newest, self.key, "left_anti").unionByName(_patch_rows(patched))
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``keys``."""
-        return lookup(self.read(), keys.select(*self.key).distinct(), self.key, "left_semi")
+        rows = self._load_versions(live)
+        if keys is not None:
+            rows = matching(rows, keys, self.key)
+        if patches := live[:-1]:
+            by_key = self._load_versions(patches).groupBy(*self.key)
+            rows = lookup(rows, by_key.agg(F.max("_patch").alias("_last_patch")), self.key)
+            rows = rows.where(F.col("_patch").eqNullSafe(F.col("_last_patch"))).drop("_last_patch")
+        return _table_rows(rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""
@@ -101,18 +98,18 @@ class VersionedTable(_Table):
         live = self._live_versions()
         if not live:
             return self.replace(rows)
-        patch = self._conformed(rows).withColumn("_cleared", F.lit(False))
+        patch = self._conformed(rows)
         if clear is not None:
             cleared = clear.select(*self.key).distinct().withColumn("_cleared", F.lit(True))
             patch = patch.unionByName(cleared, allowMissingColumns=True)
 
         def write(new: Version) -> None:
-            self._writer(patch.withColumn("_version", F.lit(new.number))).save(new.path)
+            self._writer(patch.withColumn("_patch", F.lit(new.number))).save(new.path)
 
         version = self._versions.publish(write, patch=True)
         if len(live) >= self.max_patches:
             self.replace(self.read().hint("rebalance"))
-        return _patch_rows(self._load_patches([version]))
+        return _table_rows(self._load_versions([version]))
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key isn't stored yet, and return those as read back."""
@@ -133,13 +130,14 @@ class VersionedTable(_Table):
                 break
         return live
 
-    def _load_patches(self, versions: Iterable[Version]) -> DataFrame:
-        schema = f"{self.schema}, _cleared boolean, _version int"
+    def _load_versions(self, versions: Iterable[Version]) -> DataFrame:
+        """Their rows with the number of the ``_patch``, which is null in a full copy."""
+        schema = f"{self.schema}, _patch int, _cleared boolean"
         return self._load([version.path for version in versions], schema)
 
 
-def _patch_rows(patches: DataFrame) -> DataFrame:
-    return patches.where(~F.col("_cleared")).drop("_cleared", "_version")
+def _table_rows(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col("_cleared").isNull()).drop("_patch", "_cleared")
 
 
 class DatedTable(_Table):
@@ -165,6 +163,10 @@ class DatedTable(_Table):
         """The dates to which these rows belong."""
         return [day for (day,) in rows.select(self.date_column).distinct().collect()]
 
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """What is stored for the dates to which these rows belong."""
+        return self.read(self.dates_in(rows) if self.folder.exists() else ())
+
     def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace every date that has rows here. Any of ``dates`` that has none is emptied."""
         files_before = {day: self._files(day) for day in dates if self.has(day)}
@@ -181,9 +183,8 @@ class DatedTable(_Table):
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose key isn't stored yet. A key must always fall on the same date."""
-        if self.folder.exists():
-            rows = rows.join(self.read(self.dates_in(rows)), key, "left_anti")
-        self.append(rows)
+        stored = matching(self.read_dates_of(rows), rows, [key])
+        self.append(rows.join(stored, key, "left_anti"))
 
     def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a quiet date into few files and splits a busy one over many tasks.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.operators import decisions
+from shelfprice.operators.joins import matching
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming.running import start_merging
 
@@ -16,17 +17,14 @@ from shelfprice.streaming.running import start_merging
 def decide_new_requests(warehouse: Warehouse, events: DataFrame) -> None:
     """Append the outcome of every approval that has none yet. Outcomes are never revised.
 
-    The outcome table is itself the memory of what is applied, and only the dates that the new
-    requests fall on are read from it.
+    The outcome table is itself the memory of what is applied. Only the dates that the new
+    requests fall on are read from it, and only their items are kept.
     """
-    table = warehouse.approvals
-    if not table.folder.exists():
-        table.append(decisions.adjudicate(events))
-        return
-    decided = table.read(table.dates_in(decisions.requests(events)))
-    new = events.distinct().join(decided, "decision_id", "left_anti")
+    table, arrived = warehouse.approvals, decisions.requests(events)
+    decided = matching(table.read_dates_of(arrived), arrived, decisions.ITEM_STORE_DAY)
     queued = decided.where(F.col("status") == decisions.QUEUED)
-    table.append(decisions.adjudicate(new, queued_before=queued))
+    outcomes = decisions.adjudicate(events, queued_before=queued)
+    table.append(outcomes.join(decided, "decision_id", "left_anti"))
 
 
 def start_deciding(

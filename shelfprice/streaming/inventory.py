@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.clock import business_day, in_utc
-from shelfprice.functions.dates import instant
 from shelfprice.operators import ledger, prices, pricing
 from shelfprice.operators.changes import BINS, LOCATIONS, ChangeFeed, newest_changes
 from shelfprice.operators.keys import ERP_ITEM_STORE, ITEM_STORE
@@ -31,7 +30,7 @@ def merge_changes(
     Returns all stored rows, deletes included, of the items and stores in ``scope``. That must
     cover the load, and by default is the load.
     """
-    stored = table.read_keys(changes if scope is None else scope)
+    stored = table.read(changes if scope is None else scope)
     return table.upsert(newest_changes(stored.unionByName(changes.select(stored.columns)), feed))
 
 
@@ -92,7 +91,8 @@ class LiveMarkdowns:
         today = business_day(self.as_of)
         book = warehouse.price_book.replace(prices.price_book(self.conditions, today))
         if warehouse.ledger.exists() or self.recommendations.exists():
-            rows = self._ledger(*(table.read() for table in self._stored.values()), book)
+            locations, bins = (table.read() for table in self._stored.values())
+            rows = ledger.priced_ledger(locations, bins, book, self.as_of)
             self.recommendations.replace(pricing.recommend(warehouse.ledger.replace(rows)))
 
     def _merge(self, batch: DataFrame) -> None:
@@ -102,14 +102,11 @@ class LiveMarkdowns:
         ]
         locations, bins = concurrently(batch.sparkSession, merges)
         touched = _item_stores(locations)
-        rows = self._ledger(locations, bins, self.warehouse.price_book.read_keys(touched))
+        book = self.warehouse.price_book.read(touched)
+        rows = ledger.priced_ledger(locations, bins, book, self.as_of)
         changed = self.warehouse.ledger.upsert(rows, touched)
         self.recommendations.upsert(pricing.recommend(changed), touched)
 
-    def _ledger(self, locations: DataFrame, bins: DataFrame, book: DataFrame) -> DataFrame:
-        expiry, stock = ledger.earliest_expiry(bins), ledger.stock_on_hand(locations)
-        return ledger.assemble_ledger(expiry, stock, book, instant(self.as_of))
-
 
 def _item_stores(changes: DataFrame) -> DataFrame:
     return changes.select(*ERP_ITEM_STORE).toDF(*ITEM_STORE)

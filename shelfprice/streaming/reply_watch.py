@@ -9,58 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.functions.dates import instant, seconds_between
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.erp import DEADLINE_SECONDS, OVERDUE, WAITING, reply_standing
 from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.session import checkpointed
 from shelfprice.sources.tables import no_rows
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming.running import resumable
 
-# The ERP is expected to answer a request within this many seconds.
-DEADLINE_SECONDS = 30
-
-ANSWERED = "answered"
-OVERDUE = "overdue"
-WAITING = "waiting"
-
 _STANDING = """
     decision_id bigint, item_id string, store_id string, ts timestamp, timely_replies bigint,
     first_reply_ts timestamp, status string"""
 
 
-def reply_standing(requests: DataFrame, replies: DataFrame, disorder: str = "0 seconds") -> DataFrame:
-    """Each request with its timely replies. The two may be tables or streams.
-
-    A request and its timely replies always share a window of twice the deadline. Grouping by
-    those windows does the work of an interval join, but drops copies before the shuffle and
-    spreads a much-answered request over time.
-    """
-    asked = requests.select(
-        "decision_id", F.col("ts").alias("at"), F.struct(*ITEM_STORE, "ts").alias("request")
-    )
-    answers = replies.select(
-        "decision_id", F.col("reply_ts").alias("at"), F.struct("reply_ts", "reply_id").alias("reply")
-    )
-    both = asked.withWatermark("at", disorder).unionByName(
-        answers.withWatermark("at", disorder), allowMissingColumns=True
-    )
-    windows = F.window("at", f"{2 * DEADLINE_SECONDS} seconds", f"{DEADLINE_SECONDS} seconds")
-    met = both.groupBy("decision_id", windows).agg(
-        F.max("request").alias("request"), F.collect_set("reply").alias("replies")
-    )
-    timely = F.filter(
-        "replies.reply_ts", lambda at: seconds_between("request.ts", at).between(0, DEADLINE_SECONDS)
-    )
-    in_first_half = seconds_between("window.start", "request.ts") < DEADLINE_SECONDS
-    return met.where(in_first_half).withColumn("timely", timely).select(
-        "decision_id",
-        "request.*",
-        F.array_size("timely").cast("long").alias("timely_replies"),
-        F.array_min("timely").alias("first_reply_ts"),
-        F.when(F.array_size("timely") > 0, ANSWERED).otherwise(OVERDUE).alias("status"),
-    )
-
-
 def start_reply_watch(
     warehouse: Warehouse,
     requests: DataFrame,
@@ -73,16 +33,26 @@ def start_reply_watch(
     Either stream may be out of order by ``disorder``. Managers find the unanswered requests in
     the ``status=overdue`` folder of ``warehouse.reply_watch``.
     """
-    standing = reply_standing(requests, replies, disorder)
-    writer = resumable(standing, warehouse.stream_folder("reply_watch"), every)
-    return writer.start(warehouse.reply_watch.path, "parquet", partitionBy="status")
+
+    def judge(closed: DataFrame, batch_number: int) -> None:
+        rows = checkpointed(closed)
+        # Of its two windows, a request is judged in the one that also holds its deadline.
+        due = rows.where(seconds_between("window.start", "request.ts") < DEADLINE_SECONDS)
+        if due.isEmpty():
+            return
+        standing = reply_standing(due.select("request.*"), rows.select("reply.*"))
+        _store_batch(warehouse, standing, batch_number)
+
+    closed = _closed_windows(requests, replies, disorder)
+    writer = resumable(closed, warehouse.stream_folder("reply_watch"), every)
+    return writer.foreachBatch(judge).start()
 
 
 def watched(warehouse: Warehouse) -> DataFrame:
     """The requests that the watch has finished with."""
     if not warehouse.reply_watch.exists():
         return no_rows(warehouse.spark, _STANDING)
-    return warehouse.spark.read.schema(_STANDING).parquet(warehouse.reply_watch.path)
+    return warehouse.spark.read.schema(_STANDING).parquet(warehouse.reply_watch.path).drop("batch")
 
 
 def settle(
@@ -95,9 +65,7 @@ def settle(
     one is ``waiting`` until its deadline is before ``as_of``. Without ``as_of``, none is.
     """
     finished = watched(warehouse)
-    held = requests.join(finished, "decision_id", "left_anti")
-    their_replies = lookup(replies, held.select("decision_id"), ["decision_id"], "left_semi")
-    rest = reply_standing(held, their_replies)
+    rest = reply_standing(requests.join(finished, "decision_id", "left_anti"), replies)
     if as_of:
         has_time = seconds_between("ts", instant(as_of)) <= DEADLINE_SECONDS
         waiting = F.when(has_time & (F.col("status") == OVERDUE), WAITING)
@@ -105,3 +73,34 @@ def settle(
     standing = finished.unionByName(checkpointed(rest))
     warehouse.overdue_requests.replace(standing.where(F.col("status") == OVERDUE))
     return standing
+
+
+def _closed_windows(requests: DataFrame, replies: DataFrame, disorder: str) -> DataFrame:
+    """Hold every ``request`` and ``reply`` until both streams have passed its ``window``.
+
+    A request and its timely replies share a window of twice the deadline, so they are released
+    in the same batch. Unlike that of a stream join, the state is keyed by the whole row: copies
+    go before the shuffle, and a much-answered request is spread over all partitions.
+    """
+    asked = requests.select(
+        F.col("ts").alias("at"), F.struct("decision_id", *ITEM_STORE, "ts").alias("request")
+    )
+    answers = replies.select(
+        F.col("reply_ts").alias("at"),
+        F.struct("decision_id", "reply_id", "reply_ts").alias("reply"),
+    )
+    both = asked.withWatermark("at", disorder).unionByName(
+        answers.withWatermark("at", disorder), allowMissingColumns=True
+    )
+    windows = F.window("at", f"{2 * DEADLINE_SECONDS} seconds", f"{DEADLINE_SECONDS} seconds")
+    return both.groupBy(windows, "request", "reply").count()
+
+
+def _store_batch(warehouse: Warehouse, standing: DataFrame, batch_number: int) -> None:
+    """Write a batch into folders of its own, so that a repeated batch replaces itself."""
+    # A stateful query's session can't split a skewed join. The union runs in the warehouse's.
+    rows = no_rows(warehouse.spark, _STANDING).unionByName(standing)
+    writer = rows.withColumn("batch", F.lit(batch_number)).hint("rebalance").write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(
+        warehouse.reply_watch.path, mode="overwrite", partitionBy=["status", "batch"]
+    )

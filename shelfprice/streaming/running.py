@@ -29,8 +29,12 @@ def move_clock(progress: Folder, clock: date, refresh: Callable[[], object]) ->
     """Call ``refresh`` unless the job's tables were last refreshed for this date or instant.
 
     Prices and rates age without any row arriving, and a batch renews only what it mentions.
+    The clock can't go back, since the job keeps only the present state.
     """
-    refreshes = Versions(progress / "refreshes")
+    refreshes, wanted = Versions(progress / "refreshes"), clock.isoformat()
     last = refreshes.newest()
-    if not last or last.notes["clock"] != clock.isoformat():
-        refreshes.publish(lambda new: refresh(), clock=clock.isoformat())
+    reached = last.notes["clock"] if last else ""
+    if wanted < reached:
+        raise ValueError(f"the job has reached {reached} and can't go back to {wanted}")
+    if wanted > reached:
+        refreshes.publish(lambda new: refresh(), clock=wanted)

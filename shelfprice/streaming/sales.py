@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.operators import sales
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.joins import matching
 from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming.running import move_clock, start_merging
@@ -23,22 +23,22 @@ def count_till_lines(warehouse: Warehouse, till_lines: DataFrame, today: date) -
     copies. Their totals are then counted anew instead of being added to, so that repeating a
     load that stopped halfway can't count a line twice.
     """
-    lines = sales.countable_lines(till_lines)
-    counted = warehouse.counted_lines
+    lines, counted = sales.countable_lines(till_lines), warehouse.counted_lines
     dates = counted.dates_in(lines)
-    counted.append(lines.distinct().join(counted.read(dates), "line_id", "left_anti"))
+    resent = matching(counted.read(dates), lines, ["line_id"])
+    counted.append(lines.distinct().join(resent, "line_id", "left_anti"))
 
-    touched = lines.select(*ITEM_STORE).distinct()
-    recounted = sales.daily_totals(lookup(counted.read(dates), touched, ITEM_STORE, "left_semi"))
-    other_days = warehouse.daily_sales.read_keys(touched).where(~F.col("sale_date").isin(dates))
-    daily = warehouse.daily_sales.upsert(other_days.unionByName(recounted))
+    recounted = matching(counted.read(dates), lines, ITEM_STORE)
+    is_recounted = F.coalesce(F.col("sale_date").isin(dates), F.lit(False))
+    other_days = warehouse.daily_sales.read(lines).where(~is_recounted)
+    daily = warehouse.daily_sales.upsert(sales.recent_totals(other_days, recounted, today))
     warehouse.sales_rates.upsert(sales.current_rates(daily, today))
 
 
 def start_sales_rates(
     warehouse: Warehouse, till_lines: DataFrame, today: date, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``warehouse.sales_rates`` current. Starting on a new date moves every rate to it."""
+    """Keep ``warehouse.sales_rates`` current. Starting on a later date moves every rate to it."""
 
     def refresh() -> None:
         if warehouse.daily_sales.exists():

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.models.boosting import MarkdownModels
 from shelfprice.models.scoring import score_updates
+from shelfprice.session import checkpointed
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming.running import start_merging
 
@@ -17,6 +18,7 @@ def start_scoring(
     """Append each update's scores to ``warehouse.update_scores`` once, even if it is resent."""
 
     def merge(batch: DataFrame) -> None:
-        warehouse.update_scores.append_new(score_updates(batch, models), "update_id")
+        scores = checkpointed(score_updates(batch, models))
+        warehouse.update_scores.append_new(scores, "update_id")
 
     return start_merging(updates, merge, warehouse.stream_folder("update_scores"), every)
