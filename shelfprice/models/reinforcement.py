@@ -18,7 +18,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import end_of_day, seconds_between, utc_date
@@ -60,47 +60,25 @@ def logged_steps(
 ) -> DataFrame:
     """One row per item, store and day with a finished period: state, action, reward, next state.
 
-    ``action`` counts discount steps. The reward is the log of the revenue per day afterwards
-    over that of the week before, both in units at full price and plus one, so that neither an
-    item that never sells nor a mistyped quantity can dominate.
+    ``action`` counts discount steps.
     """
-    outcome = F.struct("ts", "actual_discount_pct", "units_sold_post_markdown")
-    applied_else_last = F.struct(F.col("status") == QUEUED, "ts", "decision_id")
-    days = (
-        feedback.where("period_complete")
-        .groupBy(*ITEM_STORE, utc_date("ts").alias("decision_date"))
-        .agg(F.max_by(outcome, applied_else_last).alias("outcome"))
-        .select(*ITEM_STORE_DAY, "outcome.*")
-    )
-    week_after = F.sequence(F.date_add("sale_date", 1), F.date_add("sale_date", VELOCITY_DAYS))
-    week_before = (
-        daily_sales.withColumn("decision_date", F.explode(week_after))
-        .groupBy(*ITEM_STORE_DAY)
-        .agg(F.sum("day_units").alias("units_7d"))
-    )
-    known = days.join(week_before, list(ITEM_STORE_DAY), "left").join(
+    days = _with_week_before(_daily_outcomes(feedback), daily_sales)
+    known = days.join(
         items.select("item_id", "shelf_life_hours", "stock_pressure"), "item_id", "left"
     )
-
     discount = clipped_discount(F.col("actual_discount_pct"))
-    period_days = seconds_between("ts", end_of_day(last_valid_date())) / 86_400
-    paid_share = 1 - F.col("actual_discount_pct")
-    revenue = F.col("units_sold_post_markdown") * F.greatest(paid_share, F.lit(0)) / period_days
-    usual = velocity(F.col("units_7d"))
-    reward = F.log1p(F.greatest(revenue, F.lit(0))) - F.log1p(F.greatest(usual, F.lit(0)))
     steps = known.select(
         *ITEM_STORE_DAY,
         step_value(F.col("shelf_life_hours"), learning.shelf_life_bands).alias("shelf_life"),
         step_value(F.col("stock_pressure"), learning.pressure_bands).alias("stock_pressure"),
         F.round(discount / learning.discount_step).cast("long").alias("action"),
-        reward.alias("reward"),
+        _reward().alias("reward"),
     ).fillna("unknown", ["shelf_life", "stock_pressure"])
 
-    by_day = Window.partitionBy(*ITEM_STORE).orderBy(F.unix_date("decision_date"))
-    yesterdays_action = F.max("action").over(by_day.rangeBetween(-1, -1))
+    yesterdays_action = F.max("action").over(_days_away(-1, -1))
     linked = steps.withColumn("marked_down_before", F.coalesce(yesterdays_action > 0, F.lit(False)))
     return linked.withColumns(
-        {f"next_{name}": F.max(name).over(by_day.rangeBetween(1, 1)) for name in STATE}
+        {f"next_{name}": F.max(name).over(_days_away(1, 1)) for name in STATE}
     )
 
 
@@ -124,7 +102,45 @@ def learn_policy(steps: DataFrame, learning: Learning = Learning()) -> DataFrame
     )
 
 
+def _daily_outcomes(feedback: DataFrame) -> DataFrame:
+    """Per item, store and day, the markdown that was applied, or else the last rejection."""
+    outcome = F.struct("ts", "actual_discount_pct", "units_sold_post_markdown")
+    applied_else_last = F.struct(F.col("status") == QUEUED, "ts", "decision_id")
+    return (
+        feedback.where("period_complete")
+        .groupBy(*ITEM_STORE, utc_date("ts").alias("decision_date"))
+        .agg(F.max_by(outcome, applied_else_last).alias("outcome"))
+        .select(*ITEM_STORE_DAY, "outcome.*")
+    )
+
+
+def _with_week_before(days: DataFrame, daily_sales: DataFrame) -> DataFrame:
+    sold = daily_sales.withColumnRenamed("sale_date", "decision_date")
+    week_before = F.sum("day_units").over(_days_away(-VELOCITY_DAYS, -1))
+    calendar = days.unionByName(sold, allowMissingColumns=True).withColumn("units_7d", week_before)
+    return calendar.where(F.col("ts").isNotNull())
+
+
+def _reward() -> Column:
+    """The log of the revenue per day afterwards over that of the week before.
+
+    Both are in units at full price and plus one, so that neither an item that never sells nor a
+    mistyped quantity can dominate.
+    """
+    period_days = seconds_between("ts", end_of_day(last_valid_date())) / 86_400
+    paid_share = F.greatest(1 - F.col("actual_discount_pct"), F.lit(0))
+    revenue = F.col("units_sold_post_markdown") * paid_share / period_days
+    usual = velocity(F.col("units_7d"))
+    return F.log1p(F.greatest(revenue, F.lit(0))) - F.log1p(F.greatest(usual, F.lit(0)))
+
+
+def _days_away(first: int, last: int) -> WindowSpec:
+    by_day = Window.partitionBy(*ITEM_STORE).orderBy(F.unix_date("decision_date"))
+    return by_day.rangeBetween(first, last)
+
+
 def _solve(transitions: pd.DataFrame, learning: Learning) -> pd.DataFrame:
+    """Value iteration over the counted transitions. A choice is a state with an action."""
     by_choice = transitions.groupby([*STATE, "action"])
     choices = by_choice[["step_count", "reward_total", "reward_squares"]].sum().reset_index()
     states = pd.MultiIndex.from_frame(choices[STATE]).unique()

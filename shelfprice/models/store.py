@@ -108,13 +108,17 @@ class ModelStore:
         log.info("Trained the discount regressor: %s", report)
         self._regressors(classifier).publish(lambda new: model.save(new.path), report=report)
 
-    def train_if_incomplete(self, matrix: DataFrame, boosting: Boosting = Boosting()) -> bool:
-        """Fit and save both models unless both are saved, and say whether that was needed."""
-        if self.saved_regressor():
-            return False
+    def train(self, matrix: DataFrame, boosting: Boosting = Boosting()) -> None:
+        """Fit and save the classifier, and then the regressor on its risk."""
         self.train_classifier(matrix, boosting.classifier())
         self.train_regressor(matrix, boosting)
-        return True
+
+    def train_if_incomplete(self, matrix: DataFrame, boosting: Boosting = Boosting()) -> bool:
+        """Fit and save both models unless both are saved, and say whether that was needed."""
+        incomplete = self.saved_regressor() is None
+        if incomplete:
+            self.train(matrix, boosting)
+        return incomplete
 
     def _regressors(self, classifier: Version) -> Versions:
         return Versions(self.folder / "regressor" / f"on-{classifier.name}")

@@ -91,12 +91,18 @@ def cross_validate_discount(
 
 
 def holdout_evaluation(
-    spark: SparkSession, data_dir: str, *, boosting: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Score all items with models fitted on four fifths, and log how they do on the rest."""
     matrix = feature_matrix(spark, data_dir)
+    store, training = _holdout_store(model_dir, matrix, boosting)
+    store.train(training, boosting)
     scored = checkpointed(
-        _holdout_store(matrix, boosting).load()(matrix).select(
+        store.load()(matrix).select(
             "item_id",
             validation.is_test_item().alias("is_test"),
             "expiry_label",
@@ -110,11 +116,20 @@ def holdout_evaluation(
 
 
 def boosting_curve(
-    spark: SparkSession, data_dir: str, *, boosting: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
-    """The held-out regressor's errors tree by tree, to see how many trees it should have."""
+    """The held-out regressor's errors tree by tree, to see how many trees it should have.
+
+    The models are those that ``holdout_evaluation`` saved, and are fitted first if it hasn't.
+    """
     matrix = feature_matrix(spark, data_dir)
-    return validation.boosting_curve(matrix, _holdout_store(matrix, boosting).load())
+    store, training = _holdout_store(model_dir, matrix, boosting)
+    store.train_if_incomplete(training, boosting)
+    return validation.boosting_curve(matrix, store.load())
 
 
 def retrain_and_promote(
@@ -161,8 +176,10 @@ def learn_pricing_policy(
     return reinforcement.learn_policy(steps, learning)
 
 
-def _holdout_store(matrix: DataFrame, boosting: Boosting) -> ModelStore:
+def _holdout_store(
+    model_dir: str | None, matrix: DataFrame, boosting: Boosting
+) -> tuple[ModelStore, DataFrame]:
+    """A store apart from the models used for pricing, and the items to train it on."""
     training = matrix.where(~validation.is_test_item())
-    store = ModelStore.open(None, training, boosting)
-    store.train_if_incomplete(training, boosting)
-    return store
+    holdout_dir = f"{model_dir}/holdout" if model_dir else None
+    return ModelStore.open(holdout_dir, training, boosting), training

@@ -53,8 +53,8 @@ def ingest_new_price_batches(
 def current_stock(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the stock changes, load by load, into the stored level of every storage location."""
     table = Warehouse(spark, output_dir).newest_changes(LOCATIONS)
-    for load in History(Inputs(spark, data_dir).read(STOCK_CHANGES), "ingest_ts").loads():
-        merge_changes(table, LOCATIONS, load)
+    history = History(Inputs(spark, data_dir).read(STOCK_CHANGES), "ingest_ts")
+    history.merge_into(partial(merge_changes, table, LOCATIONS))
     return drop_tombstones(table.read()).drop("cdc_op")
 
 

@@ -67,8 +67,8 @@ def replace_store_day(
 ) -> DataFrame:
     """Load the sheets, oldest first, so that each replaces its store's rows for that day."""
     warehouse = Warehouse(spark, output_dir)
-    for load in History(Inputs(spark, data_dir).read(UPLOAD_ROWS), "upload_ts").loads():
-        store_sheets(warehouse, load)
+    history = History(Inputs(spark, data_dir).read(UPLOAD_ROWS), "upload_ts")
+    history.merge_into(partial(store_sheets, warehouse))
     return warehouse.manual_uploads.read()
 
 

@@ -5,13 +5,16 @@ This fills a new job's tables before it goes live, or rebuilds them after a chan
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfprice.session import concurrently
 from shelfprice.sources.folders import Folder, Version, Versions
 from shelfprice.sources.inputs import read_stream
 
@@ -22,20 +25,30 @@ class History(NamedTuple):
     rows: DataFrame
     time_column: str
 
-    def load_number(self, load_count: int) -> Column:
-        """Which of some similarly sized loads a row is in. Equal times are never split."""
-        time = F.unix_micros(self.time_column)
-        shares = [number / load_count for number in range(1, load_count + 1)]
-        bounds = self.rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
-        return sum(((time > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
+    def loads(self, load_count: int) -> list[DataFrame]:
+        """The rows as consecutive loads of similar size. Equal times are never split.
 
-    def loads(self, load_count: int = 2) -> list[DataFrame]:
-        """The rows as consecutive loads for a batch job, which must bear getting a load twice.
+        Each load is a range of time, so its scan skips the files of the others.
+        """
+        time = F.col(self.time_column)
+        shares = [number / load_count for number in range(1, load_count)]
+        (micros,) = self.rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100)).first()
+        bounds = [F.timestamp_micros(F.lit(bound)) for bound in micros or [0] * len(shares)]
+        ranges = [
+            time.isNull() | (time <= bounds[0]),
+            *((time > start) & (time <= end) for start, end in pairwise(bounds)),
+            time > bounds[-1],
+        ]
+        return [self.rows.where(within) for within in ranges]
+
+    def merge_into(self, merge: Callable[[DataFrame], object], load_count: int = 2) -> None:
+        """Hand the loads in turn to a batch job, which must bear getting one twice.
 
         The last one does come twice, as it would after a run whose success went unreported.
         """
-        number = self.load_number(load_count)
-        return [self.rows.where(number == load) for load in (*range(load_count), load_count - 1)]
+        loads = self.loads(load_count)
+        for load in (*loads, loads[-1]):
+            merge(load)
 
 
 def replay(
@@ -50,36 +63,44 @@ def replay(
     the next, from its checkpoint. A replay that was interrupted goes on where it stopped, and
     one that is finished runs the job once with nothing new.
     """
-    landings = [
-        _Landing(folder / f"feed-{index}", history, load_count)
-        for index, history in enumerate(histories)
-    ]
+    waiting = _prepared_loads(folder / "prepared", histories, load_count)
+    landings = [folder / f"feed-{feed}" for feed in range(len(histories))]
     for load in range(load_count):
-        delivered = [landing.deliver(load) for landing in landings]
+        delivered = [
+            _deliver(waiting / _load_name(feed, load), landing, load)
+            for feed, landing in enumerate(landings)
+        ]
         if any(delivered) or load == load_count - 1:
-            start(*(landing.stream() for landing in landings)).awaitTermination()
+            streams = [
+                read_stream(folder.spark, history.rows.schema, landing.path)
+                for history, landing in zip(histories, landings)
+            ]
+            start(*streams).awaitTermination()
+
+
+def _prepared_loads(folder: Folder, histories: Sequence[History], load_count: int) -> Folder:
+    """Write all loads before any lands, so that a resumed replay never cuts them differently."""
 
+    def write(new: Version) -> None:
+        writes = [
+            partial(rows.write.parquet, f"{new.path}/{_load_name(feed, load)}")
+            for feed, history in enumerate(histories)
+            for load, rows in enumerate(history.loads(load_count))
+        ]
+        concurrently(folder.spark, writes)
 
-class _Landing:
-    """A folder into which one history's loads are moved, after being written in a single pass."""
+    prepared = Versions(folder)
+    return Folder(folder.spark, (prepared.newest() or prepared.publish(write)).path)
 
-    def __init__(self, folder: Folder, history: History, load_count: int) -> None:
-        def write(new: Version) -> None:
-            numbered = history.rows.withColumn("load", history.load_number(load_count))
-            numbered.write.partitionBy("load").parquet(new.path)
 
-        prepared = Versions(folder / "prepared")
-        self._waiting = Folder(folder.spark, (prepared.newest() or prepared.publish(write)).path)
-        self._schema = history.rows.schema
-        self._landed = folder / "landed"
-        self._landed.create()
+def _deliver(files: Folder, landing: Folder, load: int) -> bool:
+    """Move a load into its landing folder, and say whether it was still waiting."""
+    if not files.exists():
+        return False
+    landing.create()
+    files.move_to(landing / f"load-{load}")
+    return True
 
-    def deliver(self, load: int) -> bool:
-        files = self._waiting / f"load={load}"
-        if not files.exists():
-            return False
-        files.move_to(self._landed / f"load-{load}")
-        return True
 
-    def stream(self) -> DataFrame:
-        return read_stream(self._landed.spark, self._schema, self._landed.path)
+def _load_name(feed: int, load: int) -> str:
+    return f"feed-{feed}-load-{load}"

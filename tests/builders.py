@@ -131,7 +131,9 @@ def land(landing_dir, table, *rows):
     """Drop one more file into a table's landing folder."""
     folder = Path(landing_dir) / table.name
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(input_rows(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(input_rows(table, rows), file)
+    return file
 
 
 class Builders:

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -62,7 +63,9 @@ def test_the_delta_load_takes_each_file_once_however_late(spark, warehouse, tmp_
 
     land(tmp_path, PRICE_CONDITIONS, {})
     assert run() == run() == [str(TODAY)]
-    land(tmp_path, PRICE_CONDITIONS, {"batch_date": str(day(-20))})
+    late = land(tmp_path, PRICE_CONDITIONS, {"batch_date": str(day(-20))})
+    made_long_ago = late.stat().st_mtime - 20 * 86_400
+    os.utime(late, (made_long_ago, made_long_ago))
     assert run() == [str(day(-20)), str(TODAY)]
     with pytest.raises(ValueError, match="delta load"):
         load_price_extracts(warehouse, tmp_path)
@@ -144,6 +147,23 @@ def test_a_backfill_resumes_at_the_first_missing_date(spark, small_dir, warehous
     assert_matches_sql(week, MORNING_LEDGERS, small_dir)
 
 
+def test_a_long_backfill_keeps_the_weeks_that_it_finished(spark, small_dir, warehouse, monkeypatch):
+    rebuild = ledger.ledger_by_morning
+
+    def stop_in_the_second_week(feeds, dates):
+        if TODAY in dates:
+            raise InterruptedError
+        return rebuild(feeds, dates)
+
+    monkeypatch.setattr(ledger, "ledger_by_morning", stop_in_the_second_week)
+    with pytest.raises(InterruptedError):
+        ledger.backfill_ledger(
+            spark, small_dir, output_dir=warehouse.folder.path, dates=DateRange(day(-8), TODAY)
+        )
+    stored = set(column(warehouse.ledger_history.read(), "snapshot_date"))
+    assert stored == set(DateRange(day(-8), day(-2)))
+
+
 def test_one_date_of_features_can_be_rebuilt_alone(spark, awkward_dir, warehouse):
     output_dir = warehouse.folder.path
     week = records(signals.feature_snapshots(spark, awkward_dir, output_dir=output_dir))

@@ -86,6 +86,15 @@ def test_the_default_settings_reach_both_estimators(spark):
         assert chosen == (50, 3, 0.1, 42)
 
 
+def test_a_filter_on_the_scores_does_not_run_the_models_again(spark, small_dir, saved, capsys):
+    def model_calls(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out.count("UDF(")
+
+    scored = saved(feature_matrix(spark, small_dir))
+    assert model_calls(scored.where("predicted_discount > 0.05")) == model_calls(scored) > 0
+
+
 def test_a_callers_own_classifier_is_saved_and_loaded(spark, small_dir, tmp_path):
     tree = DecisionTreeClassifier()
     scored = models.train_expiry_risk(spark, small_dir, model_dir=tmp_path, classifier=tree)

@@ -14,9 +14,11 @@ from shelfprice.operators import decisions
 from shelfprice.operators.joins import as_of_lookup
 from shelfprice.operators.ordering import with_position, with_running_total
 from shelfprice.plans import erp, markdowns, reports, signals, stores, uploads
-from shelfprice.session import SHARED_FOLDER_SETTING, shared_folder
+from shelfprice.session import SHARED_FOLDER_SETTING, shared_folder, spread
 from shelfprice.sources.inputs import Inputs
+from shelfprice.sources.schemas import ERP_REPLIES, STOCK_CHANGES
 from shelfprice.sources.warehouse import Warehouse
+from shelfprice.streaming.replay import History
 from tests.builders import AS_OF, day
 from tests.support import assert_same_frames, by_key, column
 
@@ -64,10 +66,32 @@ def test_a_store_filter_and_the_needed_columns_reach_the_scans(spark, small_dir,
     assert not re.findall("ReadSchema: .*(?:ingest_ts|waers|insme|lgpla)", plan)
 
 
-def test_a_backfill_scans_each_change_feed_once_for_all_dates(spark, small_dir, plan_of):
+def test_a_backfill_scans_each_feed_once_for_all_dates(spark, small_dir, plan_of):
     week = markdowns.recommendations_by_morning(Inputs(spark, small_dir).feeds(), DEFAULT_WEEK)
     scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan_of(week, "formatted")))
-    assert (scans["stock_changes"], scans["expiry_changes"]) == (1, 1)
+    assert scans == {"price_conditions": 1, "stock_changes": 1, "expiry_changes": 1}
+
+
+def test_tables_by_item_and_store_are_not_broadcast_on_a_guess(spark, small_dir, plan_of):
+    feeds = Inputs(spark, small_dir).feeds()
+    assert "Broadcast" not in plan_of(markdowns.recommendations_from(feeds, AS_OF))
+    assert "Broadcast" not in plan_of(markdowns.recommendations_by_morning(feeds, DEFAULT_WEEK))
+
+
+def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark, small_dir):
+    cores = spark.sparkContext.defaultParallelism
+    replies = Inputs(spark, small_dir).read_for_parsing(ERP_REPLIES)
+    assert replies.select(F.spark_partition_id()).distinct().count() == cores
+    large = spark.range(100, numPartitions=cores + 1)
+    assert spread(large) is large
+
+
+def test_loads_cover_the_history_in_order_and_prune_its_scan(spark, awkward_dir, plan_of):
+    changes = Inputs(spark, awkward_dir).read(STOCK_CHANGES)
+    loads = History(changes, "cdc_ts").loads(3)
+    times = [column(load, "cdc_ts") for load in loads]
+    assert all(times) and sum(times, []) == column(changes, "cdc_ts")
+    assert re.search(r"PushedFilters: .*GreaterThan\(cdc_ts", plan_of(loads[1], "formatted"))
 
 
 def test_the_approvals_of_a_hot_item_are_split_over_tasks(spark, settings, plan_of):

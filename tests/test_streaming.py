@@ -1,13 +1,15 @@
 """Every run of a job here starts it afresh from its checkpoint."""
 
+import os
 from contextlib import contextmanager
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from shelfprice.operators.changes import LOCATIONS, newest_changes
-from shelfprice.plans import landing
+from shelfprice.plans import landing, streams
 from shelfprice.sources.inputs import read_stream, read_table
 from shelfprice.sources.schemas import (
     DECISION_EVENTS,
@@ -25,8 +27,8 @@ from tests.support import by_key, column, records
 
 @pytest.fixture
 def run(spark, warehouse, tmp_path):
-    def run_job(job, **options):
-        query = job(spark, tmp_path, output_dir=warehouse.folder.path, **options)
+    def run_job(job, folder=tmp_path, **options):
+        query = job(spark, folder, output_dir=warehouse.folder.path, **options)
         query.awaitTermination()
         return query
 
@@ -167,6 +169,34 @@ def test_the_watch_flags_overdue_requests_and_the_clock_settles_the_last(
         assert column(warehouse.overdue_requests.read(), "item_id") == overdue
 
 
+def test_the_watch_judges_requests_at_any_offset_in_its_windows(warehouse, tmp_path, run):
+    seconds = [0, 0.000001, 15, 29.999999, 30, 45, 59.999999]
+    times = [at("08:00") + timedelta(seconds=offset) for offset in seconds] + [at("09:00")]
+    land(tmp_path, DECISION_EVENTS, *({"item_id": str(ts), "ts": ts} for ts in times))
+    replies = [
+        {"decision_id": request, "reply_ts": ts + timedelta(seconds=delay)}
+        for request, ts in enumerate(times, start=1)
+        for delay in (-0.000001, 0, 30, 30.000001)
+    ]
+    flood = [{"decision_id": 1, "reply_ts": at("08:00:10")}] * 500
+    for _ in range(2):
+        land(tmp_path, ERP_REPLIES, *replies, *flood)
+    run(landing.follow_approvals)
+    run(landing.follow_replies)
+    timely = by_key(reply_watch.watched(warehouse), "decision_id", "timely_replies")
+    assert timely == {1: 502, **dict.fromkeys(range(2, 8), 2)}
+
+
+def test_requests_are_flagged_by_the_clock_while_the_erp_is_silent(spark, warehouse, tmp_path, run):
+    land(tmp_path, DECISION_EVENTS, {}, {"item_id": "ham", "ts": at("09:00")}, {"item_id": None})
+    land(tmp_path, ERP_REPLIES)
+    run(landing.follow_approvals)
+    overdue = landing.flag_overdue_requests(
+        spark, tmp_path, output_dir=warehouse.folder.path, as_of=at("09:00:10")
+    )
+    assert column(overdue, "item_id") == ["milk"]
+
+
 def test_till_lines_count_once_through_resends_crashes_and_a_new_day(
     warehouse, tmp_path, run, crash_before_writing
 ):
@@ -189,6 +219,47 @@ def test_till_lines_count_once_through_resends_crashes_and_a_new_day(
         rate()
     assert rate() == (2, 22)
     assert rate(at("06:00", 1)) == (0, 2)
+    with pytest.raises(ValueError, match="can't go back"):
+        rate()
+
+
+def test_sales_before_the_week_are_kept_as_one_row(warehouse, tmp_path, run):
+    old_lines = [{"line_id": days, "sold_ts": at("10:00", -days)} for days in range(7, 40)]
+    for lines in (old_lines[:20], old_lines[20:]):
+        land(tmp_path, TILL_LINES, *lines)
+        run(landing.follow_sales)
+    assert warehouse.daily_sales.read().count() == 1
+    assert by_key(warehouse.sales_rates.read(), "last_sold_ts", "units_7d") == {at("10:00", -7): 0}
+
+
+def test_each_new_sheet_is_priced_and_a_late_one_displaces_no_newer(warehouse, tmp_path, run):
+    def after(item, time):
+        sheet = tmp_path / "uploads" / "store_id=007" / f"{item}.csv"
+        sheet.parent.mkdir(parents=True, exist_ok=True)
+        sheet.write_text(f"item_id,current_price,stock,expiry_date\n{item},2,1,{TODAY}\n")
+        os.utime(sheet, (at(time).timestamp(),) * 2)
+        run(landing.follow_uploads, tmp_path / "uploads")
+        return by_key(warehouse.manual_uploads.read(), "store_id", "item_id")
+
+    assert after("first", "08:00") == {"007": "first"}
+    assert after("newest", "10:00") == {"007": "newest"}
+    assert after("late", "09:00") == {"007": "newest"}
+
+
+def test_a_job_goes_live_on_top_of_its_replayed_history(
+    spark, warehouse, tmp_path, run, crash_before_writing
+):
+    def replay_history():
+        return streams.stream_stock_on_hand(spark, tmp_path, output_dir=warehouse.folder.path)
+
+    history = [{"lgort": str(hour), "ingest_ts": at(f"0{hour}:00")} for hour in range(6)]
+    write_input(tmp_path, STOCK_CHANGES, *history)
+    with crash_before_writing(warehouse.stock_on_hand):
+        replay_history()
+    assert column(replay_history(), "stock") == [60]
+    land(tmp_path, STOCK_CHANGES, {"lgort": "0", "cdc_op": "D"})
+    run(landing.follow_stock_on_hand)
+    assert column(warehouse.stock_on_hand.read(), "stock") == [50]
 
 
 def test_a_job_can_keep_running(spark, warehouse, tmp_path):
