@@ -19,6 +19,7 @@ from shelfprice.plans import (
     features,
     ingest,
     landing,
+    learning,
     ledger,
     markdowns,
     models,
@@ -42,6 +43,7 @@ _MODULES = (
     signals,
     models,
     evaluation,
+    learning,
     reports,
     streams,
     landing,
@@ -93,13 +95,14 @@ def _options(now: datetime) -> dict[str, dict[str, Any]]:
     return {
         "output_dir": {"help": "the folder of the stored tables"},
         "model_dir": {"help": "the folder of the saved models"},
-        "tables_dir": {"help": "serve from the tables stored in this output folder"},
+        "tables_dir": {"help": "build on the tables stored in this output folder"},
         "as_of": {"type": datetime.fromisoformat, "default": now, "help": "an ISO instant"},
         "dates": {
             "type": date_range,
             "default": DateRange.ending(now.date(), 7),
             "help": "FIRST..LAST, both included",
         },
+        "since": {"type": date.fromisoformat, "help": "only the requests from this date on"},
         "nights": {"nargs": "+", "help": "the batch dates to load"},
         "store_id": {"help": "only this store"},
         "every": {"help": "keep running, with a batch every such interval, such as '30 seconds'"},

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(in_utc(moment))
 
 
+def start_of(day: date) -> Column:
+    """The midnight that begins a date, as a literal."""
+    return instant(datetime.combine(day, time.min))
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
@@ -32,9 +37,8 @@ def utc_hour(timestamp: Column | str) -> Column:
 
 def falls_within(timestamp: Column, dates: DateRange) -> Column:
     """Whether a timestamp is on one of the dates, in a form that scans can push down."""
-    start = datetime.combine(dates.first, time.min)
-    end = datetime.combine(dates.last + timedelta(days=1), time.min)
-    return (timestamp >= instant(start)) & (timestamp < instant(end))
+    day_after = dates.last + timedelta(days=1)
+    return (timestamp >= start_of(dates.first)) & (timestamp < start_of(day_after))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -72,9 +72,9 @@ class MarkdownModels:
 
 
 def feature_array(names: Sequence[str]) -> Column:
-    """The named features as a model sees them."""
-    missing = F.lit(MISSING)
-    return F.array(*(F.nanvl(F.coalesce(F.col(n).cast("double"), missing), missing) for n in names))
+    """The named features as a model sees them. Null, NaN and infinity count as missing."""
+    values = (F.col(name).cast("double") for name in names)
+    return F.array(*(F.when(F.abs(value) < -MISSING, value).otherwise(MISSING) for value in values))
 
 
 def training_set(rows: DataFrame, names: Sequence[str], label: str) -> DataFrame:

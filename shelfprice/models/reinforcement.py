@@ -25,11 +25,15 @@ from shelfprice.functions.dates import end_of_day, seconds_between, utc_date
 from shelfprice.functions.money import DISCOUNT, clipped_discount, step_value
 from shelfprice.operators.decisions import ITEM_STORE_DAY, QUEUED
 from shelfprice.operators.erp import last_valid_date
+from shelfprice.operators.joins import aligned_join
 from shelfprice.operators.keys import ITEM_STORE
+from shelfprice.operators.pricing import repriced
 from shelfprice.operators.sales import VELOCITY_DAYS, velocity
 from shelfprice.policy import Steps, decimals
+from shelfprice.sources.tables import few_rows
 
-STATE = ["shelf_life", "stock_pressure", "marked_down_before"]
+_ITEM_BANDS = ["shelf_life", "stock_pressure"]
+STATE = [*_ITEM_BANDS, "marked_down_before"]
 
 _NEXT_STATE = [f"next_{name}" for name in STATE]
 _POLICY = """
@@ -63,17 +67,12 @@ def logged_steps(
     ``action`` counts discount steps.
     """
     days = _with_week_before(_daily_outcomes(feedback), daily_sales)
-    known = days.join(
-        items.select("item_id", "shelf_life_hours", "stock_pressure"), "item_id", "left"
-    )
-    discount = clipped_discount(F.col("actual_discount_pct"))
-    steps = known.select(
+    steps = _with_item_bands(days, items, learning).select(
         *ITEM_STORE_DAY,
-        step_value(F.col("shelf_life_hours"), learning.shelf_life_bands).alias("shelf_life"),
-        step_value(F.col("stock_pressure"), learning.pressure_bands).alias("stock_pressure"),
-        F.round(discount / learning.discount_step).cast("long").alias("action"),
+        *_ITEM_BANDS,
+        _action(F.col("actual_discount_pct"), learning).alias("action"),
         _reward().alias("reward"),
-    ).fillna("unknown", ["shelf_life", "stock_pressure"])
+    )
 
     yesterdays_action = F.max("action").over(_days_away(-1, -1))
     linked = steps.withColumn("marked_down_before", F.coalesce(yesterdays_action > 0, F.lit(False)))
@@ -91,8 +90,8 @@ def learn_policy(steps: DataFrame, learning: Learning = Learning()) -> DataFrame
         F.sum(reward * reward).alias("reward_squares"),
     )
     counted = pd.DataFrame(transitions.collect(), columns=transitions.columns)
-    solved = [] if counted.empty else _solve(counted, learning)
-    return steps.sparkSession.createDataFrame(solved, _POLICY).select(
+    solved = [] if counted.empty else _solve(counted, learning).to_dict("records")
+    return few_rows(steps.sparkSession, solved, _POLICY).select(
         *STATE,
         (F.col("action") * learning.discount_step).cast(DISCOUNT).alias("discount_pct"),
         "step_count",
@@ -102,6 +101,47 @@ def learn_policy(steps: DataFrame, learning: Learning = Learning()) -> DataFrame
     )
 
 
+def price_by_policy(
+    recommendations: DataFrame,
+    items: DataFrame,
+    queued: DataFrame,
+    policy: DataFrame,
+    learning: Learning = Learning(),
+) -> DataFrame:
+    """Give each recommendation the discount chosen for its state, with the steps behind it.
+
+    In a state that the log never showed, the tiers' discount stands and ``step_count`` is 0.
+    """
+    applied_before = queued.select(
+        *ITEM_STORE,
+        F.date_add("decision_date", 1).alias("recommendation_date"),
+        (_action(F.col("discount_pct"), learning) > 0).alias("marked_down_before"),
+    )
+    rows = aligned_join(
+        recommendations.drop(*STATE), applied_before, [*ITEM_STORE, "recommendation_date"]
+    )
+    states = _with_item_bands(rows, items, learning).fillna({"marked_down_before": False})
+    # The bands fix the number of states, and each state has one choice.
+    choices = F.broadcast(
+        policy.where("chosen").select(*STATE, F.col("discount_pct").alias("choice"), "step_count")
+    )
+    chosen = states.join(choices, STATE, "left").fillna({"step_count": 0})
+    return repriced(chosen, F.coalesce("choice", "discount_pct"), *STATE, "step_count")
+
+
+def _with_item_bands(rows: DataFrame, items: DataFrame, learning: Learning) -> DataFrame:
+    bands = items.select(
+        "item_id",
+        step_value(F.col("shelf_life_hours"), learning.shelf_life_bands).alias("shelf_life"),
+        step_value(F.col("stock_pressure"), learning.pressure_bands).alias("stock_pressure"),
+    )
+    return rows.join(bands, "item_id", "left").fillna("unknown", _ITEM_BANDS)
+
+
+def _action(discount: Column, learning: Learning) -> Column:
+    return F.round(clipped_discount(discount) / learning.discount_step).cast("long")
+
+
 def _daily_outcomes(feedback: DataFrame) -> DataFrame:
     """Per item, store and day, the markdown that was applied, or else the last rejection."""
     outcome = F.struct("ts", "actual_discount_pct", "units_sold_post_markdown")

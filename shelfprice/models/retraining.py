@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from shelfprice.functions.money import clipped_discount
 from shelfprice.models.boosting import Boosting, fit_regressor, with_discount
 from shelfprice.models.store import MissingModelError
-from shelfprice.operators import decisions, signals
+from shelfprice.operators import decisions, pricing, signals
 from shelfprice.operators.features import FEATURES
+from shelfprice.operators.joins import aligned_join
+from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.session import checkpointed, concurrently
 from shelfprice.sources.folders import Folder, Version, Versions
 
@@ -76,7 +78,10 @@ def applied_discounts(events: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def retrain(
-    examples: DataFrame, registry: Registry, cutoffs: Sequence[date], boosting: Boosting = Boosting()
+    examples: DataFrame,
+    registry: Registry,
+    cutoffs: Sequence[date],
+    boosting: Boosting = Boosting(),
 ) -> list[Trial]:
     """Fit a version on the examples before each cutoff, and test all on those after the last.
 
@@ -101,6 +106,17 @@ def retrain(
     return trials
 
 
+def price_in_production(
+    recommendations: DataFrame, snapshots: DataFrame, registry: Registry
+) -> DataFrame:
+    """Reprice one morning's recommendations from its features, with the version in production."""
+    version = registry.production_version()
+    features = snapshots.select(*ITEM_STORE, *FEATURES)
+    measured = aligned_join(recommendations.drop(*FEATURES), features, ITEM_STORE)
+    scored = with_discount(measured, registry.load(version), FEATURES)
+    return pricing.repriced(scored, F.col("raw_discount"), F.lit(version).alias("model_version"))
+
+
 def _measure(training: DataFrame, test: DataFrame, model: GBTRegressionModel) -> dict:
     label = F.col("discount_label")
     train_rows, mean_label = training.agg(F.count("*"), F.avg(label)).first()

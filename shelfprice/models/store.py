@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as classifiers
@@ -81,7 +82,10 @@ class ModelStore:
         """The newest classifier and its regressor."""
         classifier = self._required(self.saved_classifier(), "classifier")
         regressor = self._required(self._regressors(classifier).newest(), "regressor")
-        loads = [lambda: _load_classifier(classifier), lambda: GBTRegressionModel.load(regressor.path)]
+        loads = [
+            partial(_load_classifier, classifier),
+            partial(GBTRegressionModel.load, regressor.path),
+        ]
         return MarkdownModels(*concurrently(self.folder.spark, loads))
 
     def train_classifier(self, matrix: DataFrame, classifier: Estimator) -> None:
@@ -89,10 +93,10 @@ class ModelStore:
         model = fit_classifier(matrix, classifier)
         measured = metrics.classification_metrics(
             with_risk(matrix, model), F.col("expiry_label"), F.col("expiry_risk")
-        ).withColumns(
-            {"positive_count": F.col("tp") + F.col("fn"), "negative_count": F.col("fp") + F.col("tn")}
         )
         report = measured.first().asDict()
+        report["positive_count"] = report["tp"] + report["fn"]
+        report["negative_count"] = report["fp"] + report["tn"]
         log.info("Trained the expiry classifier: %s", report)
         self.save_classifier(model, report)
 

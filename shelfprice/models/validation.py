@@ -25,27 +25,30 @@ from shelfprice.operators import metrics
 from shelfprice.operators.ordering import with_position
 from shelfprice.operators.pricing import Scorer
 from shelfprice.session import checkpointed, concurrently
+from shelfprice.sources.inputs import EmptyInputError
 
 TEST_PERCENT = 20
 
+# Every fold is a full fit, whose model is held until all folds are scored.
+MAX_FOLDS = 200
+
 
 def is_test_item(percent: int = TEST_PERCENT) -> Column:
     """Whether an item is held out."""
     return F.pmod(F.xxhash64(F.lit("holdout"), "item_id"), F.lit(100)) < percent
 
 
-def with_hashed_folds(matrix: DataFrame, fold_count: int) -> DataFrame:
-    """Add a ``fold`` that depends on the item id alone."""
-    if fold_count < 2:
-        raise ValueError("cross-validation needs two folds or more")
+def with_folds(matrix: DataFrame, fold_count: int | None) -> DataFrame:
+    """Add a ``fold`` that depends on the item id alone. Without a count, each item is a fold."""
+    if fold_count is None:
+        if not matrix.offset(MAX_FOLDS).isEmpty():
+            raise ValueError(f"with over {MAX_FOLDS} items, give a number of folds")
+        return with_position(matrix, [], ["item_id"], "fold")
+    if not 2 <= fold_count <= MAX_FOLDS:
+        raise ValueError(f"cross-validation needs 2 to {MAX_FOLDS} folds")
     return matrix.withColumn("fold", F.pmod(F.xxhash64("item_id"), F.lit(fold_count)))
 
 
-def with_single_item_folds(matrix: DataFrame) -> DataFrame:
-    """Give each item a ``fold`` of its own: leave-one-out, for a pilot's few items."""
-    return with_position(matrix, [], ["item_id"], "fold")
-
-
 def out_of_fold(folded: DataFrame, fit: Callable[[DataFrame], Scorer]) -> DataFrame:
     """Score each ``fold`` with what ``fit`` learns from the others. Folds are fitted together."""
     rows = checkpointed(folded)
@@ -54,6 +57,8 @@ def out_of_fold(folded: DataFrame, fit: Callable[[DataFrame], Scorer]) -> DataFr
         return fit(rows.where(F.col("fold") != fold))(rows.where(F.col("fold") == fold))
 
     folds = [fold for (fold,) in rows.select("fold").distinct().collect()]
+    if len(folds) < 2:
+        raise EmptyInputError("there are too few labelled items to fill two folds")
     scored = concurrently(rows.sparkSession, [partial(held_out, fold) for fold in folds])
     return reduce(DataFrame.unionByName, scored)
 

@@ -1,4 +1,4 @@
-"""Questions about the ledger: what it leaves out, whether its feeds agree, what it puts at stake."""
+"""What the ledger leaves out, whether its feeds agree, and what its markdowns put at stake."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import compact_date, instant, shelf_life_hours
 from shelfprice.operators.changes import BINS, LOCATIONS, current_rows
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.joins import aligned_join, lookup
 from shelfprice.operators.keys import ERP_ITEM_STORE, FROM_ERP_NAMES, ITEM_STORE, ITEM_STORE_UNIT
 from shelfprice.operators.ledger import earliest_expiry, stock_on_hand
 
@@ -22,12 +22,8 @@ def ledger_exclusions(stock: DataFrame, expiry: DataFrame, as_of: datetime) -> D
         .groupBy(*ITEM_STORE)
         .agg(F.count_if(F.col("stock") > 0).alias("units_in_stock"))
     )
-    known = (
-        mentioned.toDF(*ITEM_STORE)
-        .distinct()
-        .join(stocked, list(ITEM_STORE), "left")
-        .join(earliest_expiry(current_rows(expiry, BINS)), list(ITEM_STORE), "left")
-    )
+    with_stock = aligned_join(mentioned.toDF(*ITEM_STORE).distinct(), stocked, ITEM_STORE)
+    known = aligned_join(with_stock, earliest_expiry(current_rows(expiry, BINS)), ITEM_STORE)
     reason = (
         F.when(F.col("units_in_stock").isNull(), "no_stock_record")
         .when(F.col("bin_count").isNull(), "no_bin_record")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import utc_date
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.joins import aligned_join, lookup
 from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.policy import DEFAULT_STORE, Guardrails
 
@@ -161,9 +161,8 @@ def check_against_recommendations(events: DataFrame, daily_recommendations: Data
 
 def uptake(events: DataFrame, daily_recommendations: DataFrame) -> DataFrame:
     """Per store and day, what became of the recommended items."""
-    handled = _advice(daily_recommendations).join(
-        daily_handling(requests(events)), list(ITEM_STORE_DAY), "left"
-    )
+    advice = _advice(daily_recommendations)
+    handled = aligned_join(advice, daily_handling(requests(events)), ITEM_STORE_DAY)
     applied, was_rejected = F.col("applied.discount_pct"), F.col("last_rejection").isNotNull()
     return handled.groupBy("store_id", F.col("decision_date").alias("recommendation_date")).agg(
         F.count("*").alias("recommended_items"),
@@ -178,7 +177,8 @@ def uptake(events: DataFrame, daily_recommendations: DataFrame) -> DataFrame:
 def _advice(daily_recommendations: DataFrame) -> DataFrame:
     """The ``advised`` discount per item, store and day; an item's units all share it."""
     day = F.col("recommendation_date").alias("decision_date")
-    return daily_recommendations.groupBy(*ITEM_STORE, day).agg(F.max("discount_pct").alias("advised"))
+    by_day = daily_recommendations.groupBy(*ITEM_STORE, day)
+    return by_day.agg(F.max("discount_pct").alias("advised"))
 
 
 def _names_no_item() -> Column:

@@ -47,10 +47,6 @@ class Feeds(NamedTuple):
         stock, expiry = newest_changes(self.stock, LOCATIONS), newest_changes(self.expiry, BINS)
         return Feeds(self.prices, stock, expiry)
 
-    def of_store(self, store_id: str) -> Feeds:
-        """One store's part of the feeds, filtered at the scans."""
-        return Feeds(*(feed.where(F.col("werks") == store_id) for feed in self))
-
 
 def stock_on_hand(changes: DataFrame, grain: Sequence[str] = ITEM_STORE) -> DataFrame:
     """Unrestricted stock per item, store and unit, adding up every change that isn't a delete."""

@@ -33,7 +33,8 @@ def roc_areas(rows: DataFrame, label: Column, scores: Mapping[str, Column]) -> D
     steps = _score_steps(_weighted(long, F.col("label"), F.col("value")), ["score_name"])
     # A score that is never known still gets its row.
     names = rows.sparkSession.range(1).select(F.explode(F.lit(list(scores))).alias("score_name"))
-    return steps.unionByName(names, allowMissingColumns=True).groupBy("score_name").agg(*_roc_area())
+    by_name = steps.unionByName(names, allowMissingColumns=True).groupBy("score_name")
+    return by_name.agg(*_roc_area())
 
 
 def regression_metrics(rows: DataFrame, target: Column, prediction: Column) -> DataFrame:

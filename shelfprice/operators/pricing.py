@@ -20,6 +20,7 @@ from shelfprice.functions.money import (
     risk_confidence,
     step_value,
 )
+from shelfprice.operators.joins import aligned_join
 from shelfprice.operators.keys import ITEM_STORE, ITEM_STORE_UNIT
 from shelfprice.policy import (
     CONFIDENCE_BANDS,
@@ -36,6 +37,9 @@ from shelfprice.policy import (
 # Adds ``expiry_risk`` and ``raw_discount`` to rows that have ``hours_to_close``.
 Scorer = Callable[[DataFrame], DataFrame]
 
+# The status of a markdown that would sell below the margin floor.
+HELD = "held_for_manager"
+
 
 @dataclass(frozen=True)
 class DayTiers:
@@ -54,7 +58,8 @@ class DayTiers:
             discount = step_value(hours, self.discount_by_hours)
         else:
             discount = step_value(F.col("expiry_risk"), self.discount_by_risk)
-        with_risk = rows.withColumn("expiry_risk", step_value(hours, self.risk_by_hours).cast(SCORE))
+        risk = step_value(hours, self.risk_by_hours)
+        with_risk = rows.withColumn("expiry_risk", risk.cast(SCORE))
         return with_risk.withColumn("raw_discount", discount.cast(DISCOUNT))
 
 
@@ -93,6 +98,22 @@ def recommend(
     return priced.withColumn("recommendation_date", utc_date("gold_ts"))
 
 
+def repriced(recommendations: DataFrame, discount: Column, *explaining: Column | str) -> DataFrame:
+    """Recommendations at another discount, held to the guardrails, beside the one they had."""
+    new_discount = F.round(clipped_discount(discount), 4).cast(DISCOUNT)
+    return recommendations.select(
+        *ITEM_STORE_UNIT,
+        "recommendation_date",
+        "hours_to_close",
+        "current_price",
+        F.col("discount_pct").cast(DISCOUNT).alias("tier_discount_pct"),
+        new_discount.alias("discount_pct"),
+        marked_down_price(F.col("current_price"), new_discount).alias("recommended_price"),
+        (new_discount >= Guardrails().min_discount).alias("recommended"),
+        *explaining,
+    )
+
+
 def same_day_markdowns(items: DataFrame, rule: SameDayRule = SameDayRule()) -> DataFrame:
     """Price items by the hours left today. Where the rule doesn't apply, its columns are null."""
     hours, stock = F.col("shelf_life_hours"), F.col("stock")
@@ -185,10 +206,10 @@ def check_margin_floor(
     room = F.when(price > floor, F.floor((price - floor) / price, 4)).when(floor.isNotNull(), 0)
     status = (
         F.when(floor.isNull(), "no_cost")
-        .when(F.col("recommended_price") < floor, "held_for_manager")
+        .when(F.col("recommended_price") < floor, HELD)
         .otherwise("released")
     )
-    return recommendations.join(floors, list(ITEM_STORE), "left").select(
+    return aligned_join(recommendations, floors, ITEM_STORE).select(
         *ITEM_STORE_UNIT,
         "current_price",
         "discount_pct",

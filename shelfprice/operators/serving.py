@@ -35,8 +35,8 @@ def store_lists(
 ) -> DataFrame:
     """Each store's list, deepest discount first. A store's own sheet replaces its whole list."""
     uploading = todays_uploads.select("store_id").distinct()
-    not_displaced = lookup(recommendations.where("recommended"), uploading, ["store_id"], "left_anti")
-    gold = with_names(not_displaced, catalogue).select(
+    not_displaced = lookup(recommendations, uploading, ["store_id"], "left_anti")
+    gold = with_names(not_displaced.where("recommended"), catalogue).select(
         "store_id", F.lit("gold").alias("source"), *_LISTED, "uom"
     )
     own = todays_uploads.select("store_id", F.lit("upload").alias("source"), *_LISTED, "line_no")

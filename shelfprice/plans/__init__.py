@@ -2,7 +2,8 @@
 
 ``data_dir`` is an input folder (see ``sources.inputs.Inputs``). A job that keeps tables also
 takes ``output_dir``; give it the same one on every run. Without one, it writes to a new folder
-below ``spark.checkpoint.dir``. Each module lists its jobs in ``__all__``.
+below ``spark.checkpoint.dir``. A job that builds on another's tables also takes ``tables_dir``
+(see ``upstream``). Each module lists its jobs in ``__all__``.
 
 Beside most modules lies a ``_sql`` module that states the same results as plain DuckDB SQL.
 The jobs never use it: it is the readable definition that the tests hold them to.

@@ -1,18 +1,21 @@
-"""Deciding and logging what store staff ask for."""
+"""Deciding and logging what store staff ask for.
+
+One day's decisions don't depend on another's, so with ``since`` a job reads only the end of the
+log and leaves what it stored for earlier dates alone.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.clock import DEFAULT_AS_OF, DEFAULT_WEEK, DateRange
-from shelfprice.operators import decisions, sales
-from shelfprice.plans.markdowns import recommendations_by_morning
+from shelfprice.operators import decisions
+from shelfprice.plans.upstream import FromFeeds, upstream
 from shelfprice.session import checkpointed
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import DECISION_EVENTS, TILL_LINES
 from shelfprice.sources.warehouse import Warehouse
 
 __all__ = [
@@ -26,23 +29,25 @@ __all__ = [
 
 
 def adjudicate_approvals(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Decide every approval, applying an item once per store and day, and store the outcomes."""
     table = Warehouse(spark, output_dir).approvals
-    table.replace_dates(decisions.adjudicate(Inputs(spark, data_dir).read(DECISION_EVENTS)))
+    table.replace_dates(decisions.adjudicate(Inputs(spark, data_dir).decisions(since)))
     return table.read().drop("decision_date")
 
 
 def adjudicate_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide approvals as a one-store pilot does: an item is applied once, wherever and whenever."""
-    decided = decisions.adjudicate(Inputs(spark, data_dir).read(DECISION_EVENTS), key=["item_id"])
+    """Decide approvals as a one-store pilot does: an item is applied once, in any store or day."""
+    decided = decisions.adjudicate(Inputs(spark, data_dir).decisions(), key=["item_id"])
     return decided.select("decision_id", "item_id", "status", "applied_decision_id")
 
 
-def log_rejections(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def log_rejections(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Check every rejection, and append the valid ones that aren't logged yet to the log."""
-    rejections = decisions.rejections(Inputs(spark, data_dir).read(DECISION_EVENTS))
+    rejections = decisions.rejections(Inputs(spark, data_dir).decisions(since))
     valid = rejections.where(F.col("status") == decisions.REJECTED)
     Warehouse(spark, output_dir).rejections.append_new(valid, "decision_id")
     return rejections.drop("decision_date")
@@ -53,22 +58,21 @@ def validate_approvals(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    tables_dir: str | None = None,
     dates: DateRange = DEFAULT_WEEK,
 ) -> DataFrame:
     """Check approvals against that morning's recommendations, and set the others aside."""
     inputs = Inputs(spark, data_dir)
-    daily = recommendations_by_morning(inputs.feeds(), dates)
-    checked = checkpointed(
-        decisions.check_against_recommendations(inputs.read(DECISION_EVENTS), daily)
-    )
+    daily = upstream(inputs, tables_dir).morning_recommendations(dates)
+    checked = checkpointed(decisions.check_against_recommendations(inputs.decisions(), daily))
     refused = checked.where(F.col("status") == decisions.NOT_RECOMMENDED)
     Warehouse(spark, output_dir).refused_approvals.replace(refused)
     return checked
 
 
-def manager_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_queue(spark: SparkSession, data_dir: str, *, since: date | None = None) -> DataFrame:
     """The managers' worklist: deep discounts that were refused, with nothing applied instead."""
-    return decisions.manager_queue(Inputs(spark, data_dir).read(DECISION_EVENTS))
+    return decisions.manager_queue(Inputs(spark, data_dir).decisions(since))
 
 
 def decision_feedback(
@@ -79,6 +83,5 @@ def decision_feedback(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Write the retraining log: each applied or rejected markdown with what sold afterwards."""
-    inputs = Inputs(spark, data_dir)
-    rows = sales.decision_feedback(inputs.read(DECISION_EVENTS), inputs.read(TILL_LINES), as_of)
+    rows = FromFeeds(Inputs(spark, data_dir)).feedback(as_of)
     return Warehouse(spark, output_dir).feedback.replace(rows)

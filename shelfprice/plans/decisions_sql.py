@@ -14,7 +14,8 @@ FROM decision_events"""
 
 ADJUDICATED_APPROVALS = f"""
 SELECT decision_id, ts, item_id, store_id, discount_pct, manager_override,
-       coalesce(refusal, if(row_number() OVER turns = 1, 'zmkd_queued', 'already_applied')) AS status
+       coalesce(refusal, if(row_number() OVER turns = 1, 'zmkd_queued', 'already_applied'))
+           AS status
 FROM ({REQUESTS}) WHERE action_type = 'approve'
 WINDOW turns AS (PARTITION BY item_id, store_id, decision_date, refusal ORDER BY ts, decision_id)"""
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.operators import decisions, erp
+from shelfprice.operators.joins import matching
 from shelfprice.session import checkpointed
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import DECISION_EVENTS, ERP_REPLIES
+from shelfprice.sources.schemas import ERP_REPLIES
 from shelfprice.sources.warehouse import Warehouse
 
 __all__ = [
@@ -21,10 +24,10 @@ __all__ = [
 
 
 def condition_records(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Issue a condition record for each queued approval, storing those not issued before."""
-    events = Inputs(spark, data_dir).read(DECISION_EVENTS)
+    events = Inputs(spark, data_dir).decisions(since)
     records = checkpointed(erp.condition_records(decisions.adjudicate(events)))
     issued = records.where(F.col("status") == decisions.QUEUED)
     Warehouse(spark, output_dir).conditions.insert_new(issued)
@@ -32,10 +35,10 @@ def condition_records(
 
 
 def condition_outbox(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Put the JSON request of each queued approval into the outbox once, and read it back."""
-    queued = decisions.queued_approvals(Inputs(spark, data_dir).read(DECISION_EVENTS))
+    queued = decisions.queued_approvals(Inputs(spark, data_dir).decisions(since))
     outbox = Warehouse(spark, output_dir).outbox
     outbox.append_new(erp.request_documents(queued), "decision_id")
     return erp.flatten_requests(outbox.read())
@@ -51,14 +54,14 @@ def reconcile_responses(
 ) -> DataFrame:
     """Match requests with replies, and replace the list of failed requests to retry."""
     inputs = Inputs(spark, data_dir)
-    queued = decisions.queued_approvals(inputs.read(DECISION_EVENTS))
+    queued = decisions.queued_approvals(inputs.decisions())
     matched = checkpointed(erp.reconcile(queued, inputs.read_for_parsing(ERP_REPLIES)))
     Warehouse(spark, output_dir).retries.replace(matched.where(F.col("status") == erp.FAILED))
     return matched
 
 
 def approval_write_back(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """The whole approval job: settle requests by the ERP's answers, and store what follows.
 
@@ -66,9 +69,10 @@ def approval_write_back(
     to a list for the managers.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    settled = checkpointed(
-        erp.settle_approvals(inputs.read(DECISION_EVENTS), inputs.read_for_parsing(ERP_REPLIES))
-    )
+    events, replies = inputs.decisions(since), inputs.read_for_parsing(ERP_REPLIES)
+    if since:
+        replies = matching(replies, events, ["decision_id"])
+    settled = checkpointed(erp.settle_approvals(events, replies))
     warehouse.conditions.upsert(settled.where(F.col("status") == decisions.QUEUED))
     warehouse.write_back_failures.replace(settled.where(F.col("status") == erp.CALL_FAILED))
     return settled.drop("ts", "condition_type", "condition_table")

@@ -35,7 +35,8 @@ SELECT reply_id, decision_id, reply_ts,
             WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'bad_body'
             WHEN len(errors) > 0 THEN 'erp_error' ELSE 'ok' END AS outcome,
        if(outcome = 'erp_error', array_to_string(errors, '; '), NULL) AS error_message,
-       if(outcome = 'ok' AND record_no <> '', repeat('0', 10 - length(record_no)) || record_no, NULL)
+       if(outcome = 'ok' AND record_no <> '',
+          repeat('0', 10 - length(record_no)) || record_no, NULL)
            AS condition_record
 FROM opened"""
 

@@ -1,47 +1,44 @@
-"""Measuring the models on unseen data, and learning from what the stores decided."""
+"""Measuring the models on items that they have not seen.
+
+For a pilot's few items, ``fold_count=None`` leaves one item out at a time, with a fit for each.
+"""
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.clock import DEFAULT_AS_OF, DEFAULT_WEEK, DateRange
-from shelfprice.models import reinforcement, retraining, validation
+from shelfprice.models import validation
 from shelfprice.models.boosting import Boosting, predicted_label, with_risk
 from shelfprice.models.store import ModelStore
-from shelfprice.operators import sales
 from shelfprice.plans.features import feature_matrix
-from shelfprice.plans.signals import features_by_morning
 from shelfprice.session import checkpointed
-from shelfprice.sources.folders import Folder
-from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import DECISION_EVENTS, INVENTORY_FEATURES, TILL_LINES
 
 __all__ = [
     "cross_validate_risk",
     "cross_validate_discount",
     "holdout_evaluation",
     "boosting_curve",
-    "retrain_and_promote",
-    "learn_pricing_policy",
 ]
 
 log = logging.getLogger(__name__)
 
-_TRIALS = "model_version int, train_rows bigint, test_rows bigint, constant_mae double, mae double"
-
 
 def cross_validate_risk(
-    spark: SparkSession, data_dir: str, *, fold_count: int = 3, boosting: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fold_count: int | None = 3,
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """The classifier's measures on pooled predictions, each by a model that never saw the item."""
-    folded = validation.with_hashed_folds(feature_matrix(spark, data_dir), fold_count)
+    folded = validation.with_folds(feature_matrix(spark, data_dir), fold_count)
+    item_count = F.col("positive_count") + F.col("negative_count")
     return validation.cross_validate_risk(folded, boosting).select(
-        F.lit(fold_count).alias("fold_count"),
-        (F.col("positive_count") + F.col("negative_count")).alias("item_count"),
+        F.coalesce(F.lit(fold_count), item_count).cast("int").alias("fold_count"),
+        item_count.alias("item_count"),
         "positive_count",
         "tp",
         "fp",
@@ -58,7 +55,7 @@ def cross_validate_discount(
     spark: SparkSession,
     data_dir: str,
     *,
-    fold_count: int = 3,
+    fold_count: int | None = 3,
     boosting: Boosting = Boosting(),
     model_dir: str | None = None,
     true_labels: bool = False,
@@ -75,9 +72,9 @@ def cross_validate_discount(
             store.train_classifier(matrix, boosting.classifier())
         scored = with_risk(matrix, store.load_classifier())
         matrix = scored.withColumn("expiry_label", predicted_label())
-    folded = validation.with_hashed_folds(matrix, fold_count)
+    folded = validation.with_folds(matrix, fold_count)
     return validation.cross_validate_discount(folded, boosting).select(
-        F.lit(fold_count).alias("fold_count"),
+        F.coalesce(F.lit(fold_count), "item_count").cast("int").alias("fold_count"),
         "item_count",
         "target_min",
         "target_max",
@@ -132,50 +129,6 @@ def boosting_curve(
     return validation.boosting_curve(matrix, store.load())
 
 
-def retrain_and_promote(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    model_dir: str | None = None,
-    dates: DateRange = DEFAULT_WEEK,
-    test_days: int = 2,
-    boosting: Boosting = Boosting(),
-) -> DataFrame:
-    """Retrain on the discounts that stores applied, and promote the result only if it is better.
-
-    The last ``test_days`` are held out. If no version is in production yet, the incumbent is
-    fitted first, as the previous retraining would have left it ``test_days`` earlier.
-    """
-    inputs = Inputs(spark, data_dir)
-    registry = retraining.Registry(Folder.given_or_new(spark, model_dir))
-    cutoffs = [DateRange.ending(dates.last, test_days).first]
-    if registry.production_version() is None:
-        cutoffs.insert(0, cutoffs[0] - timedelta(days=test_days))
-    examples = retraining.applied_discounts(
-        inputs.read(DECISION_EVENTS), features_by_morning(inputs, dates)
-    )
-    trials = spark.createDataFrame(retraining.retrain(examples, registry, cutoffs, boosting), _TRIALS)
-    in_production = F.col("model_version") == registry.production_version()
-    return trials.withColumn("in_production", in_production)
-
-
-def learn_pricing_policy(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    as_of: datetime = DEFAULT_AS_OF,
-    learning: reinforcement.Learning = reinforcement.Learning(),
-) -> DataFrame:
-    """Learn from past decisions and the sales after them which discount pays in which state."""
-    inputs = Inputs(spark, data_dir)
-    till_lines = inputs.read(TILL_LINES)
-    feedback = sales.decision_feedback(inputs.read(DECISION_EVENTS), till_lines, as_of)
-    steps = reinforcement.logged_steps(
-        feedback, sales.daily_sales(till_lines), inputs.read(INVENTORY_FEATURES), learning
-    )
-    return reinforcement.learn_policy(steps, learning)
-
-
 def _holdout_store(
     model_dir: str | None, matrix: DataFrame, boosting: Boosting
 ) -> tuple[ModelStore, DataFrame]:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfprice.clock import DEFAULT_AS_OF
 from shelfprice.operators import features, metrics
-from shelfprice.operators.ledger import build_ledger
 from shelfprice.operators.pricing import same_day_markdowns
+from shelfprice.plans.upstream import upstream
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import FEATURE_UPDATES, INVENTORY_FEATURES
 from shelfprice.sources.tables import VersionedTable
@@ -62,11 +62,15 @@ def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """How far the ledger's features lie from those that the models are trained on."""
     inputs = Inputs(spark, data_dir)
-    return features.drift(_matrix(inputs), build_ledger(inputs.feeds(), as_of))
+    return features.drift(_matrix(inputs), upstream(inputs, tables_dir).ledger(as_of))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

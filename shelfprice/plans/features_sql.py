@@ -46,12 +46,15 @@ SELECT count(*) AS item_count, count(*) FILTER (expiry_label = 1) AS positive_co
        quantile_cont(y, 0.75) AS label_q3, max(y) AS label_max
 FROM (SELECT expiry_label, CAST(discount_label AS DOUBLE) AS y FROM ({FEATURE_MATRIX}))"""
 
-_STORED_FEATURES = "inventory_age_days, stock_pressure, hour_of_day, sales_velocity_7d, weather_signal"
+_STORED_FEATURES = """
+    inventory_age_days, stock_pressure, hour_of_day, sales_velocity_7d, weather_signal"""
 
+# Here and below, a row of nulls gives every name its result row even if there are no items.
 FEATURE_DRIFT = f"""
 WITH both_sides AS (
     SELECT true AS trained, {_STORED_FEATURES}, price_history_mean FROM ({FEATURE_MATRIX})
     UNION ALL SELECT false, {_STORED_FEATURES}, price_history_7d FROM ({FRESHNESS_LEDGER})
+    UNION ALL BY NAME SELECT NULL AS trained
 )
 SELECT feature, count(x) FILTER (trained) AS train_count, avg(x) FILTER (trained) AS train_mean,
        stddev_samp(x) FILTER (trained) AS train_std, count(x) FILTER (NOT trained) AS serve_count,
@@ -71,7 +74,8 @@ SELECT count(*) FILTER (expiry_label = 1 AND rule_risk >= 0.5) AS tp,
        count(*) FILTER (expiry_label = 1 AND rule_risk < 0.5) AS fn,
        count(*) FILTER (expiry_label = 0 AND rule_risk < 0.5) AS tn,
        (tp + tn) / greatest(count(*), 1) AS accuracy, tp / greatest(tp + fp, 1) AS precision_score,
-       tp / greatest(tp + fn, 1) AS recall_score, 2 * tp / greatest(2 * tp + fp + fn, 1) AS f1_score,
+       tp / greatest(tp + fn, 1) AS recall_score,
+       2 * tp / greatest(2 * tp + fp + fn, 1) AS f1_score,
        min(rule_risk) AS min_score, max(rule_risk) AS max_score
 FROM ({_RULE_SCORES})"""
 
@@ -81,7 +85,7 @@ WITH ranked AS (
     SELECT score_name, score, expiry_label,
            rank() OVER (PARTITION BY score_name ORDER BY score NULLS LAST)
                + (count(*) OVER (PARTITION BY score_name, score) - 1) / 2 AS mean_rank
-    FROM ({_RULE_SCORES})
+    FROM ({_RULE_SCORES} UNION ALL BY NAME SELECT NULL AS rule_risk)
     UNPIVOT INCLUDE NULLS (score FOR score_name IN ({_STORED_FEATURES}, rule_risk))
 )
 SELECT score_name, count(score) FILTER (expiry_label = 1) AS positive_count,

@@ -50,7 +50,9 @@ def ingest_new_price_batches(
     return prices.control_totals(_stream_to_bronze(inputs, warehouse, PRICE_CONDITIONS))
 
 
-def current_stock(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def current_stock(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Merge the stock changes, load by load, into the stored level of every storage location."""
     table = Warehouse(spark, output_dir).newest_changes(LOCATIONS)
     history = History(Inputs(spark, data_dir).read(STOCK_CHANGES), "ingest_ts")

@@ -23,7 +23,9 @@ __all__ = [
 ]
 
 
-def base_prices(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def base_prices(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """The newest base price and the trailing mean of every priced item and store."""
     return prices.price_book(Inputs(spark, data_dir).read(PRICE_CONDITIONS), business_day(as_of))
 

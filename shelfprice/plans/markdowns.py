@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from shelfprice.clock import DEFAULT_AS_OF, DEFAULT_WEEK, DateRange, business_day
 from shelfprice.operators import pricing
 from shelfprice.operators.keys import FROM_ERP_NAMES, ITEM_STORE_UNIT
-from shelfprice.operators.ledger import Feeds, build_ledger, ledger_by_morning
+from shelfprice.operators.ledger import Feeds, build_ledger
+from shelfprice.plans.upstream import FromFeeds, upstream
 from shelfprice.policy import Steps, decimals
-from shelfprice.session import concurrently
+from shelfprice.session import checkpointed, concurrently
 from shelfprice.sources import schemas
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.warehouse import Warehouse
@@ -60,7 +61,8 @@ def daily_refresh(
         for table in _BRONZE_TABLES.values()
     ]
     feeds = Feeds(*concurrently(spark, copies))
-    ledger = warehouse.ledger.replace(build_ledger(feeds.current() if current_state else feeds, as_of))
+    counted = feeds.current() if current_state else feeds
+    ledger = warehouse.ledger.replace(build_ledger(counted, as_of))
     gold = warehouse.recommendations(business_day(as_of)).replace(pricing.recommend(ledger))
     written = dict(zip(_BRONZE_TABLES, feeds), ledger=ledger, recommendations=gold)
     return _store_counts(written)
@@ -74,7 +76,7 @@ def recommended_prices(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Write the day's recommendations from the ledger that counts every change."""
-    rows = recommendations_from(Inputs(spark, data_dir).feeds(), as_of)
+    rows = FromFeeds(Inputs(spark, data_dir)).recommendations(as_of)
     return Warehouse(spark, output_dir).recommendations(business_day(as_of)).replace(rows)
 
 
@@ -86,7 +88,7 @@ def current_markdowns(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Write the day's recommendations from the raw feeds reduced to their current state."""
-    rows = recommendations_from(Inputs(spark, data_dir).feeds().current(), as_of)
+    rows = FromFeeds(Inputs(spark, data_dir), current_state=True).recommendations(as_of)
     return Warehouse(spark, output_dir).recommendations(business_day(as_of)).replace(rows)
 
 
@@ -101,7 +103,7 @@ def backfill_markdowns(
 
     On the first of the dates there is no day before, so every label counts as new.
     """
-    daily = recommendations_by_morning(Inputs(spark, data_dir).feeds(), dates)
+    daily = FromFeeds(Inputs(spark, data_dir)).morning_recommendations(dates)
     table = Warehouse(spark, output_dir).label_changes
     table.replace_dates(pricing.with_label_changes(daily), dates)
     return table.read(dates)
@@ -111,12 +113,13 @@ def policy_markdowns(
     spark: SparkSession,
     data_dir: str,
     *,
+    tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     horizon_hours: int = STEEP_HORIZON_HOURS,
     discount_by_hours: Steps = STEEP_TIERS,
 ) -> DataFrame:
     """Try out another horizon and tier table on the current ledger, within the guardrails."""
-    ledger = build_ledger(Inputs(spark, data_dir).feeds().current(), as_of)
+    ledger = upstream(Inputs(spark, data_dir), tables_dir, current_state=True).ledger(as_of)
     tiers = pricing.DayTiers(discount_by_hours=discount_by_hours)
     return pricing.recommend(ledger, tiers, horizon_hours).select(
         *ITEM_STORE_UNIT,
@@ -131,27 +134,37 @@ def policy_markdowns(
 
 
 def markdown_ladder(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Each current markdown's price for every day until the item expires."""
-    feeds = Inputs(spark, data_dir).feeds().current()
-    return pricing.price_ladder(recommendations_from(feeds, as_of))
+    tables = upstream(Inputs(spark, data_dir), tables_dir, current_state=True)
+    return pricing.price_ladder(tables.recommendations(as_of))
 
 
 def margin_floor_check(
     spark: SparkSession,
     data_dir: str,
     *,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     unit_costs: DataFrame | None = None,
 ) -> DataFrame:
-    """Hold back current markdowns that would sell below cost plus a markup, for a manager.
+    """Check current markdowns against cost plus a markup, and list those below it for a manager.
 
     Costs come from the ``unit_costs`` table unless they are passed in.
     """
     inputs = Inputs(spark, data_dir)
     costs = inputs.read(schemas.UNIT_COSTS) if unit_costs is None else unit_costs
-    return pricing.check_margin_floor(recommendations_from(inputs.feeds().current(), as_of), costs)
+    recommendations = upstream(inputs, tables_dir, current_state=True).recommendations(as_of)
+    checked = checkpointed(pricing.check_margin_floor(recommendations, costs))
+    held = checked.where(F.col("status") == pricing.HELD)
+    Warehouse(spark, output_dir).held_markdowns.replace(held)
+    return checked
 
 
 def intraday_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,16 +187,6 @@ def review_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.review_bands(intraday_markdown(spark, data_dir))
 
 
-def recommendations_from(feeds: Feeds, as_of: datetime) -> DataFrame:
-    """The day tiers applied to the ledger of these feeds, without storing either."""
-    return pricing.recommend(build_ledger(feeds, as_of))
-
-
-def recommendations_by_morning(feeds: Feeds, dates: DateRange) -> DataFrame:
-    """What was recommended on each of the mornings, without storing it."""
-    return pricing.recommend(ledger_by_morning(feeds, dates))
-
-
 def _store_counts(tables: dict[str, DataFrame]) -> DataFrame:
     tagged = [
         rows.withColumnsRenamed(FROM_ERP_NAMES).select(

@@ -18,8 +18,8 @@ from shelfprice.models import explanations, scoring
 from shelfprice.models.boosting import Boosting, predicted_label, with_risk
 from shelfprice.models.store import ModelStore
 from shelfprice.operators import pricing, serving
-from shelfprice.operators.ledger import build_ledger
 from shelfprice.plans.features import feature_matrix, stored_items
+from shelfprice.plans.upstream import upstream
 from shelfprice.session import spread
 from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import Inputs
@@ -161,15 +161,16 @@ def model_recommended_prices(
     *,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    boosting: Boosting = Boosting(),
+    tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Write the day's recommendations with the saved models in place of the day tiers.
 
     Look at ``feature_drift`` first: the ledger's features are not measured like the items'.
     """
     models = trained_store(spark, data_dir, model_dir, boosting).load()
-    rows = pricing.recommend(build_ledger(Inputs(spark, data_dir).feeds(), as_of), models)
+    rows = pricing.recommend(upstream(Inputs(spark, data_dir), tables_dir).ledger(as_of), models)
     return Warehouse(spark, output_dir).model_recommendations(business_day(as_of)).replace(rows)
 
 

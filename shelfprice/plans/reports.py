@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfprice.clock import DEFAULT_AS_OF, DEFAULT_WEEK, DateRange, business_day
 from shelfprice.operators import audits, decisions, monitoring, uploads
 from shelfprice.operators.changes import BINS, LOCATIONS, current_rows
-from shelfprice.plans.markdowns import recommendations_by_morning, recommendations_from
-from shelfprice.plans.uploads import uploads_in_force_on
+from shelfprice.plans.upstream import upstream
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import DECISION_EVENTS, EXPIRY_CHANGES, STOCK_CHANGES, UPLOAD_ROWS
+from shelfprice.sources.schemas import EXPIRY_CHANGES, STOCK_CHANGES
 
 __all__ = [
     "feed_quality",
@@ -69,24 +68,37 @@ def stock_bin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def markdown_exposure(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """What the current markdowns put at stake, by store and tier, with subtotals and a total."""
-    feeds = Inputs(spark, data_dir).feeds().current()
-    return audits.markdown_exposure(recommendations_from(feeds, as_of))
+    tables = upstream(Inputs(spark, data_dir), tables_dir, current_state=True)
+    return audits.markdown_exposure(tables.recommendations(as_of))
 
 
 def markdown_uptake(
-    spark: SparkSession, data_dir: str, *, dates: DateRange = DEFAULT_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables_dir: str | None = None,
+    dates: DateRange = DEFAULT_WEEK,
 ) -> DataFrame:
     """How far each store followed each morning's recommendations."""
     inputs = Inputs(spark, data_dir)
-    daily = recommendations_by_morning(inputs.feeds(), dates)
-    return decisions.uptake(inputs.read(DECISION_EVENTS), daily)
+    daily = upstream(inputs, tables_dir).morning_recommendations(dates)
+    return decisions.uptake(inputs.decisions(since=dates.first), daily)
 
 
-def upload_gaps(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def upload_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
     """What today's own sheets change: items hidden, items added and prices that differ."""
-    inputs = Inputs(spark, data_dir)
-    own = uploads_in_force_on(inputs.read(UPLOAD_ROWS), business_day(as_of))
-    return uploads.gaps(own, recommendations_from(inputs.feeds(), as_of))
+    tables = upstream(Inputs(spark, data_dir), tables_dir)
+    return uploads.gaps(tables.uploads_in_force(business_day(as_of)), tables.recommendations(as_of))

@@ -32,7 +32,9 @@ FROM all_rows GROUP BY ALL"""
 DATED_BINS = f"""SELECT *, {compact_date("vfdat")} AS expiry_date FROM ({CURRENT_EXPIRY})"""
 
 LEDGER_EXCLUSIONS = f"""
-WITH mentioned AS (SELECT matnr, werks FROM stock_changes UNION SELECT matnr, werks FROM expiry_changes),
+WITH mentioned AS (
+    SELECT matnr, werks FROM stock_changes UNION SELECT matnr, werks FROM expiry_changes
+),
 booked AS (SELECT DISTINCT matnr, werks, true AS has_stock FROM ({CURRENT_STOCK})),
 binned AS (
     SELECT matnr, werks, true AS has_bins, min(expiry_date) AS earliest_expiry

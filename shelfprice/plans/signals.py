@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfprice.clock import DEFAULT_AS_OF, DEFAULT_WEEK, DateRange, business_day
 from shelfprice.operators import sales, signals
 from shelfprice.operators.changes import BINS, LOCATIONS, current_rows
-from shelfprice.operators.ledger import ledger_by_morning
+from shelfprice.plans.upstream import FromFeeds, upstream
 from shelfprice.sources import schemas
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.warehouse import Warehouse
@@ -63,17 +63,21 @@ def feature_snapshots(
 ) -> DataFrame:
     """Write each morning's features by item and store, replacing only those dates."""
     table = Warehouse(spark, output_dir).feature_snapshots
-    table.replace_dates(features_by_morning(Inputs(spark, data_dir), dates), dates)
+    table.replace_dates(FromFeeds(Inputs(spark, data_dir)).feature_snapshots(dates), dates)
     return table.read(dates)
 
 
 def feature_lookup(
-    spark: SparkSession, data_dir: str, *, dates: DateRange = DEFAULT_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables_dir: str | None = None,
+    dates: DateRange = DEFAULT_WEEK,
 ) -> DataFrame:
     """Each approval and rejection with the features of its date, never those of a later one."""
     inputs = Inputs(spark, data_dir)
-    events = inputs.read(schemas.DECISION_EVENTS)
-    return signals.decision_features(events, features_by_morning(inputs, dates))
+    snapshots = upstream(inputs, tables_dir).feature_snapshots(dates)
+    return signals.decision_features(inputs.decisions(), snapshots)
 
 
 def expected_waste(
@@ -83,14 +87,3 @@ def expected_waste(
     inputs = Inputs(spark, data_dir)
     bins = current_rows(inputs.read(schemas.EXPIRY_CHANGES), BINS)
     return signals.expected_waste(bins, inputs.read(schemas.TILL_LINES), business_day(as_of))
-
-
-def features_by_morning(inputs: Inputs, dates: DateRange) -> DataFrame:
-    """The feature snapshots of these dates, without storing them."""
-    return signals.feature_snapshots(
-        ledger_by_morning(inputs.feeds(), dates),
-        inputs.read(schemas.TILL_LINES),
-        inputs.read(schemas.STORE_WEATHER),
-        inputs.read(schemas.GOODS_RECEIPTS),
-        dates,
-    )

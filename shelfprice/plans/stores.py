@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.clock import DEFAULT_AS_OF, business_day
-from shelfprice.functions.cells import clean_store_id
 from shelfprice.operators import serving
-from shelfprice.plans.markdowns import recommendations_from
-from shelfprice.plans.uploads import uploads_in_force_on
+from shelfprice.plans.upstream import upstream
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import DECISION_EVENTS, INVENTORY_FEATURES, UPLOAD_ROWS
+from shelfprice.sources.schemas import INVENTORY_FEATURES
 from shelfprice.sources.warehouse import Warehouse
 
 __all__ = [
@@ -30,29 +28,22 @@ def store_lists(
     spark: SparkSession,
     data_dir: str,
     *,
+    tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     store_id: str | None = None,
-    tables_dir: str | None = None,
 ) -> DataFrame:
     """Today's list for every store or for one: its own sheet if it sent one, else the gold rows.
 
-    With ``tables_dir``, the output folder of the refresh and upload jobs, the lists are served
-    from the tables stored there instead of being priced from the raw feeds. Either way, a
-    missing upload table means that no store sent a sheet.
+    A missing upload table means that no store sent a sheet.
     """
-    inputs, today = Inputs(spark, data_dir), business_day(as_of)
-    store = F.col("store_id")
-    if tables_dir:
-        stored = Warehouse(spark, tables_dir)
-        wanted = F.lit(True) if store_id is None else store == store_id
-        gold = stored.recommendations(today).read().where(wanted)
-        own = stored.manual_uploads.read().where(wanted & (F.col("upload_date") == today))
-    else:
-        feeds, lines = inputs.feeds(), inputs.read_if_present(UPLOAD_ROWS)
-        if store_id is not None:
-            feeds, lines = feeds.of_store(store_id), lines.where(clean_store_id(store) == store_id)
-        gold, own = recommendations_from(feeds, as_of), uploads_in_force_on(lines, today)
-    return serving.store_lists(gold, own, inputs.read(INVENTORY_FEATURES))
+    inputs = Inputs(spark, data_dir)
+    tables = upstream(inputs, tables_dir)
+    wanted = F.lit(True) if store_id is None else F.col("store_id") == store_id
+    return serving.store_lists(
+        tables.recommendations(as_of).where(wanted),
+        tables.uploads_in_force(business_day(as_of)).where(wanted),
+        inputs.read(INVENTORY_FEATURES),
+    )
 
 
 def store_list_feed(
@@ -60,8 +51,8 @@ def store_list_feed(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
     tables_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Publish the lists as the nested JSON that the store app reads, replacing the last export."""
     lists = store_lists(spark, data_dir, as_of=as_of, tables_dir=tables_dir)
@@ -72,8 +63,8 @@ def shelf_labels(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
     tables_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """French and Dutch label texts for every listed markdown."""
     return serving.shelf_labels(store_lists(spark, data_dir, as_of=as_of, tables_dir=tables_dir))
@@ -88,17 +79,21 @@ def pending_queue(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
     tables_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """What each store still has to review today, after approvals, rejections and undos."""
     lists = store_lists(spark, data_dir, as_of=as_of, tables_dir=tables_dir)
-    events = Inputs(spark, data_dir).read(DECISION_EVENTS)
-    return serving.pending_queue(lists, events, business_day(as_of))
+    return serving.pending_queue(lists, Inputs(spark, data_dir).decisions(), business_day(as_of))
 
 
 def urgency_ranking(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Each store's recommendations, numbered from the one that expires soonest."""
-    return serving.urgency_ranking(recommendations_from(Inputs(spark, data_dir).feeds(), as_of))
+    tables = upstream(Inputs(spark, data_dir), tables_dir)
+    return serving.urgency_ranking(tables.recommendations(as_of))

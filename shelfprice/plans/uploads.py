@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.clock import DateRange
 from shelfprice.functions.cells import clean_store_id
-from shelfprice.functions.dates import falls_within
 from shelfprice.operators import uploads
 from shelfprice.session import checkpointed, concurrently
 from shelfprice.sources import sheets
@@ -51,7 +48,9 @@ def read_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cells(Inputs(spark, data_dir).read_for_parsing(UPLOAD_FILES), "xlsx")
 
 
-def upload_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def upload_rejects(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Set aside the sheet lines that can't be priced, each with its reason."""
     refused = uploads.refused_lines(Inputs(spark, data_dir).read(UPLOAD_ROWS))
     return Warehouse(spark, output_dir).refused_lines.upsert(refused)
@@ -104,12 +103,6 @@ def store_sheets(warehouse: Warehouse, lines: DataFrame) -> None:
     table.upsert(uploads.lines_in_force(uploads.priced_lines(lines), stored=table.read()))
 
 
-def uploads_in_force_on(lines: DataFrame, day: date) -> DataFrame:
-    """The priced lines that count on one date, reading no other date's sheets."""
-    of_the_day = lines.where(falls_within(F.col("upload_ts"), DateRange(day, day)))
-    return uploads.lines_in_force(uploads.priced_lines(of_the_day))
-
-
 def _record_refused_files(warehouse: Warehouse, statuses: DataFrame) -> None:
     warehouse.refused_files.upsert(statuses.where(F.col("status") != "ok"))
 

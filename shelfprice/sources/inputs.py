@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfprice.functions.dates import start_of
 from shelfprice.operators.ledger import Feeds
 from shelfprice.session import spread
 from shelfprice.sources.folders import Folder
-from shelfprice.sources.schemas import EXPIRY_CHANGES, PRICE_CONDITIONS, STOCK_CHANGES, InputTable
+from shelfprice.sources.schemas import (
+    DECISION_EVENTS,
+    EXPIRY_CHANGES,
+    PRICE_CONDITIONS,
+    STOCK_CHANGES,
+    InputTable,
+)
 from shelfprice.sources.tables import no_rows
 
 _STREAM_OPTIONS = {
@@ -59,6 +68,11 @@ class Inputs:
         """The three ERP feeds that the ledger is made from."""
         return Feeds(*map(self.read, (PRICE_CONDITIONS, STOCK_CHANGES, EXPIRY_CHANGES)))
 
+    def decisions(self, since: date | None = None) -> DataFrame:
+        """The store app's requests: all of them, or those from a date on."""
+        events = self.read(DECISION_EVENTS)
+        return events.where(F.col("ts") >= start_of(since)) if since else events
+
 
 def read_table(
     spark: SparkSession, table: InputTable, source_format: str = "parquet", **options: str

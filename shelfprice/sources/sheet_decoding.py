@@ -39,8 +39,9 @@ def sheet_lines(
     content: bytes, file_format: str, columns: Sequence[str]
 ) -> list[tuple[str | None, ...]] | None:
     """The named columns of every row below the header; None if the file is unreadable."""
+    read_rows = _workbook_rows if file_format == "xlsx" else _csv_rows
     try:
-        rows = filter(None, _workbook_rows(content) if file_format == "xlsx" else _csv_rows(content))
+        rows = filter(None, read_rows(content))
         header = next(rows, {})
         first_place = {header[place]: place for place in sorted(header, reverse=True)}
         places = [first_place.get(name) for name in columns]

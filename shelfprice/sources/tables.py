@@ -6,9 +6,10 @@ no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,18 +23,26 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).limit(0).select().to(StructType.fromDDL(schema))
 
 
+def few_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A small result that was worked out in Python, such as a model's measures."""
+    if not rows:
+        return no_rows(spark, schema)
+    return _conformed(spark.createDataFrame(pa.Table.from_pylist(rows)), schema)
+
+
+def _conformed(rows: DataFrame, schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema).fields
+    return rows.selectExpr(
+        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+    )
+
+
 class _Table:
     def __init__(self, folder: Folder, schema: str, file_format: str) -> None:
         self.folder = folder
         self.schema = schema
         self.file_format = file_format
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromDDL(self.schema).fields
-        return rows.selectExpr(
-            *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
-        )
-
     def _load(self, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
         spark = self.folder.spark
         if not paths:
@@ -83,7 +92,7 @@ class VersionedTable(_Table):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""
-        writer = self._writer(self._conformed(rows))
+        writer = self._writer(_conformed(rows, self.schema))
         version = self._versions.publish(lambda new: writer.save(new.path), patch=False)
         return self._load([version.path], self.schema)
 
@@ -98,7 +107,7 @@ class VersionedTable(_Table):
         live = self._live_versions()
         if not live:
             return self.replace(rows)
-        patch = self._conformed(rows)
+        patch = _conformed(rows, self.schema)
         if clear is not None:
             cleared = clear.select(*self.key).distinct().withColumn("_cleared", F.lit(True))
             patch = patch.unionByName(cleared, allowMissingColumns=True)
@@ -157,7 +166,7 @@ class DatedTable(_Table):
         """The given dates, without listing the files of any other; by default all dates."""
         folders = [self.folder] if dates is None else map(self._partition, dates)
         paths = [folder.path for folder in folders if folder.exists()]
-        return self._conformed(self._load(paths, self.schema, basePath=self.folder.path))
+        return _conformed(self._load(paths, self.schema, basePath=self.folder.path), self.schema)
 
     def dates_in(self, rows: DataFrame) -> list[date]:
         """The dates to which these rows belong."""
@@ -188,7 +197,7 @@ class DatedTable(_Table):
 
     def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a quiet date into few files and splits a busy one over many tasks.
-        balanced = self._conformed(rows).hint("rebalance", self.date_column)
+        balanced = _conformed(rows, self.schema).hint("rebalance", self.date_column)
         return self._writer(balanced).partitionBy(self.date_column)
 
     def _partition(self, day: date) -> Folder:

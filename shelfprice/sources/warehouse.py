@@ -49,6 +49,14 @@ _MODEL_RECOMMENDATIONS = f"""
 _LABEL_CHANGES = f"""
     recommendation_date date, {_STOCKED_ITEM}, hours_to_close bigint, discount_pct decimal(5,4),
     recommended_price decimal(15,2), previous_price decimal(15,2), label_change string"""
+_HELD_MARKDOWNS = """
+    item_id string, store_id string, uom string, current_price decimal(15,2),
+    discount_pct decimal(5,4), recommended_price decimal(15,2), unit_cost decimal(15,2),
+    floor_price decimal(15,2), max_discount_pct decimal(5,4)"""
+_PRICING_POLICY = """
+    shelf_life string, stock_pressure string, marked_down_before boolean,
+    discount_pct decimal(5,4), step_count bigint, mean_reward double, action_value double,
+    chosen boolean"""
 _STORE_RECORDS = """
     store_id string, list_position int,
     item struct<item_id string, name_fr string, name_nl string, current_price double,
@@ -128,6 +136,8 @@ class Warehouse:
 
         gold = self.folder / "gold"
         self.label_changes = DatedTable(gold / "history", _LABEL_CHANGES, "recommendation_date")
+        self.held_markdowns = VersionedTable(gold / "below_margin_floor", _HELD_MARKDOWNS)
+        self.pricing_policy = VersionedTable(gold / "pricing_policy", _PRICING_POLICY)
         self.store_feed = VersionedTable(gold / "store_feed", _STORE_RECORDS, file_format="json")
 
         uploads = self.folder / "uploads"

@@ -74,9 +74,13 @@ class LiveMarkdowns:
         self.conditions = conditions
         self.as_of = in_utc(as_of)
         self.recommendations = warehouse.recommendations(business_day(as_of))
-        self._stored = {feed: warehouse.newest_changes(feed, self._JOB) for feed in (LOCATIONS, BINS)}
+        self._stored = {
+            feed: warehouse.newest_changes(feed, self._JOB) for feed in (LOCATIONS, BINS)
+        }
 
-    def start(self, stock: DataFrame, expiry: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stock: DataFrame, expiry: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         """Follow both change streams in one query, so that every table has a single writer."""
         progress = self.warehouse.stream_folder(self._JOB)
         move_clock(progress, self.as_of, self.refresh)

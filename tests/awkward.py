@@ -20,10 +20,14 @@ DISCOUNTS = [None, -0.1, 0, 0.05, 0.2, 0.3, 0.4, 0.1234, 0.5, 0.5001, 0.9]
 TIMES = ["00:00", "05:44:59.999999", "05:45", "05:45:00.000001", "17:20", "23:59:59.999999"]
 NAMES = [None, "", " x ", 'say "hi"\n', "x" * 42, "x" * 43, "ab " * 20, "é😀\N{NO-BREAK SPACE}" * 20]
 NO_DATES = [None, "", "00000000", "20260230", "2026035", "2026-03-05", "20260305\n", " 20260305"]
-NUMBER_CELLS = ["0", "-0", "-1.005", "1.445", " 2.5 ", "007", "999999999.9995", "2.4999999999999999"]
+NUMBER_CELLS = ["0", "-0", "-1.005", "1.445", " 2.5 ", "007"]
+NUMBER_CELLS += ["999999999.9995", "2.4999999999999999"]
+ODD_DATE_CELLS = [None, "2026-02-30", "2026-3-5", "4608", "9999-12-31"]
 NO_NUMBERS = [None, "", " ", "3,49", "NaN", "1e3", "+1", ".5", "1\n", "\t1", "1234567890", "٣"]
-HISTORIES = [None, "", "null", "[]", "[1]", "[1, 2.5]", " [1e1,-2] ", '"[1, 2]"', '"n/a"', "[1, null]"]
+HISTORIES = [None, "", "null", "[]", "[1]", "[1, 2.5]", " [1e1,-2] ", '"[1, 2]"']
+HISTORIES += ['"n/a"', "[1, null]"]
 HISTORIES += ['["1"]', "[true]", "[[1]]", "[1] x", "3", '{"a": 1}', "[1", '"[1]" x', '"\\"[1]\\""']
+ODD_MESSAGES = [None, {"TYPE": "E"}, [None, 3, {"TYPE": "E", "NUMBER": 5}]]
 NO_OBJECTS = [None, "", "OK", "<html/>", "[{}]", '"{}"', "{} x", "{}{}", "{'a': 1}", '{"TABLES": {']
 
 
@@ -32,7 +36,8 @@ def write_awkward_tables(folder, seed):
     write_input(folder, schemas.PRICE_CONDITIONS, *rows.some(rows.price, 900))
     write_input(folder, schemas.STOCK_CHANGES, *rows.some(rows.level, 1500))
     write_input(folder, schemas.EXPIRY_CHANGES, *rows.some(rows.bin, 900))
-    write_input(folder, schemas.INVENTORY_FEATURES, *map(rows.item, [*ITEMS[1:], *map(hex, range(300))]))
+    catalogue = [*ITEMS[1:], *map(hex, range(300))]
+    write_input(folder, schemas.INVENTORY_FEATURES, *map(rows.item, catalogue))
     write_input(folder, schemas.FEATURE_UPDATES, *rows.some(rows.update, 60))
     write_input(folder, schemas.UPLOAD_ROWS, *map(rows.sheet_line, range(600)))
     events = rows.some(rows.event, 1500)
@@ -137,7 +142,7 @@ class _Rows:
             "item_id": self.mostly(self.pick(ITEMS), [None, " ", "\t"]),
             "name_fr": self.pick(NAMES),
             "name_nl": self.pick(NAMES),
-            "expiry_date": self.mostly(expiry, [None, "2026-02-30", "2026-3-5", "4608", "9999-12-31"]),
+            "expiry_date": self.mostly(expiry, ODD_DATE_CELLS),
             **{
                 name: self.mostly(self.pick(NUMBER_CELLS), NO_NUMBERS)
                 for name in ("current_price", "stock", "sales_velocity_7d")
@@ -159,12 +164,16 @@ class _Rows:
     def reply(self, number, events):
         request = self.pick([events[0], self.pick(events), self.pick(events)])
         messages = [
-            {"TYPE": self.pick("SSWEAe"), "ID": self.pick(["V1", None]), "MESSAGE": self.pick(NAMES)}
+            {
+                "TYPE": self.pick("SSWEAe"),
+                "ID": self.pick(["V1", None]),
+                "MESSAGE": self.pick(NAMES),
+            }
             for _ in range(self.between(0, 2))
         ]
         numbers = [None, "", "42", 42, "0000000042", "123456789012", 123456789012]
         tables = {
-            "RETURN": self.mostly(messages, [None, {"TYPE": "E"}, [None, 3, {"TYPE": "E", "NUMBER": 5}]]),
+            "RETURN": self.mostly(messages, ODD_MESSAGES),
             "CONDITIONRECORDS": self.mostly(
                 [{"COND_REC_NO": self.pick(numbers)}, {"COND_REC_NO": "2"}], [None, [], [{}], "x"]
             ),

@@ -1,7 +1,7 @@
 """Small made-up input tables, in which a row states only what matters to its test."""
 
 import re
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 

@@ -30,7 +30,8 @@ def test_a_batch_job_stores_its_tables_and_saves_its_result(spark, run, warehous
     for table in (PRICE_CONDITIONS, STOCK_CHANGES, EXPIRY_CHANGES):
         write_input(tmp_path, table, {})
     as_of, result = f"{day(1)}T07:00+01:00", tmp_path / "result"
-    run("daily_refresh", tmp_path, "--output-dir", warehouse.folder.path, "--as-of", as_of, "--save", result)
+    options = ["--output-dir", warehouse.folder.path, "--as-of", as_of, "--save", result]
+    run("daily_refresh", tmp_path, *options)
     assert column(warehouse.recommendations(day(1)).read(), "hours_to_close") == [18]
     assert column(spark.read.parquet(str(result)), "row_count") == [1] * 5
 

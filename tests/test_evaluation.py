@@ -1,12 +1,8 @@
-import random
-from datetime import timedelta
-from decimal import Decimal
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfprice.models import reinforcement, retraining, validation
+from shelfprice.models import validation
 from shelfprice.models.boosting import (
     STACKED_FEATURES,
     Boosting,
@@ -14,15 +10,11 @@ from shelfprice.models.boosting import (
     training_set,
     with_risk,
 )
-from shelfprice.operators.features import FEATURES
 from shelfprice.plans import evaluation, features
-from shelfprice.plans.decisions_sql import QUEUED_APPROVALS
-from shelfprice.plans.signals_sql import DECISION_FEATURES
-from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import DECISION_EVENTS, INVENTORY_FEATURES, TILL_LINES
-from tests.builders import at, day, write_input
-from tests.support import assert_same_frames, by_key, column, records, sql_result
+from shelfprice.sources.schemas import INVENTORY_FEATURES
+from tests.builders import write_input
+from tests.support import assert_same_frames, by_key, column, records
 
 FEW_TREES = Boosting(trees=4)
 ONE_TREE = Boosting(trees=1)
@@ -32,24 +24,32 @@ def best_single_feature(spark, data_dir):
     return max(column(features.roc_auc(spark, data_dir).where("score_name <> 'rule_risk'"), "auc"))
 
 
-@pytest.mark.parametrize(
-    "with_folds, fold_count",
-    [(lambda rows: validation.with_hashed_folds(rows, 3), 3), (validation.with_single_item_folds, 9)],
-    ids=["hashed", "leave one out"],
-)
-def test_every_item_is_scored_once_by_a_model_that_never_saw_it(make, with_folds, fold_count):
+@pytest.mark.parametrize("asked, fold_count", [(3, 3), (None, 9)], ids=["hashed", "leave one out"])
+def test_every_item_is_scored_once_by_a_model_that_never_saw_it(make, asked, fold_count):
     def memorise(training):
         seen = column(training, "item_id")
         return lambda rows: rows.withColumn("seen", F.lit(seen))
 
     items = list("abcdefghi")
-    folded = with_folds(make.frame("item_id string", [(item,) for item in items]))
+    folded = validation.with_folds(make.frame("item_id string", zip(items)), asked)
     seen = by_key(validation.out_of_fold(folded, memorise), "item_id", "seen")
     assert sorted(seen) == items
     assert all(item not in seen[item] for item in items)
     assert len(set(map(tuple, seen.values()))) == fold_count
 
 
+def test_leaving_one_out_is_for_a_few_items_only(spark, medium_dir, tmp_path):
+    items = [
+        {"item_id": str(n), "shelf_life_hours": hours, "inventory_age_days": -hours}
+        for n, hours in enumerate([2, 2, 9, 9])
+    ]
+    pilot = write_input(tmp_path, INVENTORY_FEATURES, *items)
+    row = evaluation.cross_validate_risk(spark, pilot, fold_count=None, boosting=ONE_TREE).first()
+    assert (row["fold_count"], row["tp"], row["tn"], row["auc"]) == (4, 2, 2, 1)
+    with pytest.raises(ValueError, match="give a number of folds"):
+        evaluation.cross_validate_risk(spark, medium_dir, fold_count=None)
+
+
 def test_the_classifier_ranks_unseen_items_better_than_any_feature(spark, medium_dir):
     (row,) = records(evaluation.cross_validate_risk(spark, medium_dir, boosting=FEW_TREES))
     profile = features.label_profile(spark, medium_dir).first()
@@ -69,7 +69,8 @@ def test_the_regressor_beats_the_mean_on_unseen_items(spark, medium_dir, true_la
     assert row["item_count"] == profile["label_count"]
     assert row["baseline_mae"] == pytest.approx(profile["label_mean"])
     deviation = F.abs(F.col("discount_label") - profile["label_mean"])
-    assert row["mae"] <= 0.75 * features.feature_matrix(spark, medium_dir).agg(F.avg(deviation)).first()[0]
+    (error_of_the_mean,) = features.feature_matrix(spark, medium_dir).agg(F.avg(deviation)).first()
+    assert row["mae"] <= 0.75 * error_of_the_mean
     assert 0 <= row["prediction_min"] < row["prediction_max"] <= 0.5
 
 
@@ -80,7 +81,8 @@ def test_nothing_is_learned_from_held_out_items(spark, medium_dir, tmp_path):
 
     items = Inputs(spark, medium_dir).read(INVENTORY_FEATURES)
     spoiled = F.when(validation.is_test_item(), 99).otherwise(F.col("inventory_age_days"))
-    write_input(tmp_path, INVENTORY_FEATURES, *records(items.withColumn("inventory_age_days", spoiled)))
+    changed = items.withColumn("inventory_age_days", spoiled)
+    write_input(tmp_path, INVENTORY_FEATURES, *records(changed))
     rescored = evaluation.holdout_evaluation(spark, tmp_path, boosting=FEW_TREES)
     assert_same_frames(rescored.where("NOT is_test"), scored.where("NOT is_test"))
 
@@ -99,89 +101,9 @@ def test_each_point_of_the_curve_is_the_error_of_the_trees_so_far(spark, small_d
     weighted_trees = list(zip(models.regressor.treeWeights, models.regressor.trees))
     held_out = with_risk(matrix.where(validation.is_test_item()), models.classifier)
     misses = [
-        np.cumsum([weight * tree.predict(row.features) for weight, tree in weighted_trees]) - row.label
+        np.cumsum([weight * tree.predict(row.features) for weight, tree in weighted_trees])
+        - row.label
         for row in training_set(held_out, STACKED_FEATURES, "discount_label").collect()
     ]
     curve = [row["test_rmse"] for row in records(validation.boosting_curve(matrix, models))]
     assert curve == pytest.approx(np.sqrt(np.mean(np.square(misses), axis=0)))
-
-
-def test_retraining_uses_the_applied_markdowns_that_have_features(spark, awkward_dir):
-    counts = sql_result(
-        f"""SELECT count(*) FILTER (decision_date < DATE '{day(-3)}') AS early,
-                   count(*) FILTER (decision_date < DATE '{day(-1)}') AS later, count(*) AS total
-            FROM ({DECISION_FEATURES}) SEMI JOIN ({QUEUED_APPROVALS}) USING (decision_id)
-            WHERE snapshot_date IS NOT NULL""",
-        awkward_dir,
-    )
-    early, later, total = counts.to_pylist()[0].values()
-    trials = evaluation.retrain_and_promote(spark, awkward_dir, boosting=ONE_TREE)
-    sizes = by_key(trials, "model_version", "train_rows", "test_rows")
-    assert sizes == {1: (early, total - later), 2: (later, total - later)}
-    errors = by_key(trials, "model_version", "mae")
-    winner = 2 if errors[2] < errors[1] else 1
-    assert column(trials.where("in_production"), "model_version") == [winner]
-
-
-def test_only_a_strictly_better_version_is_promoted(spark, make, tmp_path):
-    schema = f"decision_date date, {' double, '.join(FEATURES)} double, discount_label double"
-    labels = {1: 0.0, 2: 0.5, 4: 0.0, 5: 0.5}
-    examples = make.frame(
-        schema, [{"decision_date": day(n), "discount_label": label} for n, label in labels.items()]
-    )
-    registry = retraining.Registry(Folder(spark, tmp_path))
-
-    trials = retraining.retrain(examples, registry, [day(2), day(3), day(4), day(5)], ONE_TREE)
-    assert [trial.mae for trial in trials] == pytest.approx([0.5, 0.25, 0.25, 1 / 3])
-    assert registry.production_version() == 2
-    retraining.retrain(examples, registry, [day(5)], ONE_TREE)
-    assert registry.production_version() == 2
-
-    assert registry.version(5).notes["mae"] == pytest.approx(1 / 3)
-    assert registry.load(1).getNumTrees == 1
-    registry.promote(1)
-    assert registry.production_version() == 1
-
-
-def test_the_policy_finds_the_discount_that_pays_in_each_state(spark, tmp_path):
-    chance = random.Random(11)
-    units_at = {"fish": {0: 2, 0.2: 4, 0.4: 30}, "jam": {0: 20, 0.2: 21, 0.4: 22}}
-    events, lines = [], []
-    for store in range(120):
-        for item, demand in units_at.items():
-            discount, ts = chance.choice(list(demand)), at("08:00", -3)
-            place = {"item_id": item, "store_id": str(store)}
-            action = "approve" if discount else "reject"
-            events.append({**place, "ts": ts, "action_type": action, "discount_pct": discount})
-            units = demand[discount] + chance.choice([-1, 0, 1])
-            lines.append({**place, "sold_ts": ts + timedelta(hours=2), "units": units})
-    write_input(tmp_path, DECISION_EVENTS, *events)
-    write_input(tmp_path, TILL_LINES, *lines)
-    write_input(tmp_path, INVENTORY_FEATURES, {"item_id": "fish"}, {"item_id": "jam", "shelf_life_hours": 99})
-
-    policy = evaluation.learn_pricing_policy(spark, tmp_path)
-    assert sum(column(policy, "step_count")) == len(events)
-    chosen = by_key(policy.where("chosen"), "shelf_life", "discount_pct")
-    assert chosen == {"hours": Decimal("0.4"), "days": 0}
-
-
-def test_the_policy_weighs_tomorrow_and_distrusts_luck(make):
-    schema = """shelf_life string, stock_pressure string, marked_down_before boolean, action bigint,
-        reward double, next_shelf_life string, next_stock_pressure string,
-        next_marked_down_before boolean"""
-    fresh, spoiled, end = ("days", "low", False), ("days", "low", True), (None, None, None)
-    steps = make.frame(
-        schema,
-        [(*fresh, 0, 1.0, *end), (*fresh, 8, 2.0, *spoiled), (*spoiled, 0, -3.0, *end)] * 200
-        + [(*fresh, 2, 3.0, *end)],
-    )
-
-    def choice(**settings):
-        policy = reinforcement.learn_policy(steps, reinforcement.Learning(**settings))
-        (row,) = records(policy.where("chosen AND NOT marked_down_before"))
-        return row["discount_pct"]
-
-    assert choice() == 0
-    assert choice(future_weight=0) == Decimal("0.4")
-    assert choice(caution=0) == Decimal("0.1")
-    assert reinforcement.learn_policy(steps.limit(0)).count() == 0

@@ -112,7 +112,7 @@ def test_only_an_array_of_numbers_has_a_mean(make):
 
 
 def test_label_numbers_have_no_needless_digits(make):
-    expected = {"17": "17", "100": "100", "2.5": "2.5", "0": "0", "-0.010": "-0.01", "1.005": "1.005"}
+    expected = {text: text for text in ("17", "100", "2.5", "0", "1.005")} | {"-0.010": "-0.01"}
     assert_maps(make, labels.plain_number, money.QUANTITY, expected)
     halves = {2.5: 3, -2.5: -2, -0.4: 0, 0.49999999999999994: 0}
     assert_maps(make, labels.nearest_whole, "double", halves)

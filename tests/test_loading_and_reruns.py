@@ -9,7 +9,13 @@ from shelfprice.plans.ledger_sql import MORNING_LEDGERS
 from shelfprice.plans.markdowns_sql import CURRENT_MARKDOWNS, REFRESH_COUNTS
 from shelfprice.sources.extracts import load_price_extracts
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import EXPIRY_CHANGES, PRICE_CONDITIONS, STOCK_CHANGES
+from shelfprice.sources.schemas import (
+    DECISION_EVENTS,
+    ERP_REPLIES,
+    EXPIRY_CHANGES,
+    PRICE_CONDITIONS,
+    STOCK_CHANGES,
+)
 from tests.builders import TODAY, at, day, land, write_input
 from tests.support import assert_matches_sql, assert_same_frames, assert_same_rows, column, records
 
@@ -73,7 +79,10 @@ def test_the_delta_load_takes_each_file_once_however_late(spark, warehouse, tmp_
 
 @pytest.mark.parametrize(
     "job, table",
-    [(landing.follow_stock_changes, STOCK_CHANGES), (landing.follow_expiry_changes, EXPIRY_CHANGES)],
+    [
+        (landing.follow_stock_changes, STOCK_CHANGES),
+        (landing.follow_expiry_changes, EXPIRY_CHANGES),
+    ],
     ids=["stock", "expiry"],
 )
 def test_a_delivery_with_a_null_key_is_refused_whole(spark, warehouse, tmp_path, job, table):
@@ -108,6 +117,34 @@ def test_a_rerun_changes_nothing(spark, awkward_dir, warehouse, job, table_name,
         assert_same_rows(second, first)
 
 
+@pytest.mark.parametrize(
+    "job, table_name",
+    [
+        (decisions.adjudicate_approvals, "approvals"),
+        (decisions.log_rejections, "rejections"),
+        (erp.condition_records, "conditions"),
+        (erp.condition_outbox, "outbox"),
+        (erp.approval_write_back, "conditions"),
+    ],
+)
+def test_a_run_from_a_date_on_leaves_earlier_dates_alone(
+    spark, warehouse, tmp_path, job, table_name
+):
+    def run(days_by_request, since):
+        action = "reject" if job is decisions.log_rejections else "approve"
+        events = [
+            {"decision_id": n, "item_id": str(n), "ts": at("00:00", days), "action_type": action}
+            for n, days in days_by_request.items()
+        ]
+        write_input(tmp_path, DECISION_EVENTS, *events)
+        write_input(tmp_path, ERP_REPLIES, *({"decision_id": n} for n in days_by_request))
+        job(spark, tmp_path, output_dir=warehouse.folder.path, since=since)
+        return column(getattr(warehouse, table_name).read(), "decision_id")
+
+    assert run({1: -1}, since=None) == [1]
+    assert run({1: -1, 2: -1, 3: 0}, since=TODAY) == [1, 3]
+
+
 def test_a_refresh_that_stopped_between_tables_is_simply_run_again(
     spark, small_dir, warehouse, monkeypatch
 ):
@@ -140,7 +177,8 @@ def test_recommendations_are_replaced_by_date(spark, warehouse, tmp_path):
 
 def test_a_backfill_resumes_at_the_first_missing_date(spark, small_dir, warehouse):
     output_dir = warehouse.folder.path
-    ledger.backfill_ledger(spark, small_dir, output_dir=output_dir, dates=DateRange(day(-6), day(-4)))
+    first_days = DateRange(day(-6), day(-4))
+    ledger.backfill_ledger(spark, small_dir, output_dir=output_dir, dates=first_days)
     written_first = files_in(warehouse.ledger_history)
     week = ledger.backfill_ledger(spark, small_dir, output_dir=output_dir)
     assert written_first < files_in(warehouse.ledger_history)

@@ -41,7 +41,8 @@ def saved(spark, model_dir):
 def items_dir(spark, small_dir, awkward_dir, tmp_path_factory):
     """Ordinary items, some of which need no discount, together with the awkward ones."""
     ordinary, awkward = (
-        records(Inputs(spark, folder).read(INVENTORY_FEATURES)) for folder in (small_dir, awkward_dir)
+        records(Inputs(spark, folder).read(INVENTORY_FEATURES))
+        for folder in (small_dir, awkward_dir)
     )
     return write_input(tmp_path_factory.mktemp("items"), INVENTORY_FEATURES, *ordinary, *awkward)
 
@@ -105,12 +106,26 @@ def test_a_callers_own_classifier_is_saved_and_loaded(spark, small_dir, tmp_path
     assert all(row["predicted_label"] == (row["expiry_risk"] >= 0.5) for row in records(scored))
 
 
+def test_an_infinite_feature_is_scored_like_a_missing_one(spark, tmp_path):
+    histories = {"infinite": "[1e999]", "missing": None, "known": "[2]"}
+    items = [
+        {"item_id": item, "price_history_7d": text, "shelf_life_hours": 9 * (item == "known")}
+        for item, text in histories.items()
+    ]
+    folder = write_input(tmp_path, INVENTORY_FEATURES, *items)
+    scored = models.train_expiry_risk(spark, folder, boosting=ONE_TREE)
+    risks = by_key(scored, "item_id", "expiry_risk")
+    assert risks["infinite"] == risks["missing"] > risks["known"]
+
+
 def test_the_regressor_needs_a_saved_classifier(spark, small_dir, tmp_path):
     with pytest.raises(MissingModelError):
         models.train_discount(spark, small_dir, model_dir=tmp_path)
 
 
-def test_an_empty_table_fails_training_and_gives_no_markdowns(spark, awkward_dir, model_dir, tmp_path):
+def test_an_empty_table_fails_training_and_gives_no_markdowns(
+    spark, awkward_dir, model_dir, tmp_path
+):
     empty = write_input(tmp_path, INVENTORY_FEATURES)
     with pytest.raises(EmptyInputError):
         models.train_expiry_risk(spark, empty)
@@ -182,7 +197,9 @@ def test_caching_scores_touches_only_two_columns(spark, items_dir, model_dir, sc
     cached = ("expiry_risk", "discount_pct")
     expected = {item: tuple(to_places(score, 4) for score in pair) for item, pair in scores.items()}
     for _ in range(2):
-        table = models.cache_model_scores(spark, items_dir, output_dir=tmp_path, model_dir=model_dir)
+        table = models.cache_model_scores(
+            spark, items_dir, output_dir=tmp_path, model_dir=model_dir
+        )
         assert_same_frames(table.drop(*cached), items.drop(*cached))
         assert by_key(table, "item_id", *cached) == expected
 

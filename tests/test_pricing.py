@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 
 from shelfprice.operators import pricing
 from shelfprice.operators.ledger import build_ledger
+from shelfprice.plans.markdowns import margin_floor_check
 from shelfprice.policy import Steps, decimals
-from shelfprice.sources.schemas import INVENTORY_FEATURES, UNIT_COSTS
-from tests.builders import AS_OF, at, compact, day
+from shelfprice.sources.schemas import (
+    EXPIRY_CHANGES,
+    INVENTORY_FEATURES,
+    PRICE_CONDITIONS,
+    STOCK_CHANGES,
+    UNIT_COSTS,
+)
+from tests.builders import AS_OF, at, compact, day, write_input
 from tests.support import by_key, column, records
 
 LEDGER = """
@@ -133,3 +140,13 @@ def test_markdowns_below_the_margin_floor_are_held(make):
         "3": (None, None, "no_cost"),
         "4": (None, None, "no_cost"),
     }
+
+
+def test_managers_get_a_list_of_only_the_held_markdowns(spark, warehouse, tmp_path):
+    for table in (PRICE_CONDITIONS, STOCK_CHANGES, EXPIRY_CHANGES):
+        write_input(tmp_path, table, {}, {"matnr": "ham"})
+    write_input(tmp_path, UNIT_COSTS, {"unit_cost": 1}, {"item_id": "ham", "unit_cost": 1.5})
+    checked = margin_floor_check(spark, tmp_path, output_dir=warehouse.folder.path)
+    assert by_key(checked, "item_id", "status") == {"milk": "released", "ham": "held_for_manager"}
+    held = by_key(warehouse.held_markdowns.read(), "item_id", "floor_price", "max_discount_pct")
+    assert held == {"ham": decimals("1.58", "0.21")}

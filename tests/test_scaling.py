@@ -14,6 +14,7 @@ from shelfprice.operators import decisions
 from shelfprice.operators.joins import as_of_lookup
 from shelfprice.operators.ordering import with_position, with_running_total
 from shelfprice.plans import erp, markdowns, reports, signals, stores, uploads
+from shelfprice.plans.upstream import FromFeeds
 from shelfprice.session import SHARED_FOLDER_SETTING, shared_folder, spread
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import ERP_REPLIES, STOCK_CHANGES
@@ -53,29 +54,31 @@ def test_plans_stay_in_the_jvm_and_spread_their_work(spark, small_dir, settings,
     assert not re.findall("Python|InArrow|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
 
 
-@pytest.mark.parametrize("job", [uploads.price_uploads, markdowns.review_bands, stores.display_names])
+@pytest.mark.parametrize(
+    "job", [uploads.price_uploads, markdowns.review_bands, stores.display_names]
+)
 def test_row_by_row_jobs_do_not_shuffle(spark, small_dir, plan_of, job):
     assert "Exchange" not in plan_of(job(spark, small_dir))
 
 
 def test_a_store_filter_and_the_needed_columns_reach_the_scans(spark, small_dir, plan_of):
-    feeds = Inputs(spark, small_dir).feeds().of_store("BE01")
-    plan = plan_of(markdowns.recommendations_from(feeds, AS_OF), "formatted")
+    recommendations = FromFeeds(Inputs(spark, small_dir)).recommendations(AS_OF)
+    plan = plan_of(recommendations.where("store_id = 'BE01'"), "formatted")
     pushed = re.findall("PushedFilters: .*", plan)
     assert len(pushed) == 3 and all("EqualTo(werks,BE01)" in filters for filters in pushed)
     assert not re.findall("ReadSchema: .*(?:ingest_ts|waers|insme|lgpla)", plan)
 
 
 def test_a_backfill_scans_each_feed_once_for_all_dates(spark, small_dir, plan_of):
-    week = markdowns.recommendations_by_morning(Inputs(spark, small_dir).feeds(), DEFAULT_WEEK)
+    week = FromFeeds(Inputs(spark, small_dir)).morning_recommendations(DEFAULT_WEEK)
     scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan_of(week, "formatted")))
     assert scans == {"price_conditions": 1, "stock_changes": 1, "expiry_changes": 1}
 
 
 def test_tables_by_item_and_store_are_not_broadcast_on_a_guess(spark, small_dir, plan_of):
-    feeds = Inputs(spark, small_dir).feeds()
-    assert "Broadcast" not in plan_of(markdowns.recommendations_from(feeds, AS_OF))
-    assert "Broadcast" not in plan_of(markdowns.recommendations_by_morning(feeds, DEFAULT_WEEK))
+    tables = FromFeeds(Inputs(spark, small_dir))
+    assert "Broadcast" not in plan_of(tables.recommendations(AS_OF))
+    assert "Broadcast" not in plan_of(tables.morning_recommendations(DEFAULT_WEEK))
 
 
 def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark, small_dir):
@@ -123,11 +126,11 @@ def test_the_approvals_of_a_hot_item_are_split_over_tasks(spark, settings, plan_
 @pytest.mark.parametrize("keys", [["store"], []])
 def test_running_totals_equal_a_window_without_needing_one_task(make, settings, keys):
     settings({**NO_COALESCING, **NO_BROADCAST, "spark.sql.shuffle.partitions": "16"})
-    chance = random.Random(2)
+    pick = random.Random(2).choice
     rows = make.frame(
         "id int, store string, tier int, units int",
         [
-            (n, chance.choice(["hot", "hot", None, str(n % 40)]), chance.choice([1, 2, None]), n % 7)
+            (n, pick(["hot", "hot", None, str(n % 40)]), pick([1, 2, None]), n % 7)
             for n in range(3000)
         ],
     )
@@ -137,13 +140,15 @@ def test_running_totals_equal_a_window_without_needing_one_task(make, settings,
     assert_same_frames(totals, rows.withColumn("total", F.sum("units").over(window)))
     numbered = with_position(rows, keys, order, "place")
     assert_same_frames(numbered, rows.withColumn("place", F.row_number().over(window)))
-    tasks = column(numbered.withColumn("task", F.spark_partition_id()).where("store = 'hot'"), "task")
+    hot = numbered.withColumn("task", F.spark_partition_id()).where("store = 'hot'")
+    tasks = column(hot, "task")
     assert max(Counter(tasks).values()) < len(tasks) / 2
 
 
 def test_an_as_of_lookup_takes_one_whole_snapshot_and_never_a_later_one(make):
     snapshots = make.frame(
-        "item string, taken date, value int", [("a", day(1), 10), ("a", day(3), None), ("b", day(9), 5)]
+        "item string, taken date, value int",
+        [("a", day(1), 10), ("a", day(3), None), ("b", day(9), 5)],
     )
     rows = make.frame(
         "id int, item string, asked date",

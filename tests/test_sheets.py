@@ -165,7 +165,8 @@ def test_the_upload_job_keeps_the_newest_usable_file_and_records_the_rest(
     )
     for _ in range(2):
         stored = uploads.price_upload_files(spark, tmp_path, output_dir=warehouse.folder.path)
-        assert by_key(stored, "file_id", "store_id", "item_id") == {2: ("S1", "milk"), 5: ("", "milk")}
+        in_force = by_key(stored, "file_id", "store_id", "item_id")
+        assert in_force == {2: ("S1", "milk"), 5: ("", "milk")}
         assert stored.drop("file_id", "store_id").distinct().count() == 1
         assert column(warehouse.refused_files.read(), "file_id") == [4]
         assert by_key(warehouse.refused_lines.read(), "upload_id", "line_no") == {2: 2, 3: 1, 5: 2}
@@ -176,7 +177,9 @@ def test_files_on_disk_are_loaded_under_their_folders_store(spark, warehouse, tm
     sheet.parent.mkdir(parents=True)
     sheet.write_bytes(as_csv([HEADER, ["milk", "2.00", "5", "46085"]]))
     os.utime(sheet, (AS_OF.timestamp(),) * 2)
-    stored = landing.load_upload_folder(spark, tmp_path / "uploads", output_dir=warehouse.folder.path)
+    stored = landing.load_upload_folder(
+        spark, tmp_path / "uploads", output_dir=warehouse.folder.path
+    )
     assert by_key(stored, "store_id", "item_id", "hours_to_close") == {"0042": ("milk", 7)}
 
 

@@ -63,9 +63,8 @@ def test_stock_follows_late_changes_deletes_and_changes_of_unit(warehouse, tmp_p
 
     assert after({"labst": 10}, {"lgort": None, "labst": 5}) == {"ST": 15}
     assert after({"cdc_op": "D", "cdc_ts": at("03:00")}) == {"ST": 5}
-    assert after({"cdc_ts": at("02:00")}, {"lgort": None, "meinh": "KG", "cdc_ts": at("02:00")}) == {
-        "KG": 10
-    }
+    new_unit = {"lgort": None, "meinh": "KG", "cdc_ts": at("02:00")}
+    assert after({"cdc_ts": at("02:00")}, new_unit) == {"KG": 10}
     assert after({"lgort": None, "cdc_op": "D", "cdc_ts": at("02:00")}) == {}
 
 
@@ -96,7 +95,8 @@ def test_markdowns_are_added_repriced_aged_and_removed(
 ):
     def prices(as_of=at("17:20")):
         run(landing.follow_markdowns, as_of=as_of)
-        return by_key(warehouse.recommendations(as_of.date()).read(), "item_id", "recommended_price")
+        stored = warehouse.recommendations(as_of.date()).read()
+        return by_key(stored, "item_id", "recommended_price")
 
     write_input(warehouse.bronze.folder.path, PRICE_CONDITIONS, {"kbetr": 10})
     land(tmp_path, STOCK_CHANGES, {}, {"matnr": "ham"})

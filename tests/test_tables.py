@@ -97,4 +97,5 @@ def test_appending_skips_what_is_stored(make, folder):
 def test_other_formats_keep_leading_zeros(spark, make, folder, source_format):
     items = make(INVENTORY_FEATURES, {"item_id": "007", "price_history_7d": "[1, 2]"})
     items.write.save(folder.path, source_format)
-    assert_same_frames(read_table(spark, INVENTORY_FEATURES, source_format, path=folder.path), items)
+    read_back = read_table(spark, INVENTORY_FEATURES, source_format, path=folder.path)
+    assert_same_frames(read_back, items)
