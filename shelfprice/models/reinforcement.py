@@ -45,7 +45,8 @@ _POLICY = """
 class Learning:
     """How states and actions are cut, how much tomorrow counts, and how cautious to be.
 
-    ``caution`` is the number of standard errors taken off each action's mean reward.
+    ``caution`` is the number of standard errors taken off each action's mean reward. A choice
+    that rests on fewer than ``min_steps`` steps is reported, but not used for pricing.
     """
 
     shelf_life_bands: Steps = Steps((6, 24), ("hours", "today", "days"))
@@ -53,6 +54,7 @@ class Learning:
     discount_step: Decimal = Decimal("0.05")
     future_weight: float = 0.9
     caution: float = 2.0
+    min_steps: int = 5
 
     def __post_init__(self) -> None:
         if not 0 <= self.future_weight < 1:
@@ -110,7 +112,7 @@ def price_by_policy(
 ) -> DataFrame:
     """Give each recommendation the discount chosen for its state, with the steps behind it.
 
-    In a state that the log never showed, the tiers' discount stands and ``step_count`` is 0.
+    In a state without a well-founded choice, the tiers' discount stands and ``step_count`` is 0.
     """
     applied_before = queued.select(
         *ITEM_STORE,
@@ -121,11 +123,10 @@ def price_by_policy(
         recommendations.drop(*STATE), applied_before, [*ITEM_STORE, "recommendation_date"]
     )
     states = _with_item_bands(rows, items, learning).fillna({"marked_down_before": False})
+    founded = policy.where(F.col("chosen") & (F.col("step_count") >= learning.min_steps))
+    choices = founded.select(*STATE, F.col("discount_pct").alias("choice"), "step_count")
     # The bands fix the number of states, and each state has one choice.
-    choices = F.broadcast(
-        policy.where("chosen").select(*STATE, F.col("discount_pct").alias("choice"), "step_count")
-    )
-    chosen = states.join(choices, STATE, "left").fillna({"step_count": 0})
+    chosen = states.join(F.broadcast(choices), STATE, "left").fillna({"step_count": 0})
     return repriced(chosen, F.coalesce("choice", "discount_pct"), *STATE, "step_count")
 
 

@@ -64,7 +64,7 @@ class Registry:
 
     def promote(self, number: int) -> None:
         """Put a version into production. Promoting an earlier one rolls back."""
-        self._promotions.publish(lambda new: None, model_version=self.version(number).number)
+        self._promotions.record(model_version=self.version(number).number)
         log.info("Version %d of the discount regressor is in production", number)
 
 

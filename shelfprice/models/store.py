@@ -41,6 +41,7 @@ class ModelStore:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self._classifiers = Versions(folder / "classifier")
+        self.evaluations = Versions(folder / "evaluations")
 
     @classmethod
     def open(

@@ -94,7 +94,10 @@ def holdout_evaluation(
     model_dir: str | None = None,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
-    """Score all items with models fitted on four fifths, and log how they do on the rest."""
+    """Score all items with models fitted on four fifths, and report how they do on the rest.
+
+    The held-out ROC area and mean absolute error are logged, and saved with the models.
+    """
     matrix = feature_matrix(spark, data_dir)
     store, training = _holdout_store(model_dir, matrix, boosting)
     store.train(training, boosting)
@@ -108,7 +111,9 @@ def holdout_evaluation(
             "predicted_discount",
         )
     )
-    log.info("On the held-out items: %s", validation.holdout_report(scored))
+    report = validation.holdout_report(scored)
+    log.info("On the held-out items: %s", report)
+    store.evaluations.record(**report)
     return scored
 
 

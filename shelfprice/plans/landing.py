@@ -43,6 +43,9 @@ __all__ = [
     "follow_item_updates",
 ]
 
+# A backlog is worked through in parts, oldest first, each of which is kept if a later one fails.
+_FILES_PER_BATCH = 10_000
+
 
 def load_nightly_prices(
     spark: SparkSession, extracts_dir: str, *, output_dir: str, nights: list[str] | None = None
@@ -187,4 +190,5 @@ def _ingest(
 
 
 def _arrivals(spark: SparkSession, landing_dir: str, table: schemas.InputTable) -> DataFrame:
-    return read_stream(spark, table.schema, f"{landing_dir}/{table.name}")
+    path = f"{landing_dir}/{table.name}"
+    return read_stream(spark, table.schema, path, maxFilesPerTrigger=str(_FILES_PER_BATCH))

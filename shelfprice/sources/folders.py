@@ -118,6 +118,10 @@ class Versions:
         (self.folder / name / self._MARKER).write_text(json.dumps(notes))
         return version
 
+    def record(self, **notes: Any) -> Version:
+        """Publish a version that consists of its notes alone."""
+        return self.publish(lambda new: None, **notes)
+
     def get(self, name: str) -> Version | None:
         """The version of that name, if it is published."""
         marker = self.folder / name / self._MARKER

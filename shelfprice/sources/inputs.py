@@ -23,8 +23,6 @@ from shelfprice.sources.tables import no_rows
 
 _STREAM_OPTIONS = {
     "recursiveFileLookup": "true",
-    # A backlog is worked through in parts, each of which is kept if a later one fails.
-    "maxFilesPerTrigger": "10000",
     # Spark would silently skip a file that was made over a week before the newest one.
     "maxFileAge": "36500d",
 }

@@ -1,6 +1,6 @@
 """Turning one uploaded file's bytes into text cells. This runs inside Spark tasks.
 
-Spark's CSV reader can't judge each file on its own (encoding, unclosed quotes, its own header),
+Spark's CSV reader can't check each file on its own (encoding, unclosed quotes, its own header),
 and Spark has no workbook reader. The module imports nothing from the package, so that it can be
 sent to executors by value.
 """
@@ -22,6 +22,10 @@ Cells = dict[int, str]
 # No honest workbook within the upload limit has a part that unpacks to more than this.
 _MAX_PART_BYTES = 256 * 1024 * 1024
 
+# How a workbook writes a character that XML can't hold, such as a carriage return.
+_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
+
+# Everything that the standard library raises on a damaged file.
 _DAMAGE = (
     ValueError,
     LookupError,
@@ -77,9 +81,10 @@ def _workbook_rows(content: bytes) -> Iterator[Cells]:
 
 def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
     """Stream a part's elements of one name, dropping each after use."""
+    in_any_namespace = "}" + name
     with package.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
+            if element.tag.endswith(in_any_namespace) or element.tag == name:
                 yield element
                 element.clear()
 
@@ -99,12 +104,13 @@ def _link_id(tab: ElementTree.Element) -> str:
 
 
 def _row_cells(row: ElementTree.Element, shared: Sequence[str]) -> Cells:
+    namespace = row.tag.removesuffix("row")
     cells = {}
     place = -1
-    for cell in row.iterfind("{*}c"):
+    for cell in row.findall(namespace + "c"):
         address = cell.get("r")
         place = _column_place(address) if address else place + 1
-        if text := _cell_text(cell, shared):
+        if text := _cell_text(cell, namespace, shared):
             cells[place] = text
     return cells
 
@@ -116,16 +122,17 @@ def _column_place(address: str) -> int:
     return number - 1
 
 
-def _cell_text(cell: ElementTree.Element, shared: Sequence[str]) -> str:
+def _cell_text(cell: ElementTree.Element, namespace: str, shared: Sequence[str]) -> str:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(map(_whole_text, cell.iterfind("{*}is")))
-    stored = cell.findtext("{*}v", "")
+        return "".join(map(_whole_text, cell.findall(namespace + "is")))
+    stored = cell.findtext(namespace + "v", "")
     return shared[int(stored)] if kind == "s" and stored else stored
 
 
 def _whole_text(item: ElementTree.Element) -> str:
     """Plain text or all rich-text runs, without phonetic hints and with escapes resolved."""
-    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    text = "".join(run.text or "" for run in runs)
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+    namespace = item.tag[: item.tag.find("}") + 1]
+    runs = [item, *item.findall(namespace + "r")]
+    text = "".join(run.findtext(namespace + "t", "") for run in runs)
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)

@@ -34,9 +34,9 @@ def start_reply_watch(
     the ``status=overdue`` folder of ``warehouse.reply_watch``.
     """
 
-    def judge(closed: DataFrame, batch_number: int) -> None:
+    def match(closed: DataFrame, batch_number: int) -> None:
         rows = checkpointed(closed)
-        # Of its two windows, a request is judged in the one that also holds its deadline.
+        # Of its two windows, a request is matched in the one that also holds its deadline.
         due = rows.where(seconds_between("window.start", "request.ts") < DEADLINE_SECONDS)
         if due.isEmpty():
             return
@@ -45,7 +45,7 @@ def start_reply_watch(
 
     closed = _closed_windows(requests, replies, disorder)
     writer = resumable(closed, warehouse.stream_folder("reply_watch"), every)
-    return writer.foreachBatch(judge).start()
+    return writer.foreachBatch(match).start()
 
 
 def watched(warehouse: Warehouse) -> DataFrame:
@@ -61,7 +61,7 @@ def settle(
     """The standing of all stored requests; also replaces the managers' list of overdue ones.
 
     The watch needs later rows to learn that a deadline has passed, so it still holds the very
-    last requests, and all of them while the ERP is silent. Those are judged here by the clock:
+    last requests, and all of them while the ERP is silent. Those are settled here by the clock:
     one is ``waiting`` until its deadline is before ``as_of``. Without ``as_of``, none is.
     """
     finished = watched(warehouse)

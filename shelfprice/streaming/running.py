@@ -37,4 +37,5 @@ def move_clock(progress: Folder, clock: date, refresh: Callable[[], object]) ->
     if wanted < reached:
         raise ValueError(f"the job has reached {reached} and can't go back to {wanted}")
     if wanted > reached:
-        refreshes.publish(lambda new: refresh(), clock=wanted)
+        refresh()
+        refreshes.record(clock=wanted)

@@ -10,7 +10,9 @@ from shelfprice.models.boosting import (
     training_set,
     with_risk,
 )
+from shelfprice.models.store import ModelStore
 from shelfprice.plans import evaluation, features
+from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import INVENTORY_FEATURES
 from tests.builders import write_input
@@ -75,9 +77,14 @@ def test_the_regressor_beats_the_mean_on_unseen_items(spark, medium_dir, true_la
 
 
 def test_nothing_is_learned_from_held_out_items(spark, medium_dir, tmp_path):
-    scored = evaluation.holdout_evaluation(spark, medium_dir, boosting=FEW_TREES)
+    scored = evaluation.holdout_evaluation(
+        spark, medium_dir, model_dir=tmp_path, boosting=FEW_TREES
+    )
     assert 0.15 < scored.where("is_test").count() / scored.count() < 0.25
-    assert validation.holdout_report(scored)["auc"] > best_single_feature(spark, medium_dir)
+    report = ModelStore(Folder(spark, tmp_path / "holdout")).evaluations.newest().notes
+    assert report["auc"] > best_single_feature(spark, medium_dir)
+    error = F.avg(F.abs(F.col("predicted_discount") - F.col("discount_label")))
+    assert report["mae"] == pytest.approx(scored.where("is_test").agg(error).first()[0])
 
     items = Inputs(spark, medium_dir).read(INVENTORY_FEATURES)
     spoiled = F.when(validation.is_test_item(), 99).otherwise(F.col("inventory_age_days"))

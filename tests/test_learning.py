@@ -141,6 +141,7 @@ def test_markdowns_follow_the_stored_policy_where_it_has_a_choice(spark, make, w
     write_input(tmp_path, DECISION_EVENTS, {}, {"item_id": "ham", "ts": at("08:00", -1)})
     choices = [(False, 0.1, 7, True), (False, 0.4, 2, False), (True, 0, 5, True)]
     policy = [("hours", "medium", *choice, 0.0, 0.0, chosen) for *choice, chosen in choices]
+    policy.append(("unknown", "unknown", False, 0.5, 1, 0.0, 0.0, True))
     warehouse.pricing_policy.replace(make.frame(warehouse.pricing_policy.schema, policy))
 
     priced = learning.learned_markdowns(spark, tmp_path, output_dir=warehouse.folder.path)

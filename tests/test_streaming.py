@@ -169,7 +169,7 @@ def test_the_watch_flags_overdue_requests_and_the_clock_settles_the_last(
         assert column(warehouse.overdue_requests.read(), "item_id") == overdue
 
 
-def test_the_watch_judges_requests_at_any_offset_in_its_windows(warehouse, tmp_path, run):
+def test_the_watch_matches_requests_at_any_offset_in_its_windows(warehouse, tmp_path, run):
     seconds = [0, 0.000001, 15, 29.999999, 30, 45, 59.999999]
     times = [at("08:00") + timedelta(seconds=offset) for offset in seconds] + [at("09:00")]
     land(tmp_path, DECISION_EVENTS, *({"item_id": str(ts), "ts": ts} for ts in times))
