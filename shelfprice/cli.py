@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from shelfprice.clock import DateRange
+from shelfprice.errors import JobError
 from shelfprice.plans import (
     decisions,
     erp,
@@ -61,7 +62,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfprice").setLevel(logging.INFO)
 
-    result = job(build_session(), folder, **options)
+    try:
+        result = job(build_session(), folder, **options)
+    except JobError as error:
+        raise SystemExit(f"{job.__name__}: {error}") from error
     if not isinstance(result, DataFrame):
         result.awaitTermination()
     elif save_dir:

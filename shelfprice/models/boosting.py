@@ -14,11 +14,11 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.errors import EmptyInputError
 from shelfprice.functions.money import clipped_discount
 from shelfprice.operators.features import FEATURES
 from shelfprice.operators.metrics import RISK_THRESHOLD
 from shelfprice.session import checkpointed
-from shelfprice.sources.inputs import EmptyInputError
 
 # The regressor sees the classifier's risk as a seventh feature.
 STACKED_FEATURES = (*FEATURES, "expiry_risk")

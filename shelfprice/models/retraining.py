@@ -12,9 +12,9 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.errors import MissingModelError
 from shelfprice.functions.money import clipped_discount
 from shelfprice.models.boosting import Boosting, fit_regressor, with_discount
-from shelfprice.models.store import MissingModelError
 from shelfprice.operators import decisions, pricing, signals
 from shelfprice.operators.features import FEATURES
 from shelfprice.operators.joins import aligned_join

@@ -12,6 +12,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.errors import MissingModelError
 from shelfprice.models.boosting import (
     Boosting,
     MarkdownModels,
@@ -27,10 +28,6 @@ from shelfprice.sources.folders import Folder, Version, Versions
 log = logging.getLogger(__name__)
 
 
-class MissingModelError(LookupError):
-    """A model that a job builds on has not been saved."""
-
-
 class ModelStore:
     """The saved classifiers and regressors, each with its training report.
 

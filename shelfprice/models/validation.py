@@ -12,6 +12,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.errors import EmptyInputError
 from shelfprice.models.boosting import (
     STACKED_FEATURES,
     Boosting,
@@ -25,7 +26,6 @@ from shelfprice.operators import metrics
 from shelfprice.operators.ordering import with_position
 from shelfprice.operators.pricing import Scorer
 from shelfprice.session import checkpointed, concurrently
-from shelfprice.sources.inputs import EmptyInputError
 
 TEST_PERCENT = 20
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.clock import DateRange, business_day
+from shelfprice.errors import MissingTableError
 from shelfprice.functions.dates import falls_within, utc_date
 from shelfprice.operators import pricing, sales, signals, uploads
 from shelfprice.operators.ledger import build_ledger, ledger_by_morning
@@ -21,10 +22,6 @@ from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.warehouse import Warehouse
 
 
-class MissingTableError(LookupError):
-    """The job that stores a table has not run yet, or not for the date in question."""
-
-
 class FromFeeds:
     """Makes each table from an input folder, without storing it."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfprice.errors import EmptyInputError
 from shelfprice.functions.dates import start_of
 from shelfprice.operators.ledger import Feeds
 from shelfprice.session import spread
@@ -28,10 +29,6 @@ _STREAM_OPTIONS = {
 }
 
 
-class EmptyInputError(ValueError):
-    """A table that a job can't do without has no rows."""
-
-
 class Inputs:
     """An input folder: one Parquet file or folder ``<table name>.parquet`` per table."""
 

@@ -42,3 +42,8 @@ def test_a_streaming_job_needs_an_output_folder_and_drains(run, warehouse, tmp_p
         run("follow_stock_on_hand", tmp_path)
     run("follow_stock_on_hand", tmp_path, "--output-dir", warehouse.folder.path)
     assert column(warehouse.stock_on_hand.read(), "stock") == [10]
+
+
+def test_a_job_that_cannot_start_says_why(run, small_dir, tmp_path):
+    with pytest.raises(SystemExit, match="urgency_ranking: .* holds no recommendations"):
+        run("urgency_ranking", small_dir, "--tables-dir", tmp_path)

@@ -7,15 +7,16 @@ from statistics import fmean
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
+from shelfprice.errors import EmptyInputError, MissingModelError
 from shelfprice.functions.labels import FEATURE_PHRASES
 from shelfprice.models import scoring
 from shelfprice.models.boosting import Boosting, fit_classifier, with_risk
-from shelfprice.models.store import MissingModelError, ModelStore
+from shelfprice.models.store import ModelStore
 from shelfprice.operators.features import FEATURES
 from shelfprice.plans import landing, markdowns, models, streams
 from shelfprice.plans.features import feature_matrix
 from shelfprice.sources.folders import Folder
-from shelfprice.sources.inputs import EmptyInputError, Inputs
+from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import FEATURE_UPDATES, INVENTORY_FEATURES
 from tests.builders import land, write_input
 from tests.support import assert_same_frames, by_key, column, records

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from shelfprice.errors import MissingTableError
 from shelfprice.plans import decisions, features, markdowns, reports, signals, stores, uploads
-from shelfprice.plans.upstream import MissingTableError
 from tests.builders import at
 from tests.support import assert_matches_sql
 from tests.test_sql_definitions import DEFINITIONS
