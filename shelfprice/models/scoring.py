@@ -12,6 +12,7 @@ from shelfprice.operators.features import STORED_FEATURES, with_price_mean
 from shelfprice.operators.ordering import with_position
 from shelfprice.operators.pricing import with_markdown
 from shelfprice.policy import Guardrails
+from shelfprice.session import checkpointed
 
 
 def score_items(items: DataFrame, models: MarkdownModels) -> DataFrame:
@@ -43,7 +44,8 @@ def markdown_list(scored_items: DataFrame) -> DataFrame:
         "recommended",
     )
     most_urgent_first = [F.asc_nulls_last("hours_to_close"), "item_id"]
-    listed = with_position(worthwhile, [], most_urgent_first, "list_position")
+    # Ordering reads its input twice, and the models should run only once.
+    listed = with_position(checkpointed(worthwhile), [], most_urgent_first, "list_position")
     return listed.select("item_id", "list_position", *worthwhile.columns[1:])
 
 

@@ -96,7 +96,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_items(inputs: Inputs, warehouse: Warehouse) -> VersionedTable:
     """The stored feature table, which starts as a copy of the input table."""
     if not warehouse.items.exists():
-        warehouse.items.replace(inputs.read(INVENTORY_FEATURES))
+        warehouse.items.replace(inputs.read_for_parsing(INVENTORY_FEATURES))
     return warehouse.items
 
 

@@ -1,4 +1,8 @@
-"""Loading the ERP feeds, and reducing the change feeds to their current state."""
+"""Loading the ERP feeds, and reducing the change feeds to their current state.
+
+A feed that is a folder is streamed where it lies, and each run takes the files that are new. One
+that is a single file, such as an export of the history, is cut into loads and taken once.
+"""
 
 from __future__ import annotations
 
@@ -66,9 +70,10 @@ def current_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_to_bronze(inputs: Inputs, warehouse: Warehouse, table: InputTable) -> DataFrame:
-    replay(
-        partial(start_ingest, warehouse, table),
-        warehouse.replay_folder(f"ingest_{table.name}"),
-        History(inputs.read(table), "ingest_ts"),
-    )
+    start = partial(start_ingest, warehouse, table)
+    if inputs.location(table).is_file():
+        history = History(inputs.read(table), "ingest_ts")
+        replay(start, warehouse.replay_folder(f"ingest_{table.name}"), history)
+    else:
+        start(inputs.stream(table)).awaitTermination()
     return warehouse.bronze.read(table)

@@ -21,7 +21,7 @@ from shelfprice.plans.uploads import store_files
 from shelfprice.sources import schemas, sheets
 from shelfprice.sources.extracts import load_price_extracts
 from shelfprice.sources.folders import Folder
-from shelfprice.sources.inputs import read_stream, read_table
+from shelfprice.sources.inputs import MAX_FILES_PER_BATCH, read_stream, read_table
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming import approvals, bronze, inventory, reply_watch, sales, scores
 from shelfprice.streaming.running import start_merging
@@ -43,9 +43,6 @@ __all__ = [
     "follow_item_updates",
 ]
 
-# A backlog is worked through in parts, oldest first, each of which is kept if a later one fails.
-_FILES_PER_BATCH = 10_000
-
 
 def load_nightly_prices(
     spark: SparkSession, extracts_dir: str, *, output_dir: str, nights: list[str] | None = None
@@ -191,4 +188,4 @@ def _ingest(
 
 def _arrivals(spark: SparkSession, landing_dir: str, table: schemas.InputTable) -> DataFrame:
     path = f"{landing_dir}/{table.name}"
-    return read_stream(spark, table.schema, path, maxFilesPerTrigger=str(_FILES_PER_BATCH))
+    return read_stream(spark, table.schema, path, maxFilesPerTrigger=str(MAX_FILES_PER_BATCH))

@@ -1,4 +1,7 @@
-"""The streaming jobs, run over the history in an input folder until it has drained."""
+"""The streaming jobs, run over the history in an input folder until it has drained.
+
+An output folder takes the history once. After that, the ``landing`` jobs carry on from it.
+"""
 
 from __future__ import annotations
 

@@ -20,6 +20,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state stays off the heap, which a backlog could otherwise fill.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One micro-batch generates more classes than the default keeps, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark remove its own checkpoints once no DataFrame refers to them.

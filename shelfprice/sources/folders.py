@@ -39,6 +39,11 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the path is that of a single file."""
+        files, path = self._resolve()
+        return files.isFile(path)
+
     def names_descending(self, pattern: str = "*") -> Iterator[str]:
         """The names of the entries that match a glob pattern, last in the alphabet first."""
         literal = Folder(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))

@@ -22,6 +22,9 @@ from shelfprice.sources.schemas import (
 )
 from shelfprice.sources.tables import no_rows
 
+# A backlog is worked through in parts, oldest first, each of which is kept if a later one fails.
+MAX_FILES_PER_BATCH = 10_000
+
 _STREAM_OPTIONS = {
     "recursiveFileLookup": "true",
     # Spark would silently skip a file that was made over a week before the newest one.
@@ -54,6 +57,12 @@ class Inputs:
             return self.read(table)
         return no_rows(self.spark, table.schema)
 
+    def stream(self, table: InputTable) -> DataFrame:
+        """The files of a table that is a folder, a third of them at most in any batch."""
+        per_batch = min(max(len(self.read(table).inputFiles()) // 3, 1), MAX_FILES_PER_BATCH)
+        options = {"maxFilesPerTrigger": str(per_batch), "recursiveFileLookup": "false"}
+        return read_stream(self.spark, table.schema, self.location(table).path, **options)
+
     def require_rows(self, table: InputTable) -> None:
         """Fail if the table is missing or has no rows."""
         if self.read(table).isEmpty():

@@ -14,7 +14,7 @@ from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.session import checkpointed
 from shelfprice.sources.tables import no_rows
 from shelfprice.sources.warehouse import Warehouse
-from shelfprice.streaming.running import resumable
+from shelfprice.streaming.running import resumable, state_partitions
 
 _STANDING = """
     decision_id bigint, item_id string, store_id string, ts timestamp, timely_replies bigint,
@@ -27,6 +27,7 @@ def start_reply_watch(
     replies: DataFrame,
     every: str | None = None,
     disorder: str = "2 minutes",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Write each request's standing once both streams have passed its deadline, and forget it.
 
@@ -45,7 +46,8 @@ def start_reply_watch(
 
     closed = _closed_windows(requests, replies, disorder)
     writer = resumable(closed, warehouse.stream_folder("reply_watch"), every)
-    return writer.foreachBatch(match).start()
+    with state_partitions(requests.sparkSession, partitions):
+        return writer.foreachBatch(match).start()
 
 
 def watched(warehouse: Warehouse) -> DataFrame:

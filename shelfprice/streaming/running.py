@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfprice.sources.folders import Folder, Versions
@@ -25,6 +26,22 @@ def start_merging(
     return resumable(rows, progress, every).foreachBatch(lambda batch, _: merge(batch)).start()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None = None) -> Iterator[None]:
+    """Give the stateful queries started inside this many state stores; by default one per core.
+
+    Each store is opened and committed in every batch, and their number is fixed at the first
+    start. The session's shuffle partitions, set for the largest batch job, would be far too many.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def move_clock(progress: Folder, clock: date, refresh: Callable[[], object]) -> None:
     """Call ``refresh`` unless the job's tables were last refreshed for this date or instant.
 

@@ -17,7 +17,14 @@ from shelfprice.sources.schemas import (
     STOCK_CHANGES,
 )
 from tests.builders import TODAY, at, day, land, write_input
-from tests.support import assert_matches_sql, assert_same_frames, assert_same_rows, column, records
+from tests.support import (
+    assert_matches_sql,
+    assert_same_frames,
+    assert_same_rows,
+    by_key,
+    column,
+    records,
+)
 
 
 def files_in(table):
@@ -61,6 +68,20 @@ def test_bronze_holds_every_row_once_also_after_a_rerun(spark, awkward_dir, tmp_
     assert len(stamps) == 3 and not stamps & {None, *column(source, "ingest_ts")}
 
 
+def test_a_feed_that_is_a_folder_is_streamed_in_place_as_it_grows(spark, warehouse, tmp_path):
+    def run(*offsets):
+        for offset in offsets:
+            night = tmp_path / "price_conditions.parquet" / f"batch_date={day(offset)}"
+            write_input(night, PRICE_CONDITIONS, {}, {})
+        totals = ingest.ingest_new_price_batches(spark, tmp_path, output_dir=warehouse.folder.path)
+        return by_key(totals, "batch_date", "row_count")
+
+    assert run(-2, -1, 0) == {str(day(offset)): 2 for offset in (-2, -1, 0)}
+    assert run(-9) == {str(day(offset)): 2 for offset in (-9, -2, -1, 0)}
+    assert len(set(column(warehouse.bronze.read(PRICE_CONDITIONS), "ingest_ts"))) == 4
+    assert not warehouse.replay_folder("ingest_price_conditions").exists()
+
+
 def test_the_delta_load_takes_each_file_once_however_late(spark, warehouse, tmp_path):
     def run():
         query = landing.follow_price_conditions(spark, tmp_path, output_dir=warehouse.folder.path)

@@ -15,12 +15,12 @@ from shelfprice.operators.joins import as_of_lookup
 from shelfprice.operators.ordering import with_position, with_running_total
 from shelfprice.plans import erp, markdowns, reports, signals, stores, uploads
 from shelfprice.plans.upstream import FromFeeds
-from shelfprice.session import SHARED_FOLDER_SETTING, shared_folder, spread
+from shelfprice.session import SHARED_FOLDER_SETTING, checkpointed, shared_folder, spread
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import ERP_REPLIES, STOCK_CHANGES
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming.replay import History
-from tests.builders import AS_OF, day
+from tests.builders import AS_OF, day, write_input
 from tests.support import assert_same_frames, by_key, column
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -166,6 +166,18 @@ def test_jobs_write_below_the_configured_shared_folder(spark):
     assert Warehouse(spark).folder.path.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
+def test_a_checkpoint_needs_neither_its_source_nor_any_executor(spark, tmp_path):
+    def cached():
+        return {rdd.id() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    cached_before = cached()
+    write_input(tmp_path, STOCK_CHANGES, {"labst": 1}, {"labst": 2})
+    kept = checkpointed(Inputs(spark, tmp_path).read(STOCK_CHANGES))
+    write_input(tmp_path, STOCK_CHANGES)
+    assert column(kept, "labst") == [1, 2]
+    assert cached() <= cached_before
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -187,6 +187,16 @@ def test_the_watch_matches_requests_at_any_offset_in_its_windows(warehouse, tmp_
     assert timely == {1: 502, **dict.fromkeys(range(2, 8), 2)}
 
 
+def test_the_watch_keeps_one_state_store_per_core(spark, tmp_path, run, settings):
+    land(tmp_path, DECISION_EVENTS, {})
+    land(tmp_path, ERP_REPLIES, {})
+    run(landing.follow_approvals)
+    settings({"spark.sql.shuffle.partitions": "5000"})
+    (state,) = run(landing.follow_replies).lastProgress.stateOperators
+    assert state.numStateStoreInstances == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_requests_are_flagged_by_the_clock_while_the_erp_is_silent(spark, warehouse, tmp_path, run):
     land(tmp_path, DECISION_EVENTS, {}, {"item_id": "ham", "ts": at("09:00")}, {"item_id": None})
     land(tmp_path, ERP_REPLIES)
