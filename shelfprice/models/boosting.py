@@ -27,8 +27,9 @@ STACKED_FEATURES = (*FEATURES, "expiry_risk")
 # off, needs nothing learned from the data, and works for a feature that is never known.
 MISSING = -1e30
 
-# Every level of every tree is a Spark job, whose tasks aren't worth starting for fewer rows.
-_MIN_EXAMPLES_PER_TASK = 5_000
+# Every level of every tree is a Spark job. With fewer examples than this a task isn't worth
+# starting, and with more they might not stay cached.
+_EXAMPLES_PER_TASK = (5_000, 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -126,12 +127,20 @@ def predicted_label() -> Column:
 
 
 def _fit(estimator: Estimator, examples: DataFrame) -> Any:
-    # MLlib passes over its input several times before it caches anything.
+    """Fit on examples laid out by their content.
+
+    MLlib samples its thresholds by position. Laid out this way, the same rows give the same
+    model however they were stored, and every task has the same amount of work.
+    """
     stored = checkpointed(examples)
     example_count = stored.count()
     if not example_count:
         raise EmptyInputError("there are no labelled rows to fit a model on")
-    return estimator.fit(stored.coalesce(ceil(example_count / _MIN_EXAMPLES_PER_TASK)))
+    most_tasks, fewest_tasks = (ceil(example_count / size) for size in _EXAMPLES_PER_TASK)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    content = F.xxhash64("features", "label")
+    dealt = stored.repartition(min(max(cores, fewest_tasks), most_tasks), content)
+    return estimator.fit(dealt.sortWithinPartitions(content))
 
 
 def _with_output(

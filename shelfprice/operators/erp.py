@@ -109,6 +109,13 @@ def flatten_requests(documents: DataFrame) -> DataFrame:
     return flat.toDF(*(name.lower() for name in flat.columns))
 
 
+def sent_requests(documents: DataFrame) -> DataFrame:
+    """The approval, item, store and day that each of the ``request_documents`` is for."""
+    record = F.col("request.TABLES.CONDITIONRECORDS")[0]
+    item, store = record["MATERIAL"].alias("item_id"), record["PLANT"].alias("store_id")
+    return documents.select("decision_id", item, store, "decision_date")
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Each reply's ``outcome``, with its error messages or record number. Copies remain.
 

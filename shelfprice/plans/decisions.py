@@ -60,13 +60,18 @@ def validate_approvals(
     output_dir: str | None = None,
     tables_dir: str | None = None,
     dates: DateRange = DEFAULT_WEEK,
+    since: date | None = None,
 ) -> DataFrame:
-    """Check approvals against that morning's recommendations, and set the others aside."""
+    """Check approvals against that morning's recommendations, and set the others aside.
+
+    Nothing counts as recommended outside ``dates``, so give a longer log a ``since`` as well.
+    """
     inputs = Inputs(spark, data_dir)
     daily = upstream(inputs, tables_dir).morning_recommendations(dates)
-    checked = checkpointed(decisions.check_against_recommendations(inputs.decisions(), daily))
+    checked = checkpointed(decisions.check_against_recommendations(inputs.decisions(since), daily))
     refused = checked.where(F.col("status") == decisions.NOT_RECOMMENDED)
-    Warehouse(spark, output_dir).refused_approvals.replace(refused)
+    earlier = F.col("decision_date") < since if since else None
+    Warehouse(spark, output_dir).refused_approvals.replace(refused, keep=earlier)
     return checked
 
 

@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfprice.functions.dates import utc_date
 from shelfprice.operators import decisions, erp
 from shelfprice.operators.joins import matching
+from shelfprice.plans.upstream import upstream
 from shelfprice.session import checkpointed
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import ERP_REPLIES
@@ -37,10 +39,15 @@ def condition_records(
 def condition_outbox(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Put the JSON request of each queued approval into the outbox once, and read it back."""
+    """Put the JSON request of each queued approval into the outbox once, and read it back.
+
+    An item is sent once per store and day, even if an earlier approval for it turns up later.
+    """
     queued = decisions.queued_approvals(Inputs(spark, data_dir).decisions(since))
     outbox = Warehouse(spark, output_dir).outbox
-    outbox.append_new(erp.request_documents(queued), "decision_id")
+    sent = erp.sent_requests(outbox.read_dates_of(queued))
+    unsent = queued.join(sent, list(decisions.ITEM_STORE_DAY), "left_anti")
+    outbox.append(erp.request_documents(unsent))
     return erp.flatten_requests(outbox.read())
 
 
@@ -50,12 +57,16 @@ def parse_erp_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_responses(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
 ) -> DataFrame:
     """Match requests with replies, and replace the list of failed requests to retry."""
     inputs = Inputs(spark, data_dir)
-    queued = decisions.queued_approvals(inputs.decisions())
-    matched = checkpointed(erp.reconcile(queued, inputs.read_for_parsing(ERP_REPLIES)))
+    sent = upstream(inputs, tables_dir).sent_requests()
+    matched = checkpointed(erp.reconcile(sent, inputs.read_for_parsing(ERP_REPLIES)))
     Warehouse(spark, output_dir).retries.replace(matched.where(F.col("status") == erp.FAILED))
     return matched
 
@@ -74,5 +85,6 @@ def approval_write_back(
         replies = matching(replies, events, ["decision_id"])
     settled = checkpointed(erp.settle_approvals(events, replies))
     warehouse.conditions.upsert(settled.where(F.col("status") == decisions.QUEUED))
-    warehouse.write_back_failures.replace(settled.where(F.col("status") == erp.CALL_FAILED))
+    failed = settled.where(F.col("status") == erp.CALL_FAILED)
+    warehouse.write_back_failures.replace(failed, keep=utc_date("ts") < since if since else None)
     return settled.drop("ts", "condition_type", "condition_table")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.clock import DEFAULT_AS_OF
+from shelfprice.errors import EmptyInputError
 from shelfprice.operators import features, metrics
 from shelfprice.operators.pricing import same_day_markdowns
 from shelfprice.plans.upstream import upstream
@@ -44,11 +45,14 @@ def upsert_features(
     return features.with_merge_result(merged, inputs.read(INVENTORY_FEATURES), sent)
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession, data_dir: str, *, tables_dir: str | None = None
+) -> DataFrame:
     """The six model features and the two training labels per item; an error without items."""
-    inputs = Inputs(spark, data_dir)
-    inputs.require_rows(INVENTORY_FEATURES)
-    return _matrix(inputs)
+    items = upstream(Inputs(spark, data_dir), tables_dir).items()
+    if items.isEmpty():
+        raise EmptyInputError(f"{INVENTORY_FEATURES.name} has no rows")
+    return features.feature_matrix(items)
 
 
 def label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +73,8 @@ def feature_drift(
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """How far the ledger's features lie from those that the models are trained on."""
-    inputs = Inputs(spark, data_dir)
-    return features.drift(_matrix(inputs), upstream(inputs, tables_dir).ledger(as_of))
+    tables = upstream(Inputs(spark, data_dir), tables_dir)
+    return features.drift(features.feature_matrix(tables.items()), tables.ledger(as_of))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,11 +101,13 @@ def backfill_markdowns(
 ) -> DataFrame:
     """Rebuild past mornings' recommendations, each beside the day before's price.
 
-    On the first of the dates there is no day before, so every label counts as new.
+    The first date is compared with the stored day before it. Without one, its labels are new.
     """
-    daily = FromFeeds(Inputs(spark, data_dir)).morning_recommendations(dates)
     table = Warehouse(spark, output_dir).label_changes
-    table.replace_dates(pricing.with_label_changes(daily), dates)
+    before = table.read([dates.first - timedelta(days=1)]).drop("previous_price", "label_change")
+    daily = FromFeeds(Inputs(spark, data_dir)).morning_recommendations(dates)
+    compared = pricing.with_label_changes(daily.select(before.columns).unionByName(before))
+    table.replace_dates(compared.where(F.col("recommendation_date") >= dates.first), dates)
     return table.read(dates)
 
 

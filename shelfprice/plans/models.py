@@ -17,13 +17,11 @@ from shelfprice.clock import DEFAULT_AS_OF, business_day
 from shelfprice.models import explanations, scoring
 from shelfprice.models.boosting import Boosting, predicted_label, with_risk
 from shelfprice.models.store import ModelStore
-from shelfprice.operators import pricing, serving
+from shelfprice.operators import features, pricing, serving
 from shelfprice.plans.features import feature_matrix, stored_items
 from shelfprice.plans.upstream import upstream
-from shelfprice.session import spread
 from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import INVENTORY_FEATURES
 from shelfprice.sources.warehouse import Warehouse
 
 __all__ = [
@@ -43,6 +41,7 @@ def train_expiry_risk(
     data_dir: str,
     *,
     model_dir: str | None = None,
+    tables_dir: str | None = None,
     boosting: Boosting = Boosting(),
     classifier: Estimator | None = None,
 ) -> DataFrame:
@@ -52,7 +51,7 @@ def train_expiry_risk(
     """
     if classifier and not model_dir:
         raise ValueError("a classifier of your own needs a model_dir of its own")
-    matrix = feature_matrix(spark, data_dir)
+    matrix = feature_matrix(spark, data_dir, tables_dir=tables_dir)
     store = ModelStore.open(model_dir, matrix, boosting)
     store.train_classifier(matrix, classifier or boosting.classifier())
     return with_risk(matrix, store.load_classifier()).select(
@@ -65,13 +64,14 @@ def train_discount(
     data_dir: str,
     *,
     model_dir: str | None = None,
+    tables_dir: str | None = None,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Fit and save the discount regressor on the saved classifier's risk, and score each item.
 
     It is an error if ``model_dir`` holds no classifier. The shared folder is given one first.
     """
-    matrix = feature_matrix(spark, data_dir)
+    matrix = feature_matrix(spark, data_dir, tables_dir=tables_dir)
     store = ModelStore.open(model_dir, matrix, boosting)
     if not model_dir and not store.saved_classifier():
         store.train_classifier(matrix, boosting.classifier())
@@ -112,15 +112,16 @@ def score_markdowns(
     data_dir: str,
     *,
     model_dir: str | None = None,
+    tables_dir: str | None = None,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """List the markdowns that the saved models find worthwhile, most urgent first."""
-    items = Inputs(spark, data_dir).read(INVENTORY_FEATURES)
+    items = upstream(Inputs(spark, data_dir), tables_dir).items()
     if items.isEmpty():
         scores = ("expiry_risk", "raw_discount", "predicted_discount")
         return scoring.markdown_list(items.withColumns(dict.fromkeys(scores, F.lit(0.0))))
-    models = trained_store(spark, data_dir, model_dir, boosting).load()
-    return scoring.markdown_list(scoring.score_items(spread(items), models))
+    models = trained_store(items, model_dir, boosting).load()
+    return scoring.markdown_list(scoring.score_items(items, models))
 
 
 def scored_item_records(
@@ -128,10 +129,13 @@ def scored_item_records(
     data_dir: str,
     *,
     model_dir: str | None = None,
+    tables_dir: str | None = None,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """The models' markdown list as the nested records that the store app reads."""
-    listed = score_markdowns(spark, data_dir, model_dir=model_dir, boosting=boosting)
+    listed = score_markdowns(
+        spark, data_dir, model_dir=model_dir, tables_dir=tables_dir, boosting=boosting
+    )
     records = serving.app_records(
         listed.withColumn("expiry_risk", F.col("expiry_risk").cast("double")),
         "recommended",
@@ -150,9 +154,10 @@ def cache_model_scores(
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Write the saved models' risk and discount into the stored feature table."""
-    models = trained_store(spark, data_dir, model_dir, boosting).load()
     table = stored_items(Inputs(spark, data_dir), Warehouse(spark, output_dir))
-    return table.replace(scoring.with_cached_scores(table.read(), models))
+    items = table.read()
+    models = trained_store(items, model_dir, boosting).load()
+    return table.replace(scoring.with_cached_scores(items, models))
 
 
 def model_recommended_prices(
@@ -169,8 +174,9 @@ def model_recommended_prices(
 
     Look at ``feature_drift`` first: the ledger's features are not measured like the items'.
     """
-    models = trained_store(spark, data_dir, model_dir, boosting).load()
-    rows = pricing.recommend(upstream(Inputs(spark, data_dir), tables_dir).ledger(as_of), models)
+    tables = upstream(Inputs(spark, data_dir), tables_dir)
+    models = trained_store(tables.items(), model_dir, boosting).load()
+    rows = pricing.recommend(tables.ledger(as_of), models)
     return Warehouse(spark, output_dir).model_recommendations(business_day(as_of)).replace(rows)
 
 
@@ -179,21 +185,20 @@ def explain_markdowns(
     data_dir: str,
     *,
     model_dir: str | None = None,
+    tables_dir: str | None = None,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Each item's SHAP values, and its three strongest reasons in French and Dutch."""
-    store = trained_store(spark, data_dir, model_dir, boosting)
+    items = upstream(Inputs(spark, data_dir), tables_dir).items()
+    store = trained_store(items, model_dir, boosting)
     models, saved = store.load(), store.saved_regressor()
     leaves = explanations.saved_leaves(spark, saved.path, models.regressor.treeWeights)
-    items = Inputs(spark, data_dir).read_for_parsing(INVENTORY_FEATURES)
     return explanations.explain(scoring.score_items(items, models), leaves)
 
 
-def trained_store(
-    spark: SparkSession, data_dir: str, model_dir: str | None, boosting: Boosting
-) -> ModelStore:
+def trained_store(items: DataFrame, model_dir: str | None, boosting: Boosting) -> ModelStore:
     """The model store, after fitting both models on the feature table if either was missing."""
-    matrix = feature_matrix(spark, data_dir)
+    matrix = features.feature_matrix(items)
     store = ModelStore.open(model_dir, matrix, boosting)
     store.train_if_incomplete(matrix, boosting)
     return store

@@ -144,11 +144,12 @@ def stream_model_scores(
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Score item updates as they arrive, with saved models that are loaded once."""
-    warehouse = Warehouse(spark, output_dir)
-    models = trained_store(spark, data_dir, model_dir, boosting).load()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    items = inputs.read_for_parsing(schemas.INVENTORY_FEATURES)
+    models = trained_store(items, model_dir, boosting).load()
     replay(
         partial(scores.start_scoring, warehouse, models),
         warehouse.replay_folder("update_scores"),
-        History(Inputs(spark, data_dir).read(schemas.FEATURE_UPDATES), "sent_ts"),
+        History(inputs.read(schemas.FEATURE_UPDATES), "sent_ts"),
     )
     return warehouse.update_scores.read().drop("sent_date")

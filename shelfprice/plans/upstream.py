@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfprice.clock import DateRange, business_day
 from shelfprice.errors import MissingTableError
 from shelfprice.functions.dates import falls_within, utc_date
-from shelfprice.operators import pricing, sales, signals, uploads
+from shelfprice.operators import decisions, erp, pricing, sales, signals, uploads
 from shelfprice.operators.ledger import build_ledger, ledger_by_morning
 from shelfprice.sources import schemas
 from shelfprice.sources.inputs import Inputs
@@ -63,11 +63,20 @@ class FromFeeds:
         events, till_lines = map(self.inputs.read, (schemas.DECISION_EVENTS, schemas.TILL_LINES))
         return sales.decision_feedback(events, till_lines, as_of)
 
+    def sent_requests(self) -> DataFrame:
+        """The approvals that go to the ERP."""
+        return decisions.queued_approvals(self.inputs.decisions())
+
+    def items(self) -> DataFrame:
+        """The item feature table."""
+        return self.inputs.read_for_parsing(schemas.INVENTORY_FEATURES)
+
 
 class FromWarehouse:
     """Reads the same tables as the jobs before have stored them."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
+        self.inputs = inputs
         self.warehouse = warehouse
 
     def ledger(self, as_of: datetime) -> DataFrame:
@@ -106,6 +115,16 @@ class FromWarehouse:
         self._require(self.warehouse.feedback.exists(), "feedback")
         return self.warehouse.feedback.read()
 
+    def sent_requests(self) -> DataFrame:
+        """What ``condition_outbox`` has put into the outbox."""
+        self._require(self.warehouse.outbox.folder.exists(), "outbox")
+        return erp.sent_requests(self.warehouse.outbox.read())
+
+    def items(self) -> DataFrame:
+        """The table that ``upsert_features`` keeps; the input table until it has run."""
+        table = self.warehouse.items
+        return table.read() if table.exists() else FromFeeds(self.inputs).items()
+
     def _require(self, stored: bool, what: str) -> None:
         if not stored:
             raise MissingTableError(f"{self.warehouse.folder.path} holds no {what}")
@@ -116,5 +135,5 @@ def upstream(
 ) -> FromFeeds | FromWarehouse:
     """The tables stored in ``tables_dir``, or else those made from the inputs."""
     if tables_dir:
-        return FromWarehouse(Warehouse(inputs.spark, tables_dir))
+        return FromWarehouse(inputs, Warehouse(inputs.spark, tables_dir))
     return FromFeeds(inputs, current_state)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfprice.errors import EmptyInputError
 from shelfprice.functions.dates import start_of
 from shelfprice.operators.ledger import Feeds
 from shelfprice.session import spread
@@ -63,11 +62,6 @@ class Inputs:
         options = {"maxFilesPerTrigger": str(per_batch), "recursiveFileLookup": "false"}
         return read_stream(self.spark, table.schema, self.location(table).path, **options)
 
-    def require_rows(self, table: InputTable) -> None:
-        """Fail if the table is missing or has no rows."""
-        if self.read(table).isEmpty():
-            raise EmptyInputError(f"{self.location(table).path} has no rows")
-
     def feeds(self) -> Feeds:
         """The three ERP feeds that the ledger is made from."""
         return Feeds(*map(self.read, (PRICE_CONDITIONS, STOCK_CHANGES, EXPIRY_CHANGES)))

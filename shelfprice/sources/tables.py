@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,9 +90,12 @@ class VersionedTable(_Table):
             rows = rows.where(F.col("_patch").eqNullSafe(F.col("_last_patch"))).drop("_last_patch")
         return _table_rows(rows)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table, and return them as read back."""
-        writer = self._writer(_conformed(rows, self.schema))
+    def replace(self, rows: DataFrame, keep: Column | None = None) -> DataFrame:
+        """Make these rows, and the stored ones to ``keep``, the whole table; return it."""
+        rows = _conformed(rows, self.schema)
+        if keep is not None:
+            rows = rows.unionByName(self.read().where(keep))
+        writer = self._writer(rows)
         version = self._versions.publish(lambda new: writer.save(new.path), patch=False)
         return self._load([version.path], self.schema)
 

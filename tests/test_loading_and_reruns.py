@@ -6,7 +6,7 @@ import pytest
 from shelfprice.clock import DateRange
 from shelfprice.plans import decisions, erp, features, ingest, landing, ledger, markdowns, signals
 from shelfprice.plans.ledger_sql import MORNING_LEDGERS
-from shelfprice.plans.markdowns_sql import CURRENT_MARKDOWNS, REFRESH_COUNTS
+from shelfprice.plans.markdowns_sql import CURRENT_MARKDOWNS, MORNING_MARKDOWNS, REFRESH_COUNTS
 from shelfprice.sources.extracts import load_price_extracts
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import (
@@ -146,6 +146,8 @@ def test_a_rerun_changes_nothing(spark, awkward_dir, warehouse, job, table_name,
         (erp.condition_records, "conditions"),
         (erp.condition_outbox, "outbox"),
         (erp.approval_write_back, "conditions"),
+        (erp.approval_write_back, "write_back_failures"),
+        (decisions.validate_approvals, "refused_approvals"),
     ],
 )
 def test_a_run_from_a_date_on_leaves_earlier_dates_alone(
@@ -158,14 +160,24 @@ def test_a_run_from_a_date_on_leaves_earlier_dates_alone(
             for n, days in days_by_request.items()
         ]
         write_input(tmp_path, DECISION_EVENTS, *events)
-        write_input(tmp_path, ERP_REPLIES, *({"decision_id": n} for n in days_by_request))
+        answer = {"http_status": 503 if table_name == "write_back_failures" else 200}
+        write_input(tmp_path, ERP_REPLIES, *({"decision_id": n, **answer} for n in days_by_request))
         job(spark, tmp_path, output_dir=warehouse.folder.path, since=since)
         return column(getattr(warehouse, table_name).read(), "decision_id")
 
+    for feed in (PRICE_CONDITIONS, STOCK_CHANGES, EXPIRY_CHANGES):
+        write_input(tmp_path, feed)
     assert run({1: -1}, since=None) == [1]
     assert run({1: -1, 2: -1, 3: 0}, since=TODAY) == [1, 3]
 
 
+def test_an_earlier_approval_that_arrives_late_is_not_sent_as_well(spark, warehouse, tmp_path):
+    for events in ([{}], [{}, {"ts": at("07:00")}, {"item_id": "ham"}]):
+        write_input(tmp_path, DECISION_EVENTS, *events)
+        sent = erp.condition_outbox(spark, tmp_path, output_dir=warehouse.folder.path)
+    assert by_key(sent, "material", "decision_id") == {"milk": 1, "ham": 3}
+
+
 def test_a_refresh_that_stopped_between_tables_is_simply_run_again(
     spark, small_dir, warehouse, monkeypatch
 ):
@@ -223,6 +235,14 @@ def test_a_long_backfill_keeps_the_weeks_that_it_finished(spark, small_dir, ware
     assert stored == set(DateRange(day(-8), day(-2)))
 
 
+def test_label_changes_carry_on_from_the_stored_day_before(spark, small_dir, warehouse):
+    for dates in (DateRange(day(-6), day(-1)), DateRange(TODAY, TODAY)):
+        markdowns.backfill_markdowns(
+            spark, small_dir, output_dir=warehouse.folder.path, dates=dates
+        )
+    assert_matches_sql(warehouse.label_changes.read(), MORNING_MARKDOWNS, small_dir)
+
+
 def test_one_date_of_features_can_be_rebuilt_alone(spark, awkward_dir, warehouse):
     output_dir = warehouse.folder.path
     week = records(signals.feature_snapshots(spark, awkward_dir, output_dir=output_dir))

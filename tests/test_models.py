@@ -14,7 +14,7 @@ from shelfprice.models.boosting import Boosting, fit_classifier, with_risk
 from shelfprice.models.store import ModelStore
 from shelfprice.operators.features import FEATURES
 from shelfprice.plans import landing, markdowns, models, streams
-from shelfprice.plans.features import feature_matrix
+from shelfprice.plans.features import feature_matrix, upsert_features
 from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import FEATURE_UPDATES, INVENTORY_FEATURES
@@ -88,6 +88,17 @@ def test_the_default_settings_reach_both_estimators(spark):
         assert chosen == (50, 3, 0.1, 42)
 
 
+def test_the_same_rows_give_the_same_model_however_they_are_stored(spark):
+    features = [f"pmod(xxhash64(id, {n}), 1000) AS {name}" for n, name in enumerate(FEATURES)]
+    rows = spark.range(15_000).selectExpr("id", *features)
+    matrix = rows.selectExpr("*", "int(stock_pressure > weather_signal) AS expiry_label")
+    first, second = (
+        with_risk(matrix, fit_classifier(stored, ONE_TREE.classifier()))
+        for stored in (matrix.coalesce(1), matrix.repartition(5))
+    )
+    assert by_key(first, "id", "expiry_risk") == by_key(second, "id", "expiry_risk")
+
+
 def test_a_filter_on_the_scores_does_not_run_the_models_again(spark, small_dir, saved, capsys):
     def model_calls(rows):
         rows.explain("formatted")
@@ -119,6 +130,17 @@ def test_an_infinite_feature_is_scored_like_a_missing_one(spark, tmp_path):
     assert risks["infinite"] == risks["missing"] > risks["known"]
 
 
+def test_merged_updates_are_trained_on_and_scored(spark, warehouse, tmp_path):
+    write_input(tmp_path, INVENTORY_FEATURES, {})
+    write_input(tmp_path, FEATURE_UPDATES, {"item_id": "ham", "stock_pressure": 1})
+    upsert_features(spark, tmp_path, output_dir=warehouse.folder.path)
+    listed = models.score_markdowns(
+        spark, tmp_path, tables_dir=warehouse.folder.path, boosting=ONE_TREE
+    )
+    discounts = by_key(listed, "item_id", "discount_pct")
+    assert discounts == {"milk": Decimal("0.25"), "ham": Decimal("0.4")}
+
+
 def test_the_regressor_needs_a_saved_classifier(spark, small_dir, tmp_path):
     with pytest.raises(MissingModelError):
         models.train_discount(spark, small_dir, model_dir=tmp_path)
@@ -148,7 +170,8 @@ def test_only_a_complete_folder_is_used_without_fitting(spark, awkward_dir):
 
 
 def test_a_new_classifier_is_never_paired_with_an_old_regressor(spark, small_dir, tmp_path):
-    store = models.trained_store(spark, small_dir, tmp_path, ONE_TREE)
+    items = Inputs(spark, small_dir).read(INVENTORY_FEATURES)
+    store = models.trained_store(items, tmp_path, ONE_TREE)
     store.save_classifier(store.load_classifier())
     with pytest.raises(MissingModelError, match="no regressor"):
         store.load()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelfprice.errors import MissingTableError
-from shelfprice.plans import decisions, features, markdowns, reports, signals, stores, uploads
+from shelfprice.plans import decisions, erp, features, markdowns, reports, signals, stores, uploads
 from tests.builders import at
 from tests.support import assert_matches_sql
 from tests.test_sql_definitions import DEFINITIONS
@@ -19,13 +19,14 @@ ON_CURRENT_STATE = [
     reports.markdown_uptake,
     decisions.validate_approvals,
     signals.feature_lookup,
+    erp.reconcile_responses,
 ]
 
 
 @pytest.fixture(scope="module")
 def without_feeds(awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("without_feeds")
-    for table in ("decision_events", "inventory_features"):
+    for table in ("decision_events", "erp_replies", "inventory_features"):
         shutil.copy(Path(awkward_dir) / f"{table}.parquet", folder)
     return str(folder)
 
@@ -38,6 +39,7 @@ def tables_dirs(spark, awkward_dir, tmp_path_factory):
     markdowns.daily_refresh(spark, awkward_dir, output_dir=current, current_state=True)
     markdowns.backfill_markdowns(spark, awkward_dir, output_dir=current)
     signals.feature_snapshots(spark, awkward_dir, output_dir=current)
+    erp.condition_outbox(spark, awkward_dir, output_dir=current)
     return dict.fromkeys(ON_EVERY_CHANGE, every_change) | dict.fromkeys(ON_CURRENT_STATE, current)
 
 
