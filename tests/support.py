@@ -37,14 +37,16 @@ def sql_result(sql, data_dir):
 
 
 def assert_matches_sql(frame, sql, data_dir):
-    expected = sql_result(sql, data_dir)
-    assert frame.columns == expected.column_names
-    assert_same_rows(records(frame), expected.to_pylist())
+    assert_same_tables(frame.toArrow(), sql_result(sql, data_dir))
 
 
 def assert_same_frames(actual, expected):
-    assert actual.columns == expected.columns
-    assert_same_rows(records(actual), records(expected))
+    assert_same_tables(actual.toArrow(), expected.toArrow())
+
+
+def assert_same_tables(actual, expected):
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
 def assert_same_rows(actual, expected):

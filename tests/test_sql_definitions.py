@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the rows that its SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfprice.plans import (
@@ -26,7 +28,7 @@ from shelfprice.plans import (
     uploads,
     uploads_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_tables, sql_result
 
 DEFINITIONS = {
     ingest.ingest_new_price_batches: ingest_sql.PRICE_BATCH_TOTALS,
@@ -95,9 +97,22 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs' results. One small job leaves most cores idle, so several run at once."""
+    cases = (case for case in request.session.items if case.function is test_job_matches_its_sql)
+    jobs = dict.fromkeys(case.callspec.params["job"] for case in cases)
+
+    def run(job):
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), DEFINITIONS[job], data_dir)
+def test_job_matches_its_sql(results, data_dir, job):
+    assert_same_tables(results[job].result(), sql_result(DEFINITIONS[job], data_dir))
 
 
 def test_condition_records_match_their_sql_but_for_the_number(spark, data_dir):
