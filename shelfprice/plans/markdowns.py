@@ -103,11 +103,12 @@ def backfill_markdowns(
 
     The first date is compared with the stored day before it. Without one, its labels are new.
     """
-    table = Warehouse(spark, output_dir).label_changes
-    before = table.read([dates.first - timedelta(days=1)]).drop("previous_price", "label_change")
-    daily = FromFeeds(Inputs(spark, data_dir)).morning_recommendations(dates)
-    compared = pricing.with_label_changes(daily.select(before.columns).unionByName(before))
-    table.replace_dates(compared.where(F.col("recommendation_date") >= dates.first), dates)
+    feeds, table = FromFeeds(Inputs(spark, data_dir)), Warehouse(spark, output_dir).label_changes
+    for week in dates.weeks():
+        before = table.read([week.first - timedelta(days=1)]).drop("previous_price", "label_change")
+        daily = feeds.morning_recommendations(week).select(before.columns).unionByName(before)
+        in_week = F.col("recommendation_date") >= week.first
+        table.replace_dates(pricing.with_label_changes(daily).where(in_week), week)
     return table.read(dates)
 
 

@@ -62,8 +62,10 @@ def feature_snapshots(
     dates: DateRange = DEFAULT_WEEK,
 ) -> DataFrame:
     """Write each morning's features by item and store, replacing only those dates."""
+    feeds = FromFeeds(Inputs(spark, data_dir))
     table = Warehouse(spark, output_dir).feature_snapshots
-    table.replace_dates(FromFeeds(Inputs(spark, data_dir)).feature_snapshots(dates), dates)
+    for week in dates.weeks():
+        table.replace_dates(feeds.feature_snapshots(week), week)
     return table.read(dates)
 
 

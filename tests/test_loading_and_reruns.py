@@ -7,6 +7,7 @@ from shelfprice.clock import DateRange
 from shelfprice.plans import decisions, erp, features, ingest, landing, ledger, markdowns, signals
 from shelfprice.plans.ledger_sql import MORNING_LEDGERS
 from shelfprice.plans.markdowns_sql import CURRENT_MARKDOWNS, MORNING_MARKDOWNS, REFRESH_COUNTS
+from shelfprice.plans.signals_sql import FEATURE_SNAPSHOTS
 from shelfprice.sources.extracts import load_price_extracts
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import (
@@ -243,6 +244,20 @@ def test_label_changes_carry_on_from_the_stored_day_before(spark, small_dir, war
     assert_matches_sql(warehouse.label_changes.read(), MORNING_MARKDOWNS, small_dir)
 
 
+@pytest.mark.parametrize(
+    "job, sql, date_column",
+    [
+        (markdowns.backfill_markdowns, MORNING_MARKDOWNS, "recommendation_date"),
+        (signals.feature_snapshots, FEATURE_SNAPSHOTS, "snapshot_date"),
+    ],
+    ids=["markdowns", "features"],
+)
+def test_the_weeks_of_a_long_backfill_join_up(spark, small_dir, job, sql, date_column):
+    compared = f"{date_column} > DATE '{day(-6)}'"
+    rows = job(spark, small_dir, dates=DateRange(day(-9), TODAY)).where(compared)
+    assert_matches_sql(rows, f"SELECT * FROM ({sql}) WHERE {compared}", small_dir)
+
+
 def test_one_date_of_features_can_be_rebuilt_alone(spark, awkward_dir, warehouse):
     output_dir = warehouse.folder.path
     week = records(signals.feature_snapshots(spark, awkward_dir, output_dir=output_dir))
