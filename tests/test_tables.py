@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import read_table
 from shelfprice.sources.schemas import INVENTORY_FEATURES
-from shelfprice.sources.tables import DatedTable, VersionedTable
+from shelfprice.sources.tables import DatedTable, VersionedTable, few_rows
 from tests.builders import day
 from tests.support import assert_same_frames, column
 
@@ -85,6 +85,12 @@ def test_replacing_dates_leaves_the_others_alone(make, folder):
     assert column(table.read([day(2), day(9)]), "value") == [20]
 
 
+def test_a_small_result_keeps_its_types_even_if_a_column_is_all_null(spark):
+    measures = few_rows(spark, [{"version": 1, "error": None}], "version int, error double")
+    assert measures.dtypes == [("version", "int"), ("error", "double")]
+    assert tuple(measures.first()) == (1, None)
+
+
 def test_appending_skips_what_is_stored(make, folder):
     table = DatedTable(folder, DATED, "day")
     table.append_new(make.frame(DATED, []), "value")
