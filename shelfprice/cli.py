@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from shelfprice.clock import DateRange
 from shelfprice.errors import JobError
+from shelfprice.models.boosting import Boosting
 from shelfprice.plans import (
     decisions,
     erp,
@@ -110,6 +112,9 @@ def _options(now: datetime) -> dict[str, dict[str, Any]]:
         "nights": {"nargs": "+", "help": "the batch dates to load"},
         "store_id": {"help": "only this store"},
         "every": {"help": "keep running, with a batch every such interval, such as '30 seconds'"},
+        "disorder": {"help": "how late a row may arrive, such as '10 minutes'"},
+        "files_per_batch": {"type": int, "help": "the most files of a feed in one micro-batch"},
+        "boosting": {"type": boosting, "help": "model settings, such as trees=80,partitions=500"},
         "current_state": {"action": "store_true", "help": "use only each key's newest change"},
         "true_labels": {"action": "store_true", "help": "fit on the real expiry labels"},
         "horizon_hours": {"type": int, "help": "price what expires within this many hours"},
@@ -122,3 +127,9 @@ def date_range(text: str) -> DateRange:
     """The dates written as ``FIRST..LAST``, or a single date."""
     first, _, last = text.partition("..")
     return DateRange(date.fromisoformat(first), date.fromisoformat(last or first))
+
+
+def boosting(text: str) -> Boosting:
+    """The model settings written as ``NAME=NUMBER``, separated by commas."""
+    settings = (setting.split("=") for setting in text.split(","))
+    return Boosting(**{name: json.loads(number) for name, number in settings})

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -27,20 +26,22 @@ STACKED_FEATURES = (*FEATURES, "expiry_risk")
 # off, needs nothing learned from the data, and works for a feature that is never known.
 MISSING = -1e30
 
-# Every level of every tree is a Spark job. With fewer examples than this a task isn't worth
-# starting, and with more they might not stay cached.
-_EXAMPLES_PER_TASK = (5_000, 1_000_000)
-
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a boosted model."""
+    """The settings of a boosted model.
+
+    The examples are dealt into ``partitions`` by their content. MLlib samples its thresholds per
+    partition, so their number is a setting of the model like the seed: the same rows and settings
+    give the same model on any cluster. Allow one partition per million examples or so.
+    """
 
     trees: int = 50
     depth: int = 3
     learning_rate: float = 0.1
     seed: int = 42
     bins: int = 64
+    partitions: int = 4
 
     def classifier(self) -> GBTClassifier:
         """An unfitted classifier with these settings."""
@@ -86,9 +87,11 @@ def training_set(rows: DataFrame, names: Sequence[str], label: str) -> DataFrame
     )
 
 
-def fit_classifier(rows: DataFrame, classifier: Estimator) -> Model:
+def fit_classifier(
+    rows: DataFrame, classifier: Estimator, partitions: int = Boosting.partitions
+) -> Model:
     """Fit any MLlib classifier that gives probabilities on the six features."""
-    return _fit(classifier, training_set(rows, FEATURES, "expiry_label"))
+    return _fit(classifier, training_set(rows, FEATURES, "expiry_label"), partitions)
 
 
 def fit_regressor(
@@ -98,12 +101,12 @@ def fit_regressor(
     label: str = "discount_label",
 ) -> GBTRegressionModel:
     """Fit a discount regressor. By default the rows must carry a classifier's risk."""
-    return _fit(boosting.regressor(), training_set(rows, names, label))
+    return _fit(boosting.regressor(), training_set(rows, names, label), boosting.partitions)
 
 
 def fit_models(matrix: DataFrame, boosting: Boosting = Boosting()) -> MarkdownModels:
     """Fit the classifier, and then the regressor on its risk for the same rows."""
-    classifier = fit_classifier(matrix, boosting.classifier())
+    classifier = fit_classifier(matrix, boosting.classifier(), boosting.partitions)
     return MarkdownModels(classifier, fit_regressor(with_risk(matrix, classifier), boosting))
 
 
@@ -126,21 +129,17 @@ def predicted_label() -> Column:
     return (F.col("expiry_risk") >= RISK_THRESHOLD).cast("int")
 
 
-def _fit(estimator: Estimator, examples: DataFrame) -> Any:
+def _fit(estimator: Estimator, examples: DataFrame, partitions: int) -> Any:
     """Fit on examples laid out by their content.
 
     MLlib samples its thresholds by position. Laid out this way, the same rows give the same
     model however they were stored, and every task has the same amount of work.
     """
-    stored = checkpointed(examples)
-    example_count = stored.count()
-    if not example_count:
-        raise EmptyInputError("there are no labelled rows to fit a model on")
-    most_tasks, fewest_tasks = (ceil(example_count / size) for size in _EXAMPLES_PER_TASK)
-    cores = examples.sparkSession.sparkContext.defaultParallelism
     content = F.xxhash64("features", "label")
-    dealt = stored.repartition(min(max(cores, fewest_tasks), most_tasks), content)
-    return estimator.fit(dealt.sortWithinPartitions(content))
+    dealt = checkpointed(examples.repartition(partitions, content).sortWithinPartitions(content))
+    if dealt.isEmpty():
+        raise EmptyInputError("there are no labelled rows to fit a model on")
+    return estimator.fit(dealt)
 
 
 def _with_output(

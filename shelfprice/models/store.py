@@ -22,7 +22,7 @@ from shelfprice.models.boosting import (
     with_risk,
 )
 from shelfprice.operators import metrics
-from shelfprice.session import concurrently
+from shelfprice.session import checkpointed, concurrently
 from shelfprice.sources.folders import Folder, Version, Versions
 
 log = logging.getLogger(__name__)
@@ -86,9 +86,11 @@ class ModelStore:
         ]
         return MarkdownModels(*concurrently(self.folder.spark, loads))
 
-    def train_classifier(self, matrix: DataFrame, classifier: Estimator) -> None:
+    def train_classifier(
+        self, matrix: DataFrame, boosting: Boosting = Boosting(), own: Estimator | None = None
+    ) -> None:
         """Fit and save a classifier, reporting its accuracy, class counts and score range."""
-        model = fit_classifier(matrix, classifier)
+        model = fit_classifier(matrix, own or boosting.classifier(), boosting.partitions)
         measured = metrics.classification_metrics(
             with_risk(matrix, model), F.col("expiry_label"), F.col("expiry_risk")
         )
@@ -112,7 +114,8 @@ class ModelStore:
 
     def train(self, matrix: DataFrame, boosting: Boosting = Boosting()) -> None:
         """Fit and save the classifier, and then the regressor on its risk."""
-        self.train_classifier(matrix, boosting.classifier())
+        matrix = checkpointed(matrix)
+        self.train_classifier(matrix, boosting)
         self.train_regressor(matrix, boosting)
 
     def train_if_incomplete(self, matrix: DataFrame, boosting: Boosting = Boosting()) -> bool:

@@ -6,7 +6,7 @@ Splits follow a hash of the item id, so they are the same in every run and after
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 from math import sqrt
 
 from pyspark.sql import Column, DataFrame
@@ -26,12 +26,10 @@ from shelfprice.operators import metrics
 from shelfprice.operators.ordering import with_position
 from shelfprice.operators.pricing import Scorer
 from shelfprice.session import checkpointed, concurrently
+from shelfprice.sources.folders import Folder
 
 TEST_PERCENT = 20
 
-# Every fold is a full fit, whose model is held until all folds are scored.
-MAX_FOLDS = 200
-
 
 def is_test_item(percent: int = TEST_PERCENT) -> Column:
     """Whether an item is held out."""
@@ -41,26 +39,29 @@ def is_test_item(percent: int = TEST_PERCENT) -> Column:
 def with_folds(matrix: DataFrame, fold_count: int | None) -> DataFrame:
     """Add a ``fold`` that depends on the item id alone. Without a count, each item is a fold."""
     if fold_count is None:
-        if not matrix.offset(MAX_FOLDS).isEmpty():
-            raise ValueError(f"with over {MAX_FOLDS} items, give a number of folds")
         return with_position(matrix, [], ["item_id"], "fold")
-    if not 2 <= fold_count <= MAX_FOLDS:
-        raise ValueError(f"cross-validation needs 2 to {MAX_FOLDS} folds")
+    if fold_count < 2:
+        raise ValueError("cross-validation needs at least two folds")
     return matrix.withColumn("fold", F.pmod(F.xxhash64("item_id"), F.lit(fold_count)))
 
 
 def out_of_fold(folded: DataFrame, fit: Callable[[DataFrame], Scorer]) -> DataFrame:
-    """Score each ``fold`` with what ``fit`` learns from the others. Folds are fitted together."""
-    rows = checkpointed(folded)
+    """Score each ``fold`` with what ``fit`` learns from the others.
+
+    A few folds are fitted at a time. Their predictions are stored, and their models let go.
+    """
+    spark, rows = folded.sparkSession, checkpointed(folded)
+    predictions = Folder.given_or_new(spark, None) / "out_of_fold"
 
-    def held_out(fold: int) -> DataFrame:
-        return fit(rows.where(F.col("fold") != fold))(rows.where(F.col("fold") == fold))
+    def hold_out(fold: int) -> None:
+        scored = fit(rows.where(F.col("fold") != fold))(rows.where(F.col("fold") == fold))
+        scored.drop("fold").write.parquet((predictions / f"fold={fold}").path)
 
     folds = [fold for (fold,) in rows.select("fold").distinct().collect()]
     if len(folds) < 2:
         raise EmptyInputError("there are too few labelled items to fill two folds")
-    scored = concurrently(rows.sparkSession, [partial(held_out, fold) for fold in folds])
-    return reduce(DataFrame.unionByName, scored)
+    concurrently(spark, [partial(hold_out, fold) for fold in folds])
+    return spark.read.parquet(predictions.path)
 
 
 def cross_validate_risk(folded: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:

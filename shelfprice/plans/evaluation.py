@@ -69,7 +69,7 @@ def cross_validate_discount(
     if not true_labels:
         store = ModelStore.open(model_dir, matrix, boosting)
         if not store.saved_classifier():
-            store.train_classifier(matrix, boosting.classifier())
+            store.train_classifier(matrix, boosting)
         scored = with_risk(matrix, store.load_classifier())
         matrix = scored.withColumn("expiry_label", predicted_label())
     folded = validation.with_folds(matrix, fold_count)

@@ -142,14 +142,18 @@ def follow_approvals(
 
 
 def follow_replies(
-    spark: SparkSession, landing_dir: str, *, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    output_dir: str,
+    every: str | None = None,
+    disorder: str = reply_watch.DISORDER,
 ) -> StreamingQuery:
     """Watch for the ERP's answers to the requests that ``follow_approvals`` queues."""
     warehouse = Warehouse(spark, output_dir)
-    outcomes = read_stream(spark, warehouse.approvals.schema, warehouse.approvals.folder.path)
-    requests = outcomes.where(F.col("status") == decisions.QUEUED)
+    requests = approvals.queued_requests(warehouse)
     replies = _arrivals(spark, landing_dir, schemas.ERP_REPLIES)
-    return reply_watch.start_reply_watch(warehouse, requests, replies, every)
+    return reply_watch.start_reply_watch(warehouse, requests, replies, every, disorder)
 
 
 def follow_sales(

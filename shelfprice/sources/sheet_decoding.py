@@ -12,63 +12,74 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from xml.etree import ElementTree
 
 # A row's filled cells by zero-based column.
 Cells = dict[int, str]
+Line = tuple[str | None, ...]
 
-# No honest workbook within the upload limit has a part that unpacks to more than this.
-_MAX_PART_BYTES = 256 * 1024 * 1024
+# Lines are handed on in chunks of about this many characters, however far a workbook unpacks.
+CHUNK_CHARS = 4 * 1024 * 1024
 
 # How a workbook writes a character that XML can't hold, such as a carriage return.
 _ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
 
-# Everything that the standard library raises on a damaged file.
-_DAMAGE = (
-    ValueError,
-    LookupError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    csv.Error,
-    zlib.error,
-    zipfile.BadZipFile,
-    ElementTree.ParseError,
-)
-
-
-def sheet_lines(
-    content: bytes, file_format: str, columns: Sequence[str]
-) -> list[tuple[str | None, ...]] | None:
-    """The named columns of every row below the header; None if the file is unreadable."""
-    read_rows = _workbook_rows if file_format == "xlsx" else _csv_rows
+# The csv module would end a row at a lone carriage return. No UTF-8 text holds this stand-in.
+_LONE_RETURN = "\ud800"
+
+
+def sheet_chunks(
+    content: bytes, file_format: str, columns: Sequence[str], chunk_chars: int = CHUNK_CHARS
+) -> tuple[int | None, Iterable[list[Line]]]:
+    """The number of rows below the header, and their named columns in at least one chunk.
+
+    An unreadable file has None and no lines. That shows only at its end, so a file of several
+    chunks is read twice rather than held.
+    """
     try:
-        rows = filter(None, read_rows(content))
-        header = next(rows, {})
-        first_place = {header[place]: place for place in sorted(header, reverse=True)}
-        places = [first_place.get(name) for name in columns]
-        return [tuple(map(row.get, places)) for row in rows]
-    except _DAMAGE:
-        return None
+        chunks = _chunks(content, file_format, columns, chunk_chars)
+        first = next(chunks)
+        further = sum(map(len, chunks))
+    except MemoryError:
+        raise
+    except Exception:
+        # Each decompressor and parser has errors of its own, and none may stop the other files.
+        return None, [[]]
+    again = _chunks(content, file_format, columns, chunk_chars)
+    return len(first) + further, again if further else [first]
+
+
+def _chunks(
+    content: bytes, file_format: str, columns: Sequence[str], chunk_chars: int
+) -> Iterator[list[Line]]:
+    rows = filter(None, (_workbook_rows if file_format == "xlsx" else _csv_rows)(content))
+    header = next(rows, {})
+    first_place = {header[place]: place for place in sorted(header, reverse=True)}
+    places = [first_place.get(name) for name in columns]
+    chunk, size = [], 0
+    for row in rows:
+        if size >= chunk_chars:
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(tuple(map(row.get, places)))
+        size += len(places) + sum(map(len, row.values()))
+    yield chunk
 
 
 def _csv_rows(content: bytes) -> Iterator[Cells]:
     # The blank line added here comes out as a last, empty row unless an open quote swallows it.
-    text = content.decode("utf-8-sig") + "\n\n"
+    text = re.sub("\r(?!\n)", _LONE_RETURN, content.decode("utf-8-sig")) + "\n\n"
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     row: list[str] = []
     for row in csv.reader(io.StringIO(text, newline="")):
-        yield {place: cell for place, cell in enumerate(row) if cell}
+        yield {place: cell.replace(_LONE_RETURN, "\r") for place, cell in enumerate(row) if cell}
     if row:
         raise ValueError("a quoted field is never closed")
 
 
 def _workbook_rows(content: bytes) -> Iterator[Cells]:
     with zipfile.ZipFile(io.BytesIO(content)) as package:
-        if any(part.file_size > _MAX_PART_BYTES for part in package.infolist()):
-            raise ValueError("the workbook unpacks to an implausible size")
         book = _linked_parts(package, "")["officeDocument"]
         parts = _linked_parts(package, book)
         first_tab = list(map(_link_id, _elements(package, book, "sheet")))[0]

@@ -13,7 +13,7 @@ from shelfprice.functions.cells import clean_store_id
 from shelfprice.sources import sheet_decoding
 from shelfprice.sources.inputs import read_stream
 from shelfprice.sources.schemas import SHEET_CELLS, SHEET_COLUMNS
-from shelfprice.sources.sheet_decoding import sheet_lines
+from shelfprice.sources.sheet_decoding import CHUNK_CHARS, sheet_chunks
 
 cloudpickle.register_pickle_by_value(sheet_decoding)
 
@@ -42,11 +42,13 @@ def read_upload_folder(spark: SparkSession, uploads_dir: str, stream: bool = Fal
     )
 
 
-def decode_files(files: DataFrame, only_format: str | None = None) -> DataFrame:
-    """One row per file, with its ``status`` and, if that is ``ok``, its ``lines``.
+def decode_files(
+    files: DataFrame, only_format: str | None = None, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
+    """Each file's ``status`` and ``row_count``, in one row per chunk of its ``lines``.
 
     The format follows the content, since file names mislead. A broken file gets a status and
-    never fails the job. Oversized files don't reach Python, which bounds the size of any row.
+    never fails the job. Oversized files don't reach Python.
     """
     content = F.col("file_bytes")
     file_format = F.when(content.substr(1, 2) == F.lit(b"PK"), "xlsx").when(
@@ -65,21 +67,21 @@ def decode_files(files: DataFrame, only_format: str | None = None) -> DataFrame:
     status = (
         F.when(F.col("byte_count").isNull(), "file_required")
         .when(F.col("byte_count") > MAX_FILE_BYTES, "too_large")
-        .when(F.col("lines").isNull(), "invalid_file")
-        .when(F.array_size("lines") == 0, "empty_file")
+        .when(F.col("row_count").isNull(), "invalid_file")
+        .when(F.col("row_count") == 0, "empty_file")
         .otherwise("ok")
     )
-    return _with_lines(screened).withColumn("status", status)
+    return _with_lines(screened, chunk_chars).withColumn("status", status)
 
 
 def file_statuses(decoded: DataFrame) -> DataFrame:
     """Each file's cleaned store, format, status and number of data rows."""
-    return decoded.select(
+    return decoded.where(F.col("lines_before") == 0).select(
         "file_id",
         clean_store_id(F.col("typed_store_id")).alias("store_id"),
         "file_format",
         "status",
-        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
     )
 
 
@@ -88,26 +90,30 @@ def file_lines(decoded: DataFrame) -> DataFrame:
     lines = decoded.select("*", F.posexplode("lines").alias("offset", "cells"))
     return lines.select(
         F.col("file_id").alias("upload_id"),
-        (F.col("offset") + 1).alias("line_no"),
+        (F.col("lines_before") + F.col("offset") + 1).alias("line_no"),
         "upload_ts",
         F.col("typed_store_id").alias("store_id"),
         "cells.*",
     )
 
 
-def _with_lines(files: DataFrame) -> DataFrame:
-    """Swap ``content`` for ``lines``, holding only one decoded file in memory at a time."""
+def _with_lines(files: DataFrame, chunk_chars: int) -> DataFrame:
+    """Swap ``content`` for ``lines``, holding only one chunk of them in memory at a time."""
     lines_type = pa.list_(pa.struct([(name, pa.string()) for name in SHEET_COLUMNS]))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             described = batch.drop_columns("content")
             for index, (content, kind) in enumerate(zip(batch["content"], batch["file_format"])):
-                lines = None
-                if content.is_valid:
-                    lines = sheet_lines(content.as_py(), kind.as_py(), SHEET_COLUMNS)
+                count, chunks = sheet_chunks(
+                    content.as_py() or b"", kind.as_py(), SHEET_COLUMNS, chunk_chars
+                )
                 file = described.slice(index, 1)
-                yield file.append_column("lines", pa.array([lines], lines_type))
-
-    kept = files.drop("content").schema.toDDL()
-    return files.mapInArrow(decode, f"{kept}, lines array<struct<{SHEET_CELLS}>>")
+                file, before = file.append_column("row_count", pa.array([count], pa.int64())), 0
+                for lines in chunks:
+                    placed = file.append_column("lines_before", pa.array([before], pa.int32()))
+                    yield placed.append_column("lines", pa.array([lines], lines_type))
+                    before += len(lines)
+
+    added = f"row_count long, lines_before int, lines array<struct<{SHEET_CELLS}>>"
+    return files.mapInArrow(decode, f"{files.drop('content').schema.toDDL()}, {added}")

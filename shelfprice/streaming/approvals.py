@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.operators import decisions
 from shelfprice.operators.joins import matching
+from shelfprice.sources.inputs import MAX_FILES_PER_BATCH, read_stream
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming.running import start_merging
 
@@ -33,3 +34,11 @@ def start_deciding(
     """Keep ``warehouse.approvals`` current from the stream of decision events."""
     merge = partial(decide_new_requests, warehouse)
     return start_merging(events, merge, warehouse.stream_folder("approvals"), every)
+
+
+def queued_requests(warehouse: Warehouse) -> DataFrame:
+    """The requests that ``start_deciding`` queues, as a stream."""
+    table, bound = warehouse.approvals, str(MAX_FILES_PER_BATCH)
+    table.folder.create()
+    outcomes = read_stream(warehouse.spark, table.schema, table.folder.path, maxFilesPerTrigger=bound)
+    return outcomes.where(F.col("status") == decisions.QUEUED)

@@ -16,6 +16,9 @@ from shelfprice.sources.tables import no_rows
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming.running import resumable, state_partitions
 
+# How far behind the newest row another may arrive and still be seen by the watch.
+DISORDER = "2 minutes"
+
 _STANDING = """
     decision_id bigint, item_id string, store_id string, ts timestamp, timely_replies bigint,
     first_reply_ts timestamp, status string"""
@@ -26,13 +29,13 @@ def start_reply_watch(
     requests: DataFrame,
     replies: DataFrame,
     every: str | None = None,
-    disorder: str = "2 minutes",
+    disorder: str = DISORDER,
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Write each request's standing once both streams have passed its deadline, and forget it.
 
-    Either stream may be out of order by ``disorder``. Managers find the unanswered requests in
-    the ``status=overdue`` folder of ``warehouse.reply_watch``.
+    Either stream may be out of order by ``disorder``. The ``status=overdue`` folder of
+    ``warehouse.reply_watch`` is the first warning; ``settle`` keeps the list that counts.
     """
 
     def match(closed: DataFrame, batch_number: int) -> None:
@@ -65,8 +68,11 @@ def settle(
     The watch needs later rows to learn that a deadline has passed, so it still holds the very
     last requests, and all of them while the ERP is silent. Those are settled here by the clock:
     one is ``waiting`` until its deadline is before ``as_of``. Without ``as_of``, none is.
+
+    What the watch found overdue is checked again, since a timely reply may have landed too late
+    for it.
     """
-    finished = watched(warehouse)
+    finished = watched(warehouse).where(F.col("status") != OVERDUE)
     rest = reply_standing(requests.join(finished, "decision_id", "left_anti"), replies)
     if as_of:
         has_time = seconds_between("ts", instant(as_of)) <= DEADLINE_SECONDS

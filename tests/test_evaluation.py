@@ -40,7 +40,13 @@ def test_every_item_is_scored_once_by_a_model_that_never_saw_it(make, asked, fol
     assert len(set(map(tuple, seen.values()))) == fold_count
 
 
-def test_leaving_one_out_is_for_a_few_items_only(spark, medium_dir, tmp_path):
+@pytest.mark.parametrize("asked, fold_count", [(250, 250), (None, 5000)])
+def test_there_may_be_any_number_of_folds(spark, asked, fold_count):
+    folded = validation.with_folds(spark.range(5000).selectExpr("string(id) AS item_id"), asked)
+    assert folded.select("fold").distinct().count() == fold_count
+
+
+def test_leaving_one_out_fits_once_per_item(spark, tmp_path):
     items = [
         {"item_id": str(n), "shelf_life_hours": hours, "inventory_age_days": -hours}
         for n, hours in enumerate([2, 2, 9, 9])
@@ -48,8 +54,6 @@ def test_leaving_one_out_is_for_a_few_items_only(spark, medium_dir, tmp_path):
     pilot = write_input(tmp_path, INVENTORY_FEATURES, *items)
     row = evaluation.cross_validate_risk(spark, pilot, fold_count=None, boosting=ONE_TREE).first()
     assert (row["fold_count"], row["tp"], row["tn"], row["auc"]) == (4, 2, 2, 1)
-    with pytest.raises(ValueError, match="give a number of folds"):
-        evaluation.cross_validate_risk(spark, medium_dir, fold_count=None)
 
 
 def test_the_classifier_ranks_unseen_items_better_than_any_feature(spark, medium_dir):

@@ -99,6 +99,17 @@ def test_the_same_rows_give_the_same_model_however_they_are_stored(spark):
     assert by_key(first, "id", "expiry_risk") == by_key(second, "id", "expiry_risk")
 
 
+def test_the_number_of_cores_does_not_change_the_model(spark, monkeypatch):
+    def trees(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return fit_classifier(matrix, ONE_TREE.classifier()).toDebugString.split("\n", 1)[1]
+
+    features = [f"pmod(xxhash64(id, {n}), 1000) AS {name}" for n, name in enumerate(FEATURES)]
+    label = "int(stock_pressure > weather_signal) AS expiry_label"
+    matrix = spark.range(45_000).selectExpr(*features, label)
+    assert trees(4) == trees(8)
+
+
 def test_a_filter_on_the_scores_does_not_run_the_models_again(spark, small_dir, saved, capsys):
     def model_calls(rows):
         rows.explain("formatted")

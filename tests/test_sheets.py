@@ -15,7 +15,7 @@ from shelfprice.plans.uploads_sql import LINES_IN_FORCE
 from shelfprice.sources import sheets
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import UPLOAD_FILES, UPLOAD_ROWS
-from shelfprice.sources.sheet_decoding import sheet_lines
+from shelfprice.sources.sheet_decoding import sheet_chunks
 from tests.builders import AS_OF, at, write_input
 from tests.support import assert_matches_sql, assert_same_rows, by_key, column, records
 
@@ -25,6 +25,11 @@ SHEET_XML = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 HEADER = ["item_id", "current_price", "stock", "expiry_date"]
 
 
+def sheet_lines(content, file_format, columns):
+    count, chunks = sheet_chunks(content, file_format, columns, chunk_chars=8)
+    return None if count is None else [line for chunk in chunks for line in chunk]
+
+
 def links(**targets):
     listed = "".join(
         f'<Relationship Id="{name}" Type="{LINK_TYPES}/{name.rstrip("12")}" Target="{target}"/>'
@@ -33,7 +38,7 @@ def links(**targets):
     return f"<Relationships>{listed}</Relationships>"
 
 
-def workbook(rows_xml, shared_xml="", without=None):
+def workbook(rows_xml, shared_xml="", without=None, padding=0, packing=zipfile.ZIP_DEFLATED):
     """A workbook whose first tab is stored second."""
     decoy = '<row><c t="inlineStr"><is><t>a</t></is></c></row><row><c><v>0</v></c></row>'
     parts = {
@@ -47,23 +52,23 @@ def workbook(rows_xml, shared_xml="", without=None):
             sharedStrings="sharedStrings.xml",
         ),
         "xl/sharedStrings.xml": f"<sst {SHEET_XML}>{shared_xml}</sst>",
-        "xl/worksheets/sheet1.xml": f"<worksheet {SHEET_XML}>{decoy}</worksheet>",
+        "xl/worksheets/sheet1.xml": f"<worksheet {SHEET_XML}>{decoy}{' ' * padding}</worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {SHEET_XML}><sheetData>{rows_xml}</sheetData>"
         "</worksheet>",
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as package:
+    with zipfile.ZipFile(content, "w", packing) as package:
         for name in parts.keys() - {without}:
             package.writestr(name, parts[name])
     return content.getvalue()
 
 
-def as_workbook(rows):
+def as_workbook(rows, **options):
     def cell(text):
         stored = escape(text).replace("\r", "_x000D_")
         return f'<c t="inlineStr"><is><t>{stored}</t></is></c>'
 
-    return workbook("".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows))
+    return workbook("".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows), **options)
 
 
 def as_csv(rows):
@@ -89,13 +94,14 @@ def test_any_cells_come_back_as_they_were_written(file_format, encode, rows):
         (b"A, b\n1,2\n", [(None, None)]),
         (b'a,b\n5" pie,2\n', [('5" pie', "2")]),
         (b"a\n" + b"x" * 200_000, [("x" * 200_000, None)]),
+        (b"a,b\nx\ry,2\r\n", [("x\ry", "2")]),
         (b"a,b\n", []),
         (b"", []),
         (b'a,b\n1,"never closed\n', None),
         (b'a,b\n1,"', None),
         (b"a,b\ncaf\xe9,2\n", None),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_csv_details(content, expected):
     assert sheet_lines(content, "csv", COLUMNS) == expected
@@ -113,8 +119,24 @@ def test_every_kind_of_workbook_cell():
     assert lines == [(None, "46085"), ("rich ", "2.50")]
 
 
-def test_damaged_workbooks_are_unreadable_and_raise_nothing():
-    sound = as_workbook([["a"], ["1"]])
+def test_a_huge_second_sheet_does_not_matter():
+    content = as_workbook([["a"], ["1"]], padding=257 * 1024 * 1024)
+    assert sheet_lines(content, "xlsx", COLUMNS) == [("1", None)]
+
+
+def test_a_file_of_many_chunks_keeps_its_line_numbers_or_gives_no_line(make):
+    rows = as_csv([["item_id"], *([number] for number in range(1, 51))])
+    files = make(UPLOAD_FILES, {"file_bytes": rows}, {"file_bytes": rows + b'"never closed'})
+    decoded = sheets.decode_files(files, chunk_chars=40)
+    statuses = by_key(sheets.file_statuses(decoded), "file_id", "status", "row_count")
+    assert statuses == {1: ("ok", 50), 2: ("invalid_file", 0)}
+    lines = by_key(sheets.file_lines(decoded), "line_no", "item_id")
+    assert decoded.count() > 10 and lines == {number: str(number) for number in range(1, 51)}
+
+
+@pytest.mark.parametrize("packing", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_damaged_workbooks_are_unreadable_and_raise_nothing(packing):
+    sound = as_workbook([["a"], ["1"]], packing=packing)
     damaged = [
         sound[:-30],
         workbook("<row>"),

@@ -169,6 +169,20 @@ def test_the_watch_flags_overdue_requests_and_the_clock_settles_the_last(
         assert column(warehouse.overdue_requests.read(), "item_id") == overdue
 
 
+def test_a_timely_reply_that_lands_late_clears_the_flag(spark, warehouse, tmp_path, run):
+    def overdue():
+        run(landing.follow_replies, disorder="1 minute")
+        options = {"output_dir": warehouse.folder.path, "as_of": at("10:00")}
+        return column(landing.flag_overdue_requests(spark, tmp_path, **options), "item_id")
+
+    land(tmp_path, DECISION_EVENTS, {}, {"item_id": "ham", "ts": at("09:00")})
+    land(tmp_path, ERP_REPLIES, {"reply_id": 2, "decision_id": 2, "reply_ts": at("09:00")})
+    run(landing.follow_approvals)
+    assert overdue() == ["milk"]
+    land(tmp_path, ERP_REPLIES, {"reply_ts": at("08:00:05")})
+    assert overdue() == []
+
+
 def test_the_watch_matches_requests_at_any_offset_in_its_windows(warehouse, tmp_path, run):
     seconds = [0, 0.000001, 15, 29.999999, 30, 45, 59.999999]
     times = [at("08:00") + timedelta(seconds=offset) for offset in seconds] + [at("09:00")]
