@@ -28,6 +28,7 @@ from shelfprice.plans import (
     models,
     reports,
     signals,
+    store_models,
     stores,
     streams,
     uploads,
@@ -45,6 +46,7 @@ _MODULES = (
     features,
     signals,
     models,
+    store_models,
     evaluation,
     learning,
     reports,
@@ -108,6 +110,8 @@ def _options(now: datetime) -> dict[str, dict[str, Any]]:
             "default": DateRange.ending(now.date(), 7),
             "help": "FIRST..LAST, both included",
         },
+        "day": {"type": date.fromisoformat, "default": now.date(), "help": "the date to price"},
+        "training_days": {"type": int, "help": "the number of earlier mornings to learn from"},
         "since": {"type": date.fromisoformat, "help": "only the requests from this date on"},
         "nights": {"nargs": "+", "help": "the batch dates to load"},
         "store_id": {"help": "only this store"},

@@ -15,3 +15,11 @@ class MissingTableError(JobError):
 
 class MissingModelError(JobError):
     """A model that a job builds on has not been saved."""
+
+
+class WrongTableError(JobError):
+    """A stored table was made under other rules than the job that builds on it asks for."""
+
+
+class ChangedInputError(JobError):
+    """A file that a stream has taken was written again, and the stream would not notice."""

@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 _NUMBER_ARRAY = r"\A\s*\[[-+.eE0-9,\s]+\]\s*\z"
 
 
+def strict_json(text: Column, schema: str) -> Column:
+    """``from_json`` without its leniency. A value read as a string keeps its exact digits."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(text, schema, strict)
+
+
 def whole_json(text: Column) -> Column:
-    """The text as a variant if all of it is one JSON value; otherwise null.
+    """The value as a string if all of the text is one JSON value; otherwise null.
 
     Spark's parsers stop at the end of the first value and accept whatever follows. So the text
     is parsed as an array element followed by its own hash: the hash comes out as the second
     element only if nothing else stood between the value and it.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64(text).cast("string")
+    sealed = strict_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
 
     def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "long") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+        return F.when(F.get(parsed, 1) == seal, F.get(parsed, 0))
 
     # Going through a one-element array gives the parse result a name, so it is parsed once.
     return F.transform(F.array(sealed), unseal)[0]
@@ -28,7 +33,7 @@ def whole_json(text: Column) -> Column:
 
 def number_array(text: Column) -> Column:
     """The doubles of a non-empty JSON array of numbers, even one wrapped in a JSON string."""
-    unwrapped = F.when(text.rlike(r'\A\s*"'), whole_json(text).try_cast("string")).otherwise(text)
+    unwrapped = F.when(text.rlike(r'\A\s*"'), whole_json(text)).otherwise(text)
     return F.from_json(F.regexp_extract(unwrapped, _NUMBER_ARRAY, 0), "array<double>")
 
 

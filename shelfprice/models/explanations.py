@@ -18,6 +18,8 @@ from shelfprice.operators.features import FEATURES
 
 cloudpickle.register_pickle_by_value(shapley)
 
+REASONS = tuple(f"reason_{lang}" for lang in LANGUAGES)
+
 
 def saved_leaves(spark: SparkSession, regressor_dir: str, weights: Sequence[float]) -> list[Leaf]:
     """The leaves of a saved regressor. Their number follows its settings and not the data."""
@@ -38,13 +40,12 @@ def saved_leaves(spark: SparkSession, regressor_dir: str, weights: Sequence[floa
 
 
 def explain(scored: DataFrame, leaves: list[Leaf], reasons: int = 3) -> DataFrame:
-    """Each item's SHAP values, and its strongest features as phrases for store staff.
+    """Add each row's SHAP values, and its strongest features as phrases for store staff.
 
     The stacked risk has a contribution too, but is no reason that staff could act on.
     """
     explained = scored.select(
-        "item_id",
-        "raw_discount",
+        "*",
         F.lit(sum(leaf.expected for leaf in leaves)).alias("base_value"),
         _contributions(leaves, feature_array(STACKED_FEATURES)).alias("contributions"),
     )

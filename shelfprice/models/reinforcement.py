@@ -1,9 +1,9 @@
 """Learning a markdown policy offline from logged decisions and the sales that followed.
 
-A step is one item in one store on one day. Its state is the item's shelf life, its stock
-pressure and whether it was marked down the day before; its action is the discount applied, or
-none after a rejection; its reward is the revenue that followed, relative to the week before.
-The next day's step, if there is one, continues the episode.
+A step is one item in one store on one day. Its state is the shelf life and the days of sales in
+stock that it had there that morning, and whether it was marked down the day before; its action is
+the discount applied, or none after a rejection; its reward is the revenue that followed, relative
+to the week before. The next day's step, if there is one, continues the episode.
 
 Spark reduces the log to counts and reward sums per state, action and next state. That table has
 a fixed greatest size, and is solved by pessimistic value iteration (Rashidinejad and others,
@@ -22,14 +22,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import end_of_day, seconds_between, utc_date
-from shelfprice.functions.money import DISCOUNT, clipped_discount, step_value
+from shelfprice.functions.money import DISCOUNT, clipped_discount, ratio_if_positive, step_value
 from shelfprice.operators.decisions import ITEM_STORE_DAY, QUEUED
 from shelfprice.operators.erp import last_valid_date
 from shelfprice.operators.joins import aligned_join
 from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.operators.pricing import repriced
 from shelfprice.operators.sales import VELOCITY_DAYS, velocity
-from shelfprice.policy import Steps, decimals
+from shelfprice.policy import Steps
 from shelfprice.sources.tables import few_rows
 
 _ITEM_BANDS = ["shelf_life", "stock_pressure"]
@@ -45,12 +45,13 @@ _POLICY = """
 class Learning:
     """How states and actions are cut, how much tomorrow counts, and how cautious to be.
 
+    Shelf life is banded in hours, and stock pressure in days of the last week's sales.
     ``caution`` is the number of standard errors taken off each action's mean reward. A choice
     that rests on fewer than ``min_steps`` steps is reported, but not used for pricing.
     """
 
-    shelf_life_bands: Steps = Steps((6, 24), ("hours", "today", "days"))
-    pressure_bands: Steps = Steps(decimals("0.35", "0.70"), ("low", "medium", "high"))
+    shelf_life_bands: Steps = Steps((24, 48, 72), ("today", "tomorrow", "two days", "longer"))
+    pressure_bands: Steps = Steps((3, 10), ("low", "medium", "high"))
     discount_step: Decimal = Decimal("0.05")
     future_weight: float = 0.9
     caution: float = 2.0
@@ -62,14 +63,18 @@ class Learning:
 
 
 def logged_steps(
-    feedback: DataFrame, daily_sales: DataFrame, items: DataFrame, learning: Learning = Learning()
+    feedback: DataFrame, daily_sales: DataFrame, ledgers: DataFrame, learning: Learning = Learning()
 ) -> DataFrame:
     """One row per item, store and day with a finished period: state, action, reward, next state.
 
-    ``action`` counts discount steps.
+    ``action`` counts discount steps. An item that isn't in that morning's ledger has the bands
+    ``unknown``.
     """
-    days = _with_week_before(_daily_outcomes(feedback), daily_sales)
-    steps = _with_item_bands(days, items, learning).select(
+    mornings = ledgers.groupBy(*ITEM_STORE, F.col("snapshot_date").alias("decision_date")).agg(
+        F.max("shelf_life_hours").alias("hours_to_close"), F.max("stock").alias("stock")
+    )
+    days = aligned_join(_daily_outcomes(feedback), mornings, ITEM_STORE_DAY)
+    steps = _with_item_bands(days, daily_sales, learning).select(
         *ITEM_STORE_DAY,
         *_ITEM_BANDS,
         _action(F.col("actual_discount_pct"), learning).alias("action"),
@@ -105,7 +110,7 @@ def learn_policy(steps: DataFrame, learning: Learning = Learning()) -> DataFrame
 
 def price_by_policy(
     recommendations: DataFrame,
-    items: DataFrame,
+    daily_sales: DataFrame,
     queued: DataFrame,
     policy: DataFrame,
     learning: Learning = Learning(),
@@ -122,7 +127,8 @@ def price_by_policy(
     rows = aligned_join(
         recommendations.drop(*STATE), applied_before, [*ITEM_STORE, "recommendation_date"]
     )
-    states = _with_item_bands(rows, items, learning).fillna({"marked_down_before": False})
+    dated = rows.withColumn("decision_date", F.col("recommendation_date"))
+    states = _with_item_bands(dated, daily_sales, learning).fillna({"marked_down_before": False})
     founded = policy.where(F.col("chosen") & (F.col("step_count") >= learning.min_steps))
     choices = founded.select(*STATE, F.col("discount_pct").alias("choice"), "step_count")
     # The bands fix the number of states, and each state has one choice.
@@ -130,13 +136,15 @@ def price_by_policy(
     return repriced(chosen, F.coalesce("choice", "discount_pct"), *STATE, "step_count")
 
 
-def _with_item_bands(rows: DataFrame, items: DataFrame, learning: Learning) -> DataFrame:
-    bands = items.select(
-        "item_id",
-        step_value(F.col("shelf_life_hours"), learning.shelf_life_bands).alias("shelf_life"),
-        step_value(F.col("stock_pressure"), learning.pressure_bands).alias("stock_pressure"),
-    )
-    return rows.join(bands, "item_id", "left").fillna("unknown", _ITEM_BANDS)
+def _with_item_bands(days: DataFrame, daily_sales: DataFrame, learning: Learning) -> DataFrame:
+    """Band each row's own hours and stock. Stock that doesn't sell lasts for ever."""
+    stock = F.col("stock")
+    cover = F.coalesce(ratio_if_positive(stock, velocity(F.col("units_7d"))), stock * np.inf)
+    bands = {
+        "shelf_life": step_value(F.col("hours_to_close"), learning.shelf_life_bands),
+        "stock_pressure": step_value(cover, learning.pressure_bands),
+    }
+    return _with_week_before(days, daily_sales).withColumns(bands).fillna("unknown", _ITEM_BANDS)
 
 
 def _action(discount: Column, learning: Learning) -> Column:
@@ -159,7 +167,7 @@ def _with_week_before(days: DataFrame, daily_sales: DataFrame) -> DataFrame:
     sold = daily_sales.withColumnRenamed("sale_date", "decision_date")
     week_before = F.sum("day_units").over(_days_away(-VELOCITY_DAYS, -1))
     calendar = days.unionByName(sold, allowMissingColumns=True).withColumn("units_7d", week_before)
-    return calendar.where(F.col("ts").isNotNull())
+    return calendar.where(F.col("day_units").isNull())
 
 
 def _reward() -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfprice.clock import DateRange
 from shelfprice.functions.dates import first_refresh_date
 from shelfprice.operators.history import greatest_by_date
-from shelfprice.operators.keys import key_hash
+from shelfprice.operators.keys import ERP_ITEM_STORE, key_hash
 
 DELETE = "D"
 
@@ -61,7 +61,8 @@ def current_rows(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
 def current_rows_by_morning(changes: DataFrame, feed: ChangeFeed, dates: DateRange) -> DataFrame:
     """``current_rows`` per ``snapshot_date``, from what had arrived by that morning's refresh."""
     arrival = first_refresh_date("ingest_ts")
-    newest = greatest_by_date(_images(changes, feed), feed.key, "image", arrival, dates)
+    images = _images(changes, feed)
+    newest = greatest_by_date(images, feed.key, "image", arrival, dates, ERP_ITEM_STORE)
     return drop_tombstones(_unpacked(newest, feed))
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import utc_date
+from shelfprice.functions.money import marked_down_price
 from shelfprice.operators.joins import aligned_join, lookup
 from shelfprice.operators.keys import ITEM_STORE
+from shelfprice.operators.pricing import with_margin_floor
 from shelfprice.policy import DEFAULT_STORE, Guardrails
 
 # What an associate can ask for.
@@ -29,6 +31,7 @@ QUEUED = "zmkd_queued"
 REJECTED = "rejected"
 ACCEPTED = "accepted"
 NOT_RECOMMENDED = "not_recommended"
+BELOW_FLOOR = "below_floor"
 
 DEFAULT_REJECTION_REASON = "associate_judgement"
 
@@ -74,6 +77,11 @@ def distinct_requests(events: DataFrame, *actions: str) -> DataFrame:
     )
 
 
+def screened_approvals(events: DataFrame, guardrails: Guardrails = Guardrails()) -> DataFrame:
+    """Each approval once, with its ``refusal`` or null."""
+    return distinct_requests(events, APPROVE).withColumn("refusal", refusal(guardrails))
+
+
 def queued_approvals(
     events: DataFrame, key: Sequence[str] = ITEM_STORE_DAY, guardrails: Guardrails = Guardrails()
 ) -> DataFrame:
@@ -99,7 +107,7 @@ def adjudicate(
     if queued_before is not None:
         standing = queued_before.select(*key, "decision_id")
         holders = holders.join(standing, list(key), "left_anti").unionByName(standing)
-    approvals = distinct_requests(events, APPROVE).withColumn("refusal", refusal(guardrails))
+    approvals = screened_approvals(events, guardrails)
     decided = lookup(approvals, holders.withColumnRenamed("decision_id", "holder"), key)
     taken = F.when(F.col("holder") == F.col("decision_id"), QUEUED).otherwise(ALREADY_APPLIED)
     return decided.withColumns(
@@ -159,6 +167,21 @@ def check_against_recommendations(events: DataFrame, daily_recommendations: Data
     return checked.select("decision_id", *ITEM_STORE_DAY, status.alias("status"))
 
 
+def gated_approvals(
+    events: DataFrame, daily_recommendations: DataFrame, unit_costs: DataFrame
+) -> DataFrame:
+    """``screened_approvals``, also refusing what wasn't recommended or breaks the margin floor.
+
+    A manager's override lifts the floor, but doesn't stand in for a recommendation.
+    """
+    floored = with_margin_floor(screened_approvals(events), unit_costs, "decision_date")
+    new_price = marked_down_price(F.col("current_price"), F.col("discount_pct"))
+    too_cheap = (new_price < F.col("floor_price")) & ~F.col("manager_override")
+    gate = F.when(F.col("advised").isNull(), NOT_RECOMMENDED).when(too_cheap, BELOW_FLOOR)
+    checked = lookup(floored, _advice(daily_recommendations), ITEM_STORE_DAY)
+    return checked.withColumn("refusal", F.coalesce("refusal", gate))
+
+
 def uptake(events: DataFrame, daily_recommendations: DataFrame) -> DataFrame:
     """Per store and day, what became of the recommended items."""
     advice = _advice(daily_recommendations)
@@ -175,10 +198,12 @@ def uptake(events: DataFrame, daily_recommendations: DataFrame) -> DataFrame:
 
 
 def _advice(daily_recommendations: DataFrame) -> DataFrame:
-    """The ``advised`` discount per item, store and day; an item's units all share it."""
+    """The ``advised`` discount and the price per item, store and day, which its units share."""
     day = F.col("recommendation_date").alias("decision_date")
     by_day = daily_recommendations.groupBy(*ITEM_STORE, day)
-    return by_day.agg(F.max("discount_pct").alias("advised"))
+    return by_day.agg(
+        F.max("discount_pct").alias("advised"), F.max("current_price").alias("current_price")
+    )
 
 
 def _names_no_item() -> Column:

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.dates import compact_text, seconds_between
-from shelfprice.functions.json_text import whole_json
+from shelfprice.functions.json_text import strict_json, whole_json
 from shelfprice.operators import decisions
 from shelfprice.operators.decisions import ALREADY_APPLIED, ITEM_STORE_DAY, QUEUED
 from shelfprice.operators.joins import lookup
 from shelfprice.operators.keys import ITEM_STORE
+from shelfprice.operators.ordering import with_position
 
 # The ERP's codes for a percentage markdown on an item in a store.
 FUNCTION_NAME = "BAPI_PRICES_CONDITIONS"
@@ -27,6 +28,7 @@ CALCULATION_TYPE = "A"
 # The message types with which the ERP reports an error or an abort.
 ERROR_TYPES = ("E", "A")
 RECORD_DIGITS = 10
+_MESSAGE = "TYPE string, ID string, NUMBER string, MESSAGE string"
 
 # What can become of a call.
 OK = "ok"
@@ -35,6 +37,10 @@ FAILED = "failed"
 CALL_FAILED = "bapi_error"
 AWAITING_REPLY = "awaiting_reply"
 
+# A stored condition record is provisional until the ERP has confirmed it or its call has failed.
+PROVISIONAL = "provisional"
+CONFIRMED = "confirmed"
+
 # The ERP is expected to answer within this many seconds, and how a request can stand with that.
 DEADLINE_SECONDS = 30
 ANSWERED = "answered"
@@ -121,14 +127,16 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     The ERP reports business errors under status 200, so the body has to be read as well.
     """
-    body = F.col("body")
-    messages = F.try_variant_get(body, "$.TABLES.RETURN", "array<variant>")
-    errors = F.filter(messages, lambda entry: _text(entry, "$.TYPE").isin(*ERROR_TYPES))
-    parsed = replies.withColumn("body", whole_json(F.col("reply_body"))).withColumns(
+    text = F.col("reply_body")
+    body = strict_json(text, "TABLES struct<RETURN array<string>, CONDITIONRECORDS array<string>>")
+    messages = F.transform("body.TABLES.RETURN", lambda entry: strict_json(entry, _MESSAGE))
+    errors = F.filter(messages, lambda entry: entry["TYPE"].isin(*ERROR_TYPES))
+    record = strict_json(F.get("body.TABLES.CONDITIONRECORDS", 0), "COND_REC_NO string")
+    parsed = replies.withColumn("body", body).withColumns(
         {
-            "is_object": F.col("reply_body").rlike(r"\A\s*\{") & body.isNotNull(),
+            "is_object": text.rlike(r"\A\s*\{") & whole_json(text).isNotNull(),
             "errors": F.transform(errors, _error_line),
-            "number": _text(body, "$.TABLES.CONDITIONRECORDS[0].COND_REC_NO"),
+            "number": record["COND_REC_NO"],
         }
     )
     outcome = (
@@ -156,7 +164,7 @@ def reconcile(queued: DataFrame, replies: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("item_id").isNull(), "unmatched")
         .when(F.col("reply").isNull(), "unanswered")
-        .when(F.col("reply.outcome") == OK, "confirmed")
+        .when(F.col("reply.outcome") == OK, CONFIRMED)
         .otherwise(FAILED)
     )
     return queued.join(answers, "decision_id", "full").select(
@@ -170,24 +178,22 @@ def reconcile(queued: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def settle_approvals(events: DataFrame, replies: DataFrame) -> DataFrame:
-    """Decide approvals in the light of the ERP's answers.
+def settle_approvals(approvals: DataFrame, replies: DataFrame) -> DataFrame:
+    """Decide distinct approvals, each with its ``refusal`` or null, by the ERP's answers.
 
     A call that failed leaves the item free, so the first request that didn't fail takes it and
     a failure can be retried.
     """
     answers = parse_replies(replies).groupBy("decision_id").agg(_deciding_reply())
-    approvals = decisions.distinct_requests(events, decisions.APPROVE).join(
-        answers, "decision_id", "left"
-    )
+    approvals = approvals.join(answers, "decision_id", "left")
     outcome, taker = F.col("reply.outcome"), F.col("taker")
     takers = (
-        approvals.where(decisions.refusal().isNull() & (outcome.isNull() | (outcome == OK)))
+        approvals.where(F.col("refusal").isNull() & (outcome.isNull() | (outcome == OK)))
         .groupBy(*ITEM_STORE_DAY)
         .agg(F.min(decisions.in_order()).alias("taker"))
     )
     status = F.coalesce(
-        decisions.refusal(),
+        "refusal",
         F.when(taker.isNull() | (decisions.in_order() < taker), CALL_FAILED)
         .when(decisions.in_order() > taker, ALREADY_APPLIED)
         .when(outcome == OK, QUEUED)
@@ -199,7 +205,7 @@ def settle_approvals(events: DataFrame, replies: DataFrame) -> DataFrame:
     return settled.select(
         "decision_id",
         "ts",
-        *ITEM_STORE,
+        *ITEM_STORE_DAY,
         record.pop("discount_pct"),
         "status",
         *(F.when(confirmed, value).alias(name) for name, value in record.items()),
@@ -207,6 +213,13 @@ def settle_approvals(events: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def due_requests(settled: DataFrame) -> DataFrame:
+    """The settled approvals that go to the ERP, each with its ``attempt`` for the item that day."""
+    due = settled.where(F.col("status").isin(CALL_FAILED, QUEUED, AWAITING_REPLY))
+    numbered = with_position(due, ITEM_STORE_DAY, ["ts", "decision_id"], "attempt")
+    return numbered.withColumn("attempt", F.col("attempt").cast("int"))
+
+
 def reply_standing(queued: DataFrame, replies: DataFrame) -> DataFrame:
     """Each request with the replies that came within the deadline, whatever they say."""
     asked = lookup(replies, queued.select("decision_id", "ts"), ["decision_id"], "inner")
@@ -232,13 +245,8 @@ def _deciding_reply() -> Column:
 
 
 def _error_line(entry: Column) -> Column:
-    return F.format_string(
-        "%s/%s: %s", _text(entry, "$.ID"), _text(entry, "$.NUMBER"), _text(entry, "$.MESSAGE")
-    )
-
-
-def _text(document: Column, path: str) -> Column:
-    return F.coalesce(F.try_variant_get(document, path, "string"), F.lit(""))
+    fields = (F.coalesce(entry[name], F.lit("")) for name in ("ID", "NUMBER", "MESSAGE"))
+    return F.format_string("%s/%s: %s", *fields)
 
 
 def _struct(**fields: Column) -> Column:

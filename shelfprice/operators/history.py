@@ -12,12 +12,18 @@ from shelfprice.operators.keys import key_hash
 
 
 def greatest_by_date(
-    rows: DataFrame, keys: Sequence[str], value: str, known_from: Column, dates: DateRange
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    known_from: Column,
+    dates: DateRange,
+    gathered_by: Sequence[str],
 ) -> DataFrame:
     """Per key and ``snapshot_date``, the greatest ``value`` among the rows known by that date.
 
     Every date has its own maximum in one aggregation. So the log is shuffled once, and only
-    after it has been reduced to a row per key.
+    after it has been reduced to a row per key. Those rows are gathered by some of the keys before
+    they fan out to dates, which spares the steps that follow any shuffle of their own.
     """
     greatest = [
         F.struct(
@@ -27,7 +33,8 @@ def greatest_by_date(
         for day in dates
     ]
     by_key = rows.groupBy(key_hash(keys), *keys).agg(F.array(*greatest).alias("_by_date"))
-    return by_key.select(*keys, F.inline("_by_date")).where(F.col(value).isNotNull())
+    gathered = by_key.repartition(*gathered_by)
+    return gathered.select(*keys, F.inline("_by_date")).where(F.col(value).isNotNull())
 
 
 def on_snapshot_date(by_date: str, dates: DateRange) -> Column:

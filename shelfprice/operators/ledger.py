@@ -30,7 +30,7 @@ from shelfprice.operators.changes import (
 )
 from shelfprice.operators.history import on_snapshot_date
 from shelfprice.operators.joins import aligned_join
-from shelfprice.operators.keys import FROM_ERP_NAMES, ITEM_STORE
+from shelfprice.operators.keys import ERP_ITEM_STORE, FROM_ERP_NAMES, ITEM_STORE
 from shelfprice.operators.prices import price_book, price_book_by_morning
 from shelfprice.policy import LedgerDefaults
 
@@ -45,7 +45,8 @@ class Feeds(NamedTuple):
     def current(self) -> Feeds:
         """The same feeds with only the newest change of each storage location and bin."""
         stock, expiry = newest_changes(self.stock, LOCATIONS), newest_changes(self.expiry, BINS)
-        return Feeds(self.prices, stock, expiry)
+        # One shuffle by item and store then serves both the sum by unit and the joins.
+        return Feeds(self.prices, stock.repartition(*ERP_ITEM_STORE), expiry)
 
 
 def stock_on_hand(changes: DataFrame, grain: Sequence[str] = ITEM_STORE) -> DataFrame:
@@ -114,7 +115,12 @@ def sellable_stock(
         "shelf_life_hours", shelf_life_hours("earliest_expiry", as_of)
     )
     in_stock = stock_on_hand(stock, grain).where(F.col("stock") > 0)
-    return aligned_join(in_stock, dated.where(F.col("shelf_life_hours") > 0), grain, "inner")
+    unexpired = dated.where(F.col("shelf_life_hours") > 0).withColumnRenamed("snapshot_date", "day")
+    joined = aligned_join(in_stock, unexpired, ITEM_STORE, "inner")
+    if "snapshot_date" not in grain:
+        return joined
+    # As a join key, the date would have both sides shuffled again.
+    return joined.where(F.datediff("snapshot_date", "day") == 0).drop("day")
 
 
 def _with_features(

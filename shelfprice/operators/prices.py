@@ -60,6 +60,13 @@ def price_book_by_morning(
     return lines.groupBy(*ITEM_STORE).agg(F.array(*entries).alias("prices"))
 
 
+def price_changes(conditions: DataFrame) -> DataFrame:
+    """Per item, store and ``price_date`` with a batch, the ``base_price`` that holds from then."""
+    price_date = F.col("batch_date").cast("date").alias("price_date")
+    by_batch = base_price_lines(conditions, date.max).groupBy(*ITEM_STORE, price_date)
+    return by_batch.agg(F.max("line")["kbetr"].alias("base_price"))
+
+
 def price_arrays(conditions: DataFrame, dates: DateRange) -> DataFrame:
     """Per item and store, the price in force on each date since its first, and their mean."""
     lines = base_price_lines(conditions, dates.last).where(F.col("kbetr").isNotNull())

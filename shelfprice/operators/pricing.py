@@ -20,13 +20,14 @@ from shelfprice.functions.money import (
     risk_confidence,
     step_value,
 )
-from shelfprice.operators.joins import aligned_join
+from shelfprice.operators.joins import as_of_lookup
 from shelfprice.operators.keys import ITEM_STORE, ITEM_STORE_UNIT
 from shelfprice.policy import (
     CONFIDENCE_BANDS,
     DISCOUNT_BANDS,
     DISCOUNT_BY_RISK,
     HORIZON_HOURS,
+    MIN_MARKUP,
     RISK_BANDS,
     RISK_BY_HOURS,
     Guardrails,
@@ -190,18 +191,29 @@ def with_label_changes(daily_recommendations: DataFrame) -> DataFrame:
     ).withColumn("label_change", change)
 
 
+def with_margin_floor(
+    rows: DataFrame, unit_costs: DataFrame, day: str, min_markup: Decimal = MIN_MARKUP
+) -> DataFrame:
+    """Add the ``unit_cost`` in force on each row's ``day``, and the lowest price that it allows.
+
+    In force is the positive cost that became valid last, and of several for that date the highest.
+    ``floor_price`` is that cost plus the markup, rounded up to a cent; null without a cost.
+    """
+    costs = unit_costs.where(F.col("unit_cost") > 0).groupBy(*ITEM_STORE, "valid_from")
+    daily = costs.agg(F.max("unit_cost").alias("unit_cost"))
+    costed = as_of_lookup(rows, daily, ITEM_STORE, day, "valid_from").drop("valid_from")
+    floor = F.ceil(F.col("unit_cost") * (1 + min_markup), 2)
+    return costed.withColumn("floor_price", floor.cast(PRICE))
+
+
 def check_margin_floor(
-    recommendations: DataFrame, unit_costs: DataFrame, min_markup: Decimal = Decimal("0.05")
+    recommendations: DataFrame, unit_costs: DataFrame, min_markup: Decimal = MIN_MARKUP
 ) -> DataFrame:
-    """Release each markdown, or hold it for a manager if its price is below cost plus markup.
+    """Release each markdown, or hold it for a manager if its price is below the margin floor.
 
-    Of several costs for an item the highest counts. An item without a positive cost can't be
-    checked and is marked as such. ``max_discount_pct`` is the deepest discount that would pass.
+    An item without a cost can't be checked and is marked as such. ``max_discount_pct`` is the
+    deepest discount that would pass.
     """
-    costs = unit_costs.where(F.col("unit_cost") > 0).groupBy(*ITEM_STORE)
-    floors = costs.agg(F.max("unit_cost").alias("unit_cost")).withColumn(
-        "floor_price", F.ceil(F.col("unit_cost") * (1 + min_markup), 2).cast(PRICE)
-    )
     price, floor = F.col("current_price"), F.col("floor_price")
     room = F.when(price > floor, F.floor((price - floor) / price, 4)).when(floor.isNotNull(), 0)
     status = (
@@ -209,13 +221,5 @@ def check_margin_floor(
         .when(F.col("recommended_price") < floor, HELD)
         .otherwise("released")
     )
-    return aligned_join(recommendations, floors, ITEM_STORE).select(
-        *ITEM_STORE_UNIT,
-        "current_price",
-        "discount_pct",
-        "recommended_price",
-        "unit_cost",
-        "floor_price",
-        room.cast(DISCOUNT).alias("max_discount_pct"),
-        status.alias("status"),
-    )
+    floored = with_margin_floor(recommendations, unit_costs, "recommendation_date", min_markup)
+    return floored.withColumns({"max_discount_pct": room.cast(DISCOUNT), "status": status})

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.clock import DateRange
 from shelfprice.functions import labels
+from shelfprice.functions.cells import clean_store_id
 from shelfprice.functions.dates import falls_within, seconds_between
 from shelfprice.operators import decisions
 from shelfprice.operators.joins import lookup
@@ -21,32 +23,49 @@ UNDO_SECONDS = 30
 _NAMES = ("name_fr", "name_nl")
 _ITEM_NUMBERS = ("current_price", "stock", "hours_to_close", "sales_velocity_7d")
 _ADVICE_NUMBERS = ("discount_pct", "recommended_price", "confidence")
-_LISTED = ("item_id", *_NAMES, *_ITEM_NUMBERS, *_ADVICE_NUMBERS, "manager_required")
+_VALUES = (*_ITEM_NUMBERS, *_ADVICE_NUMBERS, "manager_required")
+_LISTED = ("item_id", *_NAMES, *_VALUES)
 
 
 def with_names(markdowns: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add each item's names from the catalogue; its id stands in for a name that is missing."""
-    named = markdowns.join(catalogue.select("item_id", *_NAMES), "item_id", "left")
-    return named.withColumns({name: F.coalesce(name, "item_id") for name in _NAMES})
+    """Fill in each row's missing names from the catalogue, or else with the item's id."""
+    listed = catalogue.select("item_id", F.struct(*_NAMES).alias("listed"))
+    names = {name: F.coalesce(name, f"listed.{name}", "item_id") for name in _NAMES}
+    return markdowns.join(listed, "item_id", "left").withColumns(names).drop("listed")
+
+
+def is_asked_store(store_id: str | None) -> Column:
+    """Whether a row is of the store whose id was typed like this; without an id, every row is."""
+    return F.lit(True) if store_id is None else F.col("store_id") == clean_store_id(F.lit(store_id))
 
 
 def store_lists(
-    recommendations: DataFrame, todays_uploads: DataFrame, catalogue: DataFrame
+    recommendations: DataFrame,
+    todays_uploads: DataFrame,
+    catalogue: DataFrame,
+    source: str = "gold",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Each store's list, deepest discount first. A store's own sheet replaces its whole list."""
+    """Each store's list, deepest discount first. A store's own sheet replaces its whole list.
+
+    Recommendations are listed under ``source``, with their ``carried`` columns. Their names, which
+    can be long, are looked up only after the ranking's shuffles.
+    """
     uploading = todays_uploads.select("store_id").distinct()
     not_displaced = lookup(recommendations, uploading, ["store_id"], "left_anti")
-    gold = with_names(not_displaced.where("recommended"), catalogue).select(
-        "store_id", F.lit("gold").alias("source"), *_LISTED, "uom"
+    advised = not_displaced.where("recommended").select(
+        "store_id", F.lit(source).alias("source"), "item_id", *_VALUES, "uom", *carried
     )
     own = todays_uploads.select("store_id", F.lit("upload").alias("source"), *_LISTED, "line_no")
-    listed = with_position(
-        gold.unionByName(own, allowMissingColumns=True),
+    ranked = with_position(
+        advised.unionByName(own, allowMissingColumns=True),
         ["store_id"],
         [F.desc("discount_pct"), "item_id", "line_no", "uom"],
         "list_position",
     )
-    return listed.select("store_id", F.col("list_position").cast("int"), "source", *_LISTED)
+    return with_names(ranked, catalogue).select(
+        "store_id", F.col("list_position").cast("int"), "source", *_LISTED, *carried
+    )
 
 
 def urgency_ranking(recommendations: DataFrame) -> DataFrame:

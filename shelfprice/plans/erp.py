@@ -7,13 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfprice.clock import DEFAULT_WEEK, DateRange
 from shelfprice.functions.dates import utc_date
 from shelfprice.operators import decisions, erp
 from shelfprice.operators.joins import matching
+from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.plans.upstream import upstream
 from shelfprice.session import checkpointed
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import ERP_REPLIES
+from shelfprice.sources.schemas import ERP_REPLIES, UNIT_COSTS
 from shelfprice.sources.warehouse import Warehouse
 
 __all__ = [
@@ -22,6 +24,7 @@ __all__ = [
     "parse_erp_replies",
     "reconcile_responses",
     "approval_write_back",
+    "dispatch_approvals",
 ]
 
 
@@ -32,7 +35,7 @@ def condition_records(
     events = Inputs(spark, data_dir).decisions(since)
     records = checkpointed(erp.condition_records(decisions.adjudicate(events)))
     issued = records.where(F.col("status") == decisions.QUEUED)
-    Warehouse(spark, output_dir).conditions.insert_new(issued)
+    Warehouse(spark, output_dir).conditions.insert_new(_in_state(issued, erp.PROVISIONAL))
     return records
 
 
@@ -77,14 +80,70 @@ def approval_write_back(
     """The whole approval job: settle requests by the ERP's answers, and store what follows.
 
     A confirmed record replaces the provisional one for its item, store and date. Failed calls go
-    to a list for the managers.
+    to a list for the managers, and their provisional records are marked as failed.
+    """
+    inputs = Inputs(spark, data_dir)
+    settled = _settled(inputs, decisions.screened_approvals(inputs.decisions(since)), since)
+    _store_answers(Warehouse(spark, output_dir), settled, since)
+    return settled.drop("ts", "decision_date", "condition_type", "condition_table")
+
+
+def dispatch_approvals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tables_dir: str | None = None,
+    dates: DateRange = DEFAULT_WEEK,
+    since: date | None = None,
+) -> DataFrame:
+    """The whole outbound job: hold back what may not go to the ERP, and send the rest once.
+
+    An approval is held if its item was not recommended that morning, which none is outside
+    ``dates``, or if its price breaks the margin floor without a manager's override. After a failed
+    call, the item's next approval goes out as a further ``attempt``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    events, replies = inputs.decisions(since), inputs.read_for_parsing(ERP_REPLIES)
+    daily = upstream(inputs, tables_dir).morning_recommendations(dates)
+    gated = decisions.gated_approvals(inputs.decisions(since), daily, inputs.read(UNIT_COSTS))
+    gated = checkpointed(gated)
+    held = gated.where(F.col("refusal").isNotNull())
+    warehouse.held_approvals.replace(held, keep=utc_date("ts") < since if since else None)
+
+    settled = _settled(inputs, gated, since)
+    due = checkpointed(erp.due_requests(settled))
+    warehouse.outbox.append_new(erp.request_documents(due), "decision_id")
+    _store_answers(warehouse, settled, since)
+
+    sent = erp.flatten_requests(warehouse.outbox.read_dates_of(due))
+    attempts = due.join(sent, "decision_id").select("decision_id", "attempt", "cond_value")
+    return settled.join(attempts, "decision_id", "left").select(
+        "decision_id",
+        *ITEM_STORE,
+        "discount_pct",
+        "status",
+        "attempt",
+        "cond_value",
+        "condition_record",
+    )
+
+
+def _settled(inputs: Inputs, approvals: DataFrame, since: date | None) -> DataFrame:
+    replies = inputs.read_for_parsing(ERP_REPLIES)
     if since:
-        replies = matching(replies, events, ["decision_id"])
-    settled = checkpointed(erp.settle_approvals(events, replies))
-    warehouse.conditions.upsert(settled.where(F.col("status") == decisions.QUEUED))
-    failed = settled.where(F.col("status") == erp.CALL_FAILED)
+        replies = matching(replies, approvals, ["decision_id"])
+    return checkpointed(erp.settle_approvals(approvals, replies))
+
+
+def _store_answers(warehouse: Warehouse, settled: DataFrame, since: date | None) -> None:
+    table, status = warehouse.conditions, F.col("status")
+    confirmed = _in_state(settled.where(status == decisions.QUEUED), erp.CONFIRMED)
+    failed = settled.where(status == erp.CALL_FAILED).withColumn("valid_from", F.col("decision_date"))
+    issued = table.read(failed).join(failed, "decision_id", "left_semi")
+    void = issued.join(confirmed, table.key, "left_anti").withColumn("condition_record", F.lit(None))
+    table.upsert(confirmed.unionByName(_in_state(void, erp.FAILED), allowMissingColumns=True))
     warehouse.write_back_failures.replace(failed, keep=utc_date("ts") < since if since else None)
-    return settled.drop("ts", "condition_type", "condition_table")
+
+
+def _in_state(records: DataFrame, state: str) -> DataFrame:
+    return records.withColumn("state", F.lit(state))

@@ -1,6 +1,7 @@
 """The results of the ``erp`` jobs in SQL."""
 
 from shelfprice.plans.decisions_sql import ADJUDICATED_APPROVALS, QUEUED_APPROVALS, REQUESTS
+from shelfprice.plans.markdowns_sql import FLOOR_CENTS, MORNING_MARKDOWNS, NEW_PRICE, with_cost
 from shelfprice.plans.sql_terms import utc_date
 
 # The provisional record number is open, and so left out.
@@ -54,10 +55,12 @@ SELECT decision_id, item_id, store_id,
        coalesce(reply_count, 0) AS reply_count, outcome, condition_record, error_message
 FROM ({QUEUED_APPROVALS}) q FULL JOIN ({_DECIDING_REPLIES}) USING (decision_id)"""
 
-SETTLED_APPROVALS = f"""
+
+def _settled(requests: str) -> str:
+    return f"""
 WITH answered AS (
     SELECT *, coalesce(outcome, 'ok') <> 'ok' AS failed
-    FROM ({REQUESTS}) LEFT JOIN ({_DECIDING_REPLIES}) USING (decision_id)
+    FROM ({requests}) LEFT JOIN ({_DECIDING_REPLIES}) USING (decision_id)
     WHERE action_type = 'approve'
 ), settled AS (
     SELECT *, CASE WHEN refusal IS NOT NULL THEN refusal
@@ -68,9 +71,29 @@ WITH answered AS (
     WINDOW earlier AS (
         PARTITION BY item_id, store_id, decision_date, refusal ORDER BY ts, decision_id
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-)
+)"""
+
+
+SETTLED_APPROVALS = f"""{_settled(REQUESTS)}
 SELECT decision_id, item_id, store_id, discount_pct, status,
        if(status = 'zmkd_queued', condition_record, NULL) AS condition_record,
        if(status = 'zmkd_queued', decision_date, NULL) AS valid_from, valid_from + 1 AS valid_to,
        if(status = 'bapi_error', coalesce(error_message, outcome), NULL) AS error_message
 FROM settled"""
+
+_GATED_REQUESTS = f"""
+SELECT * REPLACE (coalesce(refusal,
+           CASE WHEN current_price IS NULL THEN 'not_recommended'
+                WHEN {NEW_PRICE} * 100 < {FLOOR_CENTS} AND NOT manager_override
+                THEN 'below_floor' END) AS refusal)
+FROM ({with_cost(REQUESTS, "decision_date")})
+LEFT JOIN (SELECT DISTINCT item_id, store_id, recommendation_date AS decision_date, current_price
+           FROM ({MORNING_MARKDOWNS})) USING (item_id, store_id, decision_date)"""
+
+DISPATCHED_APPROVALS = f"""{_settled(_GATED_REQUESTS)}
+SELECT decision_id, item_id, store_id, discount_pct, status,
+       if(due, CAST(row_number() OVER turns AS INTEGER), NULL) AS attempt,
+       if(due, printf('%.2f', discount_pct * 100), NULL) AS cond_value,
+       if(status = 'zmkd_queued', condition_record, NULL) AS condition_record
+FROM (SELECT *, status IN ('bapi_error', 'zmkd_queued', 'awaiting_reply') AS due FROM settled)
+WINDOW turns AS (PARTITION BY item_id, store_id, decision_date, due ORDER BY ts, decision_id)"""

@@ -71,9 +71,10 @@ def feature_drift(
     *,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    current_state: bool = False,
 ) -> DataFrame:
     """How far the ledger's features lie from those that the models are trained on."""
-    tables = upstream(Inputs(spark, data_dir), tables_dir)
+    tables = upstream(Inputs(spark, data_dir), tables_dir, current_state)
     return features.drift(features.feature_matrix(tables.items()), tables.ledger(as_of))
 
 

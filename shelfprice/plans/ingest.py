@@ -1,23 +1,19 @@
 """Loading the ERP feeds, and reducing the change feeds to their current state.
 
-A feed that is a folder is streamed where it lies, and each run takes the files that are new. One
-that is a single file, such as an export of the history, is cut into loads and taken once.
+A feed is streamed where it lies, and each run takes the files that are new.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.operators import prices
 from shelfprice.operators.changes import BINS, LOCATIONS, current_rows, drop_tombstones
-from shelfprice.sources.inputs import Inputs
+from shelfprice.sources.inputs import MAX_FILES_PER_BATCH, Inputs
 from shelfprice.sources.schemas import EXPIRY_CHANGES, PRICE_CONDITIONS, STOCK_CHANGES, InputTable
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming.bronze import start_ingest
 from shelfprice.streaming.inventory import merge_changes
-from shelfprice.streaming.replay import History, replay
 
 __all__ = [
     "ingest_stock_changes",
@@ -29,38 +25,45 @@ __all__ = [
 
 
 def ingest_stock_changes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the stock changes into their bronze table, each exactly once across restarts."""
-    return _stream_to_bronze(Inputs(spark, data_dir), Warehouse(spark, output_dir), STOCK_CHANGES)
+    return _to_bronze(Inputs(spark, data_dir), output_dir, STOCK_CHANGES, files_per_batch)
 
 
 def ingest_expiry_changes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the expiry changes into their bronze table, each exactly once across restarts."""
-    return _stream_to_bronze(Inputs(spark, data_dir), Warehouse(spark, output_dir), EXPIRY_CHANGES)
+    return _to_bronze(Inputs(spark, data_dir), output_dir, EXPIRY_CHANGES, files_per_batch)
 
 
 def ingest_new_price_batches(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Load price files in runs that each take only what is new, and total each batch.
-
-    The totals are taken after a closing run, which finds nothing left and adds nothing.
-    """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    _stream_to_bronze(inputs, warehouse, PRICE_CONDITIONS)
-    return prices.control_totals(_stream_to_bronze(inputs, warehouse, PRICE_CONDITIONS))
+    """Load the price files that no earlier run took, and total each stored batch."""
+    stored = _to_bronze(Inputs(spark, data_dir), output_dir, PRICE_CONDITIONS, files_per_batch)
+    return prices.control_totals(stored)
 
 
 def current_stock(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the stock changes, load by load, into the stored level of every storage location."""
+    """Merge a load of stock changes into the stored level of every storage location."""
     table = Warehouse(spark, output_dir).newest_changes(LOCATIONS)
-    history = History(Inputs(spark, data_dir).read(STOCK_CHANGES), "ingest_ts")
-    history.merge_into(partial(merge_changes, table, LOCATIONS))
+    merge_changes(table, LOCATIONS, Inputs(spark, data_dir).read(STOCK_CHANGES))
     return drop_tombstones(table.read()).drop("cdc_op")
 
 
@@ -69,11 +72,10 @@ def current_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(Inputs(spark, data_dir).read(EXPIRY_CHANGES), BINS).drop("cdc_op")
 
 
-def _stream_to_bronze(inputs: Inputs, warehouse: Warehouse, table: InputTable) -> DataFrame:
-    start = partial(start_ingest, warehouse, table)
-    if inputs.location(table).is_file():
-        history = History(inputs.read(table), "ingest_ts")
-        replay(start, warehouse.replay_folder(f"ingest_{table.name}"), history)
-    else:
-        start(inputs.stream(table)).awaitTermination()
+def _to_bronze(
+    inputs: Inputs, output_dir: str | None, table: InputTable, files_per_batch: int
+) -> DataFrame:
+    warehouse = Warehouse(inputs.spark, output_dir)
+    rows = inputs.stream(table, warehouse.stream_folder(f"ingest_{table.name}"), files_per_batch)
+    start_ingest(warehouse, table, rows).awaitTermination()
     return warehouse.bronze.read(table)

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.clock import DEFAULT_AS_OF, DEFAULT_WEEK, DateRange, business_day
+from shelfprice.functions.dates import falls_within
 from shelfprice.models import reinforcement, retraining
 from shelfprice.models.boosting import Boosting
 from shelfprice.operators import decisions, sales
 from shelfprice.plans.upstream import upstream
 from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import INVENTORY_FEATURES, TILL_LINES
+from shelfprice.sources.schemas import TILL_LINES
 from shelfprice.sources.tables import few_rows
 from shelfprice.sources.warehouse import Warehouse
 
@@ -87,14 +88,20 @@ def learn_pricing_policy(
     output_dir: str | None = None,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    training_days: int = 6,
     learning: reinforcement.Learning = reinforcement.Learning(),
 ) -> DataFrame:
-    """Learn from past decisions and the sales after them which discount pays in which state."""
+    """Learn from past decisions and the sales after them which discount pays in which state.
+
+    The decisions are those of the last ``training_days``, each in the state of its own morning.
+    """
     inputs = Inputs(spark, data_dir)
+    tables = upstream(inputs, tables_dir)
+    dates = DateRange.ending(business_day(as_of), 1 + training_days)
     steps = reinforcement.logged_steps(
-        upstream(inputs, tables_dir).feedback(as_of),
+        tables.feedback(as_of).where(falls_within(F.col("ts"), dates)),
         sales.daily_sales(inputs.read(TILL_LINES)),
-        inputs.read(INVENTORY_FEATURES),
+        tables.morning_ledgers(dates),
         learning,
     )
     policy = reinforcement.learn_policy(steps, learning)
@@ -119,9 +126,10 @@ def learned_markdowns(
         options = {"tables_dir": tables_dir, "as_of": as_of, "learning": learning}
         learn_pricing_policy(spark, data_dir, output_dir=warehouse.folder.path, **options)
     yesterday = business_day(as_of) - timedelta(days=1)
+    last_week = DateRange.ending(yesterday, sales.VELOCITY_DAYS)
     return reinforcement.price_by_policy(
         upstream(inputs, tables_dir, current_state=True).recommendations(as_of),
-        inputs.read(INVENTORY_FEATURES),
+        sales.daily_sales(inputs.read(TILL_LINES).where(falls_within(F.col("sold_ts"), last_week))),
         decisions.queued_approvals(inputs.decisions(since=yesterday)),
         warehouse.pricing_policy.read(),
         learning,

@@ -47,7 +47,7 @@ def freshness_ledger(
 ) -> DataFrame:
     """Replace the ledger, counting every change that is not a delete: for feeds of inserts."""
     rows = build_ledger(Inputs(spark, data_dir).feeds(), as_of)
-    return Warehouse(spark, output_dir).ledger.replace(rows)
+    return Warehouse(spark, output_dir).ledger.replace(rows, current_state=False)
 
 
 def current_ledger(
@@ -59,7 +59,7 @@ def current_ledger(
 ) -> DataFrame:
     """Replace the ledger from current stock and bins: for feeds with updates and deletes."""
     rows = build_ledger(Inputs(spark, data_dir).feeds().current(), as_of)
-    return Warehouse(spark, output_dir).ledger.replace(rows)
+    return Warehouse(spark, output_dir).ledger.replace(rows, current_state=True)
 
 
 def backfill_ledger(
@@ -77,5 +77,6 @@ def backfill_ledger(
     feeds, history = Inputs(spark, data_dir).feeds(), Warehouse(spark, output_dir).ledger_history
     for week in dates.weeks():
         if missing := [day for day in week if not history.has(day)]:
-            history.replace_dates(ledger_by_morning(feeds, DateRange(missing[0], missing[-1])))
+            gap = DateRange(missing[0], missing[-1])
+            history.replace_dates(ledger_by_morning(feeds, gap), gap)
     return history.read(dates)

@@ -16,6 +16,7 @@ from shelfprice.plans.upstream import FromFeeds, upstream
 from shelfprice.policy import Steps, decimals
 from shelfprice.session import checkpointed, concurrently
 from shelfprice.sources import schemas
+from shelfprice.sources.extracts import mirror_feed
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.warehouse import Warehouse
 
@@ -53,17 +54,19 @@ def daily_refresh(
     """Store the three feeds, then the ledger, then the recommendations; count each per store.
 
     Every table is made from the stored one before it and appears whole or not at all, so a run
-    that stopped is simply started again. Set ``current_state`` if the feeds carry updates.
+    that stopped is simply started again. Of the feeds, only the arrival dates that changed since
+    the last run are written. Set ``current_state`` if the feeds carry updates.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     copies = [
-        partial(warehouse.feed_snapshot(table).replace, inputs.read(table))
+        partial(mirror_feed, warehouse.feed_snapshot(table), inputs.read(table))
         for table in _BRONZE_TABLES.values()
     ]
     feeds = Feeds(*concurrently(spark, copies))
     counted = feeds.current() if current_state else feeds
-    ledger = warehouse.ledger.replace(build_ledger(counted, as_of))
-    gold = warehouse.recommendations(business_day(as_of)).replace(pricing.recommend(ledger))
+    ledger = warehouse.ledger.replace(build_ledger(counted, as_of), current_state=current_state)
+    table = warehouse.recommendations(business_day(as_of))
+    gold = table.replace(pricing.recommend(ledger), current_state=current_state)
     written = dict(zip(_BRONZE_TABLES, feeds), ledger=ledger, recommendations=gold)
     return _store_counts(written)
 
@@ -77,7 +80,8 @@ def recommended_prices(
 ) -> DataFrame:
     """Write the day's recommendations from the ledger that counts every change."""
     rows = FromFeeds(Inputs(spark, data_dir)).recommendations(as_of)
-    return Warehouse(spark, output_dir).recommendations(business_day(as_of)).replace(rows)
+    table = Warehouse(spark, output_dir).recommendations(business_day(as_of))
+    return table.replace(rows, current_state=False)
 
 
 def current_markdowns(
@@ -89,7 +93,8 @@ def current_markdowns(
 ) -> DataFrame:
     """Write the day's recommendations from the raw feeds reduced to their current state."""
     rows = FromFeeds(Inputs(spark, data_dir), current_state=True).recommendations(as_of)
-    return Warehouse(spark, output_dir).recommendations(business_day(as_of)).replace(rows)
+    table = Warehouse(spark, output_dir).recommendations(business_day(as_of))
+    return table.replace(rows, current_state=True)
 
 
 def backfill_markdowns(
@@ -155,18 +160,13 @@ def margin_floor_check(
     output_dir: str | None = None,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    unit_costs: DataFrame | None = None,
 ) -> DataFrame:
-    """Check current markdowns against cost plus a markup, and list those below it for a manager.
-
-    Costs come from the ``unit_costs`` table unless they are passed in.
-    """
-    inputs = Inputs(spark, data_dir)
-    costs = inputs.read(schemas.UNIT_COSTS) if unit_costs is None else unit_costs
-    recommendations = upstream(inputs, tables_dir, current_state=True).recommendations(as_of)
-    checked = checkpointed(pricing.check_margin_floor(recommendations, costs))
-    held = checked.where(F.col("status") == pricing.HELD)
-    Warehouse(spark, output_dir).held_markdowns.replace(held)
+    """Check current markdowns against cost plus a markup, and list those below it for a manager."""
+    inputs, held = Inputs(spark, data_dir), Warehouse(spark, output_dir).held_markdowns
+    advised = checkpointed(upstream(inputs, tables_dir, current_state=True).recommendations(as_of))
+    checked = pricing.check_margin_floor(advised, inputs.read(schemas.UNIT_COSTS))
+    checked = checkpointed(checked.select(*held.read().columns, "status"))
+    held.replace(checked.where(F.col("status") == pricing.HELD))
     return checked
 
 

@@ -66,6 +66,34 @@ SELECT item_id, store_id, uom, expiry_date - days_before AS price_date, expiry_d
        {NEW_PRICE} AS recommended_price
 FROM rungs"""
 
+
+def with_cost(rows: str, day: str) -> str:
+    """The rows with the cost in force on their ``day``."""
+    return f"""
+    SELECT r.*, (SELECT unit_cost FROM unit_costs c
+                 WHERE c.item_id = r.item_id AND c.store_id = r.store_id AND unit_cost > 0
+                   AND valid_from <= r.{day}
+                 ORDER BY valid_from DESC, unit_cost DESC LIMIT 1) AS unit_cost
+    FROM ({rows}) r"""
+
+
+FLOOR_CENTS = "((CAST(unit_cost * 10000 AS BIGINT) * 105 + 9999) // 10000)"
+
+MARGIN_FLOOR = f"""
+WITH cents AS (
+    SELECT *, {FLOOR_CENTS} AS floor_cents, CAST(current_price * 100 AS BIGINT) AS price_cents
+    FROM ({with_cost(CURRENT_MARKDOWNS, "recommendation_date")})
+)
+SELECT item_id, store_id, uom, current_price, discount_pct, recommended_price, unit_cost,
+       CAST(floor_cents * 0.01 AS DECIMAL(15,2)) AS floor_price,
+       CAST(CASE WHEN price_cents <= floor_cents THEN 0
+                 ELSE (price_cents - floor_cents) * 10000 // price_cents END * 0.0001
+            AS DECIMAL(5,4)) AS max_discount_pct,
+       CASE WHEN floor_cents IS NULL THEN 'no_cost'
+            WHEN recommended_price * 100 < floor_cents THEN 'held_for_manager'
+            ELSE 'released' END AS status
+FROM cents"""
+
 # Confidence is counted in ten-thousandths and risk in six-hundredths, to round whole numbers.
 SAME_DAY_MARKDOWNS = f"""
 WITH advised AS (

@@ -7,7 +7,6 @@ settings share a folder (see ``ModelStore.open``), so only the first of them has
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +15,12 @@ from pyspark.sql import functions as F
 from shelfprice.clock import DEFAULT_AS_OF, business_day
 from shelfprice.models import explanations, scoring
 from shelfprice.models.boosting import Boosting, predicted_label, with_risk
+from shelfprice.models.explanations import REASONS
 from shelfprice.models.store import ModelStore
 from shelfprice.operators import features, pricing, serving
 from shelfprice.plans.features import feature_matrix, stored_items
 from shelfprice.plans.upstream import upstream
-from shelfprice.sources.folders import Folder
+from shelfprice.session import checkpointed
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.warehouse import Warehouse
 
@@ -51,9 +51,9 @@ def train_expiry_risk(
     """
     if classifier and not model_dir:
         raise ValueError("a classifier of your own needs a model_dir of its own")
-    matrix = feature_matrix(spark, data_dir, tables_dir=tables_dir)
+    matrix = checkpointed(feature_matrix(spark, data_dir, tables_dir=tables_dir))
     store = ModelStore.open(model_dir, matrix, boosting)
-    store.train_classifier(matrix, classifier or boosting.classifier())
+    store.train_classifier(matrix, boosting, classifier)
     return with_risk(matrix, store.load_classifier()).select(
         "item_id", "expiry_label", "expiry_risk", predicted_label().alias("predicted_label")
     )
@@ -69,42 +69,28 @@ def train_discount(
 ) -> DataFrame:
     """Fit and save the discount regressor on the saved classifier's risk, and score each item.
 
-    It is an error if ``model_dir`` holds no classifier. The shared folder is given one first.
+    It is an error if no classifier is saved.
     """
-    matrix = feature_matrix(spark, data_dir, tables_dir=tables_dir)
+    matrix = checkpointed(feature_matrix(spark, data_dir, tables_dir=tables_dir))
     store = ModelStore.open(model_dir, matrix, boosting)
-    if not model_dir and not store.saved_classifier():
-        store.train_classifier(matrix, boosting.classifier())
     store.train_regressor(matrix, boosting)
     scored = store.load()(matrix)
     return scored.select("item_id", "discount_label", "expiry_risk", "predicted_discount")
 
 
 def load_or_fit_models(
-    spark: SparkSession, data_dir: str, *, boosting: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    tables_dir: str | None = None,
+    boosting: Boosting = Boosting(),
 ) -> DataFrame:
-    """Rehearse the three ways in which scoring can start, and score every item after each.
-
-    The model folder is ``empty`` at first, ``complete`` on a restart, or ``partial`` after a
-    training that stopped between the two models. Only a complete one is used without fitting.
-    """
-    matrix = feature_matrix(spark, data_dir)
-    folder = Folder.given_or_new(spark, None)
-    first, interrupted = ModelStore(folder / "first"), ModelStore(folder / "interrupted")
-
-    def start(state: str, store: ModelStore) -> DataFrame:
-        fitted = store.train_if_incomplete(matrix, boosting)
-        return store.load()(matrix).select(
-            F.lit(state).alias("start_state"),
-            "item_id",
-            F.lit(fitted).alias("fitted"),
-            "expiry_risk",
-            "predicted_discount",
-        )
-
-    starts = [start("empty", first), start("complete", first)]
-    interrupted.save_classifier(first.load_classifier())
-    return reduce(DataFrame.unionByName, [*starts, start("partial", interrupted)])
+    """Score every item with the saved models, after fitting and saving both if either is missing."""
+    matrix = checkpointed(feature_matrix(spark, data_dir, tables_dir=tables_dir))
+    store = ModelStore.open(model_dir, matrix, boosting)
+    fitted = F.lit(store.train_if_incomplete(matrix, boosting)).alias("fitted")
+    return store.load()(matrix).select("item_id", fitted, "expiry_risk", "predicted_discount")
 
 
 def score_markdowns(
@@ -168,13 +154,14 @@ def model_recommended_prices(
     model_dir: str | None = None,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    current_state: bool = False,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Write the day's recommendations with the saved models in place of the day tiers.
 
     Look at ``feature_drift`` first: the ledger's features are not measured like the items'.
     """
-    tables = upstream(Inputs(spark, data_dir), tables_dir)
+    tables = upstream(Inputs(spark, data_dir), tables_dir, current_state)
     models = trained_store(tables.items(), model_dir, boosting).load()
     rows = pricing.recommend(tables.ledger(as_of), models)
     return Warehouse(spark, output_dir).model_recommendations(business_day(as_of)).replace(rows)
@@ -193,7 +180,9 @@ def explain_markdowns(
     store = trained_store(items, model_dir, boosting)
     models, saved = store.load(), store.saved_regressor()
     leaves = explanations.saved_leaves(spark, saved.path, models.regressor.treeWeights)
-    return explanations.explain(scoring.score_items(items, models), leaves)
+    return explanations.explain(scoring.score_items(items, models), leaves).select(
+        "item_id", "raw_discount", "base_value", "contributions", "top_features", *REASONS
+    )
 
 
 def trained_store(items: DataFrame, model_dir: str | None, boosting: Boosting) -> ModelStore:

@@ -7,11 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.clock import DEFAULT_AS_OF, DEFAULT_WEEK, DateRange, business_day
-from shelfprice.operators import audits, decisions, monitoring, uploads
+from shelfprice.operators import audits, decisions, erp, finance, monitoring, uploads
 from shelfprice.operators.changes import BINS, LOCATIONS, current_rows
 from shelfprice.plans.upstream import upstream
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.schemas import EXPIRY_CHANGES, STOCK_CHANGES
+from shelfprice.sources.schemas import (
+    ERP_REPLIES,
+    EXPIRY_CHANGES,
+    PRICE_CONDITIONS,
+    STOCK_CHANGES,
+    TILL_LINES,
+)
 
 __all__ = [
     "feed_quality",
@@ -23,6 +29,7 @@ __all__ = [
     "markdown_exposure",
     "markdown_uptake",
     "upload_gaps",
+    "markdown_price_variance",
 ]
 
 
@@ -98,7 +105,17 @@ def upload_gaps(
     *,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    current_state: bool = False,
 ) -> DataFrame:
     """What today's own sheets change: items hidden, items added and prices that differ."""
-    tables = upstream(Inputs(spark, data_dir), tables_dir)
+    tables = upstream(Inputs(spark, data_dir), tables_dir, current_state)
     return uploads.gaps(tables.uploads_in_force(business_day(as_of)), tables.recommendations(as_of))
+
+
+def markdown_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For finance: per store and day, what the markdowns that the ERP confirmed cost at the tills."""
+    inputs = Inputs(spark, data_dir)
+    approvals = decisions.screened_approvals(inputs.decisions())
+    settled = erp.settle_approvals(approvals, inputs.read_for_parsing(ERP_REPLIES))
+    confirmed = settled.where(settled["status"] == decisions.QUEUED)
+    return finance.price_variance(inputs.read(TILL_LINES), inputs.read(PRICE_CONDITIONS), confirmed)

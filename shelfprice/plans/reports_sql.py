@@ -1,10 +1,16 @@
 """The results of the exact ``reports`` jobs in SQL."""
 
 from shelfprice.plans.decisions_sql import QUEUED_APPROVALS, REQUESTS
+from shelfprice.plans.erp_sql import SETTLED_APPROVALS
 from shelfprice.plans.ingest_sql import CURRENT_EXPIRY, CURRENT_STOCK
 from shelfprice.plans.ledger_sql import CURRENT_LEDGER
-from shelfprice.plans.markdowns_sql import CURRENT_MARKDOWNS, MORNING_MARKDOWNS, RECOMMENDED_PRICES
-from shelfprice.plans.sql_terms import TODAY, compact_date, hours_left, utc_date
+from shelfprice.plans.markdowns_sql import (
+    CURRENT_MARKDOWNS,
+    MORNING_MARKDOWNS,
+    NEW_PRICE,
+    RECOMMENDED_PRICES,
+)
+from shelfprice.plans.sql_terms import TODAY, compact_date, hours_left, iso_date, utc_date
 from shelfprice.plans.uploads_sql import LINES_IN_FORCE
 
 FEED_QUALITY = f"""
@@ -123,3 +129,31 @@ SELECT store_id, item_id, upload_discount, upload_price, gold_discount, gold_pri
             WHEN upload_discount <> gold_discount THEN 'discount_differs'
             WHEN upload_price <> gold_price THEN 'price_differs' ELSE 'same' END AS status
 FROM own FULL JOIN gold USING (store_id, item_id)"""
+
+PRICE_VARIANCE = f"""
+WITH lines AS (
+    SELECT DISTINCT *, {utc_date("sold_ts")} AS sale_date
+    FROM till_lines WHERE item_id IS NOT NULL AND units IS NOT NULL
+), confirmed AS (
+    FROM ({SETTLED_APPROVALS})
+    JOIN (SELECT DISTINCT decision_id, ts FROM decision_events) USING (decision_id)
+    WHERE status = 'zmkd_queued'
+), valued AS (
+    SELECT store_id, sale_date, CAST(units AS DECIMAL(20,3)) AS units,
+           (SELECT kbetr FROM price_conditions
+            WHERE matnr = l.item_id AND werks = l.store_id AND kschl = 'PR00'
+              AND {iso_date("batch_date")} <= l.sale_date
+            ORDER BY batch_date DESC, knumv DESC, kposn DESC, stunr DESC, zaehk DESC,
+                     kbetr DESC NULLS LAST LIMIT 1) AS current_price,
+           (SELECT discount_pct FROM confirmed c
+            WHERE c.item_id = l.item_id AND c.store_id = l.store_id
+              AND c.ts <= l.sold_ts AND c.valid_to >= l.sale_date
+            ORDER BY ts DESC, decision_id DESC LIMIT 1) AS discount_pct
+    FROM lines l
+)
+SELECT store_id, sale_date, count(*) AS line_count, count(discount_pct) AS marked_lines,
+       count(*) - count(current_price) AS unpriced_lines,
+       CAST(round(coalesce(sum(units * current_price), 0), 2) AS DECIMAL(38,2)) AS base_value,
+       CAST(round(coalesce(sum(units * (current_price - {NEW_PRICE})), 0), 2) AS DECIMAL(38,2))
+           AS price_variance
+FROM valued GROUP BY store_id, sale_date"""

@@ -1,11 +1,14 @@
-"""What each store gets: its list, the labels, and its review queue."""
+"""What each store gets: its list, the labels, and its review queue.
+
+With ``current_state`` the recommendations are those of each key's newest change, as
+``current_markdowns`` makes them. Stored ones must be of the kind that is asked for.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfprice.clock import DEFAULT_AS_OF, business_day
 from shelfprice.operators import serving
@@ -30,6 +33,7 @@ def store_lists(
     *,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    current_state: bool = False,
     store_id: str | None = None,
 ) -> DataFrame:
     """Today's list for every store or for one: its own sheet if it sent one, else the gold rows.
@@ -37,8 +41,8 @@ def store_lists(
     A missing upload table means that no store sent a sheet.
     """
     inputs = Inputs(spark, data_dir)
-    tables = upstream(inputs, tables_dir)
-    wanted = F.lit(True) if store_id is None else F.col("store_id") == store_id
+    tables = upstream(inputs, tables_dir, current_state)
+    wanted = serving.is_asked_store(store_id)
     return serving.store_lists(
         tables.recommendations(as_of).where(wanted),
         tables.uploads_in_force(business_day(as_of)).where(wanted),
@@ -53,9 +57,12 @@ def store_list_feed(
     output_dir: str | None = None,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    current_state: bool = False,
 ) -> DataFrame:
     """Publish the lists as the nested JSON that the store app reads, replacing the last export."""
-    lists = store_lists(spark, data_dir, as_of=as_of, tables_dir=tables_dir)
+    lists = store_lists(
+        spark, data_dir, tables_dir=tables_dir, as_of=as_of, current_state=current_state
+    )
     return Warehouse(spark, output_dir).store_feed.replace(serving.app_records(lists))
 
 
@@ -65,9 +72,13 @@ def shelf_labels(
     *,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    current_state: bool = False,
 ) -> DataFrame:
     """French and Dutch label texts for every listed markdown."""
-    return serving.shelf_labels(store_lists(spark, data_dir, as_of=as_of, tables_dir=tables_dir))
+    lists = store_lists(
+        spark, data_dir, tables_dir=tables_dir, as_of=as_of, current_state=current_state
+    )
+    return serving.shelf_labels(lists)
 
 
 def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +92,12 @@ def pending_queue(
     *,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    current_state: bool = False,
 ) -> DataFrame:
     """What each store still has to review today, after approvals, rejections and undos."""
-    lists = store_lists(spark, data_dir, as_of=as_of, tables_dir=tables_dir)
+    lists = store_lists(
+        spark, data_dir, tables_dir=tables_dir, as_of=as_of, current_state=current_state
+    )
     return serving.pending_queue(lists, Inputs(spark, data_dir).decisions(), business_day(as_of))
 
 
@@ -93,7 +107,8 @@ def urgency_ranking(
     *,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    current_state: bool = False,
 ) -> DataFrame:
     """Each store's recommendations, numbered from the one that expires soonest."""
-    tables = upstream(Inputs(spark, data_dir), tables_dir)
+    tables = upstream(Inputs(spark, data_dir), tables_dir, current_state)
     return serving.urgency_ranking(tables.recommendations(as_of))

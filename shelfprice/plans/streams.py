@@ -1,27 +1,26 @@
-"""The streaming jobs, run over the history in an input folder until it has drained.
+"""The streaming jobs, run over the tables of an input folder until they have drained.
 
-An output folder takes the history once. After that, the ``landing`` jobs carry on from it.
+The tables are streamed where they lie, oldest file first, and each run takes the files that are
+new. The ``landing`` jobs can carry on from the same output folder.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfprice.clock import DEFAULT_AS_OF, business_day
 from shelfprice.functions.dates import instant, shelf_life_hours
 from shelfprice.models.boosting import Boosting
-from shelfprice.operators.decisions import queued_approvals
+from shelfprice.operators.decisions import QUEUED
 from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.plans.models import trained_store
-from shelfprice.session import checkpointed
 from shelfprice.sources import schemas
-from shelfprice.sources.inputs import Inputs
+from shelfprice.sources.inputs import MAX_FILES_PER_BATCH, Inputs
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming import approvals, inventory, reply_watch, sales, scores
-from shelfprice.streaming.replay import History, replay
 
 __all__ = [
     "stream_stock_on_hand",
@@ -35,15 +34,17 @@ __all__ = [
 
 
 def stream_stock_on_hand(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each item's stock per store current through late changes, deletes and restarts."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(
-        partial(inventory.start_stock_on_hand, warehouse),
-        warehouse.replay_folder("stock_on_hand"),
-        History(Inputs(spark, data_dir).read(schemas.STOCK_CHANGES), "ingest_ts"),
-    )
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    progress = warehouse.stream_folder("stock_on_hand")
+    changes = inputs.stream(schemas.STOCK_CHANGES, progress, files_per_batch)
+    inventory.start_stock_on_hand(warehouse, changes).awaitTermination()
     return warehouse.stock_on_hand.read()
 
 
@@ -53,14 +54,13 @@ def stream_earliest_expiry(
     *,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each item's earliest expiry date per store current; hours are counted when read."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(
-        partial(inventory.start_earliest_expiry, warehouse),
-        warehouse.replay_folder("earliest_expiry"),
-        History(Inputs(spark, data_dir).read(schemas.EXPIRY_CHANGES), "ingest_ts"),
-    )
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    progress = warehouse.stream_folder("earliest_expiry")
+    changes = inputs.stream(schemas.EXPIRY_CHANGES, progress, files_per_batch)
+    inventory.start_earliest_expiry(warehouse, changes).awaitTermination()
     return warehouse.earliest_expiry.read().select(
         *ITEM_STORE,
         "bin_count",
@@ -76,46 +76,52 @@ def stream_markdowns(
     *,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the ledger and the recommendations current as stock and expiry changes arrive."""
-    feeds, warehouse = Inputs(spark, data_dir).feeds(), Warehouse(spark, output_dir)
-    job = inventory.LiveMarkdowns(warehouse, feeds.prices, as_of)
-    replay(
-        job.start,
-        warehouse.replay_folder("markdowns"),
-        History(feeds.stock, "ingest_ts"),
-        History(feeds.expiry, "ingest_ts"),
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    job = inventory.LiveMarkdowns(warehouse, inputs.read(schemas.PRICE_CONDITIONS), as_of)
+    stock, expiry = (
+        inputs.stream(table, warehouse.stream_folder("markdowns"), files_per_batch)
+        for table in (schemas.STOCK_CHANGES, schemas.EXPIRY_CHANGES)
     )
+    job.start(stock, expiry).awaitTermination()
     return job.recommendations.read()
 
 
 def stream_approvals(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Decide approvals as they arrive, remembering across restarts which items are applied."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(
-        partial(approvals.start_deciding, warehouse),
-        warehouse.replay_folder("approvals"),
-        History(Inputs(spark, data_dir).read(schemas.DECISION_EVENTS), "ts"),
-    )
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    progress = warehouse.stream_folder("approvals")
+    events = inputs.stream(schemas.DECISION_EVENTS, progress, files_per_batch)
+    approvals.start_deciding(warehouse, events).awaitTermination()
     return warehouse.approvals.read().drop("decision_date")
 
 
 def stream_reply_watch(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    disorder: str = reply_watch.DISORDER,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Match queued requests with ERP replies, and flag those unanswered for 30 seconds."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    requests = checkpointed(queued_approvals(inputs.read(schemas.DECISION_EVENTS)))
-    replies = inputs.read(schemas.ERP_REPLIES).drop("reply_body")
-    replay(
-        partial(reply_watch.start_reply_watch, warehouse),
-        warehouse.replay_folder("reply_watch"),
-        History(requests, "ts"),
-        History(replies, "reply_ts"),
+    decided = stream_approvals(
+        spark, data_dir, output_dir=warehouse.folder.path, files_per_batch=files_per_batch
     )
-    return reply_watch.settle(warehouse, requests, replies)
+    requests, progress = approvals.queued_requests(warehouse), warehouse.stream_folder("reply_watch")
+    replies = inputs.stream(schemas.ERP_REPLIES, progress, files_per_batch)
+    reply_watch.start_reply_watch(warehouse, requests, replies, None, disorder).awaitTermination()
+    queued = decided.where(F.col("status") == QUEUED)
+    return reply_watch.settle(warehouse, queued, inputs.read(schemas.ERP_REPLIES))
 
 
 def stream_sales_velocity(
@@ -124,14 +130,13 @@ def stream_sales_velocity(
     *,
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each item's seven-day rate of sale current, counting late lines but no resent ones."""
-    warehouse = Warehouse(spark, output_dir)
-    replay(
-        partial(sales.start_sales_rates, warehouse, today=business_day(as_of)),
-        warehouse.replay_folder("sales_rates"),
-        History(Inputs(spark, data_dir).read(schemas.TILL_LINES), "sold_ts"),
-    )
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    progress = warehouse.stream_folder("sales_rates")
+    lines = inputs.stream(schemas.TILL_LINES, progress, files_per_batch)
+    sales.start_sales_rates(warehouse, lines, business_day(as_of)).awaitTermination()
     return warehouse.sales_rates.read()
 
 
@@ -142,14 +147,13 @@ def stream_model_scores(
     output_dir: str | None = None,
     model_dir: str | None = None,
     boosting: Boosting = Boosting(),
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Score item updates as they arrive, with saved models that are loaded once."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     items = inputs.read_for_parsing(schemas.INVENTORY_FEATURES)
     models = trained_store(items, model_dir, boosting).load()
-    replay(
-        partial(scores.start_scoring, warehouse, models),
-        warehouse.replay_folder("update_scores"),
-        History(inputs.read(schemas.FEATURE_UPDATES), "sent_ts"),
-    )
+    progress = warehouse.stream_folder("update_scores")
+    updates = inputs.stream(schemas.FEATURE_UPDATES, progress, files_per_batch)
+    scores.start_scoring(warehouse, models, updates).awaitTermination()
     return warehouse.update_scores.read().drop("sent_date")

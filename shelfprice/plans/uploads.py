@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.functions.cells import clean_store_id
+from shelfprice.functions.dates import utc_date
 from shelfprice.operators import uploads
 from shelfprice.session import checkpointed, concurrently
 from shelfprice.sources import sheets
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import SHEET_COLUMNS, UPLOAD_FILES, UPLOAD_ROWS
 from shelfprice.sources.warehouse import Warehouse
-from shelfprice.streaming.replay import History
 
 __all__ = [
     "upload_file_status",
@@ -64,10 +64,9 @@ def price_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_store_day(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the sheets, oldest first, so that each replaces its store's rows for that day."""
+    """Load the sheets, each store's newest of a day replacing its stored rows for that day."""
     warehouse = Warehouse(spark, output_dir)
-    history = History(Inputs(spark, data_dir).read(UPLOAD_ROWS), "upload_ts")
-    history.merge_into(partial(store_sheets, warehouse))
+    store_sheets(warehouse, Inputs(spark, data_dir).read(UPLOAD_ROWS))
     return warehouse.manual_uploads.read()
 
 
@@ -100,7 +99,8 @@ def store_files(warehouse: Warehouse, files: DataFrame) -> None:
 def store_sheets(warehouse: Warehouse, lines: DataFrame) -> None:
     """Take in one load of whole sheets. Each replaces its store-day, unless a newer one has."""
     table = warehouse.manual_uploads
-    table.upsert(uploads.lines_in_force(uploads.priced_lines(lines), stored=table.read()))
+    dates = table.parts_in(lines.select(utc_date("upload_ts").alias("upload_date")))
+    table.upsert(uploads.lines_in_force(uploads.priced_lines(lines), table.read_parts(dates)))
 
 
 def _record_refused_files(warehouse: Warehouse, statuses: DataFrame) -> None:

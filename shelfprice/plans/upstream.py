@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.clock import DateRange, business_day
-from shelfprice.errors import MissingTableError
+from shelfprice.errors import MissingTableError, WrongTableError
 from shelfprice.functions.dates import falls_within, utc_date
 from shelfprice.operators import decisions, erp, pricing, sales, signals, uploads
 from shelfprice.operators.ledger import build_ledger, ledger_by_morning
 from shelfprice.sources import schemas
 from shelfprice.sources.inputs import Inputs
+from shelfprice.sources.tables import DatedTable, VersionedTable
 from shelfprice.sources.warehouse import Warehouse
 
 
@@ -38,9 +39,13 @@ class FromFeeds:
         """The day tiers applied to the ledger."""
         return pricing.recommend(self.ledger(as_of))
 
+    def morning_ledgers(self, dates: DateRange) -> DataFrame:
+        """The ledger of each of the mornings, from what had arrived by then."""
+        return ledger_by_morning(self.inputs.feeds(), dates)
+
     def morning_recommendations(self, dates: DateRange) -> DataFrame:
         """What was recommended on each of the mornings."""
-        return pricing.recommend(ledger_by_morning(self.inputs.feeds(), dates))
+        return pricing.recommend(self.morning_ledgers(dates))
 
     def uploads_in_force(self, day: date) -> DataFrame:
         """The priced sheet lines that count on a date; none if there is no upload table."""
@@ -48,10 +53,10 @@ class FromFeeds:
         of_the_day = lines.where(falls_within(F.col("upload_ts"), DateRange(day, day)))
         return uploads.lines_in_force(uploads.priced_lines(of_the_day))
 
-    def feature_snapshots(self, dates: DateRange) -> DataFrame:
-        """The features of each item and store on each of the mornings."""
+    def feature_snapshots(self, dates: DateRange, ledgers: DataFrame | None = None) -> DataFrame:
+        """Each morning's features by item and store, from its ledger if that is made already."""
         return signals.feature_snapshots(
-            ledger_by_morning(self.inputs.feeds(), dates),
+            self.morning_ledgers(dates) if ledgers is None else ledgers,
             self.inputs.read(schemas.TILL_LINES),
             self.inputs.read(schemas.STORE_WEATHER),
             self.inputs.read(schemas.GOODS_RECEIPTS),
@@ -73,42 +78,42 @@ class FromFeeds:
 
 
 class FromWarehouse:
-    """Reads the same tables as the jobs before have stored them."""
+    """Reads the same tables as the jobs before have stored them, and refuses any that differ."""
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse) -> None:
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, current_state: bool = False) -> None:
         self.inputs = inputs
         self.warehouse = warehouse
+        self.current_state = current_state
 
     def ledger(self, as_of: datetime) -> DataFrame:
         """The ledger of the last refresh, which must be of the same date."""
-        table, day = self.warehouse.ledger, business_day(as_of)
-        rows = table.read()
+        day = business_day(as_of)
+        rows = self._of_the_right_kind(self.warehouse.ledger, f"ledger for {day}")
         stale = rows.limit(1).where(utc_date("silver_ts") != day)
-        self._require(table.exists() and stale.isEmpty(), f"ledger for {day}")
+        self._require(stale.isEmpty(), f"ledger for {day}")
         return rows
 
     def recommendations(self, as_of: datetime) -> DataFrame:
         """The recommendations of that date's last refresh."""
         day = business_day(as_of)
         table = self.warehouse.recommendations(day)
-        self._require(table.exists(), f"recommendations for {day}")
-        return table.read()
+        return self._of_the_right_kind(table, f"recommendations for {day}")
+
+    def morning_ledgers(self, dates: DateRange) -> DataFrame:
+        """What ``backfill_ledger`` stored."""
+        return self._every_date(self.warehouse.ledger_history, dates, "morning ledger")
 
     def morning_recommendations(self, dates: DateRange) -> DataFrame:
         """What ``backfill_markdowns`` stored."""
-        table = self.warehouse.label_changes
-        self._require(table.has(dates.last), f"morning recommendations for {dates.last}")
-        return table.read(dates)
+        return self._every_date(self.warehouse.label_changes, dates, "morning recommendations")
 
     def uploads_in_force(self, day: date) -> DataFrame:
         """The stored sheet lines of a date; none if there is no upload table."""
-        return self.warehouse.manual_uploads.read().where(F.col("upload_date") == day)
+        return self.warehouse.manual_uploads.read_parts([day])
 
-    def feature_snapshots(self, dates: DateRange) -> DataFrame:
-        """What ``feature_snapshots`` stored."""
-        table = self.warehouse.feature_snapshots
-        self._require(table.has(dates.last), f"feature snapshots for {dates.last}")
-        return table.read(dates)
+    def feature_snapshots(self, dates: DateRange, ledgers: DataFrame | None = None) -> DataFrame:
+        """What ``feature_snapshots`` stored, for which no ledger is needed."""
+        return self._every_date(self.warehouse.feature_snapshots, dates, "feature snapshots")
 
     def feedback(self, as_of: datetime) -> DataFrame:
         """What ``decision_feedback`` stored last, whenever that was."""
@@ -125,6 +130,21 @@ class FromWarehouse:
         table = self.warehouse.items
         return table.read() if table.exists() else FromFeeds(self.inputs).items()
 
+    def _of_the_right_kind(self, table: VersionedTable, what: str) -> DataFrame:
+        self._require(table.exists(), what)
+        stored = table.notes().get("current_state")
+        if stored != self.current_state:
+            raise WrongTableError(
+                f"{table.folder.path} was made with current_state={stored}, "
+                f"but this run needs current_state={self.current_state}"
+            )
+        return table.read()
+
+    def _every_date(self, table: DatedTable, dates: DateRange, what: str) -> DataFrame:
+        for day in dates:
+            self._require(table.has(day), f"{what} for {day}")
+        return table.read(dates)
+
     def _require(self, stored: bool, what: str) -> None:
         if not stored:
             raise MissingTableError(f"{self.warehouse.folder.path} holds no {what}")
@@ -135,5 +155,5 @@ def upstream(
 ) -> FromFeeds | FromWarehouse:
     """The tables stored in ``tables_dir``, or else those made from the inputs."""
     if tables_dir:
-        return FromWarehouse(inputs, Warehouse(inputs.spark, tables_dir))
+        return FromWarehouse(inputs, Warehouse(inputs.spark, tables_dir), current_state)
     return FromFeeds(inputs, current_state)

@@ -12,6 +12,9 @@ DEFAULT_STORE = "BE01"
 # Stock with this many hours of shelf life or more is not marked down.
 HORIZON_HOURS = 96
 
+# A markdown needs a manager if it leaves less than this markup on the item's cost.
+MIN_MARKUP = Decimal("0.05")
+
 
 def decimals(*values: str) -> tuple[Decimal, ...]:
     """Exact numbers from their text."""

@@ -1,14 +1,17 @@
-"""The nightly load of ERP price extracts into the bronze price table."""
+"""Loading the ERP's feeds into bronze tables, a night or an arrival date at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.functions.dates import start_of
 from shelfprice.sources.inputs import admitted
 from shelfprice.sources.schemas import PRICE_CONDITIONS, PRICE_EXTRACT_COLUMNS
+from shelfprice.sources.tables import NULL_PART, VersionedTable
 from shelfprice.sources.warehouse import Warehouse
 
 
@@ -41,3 +44,21 @@ def load_price_extracts(
     writer.option("partitionOverwriteMode", "dynamic").parquet(target.path, mode="overwrite")
     # A partition folder can't tell empty text from null, and a night's label is never null.
     return warehouse.bronze.read(PRICE_CONDITIONS).fillna({"batch_date": ""})
+
+
+def mirror_feed(table: VersionedTable, feed: DataFrame) -> DataFrame:
+    """Make a ``feed_snapshot`` equal to the feed, writing only the arrival dates that differ.
+
+    A date is compared by its number of rows and the sum of their hashes.
+    """
+    row_hash = F.xxhash64(*feed.columns, *map(F.isnull, feed.columns)).cast("decimal(20,0)")
+    checksum = F.concat_ws(" ", F.count("*"), F.sum(row_hash))
+    now = dict(feed.groupBy(table.part()).agg(checksum).collect())
+    before = table.notes().get("checksums", {})
+    if changed := sorted(day for day in now | before if now.get(day) != before.get(day)):
+        rows = feed.where(table.part().isin(changed))
+        if NULL_PART not in changed:
+            # In this form the scan skips the files of earlier dates.
+            rows = rows.where(F.col("ingest_ts") >= start_of(date.fromisoformat(changed[0])))
+        table.replace_parts(rows, changed, checksums=now)
+    return table.read()

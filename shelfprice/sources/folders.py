@@ -44,10 +44,19 @@ class Folder:
         files, path = self._resolve()
         return files.isFile(path)
 
+    def size_and_time(self) -> list[int]:
+        """A file's length and the time at which it was last written."""
+        files, path = self._resolve()
+        status = files.getFileStatus(path)
+        return [status.getLen(), status.getModificationTime()]
+
+    def as_glob(self) -> str:
+        """A glob pattern that matches only this path."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
     def names_descending(self, pattern: str = "*") -> Iterator[str]:
         """The names of the entries that match a glob pattern, last in the alphabet first."""
-        literal = Folder(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
-        files, glob = (literal / pattern)._resolve()
+        files, glob = (Folder(self.spark, self.as_glob()) / pattern)._resolve()
         for entry in reversed(files.globStatus(glob) or ()):
             yield entry.getPath().getName()
 

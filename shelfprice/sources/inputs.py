@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfprice.errors import ChangedInputError
 from shelfprice.functions.dates import start_of
 from shelfprice.operators.ledger import Feeds
 from shelfprice.session import spread
-from shelfprice.sources.folders import Folder
+from shelfprice.sources.folders import Folder, Versions
 from shelfprice.sources.schemas import (
     DECISION_EVENTS,
     EXPIRY_CHANGES,
@@ -56,11 +57,23 @@ class Inputs:
             return self.read(table)
         return no_rows(self.spark, table.schema)
 
-    def stream(self, table: InputTable) -> DataFrame:
-        """The files of a table that is a folder, a third of them at most in any batch."""
-        per_batch = min(max(len(self.read(table).inputFiles()) // 3, 1), MAX_FILES_PER_BATCH)
-        options = {"maxFilesPerTrigger": str(per_batch), "recursiveFileLookup": "false"}
-        return read_stream(self.spark, table.schema, self.location(table).path, **options)
+    def stream(
+        self, table: InputTable, progress: Folder, files_per_batch: int = MAX_FILES_PER_BATCH
+    ) -> DataFrame:
+        """The table's files where they lie, oldest first, for the job that keeps ``progress``.
+
+        A stream takes each file once. So a table that is a single file can't grow: it is an error
+        if the job has seen that file with another size or time.
+        """
+        location, path = self.location(table), self.location(table).path
+        if location.is_file():
+            seen, state = Versions(progress / "files" / table.name), location.size_and_time()
+            if (seen.newest() or seen.record(state=state)).notes["state"] != state:
+                raise ChangedInputError(f"{path} has changed; add rows as new files of a folder")
+            # Spark streams folders and patterns, but no plain file.
+            path = f"{self.folder.as_glob()}/{{{table.name}}}.parquet"
+        options = {"maxFilesPerTrigger": str(files_per_batch), "recursiveFileLookup": "false"}
+        return read_stream(self.spark, table.schema, path, **options)
 
     def feeds(self) -> Feeds:
         """The three ERP feeds that the ledger is made from."""

@@ -107,4 +107,6 @@ STORE_WEATHER = InputTable(
 
 GOODS_RECEIPTS = InputTable("goods_receipts", "item_id string, store_id string, receipt_date date")
 
-UNIT_COSTS = InputTable("unit_costs", "item_id string, store_id string, unit_cost decimal(15,2)")
+UNIT_COSTS = InputTable(
+    "unit_costs", "item_id string, store_id string, unit_cost decimal(13,4), valid_from date"
+)

@@ -6,8 +6,12 @@ no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
+from heapq import nlargest
+from itertools import islice
+from math import ceil
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +21,10 @@ from pyspark.sql.types import StructType
 from shelfprice.operators.joins import lookup, matching
 from shelfprice.sources.folders import Folder, Version, Versions
 
+# The part of the rows whose part expression is null, and the only one of a table without parts.
+NULL_PART = "none"
+_WHOLE = ""
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -57,8 +65,12 @@ class VersionedTable(_Table):
     """A table that readers see either before a write or after it, never in between.
 
     ``replace`` publishes a full copy. ``upsert`` publishes a patch with only the keys that
-    changed, so its cost follows the change and not the table; every ``max_patches`` patches are
-    folded into a new full copy.
+    changed, so its cost follows the change and not the table.
+
+    ``part`` is a SQL expression that cuts the table into parts, such as dates or buckets of
+    stores; it follows from the key, and is fixed by the last full copy. A read by keys opens only
+    their parts. A part with ``max_patches`` patches is folded into a new copy, a few parts after
+    each upsert, so that no single upsert rewrites the table.
     """
 
     def __init__(
@@ -66,38 +78,55 @@ class VersionedTable(_Table):
         folder: Folder,
         schema: str,
         key: Sequence[str] = (),
+        part: str | None = None,
         file_format: str = "parquet",
         max_patches: int = 24,
     ) -> None:
         super().__init__(folder, schema, file_format)
         self.key = list(key)
         self.max_patches = max_patches
+        self._part = part
         self._versions = Versions(folder)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self._versions.newest() is not None
 
+    def notes(self) -> dict[str, Any]:
+        """What the writer of the last copy said about it."""
+        return self._contents().notes
+
+    def part(self) -> Column:
+        """The name of the part that a row belongs to."""
+        return self._contents().part_name()
+
+    def parts_in(self, rows: DataFrame) -> list[str]:
+        """The parts to which these rows belong."""
+        return [name for (name,) in rows.select(self.part()).distinct().collect()]
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table as of the last completed write; if given, only for the keys in ``keys``."""
-        live = self._live_versions()
-        rows = self._load_versions(live)
-        if keys is not None:
-            rows = matching(rows, keys, self.key)
-        if patches := live[:-1]:
-            by_key = self._load_versions(patches).groupBy(*self.key)
-            rows = lookup(rows, by_key.agg(F.max("_patch").alias("_last_patch")), self.key)
-            rows = rows.where(F.col("_patch").eqNullSafe(F.col("_last_patch"))).drop("_last_patch")
-        return _table_rows(rows)
+        contents = self._contents()
+        pruned = keys is not None and contents.part and contents.files
+        return self._read(contents, self.parts_in(keys) if pruned else contents.files, keys)
 
-    def replace(self, rows: DataFrame, keep: Column | None = None) -> DataFrame:
+    def read_parts(self, parts: Iterable[object]) -> DataFrame:
+        """Only these parts."""
+        return self._read(self._contents(), map(str, parts))
+
+    def replace(self, rows: DataFrame, keep: Column | None = None, **notes: Any) -> DataFrame:
         """Make these rows, and the stored ones to ``keep``, the whole table; return it."""
         rows = _conformed(rows, self.schema)
         if keep is not None:
             rows = rows.unionByName(self.read().where(keep))
-        writer = self._writer(rows)
-        version = self._versions.publish(lambda new: writer.save(new.path), patch=False)
-        return self._load([version.path], self.schema)
+        return self._publish(rows, _Contents(self._part, {}, notes))
+
+    def replace_parts(self, rows: DataFrame, parts: Collection[str], **notes: Any) -> None:
+        """Make these rows, which must all lie in them, the content of these parts."""
+        contents = self._contents()
+        others = {name: files for name, files in contents.files.items() if name not in parts}
+        kept = _Contents(contents.part, others, contents.notes | notes)
+        self._publish(_conformed(rows, self.schema), kept)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Put these rows in place of all stored rows with their keys; return them as read back.
@@ -107,45 +136,91 @@ class VersionedTable(_Table):
         """
         if not self.key:
             raise ValueError(f"{self.folder.path} has no key to upsert by")
-        live = self._live_versions()
-        if not live:
-            return self.replace(rows)
-        patch = _conformed(rows, self.schema)
+        contents, patch = self._contents(), _conformed(rows, self.schema)
+        if not contents.files:
+            return self._publish(patch, contents)
         if clear is not None:
             cleared = clear.select(*self.key).distinct().withColumn("_cleared", F.lit(True))
             patch = patch.unionByName(cleared, allowMissingColumns=True)
-
-        def write(new: Version) -> None:
-            self._writer(patch.withColumn("_patch", F.lit(new.number))).save(new.path)
-
-        version = self._versions.publish(write, patch=True)
-        if len(live) >= self.max_patches:
-            self.replace(self.read().hint("rebalance"))
-        return _table_rows(self._load_versions([version]))
+        written = self._publish(patch, contents, is_patch=True)
+        self._fold_some()
+        return written
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key isn't stored yet, and return those as read back."""
-        return self.upsert(lookup(rows, self.read().select(*self.key), self.key, "left_anti"))
+        return self.upsert(lookup(rows, self.read(rows).select(*self.key), self.key, "left_anti"))
 
     def superseded(self) -> list[str]:
         """The version folders that no new reader needs, for the storage's retention rules."""
-        live = self._live_versions()
-        oldest_needed = live[-1].number if live else 0
-        return [old.path for old in self._versions.newest_first() if old.number < oldest_needed]
-
-    def _live_versions(self) -> list[Version]:
-        """The patches since the last full copy, newest first, and then that copy."""
-        live = []
-        for version in self._versions.newest_first():
-            live.append(version)
-            if not version.notes["patch"]:
-                break
-        return live
-
-    def _load_versions(self, versions: Iterable[Version]) -> DataFrame:
+        needed = set().union(*self._contents().files.values())
+        older = islice(self._versions.newest_first(), 1, None)
+        return [version.path for version in older if version.name not in needed]
+
+    def _contents(self) -> _Contents:
+        newest = self._versions.newest()
+        return _Contents(**newest.notes) if newest else _Contents(self._part, {}, {})
+
+    def _publish(self, rows: DataFrame, kept: _Contents, is_patch: bool = False) -> DataFrame:
+        """Write the rows on top of what is kept, and return them as read back."""
+        written = []
+
+        def write(new: Version) -> None:
+            stamped = rows.withColumn("_patch", F.lit(new.number)) if is_patch else rows
+            if kept.part:
+                parted = self._writer(stamped.withColumn("part", kept.part_name()))
+                parted.save(new.path, partitionBy="part")
+                folders = (self.folder / new.name).names_descending("part=*")
+                written.extend(name.removeprefix("part=") for name in folders)
+            else:
+                self._writer(stamped).save(new.path)
+                written.append(_WHOLE)
+            on_top = {name: [*kept.files.get(name, []), new.name] for name in written}
+            new.notes.update(kept._replace(files=kept.files | on_top)._asdict())
+
+        version = self._versions.publish(write)
+        return _table_rows(self._load_files({name: [version.name] for name in written}))
+
+    def _fold_some(self) -> None:
+        """Fold just enough of the most patched parts to keep up with the patches."""
+        files = self._contents().files
+        due = [name for name in files if len(files[name]) > self.max_patches]
+        count = ceil(len(files) / self.max_patches)
+        if parts := nlargest(count, due, key=lambda name: len(files[name])):
+            self.replace_parts(self.read_parts(parts).hint("rebalance"), parts)
+
+    def _read(
+        self, contents: _Contents, parts: Iterable[str], keys: DataFrame | None = None
+    ) -> DataFrame:
+        files = {name: contents.files.get(name, []) for name in parts}
+        rows = self._load_files(files)
+        if keys is not None:
+            rows = matching(rows, keys, self.key)
+        if patches := {name: versions[1:] for name, versions in files.items() if versions[1:]}:
+            by_key = self._load_files(patches).groupBy(*self.key)
+            rows = lookup(rows, by_key.agg(F.max("_patch").alias("_last")), self.key)
+            rows = rows.where("_last IS NULL OR _last = _patch").drop("_last")
+        return _table_rows(rows)
+
+    def _load_files(self, files: Mapping[str, Sequence[str]]) -> DataFrame:
         """Their rows with the number of the ``_patch``, which is null in a full copy."""
-        schema = f"{self.schema}, _patch int, _cleared boolean"
-        return self._load([version.path for version in versions], schema)
+        paths = [
+            (self.folder / (version if name == _WHOLE else f"{version}/part={name}")).path
+            for name, versions in files.items()
+            for version in versions
+        ]
+        return self._load(paths, f"{self.schema}, _patch int, _cleared boolean")
+
+
+class _Contents(NamedTuple):
+    """What a versioned table consists of: per part, the versions with its rows, oldest first."""
+
+    part: str | None
+    files: dict[str, list[str]]
+    notes: dict[str, Any]
+
+    def part_name(self) -> Column:
+        name = F.expr(self.part).cast("string") if self.part else F.lit(_WHOLE)
+        return F.coalesce(name, F.lit(NULL_PART))
 
 
 def _table_rows(stored: DataFrame) -> DataFrame:
@@ -153,13 +228,19 @@ def _table_rows(stored: DataFrame) -> DataFrame:
 
 
 class DatedTable(_Table):
-    """A history partitioned by date. Writes touch only the dates that they concern."""
+    """A history partitioned by date, and ``then_by`` more columns. Writes touch only their dates."""
 
     def __init__(
-        self, folder: Folder, schema: str, date_column: str, file_format: str = "parquet"
+        self,
+        folder: Folder,
+        schema: str,
+        date_column: str,
+        file_format: str = "parquet",
+        then_by: Sequence[str] = (),
     ) -> None:
         super().__init__(folder, schema, file_format)
         self.date_column = date_column
+        self._partition_columns = [date_column, *then_by]
 
     def has(self, day: date) -> bool:
         """Whether that date has been written."""
@@ -180,8 +261,8 @@ class DatedTable(_Table):
         return self.read(self.dates_in(rows) if self.folder.exists() else ())
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
-        """Replace every date that has rows here. Any of ``dates`` that has none is emptied."""
-        files_before = {day: self._files(day) for day in dates if self.has(day)}
+        """Replace every date that has rows here. Any of ``dates`` without is stored as empty."""
+        files_before = {day: self._files(day) for day in dates}
         writer = self._partitioned(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(self.folder.path, mode="overwrite")
         for day, files in files_before.items():
@@ -200,8 +281,8 @@ class DatedTable(_Table):
 
     def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a quiet date into few files and splits a busy one over many tasks.
-        balanced = _conformed(rows, self.schema).hint("rebalance", self.date_column)
-        return self._writer(balanced).partitionBy(self.date_column)
+        balanced = _conformed(rows, self.schema).hint("rebalance", *self._partition_columns)
+        return self._writer(balanced).partitionBy(*self._partition_columns)
 
     def _partition(self, day: date) -> Folder:
         return self.folder / f"{self.date_column}={day}"

@@ -13,6 +13,11 @@ from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.tables import DatedTable, VersionedTable
 
+# Tables that are kept current by key are cut into this many buckets of stores, so that a load
+# reads and folds only the buckets of its own stores. Raise it until a bucket is a few gigabytes.
+STORE_BUCKETS_SETTING = "spark.shelfprice.storeBuckets"
+STORE_BUCKETS = 4
+
 _NEWEST_CHANGES = {
     LOCATIONS: """
         mandt string, matnr string, werks string, lgort string, labst decimal(13,3),
@@ -46,12 +51,20 @@ _MODEL_RECOMMENDATIONS = f"""
     {_STOCKED_ITEM}, hours_to_close bigint, expiry_risk double, raw_discount double,
     discount_pct double, recommended_price decimal(15,2), confidence decimal(3,2),
     manager_required boolean, recommended boolean, recommendation_date date"""
+_EXPLAINED_PRICES = f"""
+    {_MODEL_RECOMMENDATIONS}, sales_velocity_7d double, base_value double,
+    contributions array<double>, reason_fr string, reason_nl string"""
+_MODEL_LISTS = """
+    store_id string, list_position int, source string, item_id string, name_fr string,
+    name_nl string, current_price decimal(15,2), stock decimal(23,3), hours_to_close bigint,
+    sales_velocity_7d double, discount_pct decimal(5,4), recommended_price decimal(15,2),
+    confidence decimal(3,2), manager_required boolean, reason_fr string, reason_nl string"""
 _LABEL_CHANGES = f"""
     recommendation_date date, {_STOCKED_ITEM}, hours_to_close bigint, discount_pct decimal(5,4),
     recommended_price decimal(15,2), previous_price decimal(15,2), label_change string"""
 _HELD_MARKDOWNS = """
     item_id string, store_id string, uom string, current_price decimal(15,2),
-    discount_pct decimal(5,4), recommended_price decimal(15,2), unit_cost decimal(15,2),
+    discount_pct decimal(5,4), recommended_price decimal(15,2), unit_cost decimal(13,4),
     floor_price decimal(15,2), max_discount_pct decimal(5,4)"""
 _PRICING_POLICY = """
     shelf_life string, stock_pressure string, marked_down_before boolean,
@@ -84,7 +97,7 @@ _FEEDBACK = f"""
 _CONDITIONS = """
     decision_id bigint, item_id string, store_id string, condition_record string,
     condition_type string, condition_table string, discount_pct decimal(5,4), valid_from date,
-    valid_to date"""
+    valid_to date, state string"""
 _OUTBOX = """
     decision_id bigint,
     request struct<
@@ -98,6 +111,9 @@ _OUTBOX = """
 _RETRIES = """
     decision_id bigint, item_id string, store_id string, reply_count bigint, outcome string,
     error_message string"""
+_HELD_APPROVALS = f"""
+    {_DECISION}, discount_pct decimal(5,4), refusal string, current_price decimal(15,2),
+    floor_price decimal(15,2)"""
 _WRITE_BACK_FAILURES = f"{_DECISION}, discount_pct decimal(5,4), error_message string"
 
 _FEATURE_SNAPSHOTS = """
@@ -107,6 +123,7 @@ _FEATURE_SNAPSHOTS = """
 _UPDATE_SCORES = """
     update_id bigint, item_id string, sent_ts timestamp, expiry_risk double, discount_pct double,
     recommended boolean, sent_date date"""
+_LINES = f"{schemas.TILL_LINES.schema}, sale_date date, bucket string"
 _DAILY_SALES = """
     item_id string, store_id string, sale_date date, day_units decimal(23,3),
     last_sold_ts timestamp"""
@@ -121,15 +138,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder.given_or_new(spark, output_dir)
+        self._buckets = int(spark.conf.get(STORE_BUCKETS_SETTING, str(STORE_BUCKETS)))
 
         # Loaded feeds are laid out like an input folder, so that every job can run from them.
         self.bronze = Inputs(spark, (self.folder / "bronze").path)
 
         silver = self.folder / "silver"
-        self.stock_on_hand = VersionedTable(silver / "stock_on_hand", _STOCK_ON_HAND, ITEM_STORE)
-        self.earliest_expiry = VersionedTable(silver / "expiry", _EARLIEST_EXPIRY, ITEM_STORE)
-        self.price_book = VersionedTable(silver / "price_book", _PRICE_BOOK, ITEM_STORE)
-        self.ledger = VersionedTable(silver / "ledger", _LEDGER, ITEM_STORE)
+        self.stock_on_hand = self._by_store(silver / "stock_on_hand", _STOCK_ON_HAND)
+        self.earliest_expiry = self._by_store(silver / "expiry", _EARLIEST_EXPIRY)
+        self.price_book = self._by_store(silver / "price_book", _PRICE_BOOK)
+        self.ledger = self._by_store(silver / "ledger", _LEDGER)
         self.ledger_history = DatedTable(
             silver / "ledger_history", f"snapshot_date date, {_LEDGER}", "snapshot_date"
         )
@@ -142,7 +160,7 @@ class Warehouse:
 
         uploads = self.folder / "uploads"
         self.manual_uploads = VersionedTable(
-            uploads / "in_force", _MANUAL_UPLOADS, ["store_id", "upload_date"]
+            uploads / "in_force", _MANUAL_UPLOADS, ["store_id", "upload_date"], "upload_date"
         )
         self.refused_files = VersionedTable(uploads / "refused_files", _REFUSED_FILES, ["file_id"])
         self.refused_lines = VersionedTable(uploads / "rejects", _REFUSED_LINES, ["upload_id"])
@@ -155,9 +173,10 @@ class Warehouse:
 
         erp = self.folder / "erp"
         self.conditions = VersionedTable(
-            erp / "conditions", _CONDITIONS, [*ITEM_STORE, "valid_from"]
+            erp / "conditions", _CONDITIONS, [*ITEM_STORE, "valid_from"], "valid_from"
         )
         self.outbox = DatedTable(erp / "outbox", _OUTBOX, "decision_date", file_format="json")
+        self.held_approvals = VersionedTable(erp / "held", _HELD_APPROVALS)
         self.retries = VersionedTable(erp / "retries", _RETRIES)
         self.write_back_failures = VersionedTable(erp / "failures", _WRITE_BACK_FAILURES)
         self.overdue_requests = VersionedTable(erp / "overdue", _DECISION)
@@ -174,15 +193,15 @@ class Warehouse:
         self.update_scores = DatedTable(features / "update_scores", _UPDATE_SCORES, "sent_date")
 
         sales = self.folder / "sales"
-        self.counted_lines = DatedTable(
-            sales / "lines", f"{schemas.TILL_LINES.schema}, sale_date date", "sale_date"
-        )
-        self.daily_sales = VersionedTable(sales / "daily", _DAILY_SALES, ITEM_STORE)
-        self.sales_rates = VersionedTable(sales / "rates", _SALES_RATES, ITEM_STORE)
+        self.counted_lines = DatedTable(sales / "lines", _LINES, "sale_date", then_by=["bucket"])
+        self.daily_sales = self._by_store(sales / "daily", _DAILY_SALES)
+        self.sales_rates = self._by_store(sales / "rates", _SALES_RATES)
 
     def feed_snapshot(self, table: schemas.InputTable) -> VersionedTable:
-        """The bronze copy of a feed from which the last daily refresh was made."""
-        return VersionedTable(self.bronze.folder / "snapshots" / table.name, table.schema)
+        """The bronze copy of a feed from which the last daily refresh was made, by arrival date."""
+        arrival = "date_from_unix_date(int(floor(unix_seconds(ingest_ts) / 86400)))"
+        folder = self.bronze.folder / "snapshots" / table.name
+        return VersionedTable(folder, table.schema, part=arrival)
 
     def newest_changes(self, feed: ChangeFeed, job: str | None = None) -> VersionedTable:
         """The newest change of every storage location or bin, deletes included.
@@ -190,22 +209,37 @@ class Warehouse:
         A streaming ``job`` has a copy of its own, so that several can follow one feed at a time.
         """
         folder = self.stream_folder(job) if job else self.folder / "silver"
-        return VersionedTable(folder / feed.name, _NEWEST_CHANGES[feed], ERP_ITEM_STORE)
+        return self._by_store(folder / feed.name, _NEWEST_CHANGES[feed], ERP_ITEM_STORE)
 
     def recommendations(self, day: date) -> VersionedTable:
         """One date's part of the gold table. Replacing it leaves all other dates alone."""
         folder = self.folder / "gold" / "recommendations" / day.isoformat()
-        return VersionedTable(folder, _RECOMMENDATIONS, ITEM_STORE)
+        return self._by_store(folder, _RECOMMENDATIONS)
 
     def model_recommendations(self, day: date) -> VersionedTable:
         """One date's part of the gold table that the models price."""
         folder = self.folder / "gold" / "model_recommendations" / day.isoformat()
         return VersionedTable(folder, _MODEL_RECOMMENDATIONS)
 
+    def explained_prices(self, day: date) -> VersionedTable:
+        """One date's prices and reasons from the models that learn from measured features."""
+        folder = self.folder / "gold" / "explained_prices" / day.isoformat()
+        return VersionedTable(folder, _EXPLAINED_PRICES)
+
+    def held_model_markdowns(self, day: date) -> VersionedTable:
+        """Those of the ``explained_prices`` that wait for a manager, being below the margin floor."""
+        folder = self.folder / "gold" / "held_model_markdowns" / day.isoformat()
+        return VersionedTable(folder, _HELD_MARKDOWNS)
+
+    def model_lists(self, day: date) -> VersionedTable:
+        """One date's store lists with the models' prices and reasons."""
+        return VersionedTable(self.folder / "gold" / "model_lists" / day.isoformat(), _MODEL_LISTS)
+
     def stream_folder(self, job: str) -> Folder:
         """Where a streaming job remembers how far it has come."""
         return self.folder / "streams" / job
 
-    def replay_folder(self, job: str) -> Folder:
-        """Where history lands when it is replayed through a streaming job."""
-        return self.folder / "replays" / job
+    def _by_store(
+        self, folder: Folder, schema: str, key: tuple[str, str] = ITEM_STORE
+    ) -> VersionedTable:
+        return VersionedTable(folder, schema, key, f"pmod(xxhash64({key[1]}), {self._buckets})")

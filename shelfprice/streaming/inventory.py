@@ -94,10 +94,10 @@ class LiveMarkdowns:
         warehouse = self.warehouse
         today = business_day(self.as_of)
         book = warehouse.price_book.replace(prices.price_book(self.conditions, today))
-        if warehouse.ledger.exists() or self.recommendations.exists():
-            locations, bins = (table.read() for table in self._stored.values())
-            rows = ledger.priced_ledger(locations, bins, book, self.as_of)
-            self.recommendations.replace(pricing.recommend(warehouse.ledger.replace(rows)))
+        locations, bins = (table.read() for table in self._stored.values())
+        rows = ledger.priced_ledger(locations, bins, book, self.as_of)
+        rows = warehouse.ledger.replace(rows, current_state=True)
+        self.recommendations.replace(pricing.recommend(rows), current_state=True)
 
     def _merge(self, batch: DataFrame) -> None:
         merges = [

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfprice.operators import sales
 from shelfprice.operators.joins import matching
 from shelfprice.operators.keys import ITEM_STORE
+from shelfprice.session import checkpointed
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming.running import move_clock, start_merging
 
@@ -19,16 +20,18 @@ from shelfprice.streaming.running import move_clock, start_merging
 def count_till_lines(warehouse: Warehouse, till_lines: DataFrame, today: date) -> None:
     """Take in a load of till lines, however late or however often sent.
 
-    A resent line has the date of the original, so only the dates in the load are searched for
-    copies. Their totals are then counted anew instead of being added to, so that repeating a
-    load that stopped halfway can't count a line twice.
+    A resent line has the date, item and store of the original, so only the load's dates and
+    buckets of stores are searched for copies. Their totals are then counted anew instead of being
+    added to, so that repeating a load that stopped halfway can't count a line twice.
     """
-    lines, counted = sales.countable_lines(till_lines), warehouse.counted_lines
-    dates = counted.dates_in(lines)
-    resent = matching(counted.read(dates), lines, ["line_id"])
-    counted.append(lines.distinct().join(resent, "line_id", "left_anti"))
-
-    recounted = matching(counted.read(dates), lines, ITEM_STORE)
+    lines = sales.countable_lines(till_lines).withColumn("bucket", warehouse.daily_sales.part())
+    dates, buckets = lines.agg(F.collect_set("sale_date"), F.collect_set("bucket")).first()
+    nearby = warehouse.counted_lines.read(dates).where(F.col("bucket").isin(buckets))
+    stored = checkpointed(matching(nearby, lines, ITEM_STORE))
+    new = lines.distinct().join(stored, "line_id", "left_anti")
+    warehouse.counted_lines.append(new)
+
+    recounted = stored.unionByName(new)
     is_recounted = F.coalesce(F.col("sale_date").isin(dates), F.lit(False))
     other_days = warehouse.daily_sales.read(lines).where(~is_recounted)
     daily = warehouse.daily_sales.upsert(sales.recent_totals(other_days, recounted, today))

@@ -46,6 +46,7 @@ def write_awkward_tables(folder, seed):
     write_input(folder, schemas.TILL_LINES, *rows.some(rows.till_line, 1500))
     write_input(folder, schemas.STORE_WEATHER, *rows.some(rows.reading, 400))
     write_input(folder, schemas.GOODS_RECEIPTS, *rows.some(rows.receipt, 300))
+    write_input(folder, schemas.UNIT_COSTS, *rows.some(rows.cost, 400))
     return str(folder)
 
 
@@ -207,3 +208,7 @@ class _Rows:
 
     def receipt(self, _):
         return {**self.place(), "receipt_date": self.mostly(day(self.between(-12, 2)), [None])}
+
+    def cost(self, _):
+        amount = self.pick([None, 0, -1, 0.0095, 1, 1.3809, 2.3265, 999999999.9999])
+        return {**self.place(), "unit_cost": amount, "valid_from": day(self.between(-9, 2))}

@@ -94,7 +94,7 @@ _DEFAULTS = {
     schemas.TILL_LINES: {**_ITEM_STORE, "sold_ts": at("10:00"), "units": 1},
     schemas.STORE_WEATHER: {"store_id": "S1", "reading_date": TODAY, "reported_ts": at("12:00")},
     schemas.GOODS_RECEIPTS: _ITEM_STORE,
-    schemas.UNIT_COSTS: _ITEM_STORE,
+    schemas.UNIT_COSTS: {**_ITEM_STORE, "valid_from": day(-30)},
 }
 _COUNTERS = ("update_id", "line_no", "file_id", "decision_id", "reply_id", "line_id")
 

@@ -60,13 +60,25 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(tables_root):
+    return str(tables_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(tables_root):
+    return str(tables_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_root):
+    return str(tables_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -21,6 +21,12 @@ def test_jobs_run_for_now_unless_told_otherwise():
     assert chosen.dates == DateRange(day(1), day(2))
 
 
+def test_model_settings_can_be_given():
+    arguments = ["train_discount", "in", "--boosting", "partitions=500,learning_rate=0.2"]
+    settings = cli.build_parser(now=at("06:00")).parse_args(arguments).boosting
+    assert (settings.partitions, settings.learning_rate, settings.trees) == (500, 0.2, 50)
+
+
 def test_every_job_is_listed_with_its_purpose():
     text = cli.build_parser(now=at("06:00")).format_help()
     assert all(name in text for name in cli.JOBS)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from shelfprice.operators import decisions, erp
 from shelfprice.plans import erp as erp_jobs
+from shelfprice.sources import schemas
 from shelfprice.sources.schemas import DECISION_EVENTS, ERP_REPLIES
 from tests.builders import TODAY, at, day, write_input
 from tests.support import by_key, column, records
@@ -67,6 +68,9 @@ def test_reading_replies(make):
         {"reply_body": body("1") + " <html>"},
         {"reply_body": None},
         {"reply_body": body("1", locked), "http_status": None},
+        {"reply_body": '{"TABLES": null, ' + body(5)[1:]},
+        {"reply_body": body(10**39 + 1)},
+        {"reply_body": "{'TABLES': null}"},
     )
     parsed = erp.parse_replies(replies)
     assert by_key(parsed, "reply_id", "outcome", "condition_record", "error_message") == {
@@ -77,6 +81,9 @@ def test_reading_replies(make):
         5: ("bad_body", None, None),
         6: ("bad_body", None, None),
         7: ("http_error", None, None),
+        8: ("ok", "0000000005", None),
+        9: ("ok", str(10**39 + 1), None),
+        10: ("bad_body", None, None),
     }
 
 
@@ -143,3 +150,41 @@ def test_a_failed_call_can_be_retried_and_its_confirmation_replaces_the_record(
     (record,) = records(warehouse.conditions.read().where("item_id = 'milk'"))
     assert (record["condition_record"], record["discount_pct"]) == ("0000000077", Decimal("0.4"))
     assert (record["valid_from"], record["valid_to"]) == (TODAY, day(1))
+
+
+def test_only_a_confirmed_record_looks_confirmed(spark, warehouse, tmp_path):
+    write_input(tmp_path, DECISION_EVENTS, *({"item_id": item} for item in "abc"))
+    replies = [{"reply_body": body(77)}, {"decision_id": 2, "http_status": 503}]
+    write_input(tmp_path, ERP_REPLIES, *replies)
+    for job in (erp_jobs.condition_records, erp_jobs.approval_write_back) * 2:
+        job(spark, tmp_path, output_dir=warehouse.folder.path)
+    stored = by_key(warehouse.conditions.read(), "item_id", "state", "condition_record")
+    assert (stored["a"], stored["b"]) == (("confirmed", "0000000077"), ("failed", None))
+    assert stored["c"][0] == "provisional"
+
+
+def test_a_retry_is_sent_once_and_a_held_approval_never(spark, warehouse, tmp_path):
+    def dispatch(*events):
+        write_input(tmp_path, DECISION_EVENTS, *events)
+        result = erp_jobs.dispatch_approvals(spark, tmp_path, output_dir=warehouse.folder.path)
+        return by_key(result, "decision_id", "status", "attempt", "cond_value")
+
+    for table in (schemas.PRICE_CONDITIONS, schemas.STOCK_CHANGES, schemas.EXPIRY_CHANGES):
+        write_input(tmp_path, table, {})
+    announced = {"unit_cost": 9, "valid_from": day(1)}
+    write_input(tmp_path, schemas.UNIT_COSTS, {"unit_cost": 1.3333}, announced)
+    write_input(tmp_path, ERP_REPLIES, {"http_status": 503}, {"decision_id": 2})
+    assert dispatch({}) == {1: ("bapi_error", 1, "30.00")}
+
+    deep, overridden = {"discount_pct": 0.4}, {"discount_pct": 0.4, "manager_override": True}
+    assert dispatch({}, deep, {"item_id": "ham"}, overridden, {}) == {
+        1: ("bapi_error", 1, "30.00"),
+        2: ("below_floor", None, None),
+        3: ("not_recommended", None, None),
+        4: ("awaiting_reply", 2, "40.00"),
+        5: ("already_applied", None, None),
+    }
+    assert column(warehouse.outbox.read(), "decision_id") == [1, 4]
+    held = by_key(warehouse.held_approvals.read(), "decision_id", "refusal", "floor_price")
+    assert held == {2: ("below_floor", Decimal("1.40")), 3: ("not_recommended", None)}
+    assert warehouse.conditions.read().count() == 0

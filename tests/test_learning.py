@@ -16,12 +16,11 @@ from shelfprice.sources.folders import Folder
 from shelfprice.sources.schemas import (
     DECISION_EVENTS,
     EXPIRY_CHANGES,
-    INVENTORY_FEATURES,
     PRICE_CONDITIONS,
     STOCK_CHANGES,
     TILL_LINES,
 )
-from tests.builders import TODAY, at, day, write_input
+from tests.builders import TODAY, at, compact, day, write_input
 from tests.support import assert_matches_sql, by_key, column, records, sql_result
 
 ONE_TREE = Boosting(trees=1)
@@ -102,13 +101,18 @@ def test_the_policy_finds_the_discount_that_pays_in_each_state(spark, tmp_path):
             lines.append({**place, "sold_ts": ts + timedelta(hours=2), "units": units})
     write_input(tmp_path, DECISION_EVENTS, *events)
     write_input(tmp_path, TILL_LINES, *lines)
-    items = [{"item_id": "fish"}, {"item_id": "jam", "shelf_life_hours": 99}]
-    write_input(tmp_path, INVENTORY_FEATURES, *items)
+    stocked = [
+        {"matnr": item, "werks": str(store), "vfdat": compact(days), "ingest_ts": at("01:00", -5)}
+        for store in range(120)
+        for item, days in {"fish": -3, "jam": 90}.items()
+    ]
+    for table in (PRICE_CONDITIONS, STOCK_CHANGES, EXPIRY_CHANGES):
+        write_input(tmp_path, table, *stocked)
 
     policy = learning.learn_pricing_policy(spark, tmp_path)
     assert sum(column(policy, "step_count")) == len(events)
     chosen = by_key(policy.where("chosen"), "shelf_life", "discount_pct")
-    assert chosen == {"hours": Decimal("0.4"), "days": 0}
+    assert chosen == {"today": Decimal("0.4"), "longer": 0}
 
 
 def test_the_policy_weighs_tomorrow_and_distrusts_luck(make):
@@ -133,21 +137,38 @@ def test_the_policy_weighs_tomorrow_and_distrusts_luck(make):
     assert reinforcement.learn_policy(steps.limit(0)).count() == 0
 
 
+def test_a_step_has_the_state_of_its_own_morning(spark, tmp_path):
+    known = {"vfdat": compact(-2), "cdc_ts": at("01:00", -5), "ingest_ts": at("01:00", -5)}
+    corrected_today = {"vfdat": compact(30)}
+    for table in (PRICE_CONDITIONS, STOCK_CHANGES, EXPIRY_CHANGES):
+        write_input(tmp_path, table, known, corrected_today)
+    write_input(tmp_path, DECISION_EVENTS, *({"ts": at("08:00", days)} for days in (-4, -3, -2)))
+    write_input(tmp_path, TILL_LINES, {"units": 70, "sold_ts": at("10:00", -3)})
+    policy = learning.learn_pricing_policy(spark, tmp_path)
+    assert by_key(policy, "shelf_life", "stock_pressure", "marked_down_before") == {
+        "two days": ("high", False),
+        "tomorrow": ("high", True),
+        "today": ("low", True),
+    }
+
+
 def test_markdowns_follow_the_stored_policy_where_it_has_a_choice(spark, make, warehouse, tmp_path):
-    stocked = ["milk", "ham", "uncatalogued"]
+    days_left = {"fresh": 0, "marked": 0, "later": 3}
+    stocked = [{"werks": store, "vfdat": compact(days)} for store, days in days_left.items()]
     for table in (PRICE_CONDITIONS, STOCK_CHANGES, EXPIRY_CHANGES):
-        write_input(tmp_path, table, *({"matnr": item} for item in stocked))
-    write_input(tmp_path, INVENTORY_FEATURES, {}, {"item_id": "ham"})
-    write_input(tmp_path, DECISION_EVENTS, {}, {"item_id": "ham", "ts": at("08:00", -1)})
+        write_input(tmp_path, table, *stocked)
+    write_input(tmp_path, TILL_LINES)
+    yesterdays = {"store_id": "marked", "ts": at("08:00", -1)}
+    write_input(tmp_path, DECISION_EVENTS, {"store_id": "fresh"}, yesterdays)
     choices = [(False, 0.1, 7, True), (False, 0.4, 2, False), (True, 0, 5, True)]
-    policy = [("hours", "medium", *choice, 0.0, 0.0, chosen) for *choice, chosen in choices]
-    policy.append(("unknown", "unknown", False, 0.5, 1, 0.0, 0.0, True))
+    policy = [("today", "high", *choice, 0.0, 0.0, chosen) for *choice, chosen in choices]
+    policy.append(("longer", "high", False, 0.5, 1, 0.0, 0.0, True))
     warehouse.pricing_policy.replace(make.frame(warehouse.pricing_policy.schema, policy))
 
     priced = learning.learned_markdowns(spark, tmp_path, output_dir=warehouse.folder.path)
-    shown = ("discount_pct", "recommended_price", "recommended", "step_count")
-    assert by_key(priced, "item_id", *shown) == {
-        "milk": (*decimals("0.1", "1.80"), True, 7),
-        "ham": (*decimals("0", "2.00"), False, 5),
-        "uncatalogued": (*decimals("0.3", "1.40"), True, 0),
+    shown = ("shelf_life", "discount_pct", "recommended_price", "recommended", "step_count")
+    assert by_key(priced, "store_id", *shown) == {
+        "fresh": ("today", *decimals("0.1", "1.80"), True, 7),
+        "marked": ("today", *decimals("0", "2.00"), False, 5),
+        "later": ("longer", *decimals("0.05", "1.90"), True, 0),
     }

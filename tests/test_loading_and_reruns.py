@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfprice.clock import DateRange
+from shelfprice.errors import ChangedInputError
 from shelfprice.plans import decisions, erp, features, ingest, landing, ledger, markdowns, signals
 from shelfprice.plans.ledger_sql import MORNING_LEDGERS
 from shelfprice.plans.markdowns_sql import CURRENT_MARKDOWNS, MORNING_MARKDOWNS, REFRESH_COUNTS
@@ -62,8 +63,9 @@ def test_a_night_replaces_only_itself(warehouse, tmp_path):
 )
 def test_bronze_holds_every_row_once_also_after_a_rerun(spark, awkward_dir, tmp_path, job, table):
     source = Inputs(spark, awkward_dir).read(table)
+    source.repartition(3).write.parquet(str(tmp_path / f"{table.name}.parquet"))
     for _ in range(2):
-        bronze = job(spark, awkward_dir, output_dir=tmp_path)
+        bronze = job(spark, tmp_path, output_dir=tmp_path / "out", files_per_batch=1)
         assert_same_frames(bronze.drop("ingest_ts"), source.drop("ingest_ts"))
     stamps = set(column(bronze, "ingest_ts"))
     assert len(stamps) == 3 and not stamps & {None, *column(source, "ingest_ts")}
@@ -74,13 +76,43 @@ def test_a_feed_that_is_a_folder_is_streamed_in_place_as_it_grows(spark, warehou
         for offset in offsets:
             night = tmp_path / "price_conditions.parquet" / f"batch_date={day(offset)}"
             write_input(night, PRICE_CONDITIONS, {}, {})
-        totals = ingest.ingest_new_price_batches(spark, tmp_path, output_dir=warehouse.folder.path)
+        totals = ingest.ingest_new_price_batches(
+            spark, tmp_path, output_dir=warehouse.folder.path, files_per_batch=1
+        )
         return by_key(totals, "batch_date", "row_count")
 
     assert run(-2, -1, 0) == {str(day(offset)): 2 for offset in (-2, -1, 0)}
     assert run(-9) == {str(day(offset)): 2 for offset in (-9, -2, -1, 0)}
     assert len(set(column(warehouse.bronze.read(PRICE_CONDITIONS), "ingest_ts"))) == 4
-    assert not warehouse.replay_folder("ingest_price_conditions").exists()
+    assert files_in(warehouse) == files_in(warehouse.bronze)
+
+
+def test_a_single_file_that_was_written_again_is_not_ignored(spark, warehouse, tmp_path):
+    def run():
+        return ingest.ingest_stock_changes(spark, tmp_path, output_dir=warehouse.folder.path).count()
+
+    write_input(tmp_path, STOCK_CHANGES, {})
+    assert run() == run() == 1
+    write_input(tmp_path, STOCK_CHANGES, {}, {})
+    with pytest.raises(ChangedInputError):
+        run()
+
+
+def test_a_refresh_writes_only_the_arrival_dates_that_changed(spark, warehouse, tmp_path):
+    def run(levels_by_day):
+        changes = ({"ingest_ts": at("01:00", n), "labst": level} for n, level in levels_by_day)
+        write_input(tmp_path, STOCK_CHANGES, *changes)
+        before = files_in(warehouse.bronze)
+        counts = markdowns.daily_refresh(spark, tmp_path, output_dir=warehouse.folder.path)
+        assert by_key(counts, "table_name", "row_count")["bronze_stock"] == len(levels_by_day)
+        written = {file.parent.name for file in files_in(warehouse.bronze) - before}
+        return written, column(warehouse.ledger.read(), "stock")
+
+    for table in (PRICE_CONDITIONS, EXPIRY_CHANGES):
+        write_input(tmp_path, table, {})
+    run([(-2, 1), (-1, 2)])
+    assert run([(-2, 1), (-1, 2), (0, 4)]) == ({f"part={TODAY}"}, [7])
+    assert run([(-1, 20), (0, 4)]) == ({f"part={day(-1)}"}, [24])
 
 
 def test_the_delta_load_takes_each_file_once_however_late(spark, warehouse, tmp_path):
@@ -125,6 +157,7 @@ def test_a_delivery_with_a_null_key_is_refused_whole(spark, warehouse, tmp_path,
         (erp.condition_records, "conditions", "status = 'zmkd_queued'"),
         (erp.condition_outbox, "outbox", "true"),
         (erp.approval_write_back, "conditions", "status = 'zmkd_queued'"),
+        (erp.dispatch_approvals, "outbox", "attempt > 0"),
         (features.upsert_features, "items", "true"),
     ],
 )

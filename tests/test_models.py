@@ -168,16 +168,17 @@ def test_an_empty_table_fails_training_and_gives_no_markdowns(
     assert listed.dtypes == models.score_markdowns(spark, awkward_dir, model_dir=model_dir).dtypes
 
 
-def test_only_a_complete_folder_is_used_without_fitting(spark, awkward_dir):
-    starts = models.load_or_fit_models(spark, awkward_dir, boosting=ONE_TREE)
-    fitted = by_key(starts.select("start_state", "fitted").distinct(), "start_state", "fitted")
-    assert fitted == {"empty": True, "complete": False, "partial": True}
-    first, restarted = (
-        starts.where(starts["start_state"] == state).drop("start_state", "fitted")
-        for state in ("empty", "complete")
-    )
-    assert_same_frames(restarted, first)
-    assert starts.dropna().count() == 3 * feature_matrix(spark, awkward_dir).count()
+def test_only_a_complete_folder_is_used_without_fitting(spark, awkward_dir, tmp_path):
+    def start(fitted):
+        scored = models.load_or_fit_models(spark, awkward_dir, model_dir=tmp_path, boosting=ONE_TREE)
+        item_count = feature_matrix(spark, awkward_dir).count()
+        assert column(scored.dropna(), "fitted") == [fitted] * item_count
+        return scored.drop("fitted")
+
+    assert_same_frames(start(fitted=True), start(fitted=False))
+    store = ModelStore(Folder(spark, tmp_path))
+    store.save_classifier(store.load_classifier())
+    start(fitted=True)
 
 
 def test_a_new_classifier_is_never_paired_with_an_old_regressor(spark, small_dir, tmp_path):

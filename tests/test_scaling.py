@@ -19,7 +19,6 @@ from shelfprice.session import SHARED_FOLDER_SETTING, checkpointed, shared_folde
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import ERP_REPLIES, STOCK_CHANGES
 from shelfprice.sources.warehouse import Warehouse
-from shelfprice.streaming.replay import History
 from tests.builders import AS_OF, day, write_input
 from tests.support import assert_same_frames, by_key, column
 
@@ -89,12 +88,10 @@ def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark, small_dir):
     assert spread(large) is large
 
 
-def test_loads_cover_the_history_in_order_and_prune_its_scan(spark, awkward_dir, plan_of):
-    changes = Inputs(spark, awkward_dir).read(STOCK_CHANGES)
-    loads = History(changes, "cdc_ts").loads(3)
-    times = [column(load, "cdc_ts") for load in loads]
-    assert all(times) and sum(times, []) == column(changes, "cdc_ts")
-    assert re.search(r"PushedFilters: .*GreaterThan\(cdc_ts", plan_of(loads[1], "formatted"))
+def test_a_backfill_shuffles_nothing_after_fanning_out_to_dates(spark, small_dir, plan_of):
+    plan = plan_of(FromFeeds(Inputs(spark, small_dir)).morning_recommendations(DEFAULT_WEEK))
+    exchanges = re.findall("Exchange .*", plan)
+    assert len(exchanges) == 5 and not any("snapshot_date" in line for line in exchanges)
 
 
 def test_the_approvals_of_a_hot_item_are_split_over_tasks(spark, settings, plan_of):

@@ -45,6 +45,7 @@ DEFINITIONS = {
     markdowns.backfill_markdowns: markdowns_sql.MORNING_MARKDOWNS,
     markdowns.policy_markdowns: markdowns_sql.STEEP_POLICY_MARKDOWNS,
     markdowns.markdown_ladder: markdowns_sql.MARKDOWN_LADDER,
+    markdowns.margin_floor_check: markdowns_sql.MARGIN_FLOOR,
     markdowns.intraday_markdown: markdowns_sql.SAME_DAY_MARKDOWNS,
     markdowns.review_bands: markdowns_sql.REVIEW_BANDS,
     uploads.upload_rejects: uploads_sql.REFUSED_LINES,
@@ -67,6 +68,7 @@ DEFINITIONS = {
     erp.parse_erp_replies: erp_sql.PARSED_REPLIES,
     erp.reconcile_responses: erp_sql.RECONCILED_REQUESTS,
     erp.approval_write_back: erp_sql.SETTLED_APPROVALS,
+    erp.dispatch_approvals: erp_sql.DISPATCHED_APPROVALS,
     features.upsert_features: features_sql.MERGED_FEATURES,
     features.feature_matrix: features_sql.FEATURE_MATRIX,
     features.label_profile: features_sql.LABEL_PROFILE,
@@ -88,6 +90,7 @@ DEFINITIONS = {
     reports.markdown_exposure: reports_sql.MARKDOWN_EXPOSURE,
     reports.markdown_uptake: reports_sql.MARKDOWN_UPTAKE,
     reports.upload_gaps: reports_sql.UPLOAD_GAPS,
+    reports.markdown_price_variance: reports_sql.PRICE_VARIANCE,
     streams.stream_stock_on_hand: streams_sql.STOCK_ON_HAND,
     streams.stream_earliest_expiry: streams_sql.EARLIEST_EXPIRY,
     streams.stream_markdowns: markdowns_sql.CURRENT_MARKDOWNS,

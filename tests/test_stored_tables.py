@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from shelfprice.errors import MissingTableError
+from shelfprice.clock import DateRange
+from shelfprice.errors import MissingTableError, WrongTableError
 from shelfprice.plans import decisions, erp, features, markdowns, reports, signals, stores, uploads
-from tests.builders import at
-from tests.support import assert_matches_sql
+from shelfprice.sources import schemas
+from tests.builders import TODAY, at, write_input
+from tests.support import assert_matches_sql, assert_same_frames, column
 from tests.test_sql_definitions import DEFINITIONS
 
 ON_EVERY_CHANGE = [stores.urgency_ranking, reports.upload_gaps, features.feature_drift]
@@ -59,3 +61,58 @@ def test_a_table_that_was_never_stored_is_an_error(spark, awkward_dir, tmp_path,
 def test_yesterdays_tables_are_not_taken_for_todays(spark, awkward_dir, tables_dirs, job):
     with pytest.raises(MissingTableError):
         job(spark, awkward_dir, tables_dir=tables_dirs[job], as_of=at("06:00", 1))
+
+
+@pytest.mark.parametrize(
+    "job, other",
+    [
+        (reports.markdown_exposure, stores.urgency_ranking),
+        (markdowns.policy_markdowns, stores.urgency_ranking),
+        (stores.urgency_ranking, reports.markdown_exposure),
+    ],
+)
+def test_the_other_kind_of_ledger_is_refused(spark, awkward_dir, tables_dirs, job, other):
+    with pytest.raises(WrongTableError):
+        job(spark, awkward_dir, tables_dir=tables_dirs[other])
+
+
+def test_lists_can_be_served_from_the_current_state(spark, awkward_dir, tables_dirs):
+    options = {"current_state": True, "store_id": "S-3"}
+    current = tables_dirs[reports.markdown_exposure]
+    served = stores.store_lists(spark, awkward_dir, tables_dir=current, **options)
+    advised = markdowns.current_markdowns(spark, awkward_dir).where("store_id = 'S3'")
+    shown = ["store_id", "item_id", "stock", "recommended_price"]
+    assert served.count() > 0
+    assert_same_frames(served.select(shown), advised.select(shown))
+
+
+def test_a_history_needs_every_date_even_an_empty_one(spark, warehouse, tmp_path):
+    for table in (schemas.PRICE_CONDITIONS, schemas.STOCK_CHANGES, schemas.EXPIRY_CHANGES):
+        write_input(tmp_path, table, {})
+    write_input(tmp_path, schemas.DECISION_EVENTS, {})
+    stored = warehouse.folder.path
+    markdowns.backfill_markdowns(spark, tmp_path, output_dir=stored, dates=DateRange(TODAY, TODAY))
+    with pytest.raises(MissingTableError):
+        decisions.validate_approvals(spark, tmp_path, tables_dir=stored)
+    markdowns.backfill_markdowns(spark, tmp_path, output_dir=stored)
+    checked = decisions.validate_approvals(spark, tmp_path, tables_dir=stored)
+    assert column(checked, "status") == ["accepted"]
+
+
+@pytest.mark.parametrize(
+    "job, table, time, name",
+    [
+        (uploads.replace_store_day, schemas.UPLOAD_ROWS, "upload_ts", "manual_uploads"),
+        (erp.condition_records, schemas.DECISION_EVENTS, "ts", "conditions"),
+    ],
+)
+def test_a_load_of_one_day_opens_no_other_days_files(
+    spark, warehouse, tmp_path, job, table, time, name
+):
+    write_input(tmp_path, table, {time: at("08:00", -1)})
+    job(spark, tmp_path, output_dir=warehouse.folder.path)
+    for file in Path(warehouse.folder.path).rglob("*.parquet"):
+        file.write_text("spoiled for the test, so that reading it would fail")
+    write_input(tmp_path, table, {})
+    job(spark, tmp_path, output_dir=warehouse.folder.path)
+    assert column(getattr(warehouse, name).read_parts([TODAY]), "item_id") == ["milk"]

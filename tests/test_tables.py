@@ -65,6 +65,22 @@ def test_upserts_replace_whole_keys_with_or_without_folding(make, folder, max_pa
     assert bool(superseded) == (max_patches == 2)
 
 
+def test_parts_are_read_and_folded_on_their_own(make, folder):
+    def copies():
+        return len({Path(file).parent for file in table.read().inputFiles()})
+
+    table = VersionedTable(folder, KEYED, ["name"], "left(name, 1)", max_patches=3)
+    table.replace(make.frame(KEYED, [("a1", 0), ("a2", 0), ("b1", 0), (None, 0)]), kind="mine")
+    for value, folders in ((1, 5), (2, 7), (3, 6), (4, 4)):
+        table.upsert(make.frame(KEYED, [("a1", value), ("b1", -value)]))
+        assert column(table.read(), "value") == [-value, 0, 0, value]
+        assert copies() == folders
+    one_key = table.read(make.frame(KEYED, [("a1", None)]))
+    assert column(one_key, "value") == [4]
+    assert {Path(file).parent.name for file in one_key.inputFiles()} == {"part=a"}
+    assert table.notes() == {"kind": "mine"}
+
+
 def test_a_patch_holds_only_what_changed(spark, make, folder):
     table = VersionedTable(folder, KEYED, ["name"])
     table.replace(make.frame(KEYED, [(str(n), n) for n in range(100)]))
