@@ -1,8 +1,8 @@
 """Language identification by averaged subword embeddings and a linear softmax (Joulin, 2017).
 
 Subwords are the runs of one to four characters within a word and its two boundaries, hashed into
-buckets. Embeddings start at zero, so a script that training never saw leaves the model unsure,
-and a calibration on held-back passages turns that into a probability and a rejection.
+buckets. Passages held back from training calibrate the probabilities, which depend on the length
+of the text, and set the probability below which a prediction is rejected.
 """
 
 from __future__ import annotations
@@ -55,6 +55,7 @@ class LanguageModel:
     """Logits are scaled by ``sharpness * n / (n + half_length)`` for a text of n subwords."""
 
     languages: Sequence[str]
+    alphabet: frozenset[int]
     embeddings: np.ndarray
     weights: np.ndarray
     sharpness: float = 1.0
@@ -77,10 +78,11 @@ class LanguageModel:
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows with the likeliest language ``lang_pred``, its probability ``score`` and ``rejected``.
 
-    A prediction is rejected if its score is below the model's threshold. A text that is null or has
-    no letter is ``UNDETERMINED`` with the score 0, as is every text under a model that learned no
-    language. Of equally likely languages the first in the alphabet is taken. Repeated rows stay, an
-    input column with one of these names is replaced, and nothing is shuffled.
+    The score falls with the share of letters that training never saw, and a prediction is rejected
+    if it is below the model's threshold. A text that is null or has no letter is ``UNDETERMINED``
+    with the score 0, as is every text under a model that learned no language. Of equally likely
+    languages the first by name is taken. Repeated rows stay, an input column with one of these
+    names is replaced, and nothing is shuffled.
     """
     result = "lang_pred string, score double, rejected boolean"
     return with_fields(docs, per_text(partial(_identify, model), result, 1 << 18))
@@ -97,6 +99,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     random = np.random.default_rng(training.seed)
     model = LanguageModel(
         languages,
+        frozenset(map(_letter, {character for row in rows for character in row.passage})) - {0},
         np.zeros((1 << _BUCKET_BITS, training.dimensions), np.float32),
         random.standard_normal((training.dimensions, len(languages)), np.float32),
     )
@@ -190,7 +193,15 @@ def _identify(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
         probabilities = model.probabilities(np.array(list(map(model.logits, subwords))), counts)
         known = counts > 0
         names[known] = np.array(model.languages, object)[probabilities.argmax(axis=1)[known]]
-        scores[known] = probabilities.max(axis=1)[known]
+        scores[known] = (probabilities.max(axis=1) * _familiar_shares(model, texts))[known]
     return structs(
         lang_pred=pa.array(names, pa.string()), score=scores, rejected=scores < model.threshold
     )
+
+
+def _familiar_shares(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """For each text, the share of its letters that occurred in training."""
+    points, bounds = code_points(texts.to_pylist())
+    kinds = translated(points, lambda sign: bool(_letter(sign)) + (_letter(sign) in model.alphabet))
+    letters, familiar = (np.add.reduceat(kinds > kind, bounds[:-1]) for kind in (0, 1))
+    return familiar / np.maximum(letters, 1)

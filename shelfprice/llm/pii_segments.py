@@ -23,7 +23,7 @@ MAX_CHARS = 96
 
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _MARKS = {"@": "@", "at": "A", "dot": "D"}
-_FEATURES = 12
+_FEATURES = 13
 
 
 def regions(text: str) -> Iterator[tuple[int, int]]:
@@ -71,14 +71,15 @@ def _segments(
     tokens: list[str], shapes: list[str], gaps: list[str], first: int, trigger: int, limit: int
 ) -> Iterator[list[int]]:
     """Start, end and features of the segments from ``first`` that include the token ``trigger``."""
-    shape, digits, numbers, octets, loose_words = "", "", 0, True, 0
+    shape, digits, groups, octets, loose_words = "", "", [], True, 0
     for last in range(first, limit):
         if last > first and gaps[last] == "\n":
             return
         shape += gaps[last] * (last > first) + shapes[last]
         loose_words += shapes[last] == "a" and bool(gaps[last] and gaps[last + 1])
         if shapes[last] == "9":
-            digits, numbers = digits + tokens[last], numbers + 1
+            digits += tokens[last]
+            groups.append(len(tokens[last]))
             octets &= is_octet(tokens[last])
         if last < trigger:
             continue
@@ -89,7 +90,8 @@ def _segments(
             f"shape {shape}",
             f"digits {len(digits)} {letters}",
             f"check digit {14 <= len(digits) <= 19 and passes_luhn(digits)}",
-            f"numbers {numbers} {octets} {letters}",
+            f"numbers {len(groups)} {octets} {letters}",
+            f"grouping {groups} {letters}",
             f"address {min(ats, 2)} {min(dots, 1)} {letters}",
             f"loose words {min(loose_words, 4)} {'A' in shape or 'D' in shape}",
             f"brackets {shape.count('(') - shape.count(')')} {shape.count('[') - shape.count(']')}",

@@ -57,7 +57,7 @@ def lcp_array(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     preceding = symbols[order - 1]
     compared = np.flatnonzero(preceding != np.roll(preceding, 1))
     starts = order[compared]
-    reach = np.zeros(len(symbols), np.int64)
+    reach = np.arange(len(symbols))
     reach[starts] = starts + common_prefix(symbols, starts, symbols, order[compared - 1])
     return np.maximum.accumulate(reach)[order] - order
 

@@ -46,7 +46,7 @@ _LONGEST_TERM = 40
 # A word, and a stem, count fully for a text in which they make up these shares of the words.
 _SALIENT_SHARES = (0.002, 0.005)
 _FOUND = """
-    score double, evidence array<double>,
+    score double, hit_weight double, n_words long,
     hits array<struct<
         start: long, end: long, word: string, term: string, edits: long, context: double
     >>
@@ -68,12 +68,14 @@ class Context:
 class ToxicityModel:
     """A lexicon, and the logistic ``weights`` that turn a text's hits into its score.
 
-    ``ordinary`` words lie close to a term but are words in their own right.
+    ``ordinary`` words lie close to a term but are words in their own right. ``background`` is the
+    weight of the hits per word that clean text has by chance, and that is no evidence.
     """
 
     terms: Sequence[Term]
     ordinary: frozenset[str] = frozenset()
     context: Context = Context()
+    background: float = 0.0002
     weights: Sequence[float] = (-4.0, 2.0, 1.0, 2.0)
 
 
@@ -85,7 +87,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     in the lexicon is taken. A null or empty text has no hits and the score of any such text.
     Repeated rows stay, and an input column named ``score`` or ``hits`` is replaced.
     """
-    return with_fields(docs, _found(model), leave_out=["evidence"])
+    return with_fields(docs, _found(model), leave_out=["hit_weight", "n_words"])
 
 
 def fit_toxicity_model(
@@ -112,13 +114,16 @@ def fit_toxicity_model(
     near_misses = bounded_sample(clean_hits.where("edits > 0").select("word").distinct(), 100_000)
     model = replace(model, ordinary=frozenset(row.word for row in near_misses.collect()))
 
-    rows = with_fields(sample, _found(model)).select("toxic", "evidence").collect()
-    toxic, evidence = map(np.array, zip(*sorted(rows)))
+    rows = with_fields(sample, _found(model)).select("toxic", "hit_weight", "n_words").collect()
+    toxic, weight, n_words = map(np.array, zip(*sorted(rows)))
+    # The terms were chosen for being rare in these very texts, so their rate here is too low.
+    background = model.background + weight[toxic == 0].sum() / max(n_words[toxic == 0].sum(), 1)
+    evidence = _evidence(weight, n_words, background)
     # Undo the balancing, so that a score is a probability among all labelled documents.
     share = labels.agg(F.avg("toxic")).first()[0]
     importance = len(toxic) * np.where(toxic, share / sizes[1], (1 - share) / sizes[0])
     weights = logistic_regression(evidence, toxic, importance, np.array(model.weights))
-    return replace(model, weights=tuple(weights.tolist()))
+    return replace(model, background=background, weights=tuple(weights.tolist()))
 
 
 def _without_copies(sample: DataFrame) -> tuple[DataFrame, Counter]:
@@ -154,7 +159,7 @@ def _learned_terms(sample: DataFrame, sizes: Counter, max_terms: int) -> list[Te
     # Of two nested entries that explain about as much, the more specific one is the safer.
     specificity = 1 + 0.03 * (F.length("text") + (~F.col("stem")).cast("int"))
     ranked = (
-        entries.where((enrichment >= 8) & (likelihood_ratio >= np.log(sizes.total()) + 1))
+        entries.where((enrichment >= 8) & (likelihood_ratio >= np.log(sizes.total()) + 5))
         .orderBy(F.desc(likelihood_ratio * specificity), "text", "stem")
         .select("text", F.least(F.log(100.0, enrichment), F.lit(1.0)), "stem")
     )
@@ -179,18 +184,24 @@ def _salience(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = spelling(batch["text"][part].to_pylist())
             totals: dict[tuple[str, bool], list[float]] = {}
             for toxic, (first, last) in zip(batch["toxic"][part].to_pylist(), pairwise(text.bounds)):
-                words = [word for word in text.words(first, last) if word.isalpha()]
-                entries = Counter((word, False) for word in words if len(word) <= _LONGEST_TERM)
-                for size in _STEM_LETTERS:
-                    entries.update((word[:size], True) for word in words if len(word) > size)
-                for entry, count in entries.items():
-                    salience = count / len(words) / _SALIENT_SHARES[entry[1]]
-                    totals.setdefault(entry, [0.0, 0.0])[toxic] += min(1.0, salience)
+                for entry, salience in _entries(text.words(first, last)):
+                    totals.setdefault(entry, [0.0, 0.0])[toxic] += salience
             if totals:
                 columns = [*zip(*totals), *zip(*totals.values())]
                 yield pa.record_batch(columns, ["text", "stem", "clean", "toxic"])
 
 
+def _entries(written: list[str]) -> Iterator[tuple[tuple[str, bool], float]]:
+    """A text's words and stems, each counting up to once, or twice if it has several contexts."""
+    contexts = dict.fromkeys(pairwise(["", *written]))
+    words = [word for before, word in contexts if word != before and word.isalpha()]
+    entries = Counter((word, False) for word in words if len(word) <= _LONGEST_TERM)
+    for size in _STEM_LETTERS:
+        entries.update((word[:size], True) for word in words if len(word) > size)
+    for (text, stem), count in entries.items():
+        yield (text, stem), min(count, 2) * min(1.0, count / len(words) / _SALIENT_SHARES[stem])
+
+
 def _found(model: ToxicityModel) -> Column:
     return per_text(partial(_find, model, Matcher(model.terms)), _FOUND)
 
@@ -206,11 +217,8 @@ def _find(model: ToxicityModel, matcher: Matcher, batch: pa.Array) -> pa.StructA
     owners = np.searchsorted(text.bounds, words, side="right") - 1
     context = np.fromiter(_context_factors(model.context, texts, text, words, owners), float)
     weight = np.array([model.terms[term].weight for term in terms]) * model.context.per_edit**edits
-    total = np.bincount(owners, weight * context, len(texts))
-    density = total / (np.diff(text.bounds) + 50)
-    evidence = np.c_[
-        np.ones(len(texts)), np.minimum(total, 1) ** 2, np.log1p(total), np.log1p(200 * density)
-    ]
+    total = np.bincount(owners, weight * context, len(texts)).astype(float)
+    n_words = np.diff(text.bounds)
     hits = structs(
         start=text.starts[words] - text.origins[owners],
         end=text.ends[words] - text.origins[owners],
@@ -220,12 +228,20 @@ def _find(model: ToxicityModel, matcher: Matcher, batch: pa.Array) -> pa.StructA
         context=context,
     )
     return structs(
-        score=sigmoid(evidence @ np.array(model.weights)),
-        evidence=pa.array(list(evidence), pa.list_(pa.float64())),
+        score=sigmoid(_evidence(total, n_words, model.background) @ np.array(model.weights)),
+        hit_weight=total,
+        n_words=n_words,
         hits=lists(owners, len(texts), hits),
     )
 
 
+def _evidence(weight: np.ndarray, n_words: np.ndarray, background: float) -> np.ndarray:
+    """Per text: a constant, and the presence, amount and density of the hits beyond chance."""
+    excess = np.maximum(weight - background * n_words, 0)
+    density = 200 * excess / (n_words + 50)
+    return np.c_[np.ones(len(excess)), np.minimum(excess, 1) ** 2, np.log1p(np.c_[excess, density])]
+
+
 def _context_factors(
     rules: Context, texts: list[str], text: Spelling, words: np.ndarray, owners: np.ndarray
 ) -> Iterator[float]:
