@@ -33,7 +33,10 @@ def minimise(
 
 
 def logistic_regression(
-    features: np.ndarray, labels: np.ndarray, importance: np.ndarray, prior: np.ndarray | None = None
+    features: np.ndarray,
+    labels: np.ndarray,
+    importance: np.ndarray,
+    prior: np.ndarray | None = None,
 ) -> np.ndarray:
     """The likeliest weights under a unit normal prior around ``prior``, by default zero."""
     centre = np.zeros(features.shape[1]) if prior is None else prior

@@ -41,7 +41,7 @@ __all__ = [
 
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
-    """Score every document's quality, learning from those labelled good and from unlabelled text."""
+    """Score every document's quality, learning from the trusted ones and from unlabelled text."""
     profiles = checkpointed(with_profile(read_texts(spark, data_dir)).drop("text"))
     trusted = read_training_labels(spark, data_dir).where(F.col("quality") == 1)
     positives = profiles.join(trusted, "doc_id", "left_semi")

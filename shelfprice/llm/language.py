@@ -76,7 +76,7 @@ class LanguageModel:
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows with the likeliest language ``lang_pred``, its probability ``score`` and ``rejected``.
+    """The rows with the likeliest ``lang_pred``, its probability as ``score``, and ``rejected``.
 
     The score falls with the share of letters that training never saw, and a prediction is rejected
     if it is below the model's threshold. A text that is null or has no letter is ``UNDETERMINED``
@@ -89,7 +89,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Fit on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``); nulls are ignored."""
+    """Fit on a bounded sample of the rows that have a ``doc_id``, a ``text`` and a ``lang``."""
     ids = bounded_sample(labelled.select("doc_id", "lang"), training.documents, balanced_by="lang")
     cut = F.explode(F.regexp_extract_all(whole_text(), F.lit(_PASSAGE), 0)).alias("passage")
     passages = texts_of(labelled, ids).select("lang", cut).where(F.col("passage").rlike(r"\p{L}"))
@@ -163,7 +163,7 @@ def _calibrated(
     precision: float,
     random: np.random.Generator,
 ) -> LanguageModel:
-    """Scale the logits by held-back log loss, on passages thinned to every length down to a word."""
+    """Scale the logits by held-back log loss, on passages thinned to any length down to a word."""
     sizes = np.exp(random.uniform(np.log(8), np.log(800), len(examples))).astype(int)
     thinned = [random.permutation(subwords)[:size] for (subwords, _), size in zip(examples, sizes)]
     labels = np.array([label for _, label in examples])

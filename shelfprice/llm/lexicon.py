@@ -158,7 +158,8 @@ class Matcher:
         if state not in self._numbers:
             self._numbers[state] = len(self._states)
             self._states.append(state)
-            ended = [(spent, term) for node, spent, owed in state if not owed for term in node.terms]
+            settled = [(node, spent) for node, spent, owed in state if not owed]
+            ended = [(spent, term) for node, spent in settled for term in node.terms]
             allowed = [(spent, term) for spent, term in ended if spent <= self._terms[term].edits]
             self._accepted.append(min(allowed, default=(0, -1)))
         return self._numbers[state]

@@ -63,7 +63,7 @@ def plan_mixture(
 def mix(
     docs: DataFrame, levels: Sequence[Column], mixture: Mixture, tokens: Column | None = None
 ) -> DataFrame:
-    """The rows, whole and with their own columns, once for each epoch that ``plan_mixture`` draws."""
+    """The rows, whole and with their own columns, once per epoch that ``plan_mixture`` draws."""
     name = unused_name(docs)
     key = F.struct("doc_id", "digest").alias(f"{name}key")
     drawn = _draws(docs, levels, mixture, tokens).groupBy(key).agg(F.count("*").alias(name))
@@ -117,12 +117,9 @@ def _shared_out(nodes: DataFrame) -> DataFrame:
     later_weight = F.sum(weight).over(siblings) - F.sum(weight).over(so_far)
     full = F.sum(capacity).over(so_far) + later_weight * capacity / weight <= pool
     free_weight = F.when(F.col("full"), 0.0).otherwise(weight)
-    tallied = nodes.withColumn("full", full).withColumns(
-        {
-            "left": pool - F.sum(F.when(F.col("full"), capacity).otherwise(0)).over(siblings),
-            "part": F.try_divide(F.sum(free_weight).over(so_far), F.sum(free_weight).over(siblings)),
-        }
-    )
+    left = pool - F.sum(F.when(F.col("full"), capacity).otherwise(0)).over(siblings)
+    part = F.try_divide(F.sum(free_weight).over(so_far), F.sum(free_weight).over(siblings))
+    tallied = nodes.withColumn("full", full).withColumns({"left": left, "part": part})
     # Rounding the running total, not each share, loses no token.
     handed_out = F.round(F.col("left") * F.col("part")).cast("long")
     share = handed_out - F.lag(handed_out, 1, 0).over(scarcest_first)

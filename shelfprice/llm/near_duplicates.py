@@ -44,7 +44,7 @@ class Similarity:
     With the default bands, a pair at exactly 75% is missed about three times in a million, and one
     at 80% five times in a billion. No pair below the threshold is ever linked.
 
-    A task compares at most two blocks, each of about ``block_rows`` rows or ``block_bytes`` of text.
+    A task compares at most two blocks, each of about ``block_rows`` or ``block_bytes`` of text.
     """
 
     shingle_words: int = 5

@@ -49,7 +49,7 @@ def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span of ``find_personal_data`` replaced by its kind, such as ``[EMAIL]``."""
+    """The text with each span of ``find_personal_data`` replaced by a tag such as ``[EMAIL]``."""
 
     def cover(so_far: Column, span: Column) -> Column:
         between = F.substr(text, so_far["reach"] + 1, span["start"] - so_far["reach"])
@@ -78,7 +78,8 @@ def fit_span_model(examples: DataFrame, sample_size: int = SAMPLE_SIZE) -> SemiC
 def weak_examples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Examples for ``fit_span_model`` from at most ``sample_documents`` documents."""
     sample = texts_of(docs, bounded_sample(docs.select("doc_id"), sample_documents))
-    result = "array<struct<text: string, spans: array<struct<kind: string, start: long, end: long>>>>"
+    spans = "array<struct<kind: string, start: long, end: long>>"
+    result = f"array<struct<text: string, spans: {spans}>>"
     listed = sample.select(per_text(_examples, result).alias("examples"))
     return checkpointed(listed.select(F.inline("examples")))
 

@@ -19,7 +19,7 @@ KINDS = tuple(PATTERNS)
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """Per kind the leftmost matches that don't overlap, less the invalid ones; by start and kind."""
+    """The valid ones of each kind's leftmost matches that don't overlap, by start and kind."""
     found = [
         (kind, *match.span())
         for kind, pattern in PATTERNS.items()

@@ -25,7 +25,7 @@ from shelfprice.llm.words import NON_BLANK, code_points, repeated_lines, split_w
 
 SAMPLE_SIZE = 20_000
 
-_CHARACTER_KINDS = ("lower", "upper", "digit", "space", "break", "stop", "emphasis", "pause", "other")
+_CHARACTER_KINDS = "lower upper digit space break stop emphasis pause other".split()
 _PUNCTUATION = {"\n": "break", ".": "stop", "!": "emphasis", "?": "emphasis"}
 _PAUSES = ",;:'\"()-’“”«»"
 _WORD_KINDS = ("short", "long", "same as the last", "same as a recent one")
@@ -69,13 +69,13 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on at most ``sample_size`` distinct profiles of either ``with_profile`` table.
 
-    Unless it is given, ``prior`` is estimated from all unlabelled rows. With fewer than two
-    distinct positives or no unlabelled text, the model scores every text with a word 0.5.
+    Unless it is given, ``prior`` is estimated from all unlabelled rows, counting copies once. With
+    fewer than two distinct positives or no unlabelled text, every text with a word scores 0.5.
     """
-    unlabelled = _with_words(unlabelled)
+    unlabelled = _distinct_profiles(unlabelled)
     good, mixed = (
         _matrix(bounded_sample(rows, sample_size).toArrow()["profile"].combine_chunks())
-        for rows in (_with_words(positives), unlabelled)
+        for rows in (_distinct_profiles(positives), unlabelled)
     )
     shares = len(_SHARE_OF)
     model = QualityModel(np.zeros(shares), np.ones(shares), np.zeros(1 + 2 * shares), 0.5)
@@ -110,7 +110,7 @@ def score_quality(profiled: DataFrame, model: QualityModel) -> DataFrame:
 def non_negative_risk(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float = 1e-3
 ) -> Callable[[np.ndarray], np.ndarray]:
-    """The gradient of ``prior * R_p(+) + max(0, R_u(-) - prior * R_p(-))`` under the sigmoid loss."""
+    """The gradient of ``prior * R_p(+) + max(0, R_u(-) - prior * R_p(-))``, by sigmoid loss."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         good, mixed = sigmoid(positives @ weights), sigmoid(unlabelled @ weights)
@@ -137,8 +137,8 @@ def _best_bin_prior(ranker: QualityModel, held_back: np.ndarray, unlabelled: Dat
     return float(np.clip(mixed_tail[best] / good_tail[best], 0.001, 0.999))
 
 
-def _with_words(profiled: DataFrame) -> DataFrame:
-    return profiled.select("profile").where(F.col("profile")[1] > 0)
+def _distinct_profiles(profiled: DataFrame) -> DataFrame:
+    return checkpointed(profiled.select("profile").where(F.col("profile")[1] > 0).distinct())
 
 
 def _excess(profiles: np.ndarray, typical: np.ndarray) -> np.ndarray:

@@ -49,7 +49,7 @@ class SemiCrf:
         return found[::-1]
 
     def expectations(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each candidate with each entity label, and the expected transitions."""
+        """Each candidate's probability with each entity label, and the expected transitions."""
         scores = self._scores(lattice)
         ending, entering = self._forward(scores, np.logaddexp)
         total = np.logaddexp.reduce(ending[-1])

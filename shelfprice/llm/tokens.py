@@ -129,15 +129,15 @@ def _attributed(encoder: _Encoder, rule: str, texts: pa.Array, listed: pa.Array)
     edges = np.stack([starts.fill_null(0).to_numpy(), ends.fill_null(0).to_numpy()]) * known
 
     totals, crossing = np.zeros((2, len(texts)), np.int64)
-    shares = np.zeros(len(owners))
+    own = np.zeros(len(owners))
     for row, (first, last) in enumerate(pairwise(owners.searchsorted(range(len(texts) + 1)))):
         token_starts, token_ends = encoder.spans(texts[row].as_py())
         if len(token_starts):
             before, crossed = _tokens_before(edges[:, first:last], token_starts, token_ends, rule)
             totals[row], crossing[row] = len(token_starts), crossed
-            shares[first:last] = np.maximum(before[1] - before[0], 0)
-    sections = structs(name=names, start=starts, end=ends, n_tokens=shares)
-    return structs(n_tokens=totals, n_crossing=crossing, sections=lists(owners, len(texts), sections))
+            own[first:last] = np.maximum(before[1] - before[0], 0)
+    sections = lists(owners, len(texts), structs(name=names, start=starts, end=ends, n_tokens=own))
+    return structs(n_tokens=totals, n_crossing=crossing, sections=sections)
 
 
 def _tokens_before(

@@ -183,8 +183,8 @@ def _salience(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             text = spelling(batch["text"][part].to_pylist())
             totals: dict[tuple[str, bool], list[float]] = {}
-            for toxic, (first, last) in zip(batch["toxic"][part].to_pylist(), pairwise(text.bounds)):
-                for entry, salience in _entries(text.words(first, last)):
+            for toxic, own in zip(batch["toxic"][part].to_pylist(), pairwise(text.bounds)):
+                for entry, salience in _entries(text.words(*own)):
                     totals.setdefault(entry, [0.0, 0.0])[toxic] += salience
             if totals:
                 columns = [*zip(*totals), *zip(*totals.values())]

@@ -24,9 +24,9 @@ def model(spark):
 
 
 def test_a_texts_subwords_depend_on_its_words_alone():
-    alone, beside, bare = (list(subword_buckets(texts)) for texts in (["Ab"], ["x", "aB", "y"], ["1"]))
-    assert len(alone[0]) == len(["a", "b", "<a", "ab", "b>", "<ab", "ab>", "<ab>"])
-    assert sorted(alone[0]) == sorted(beside[1]) and not len(bare[0])
+    (alone,), (_, beside, bare) = subword_buckets(["Ab"]), subword_buckets(["x", "aB", "1"])
+    assert len(alone) == len(["a", "b", "<a", "ab", "b>", "<ab", "ab>", "<ab>"])
+    assert sorted(alone) == sorted(beside) and not len(bare)
 
 
 def test_scores_are_calibrated_on_short_texts(spark, model):

@@ -58,7 +58,8 @@ def test_the_training_mixture_meets_its_domain_weights(spark, medium_dir):
     by_domain = jobs.source_mixture(spark, medium_dir).groupBy("domain").sum("tokens_used")
     tokens = by_key(by_domain, *by_domain.columns)
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
-    assert shares == pytest.approx({"web": 0.45, "news": 0.2, "reference": 0.2, "books": 0.15}, 1e-4)
+    expected = {"web": 0.45, "news": 0.2, "reference": 0.2, "books": 0.15}
+    assert shares == pytest.approx(expected, 1e-4)
 
 
 def test_odd_rows(odd_docs, no_docs):

@@ -23,7 +23,7 @@ def components(nodes, links):
 
 def brute_force(texts):
     split = (text.lower().split() for text in texts)
-    sets = [{tuple(listed[at : at + 5]) for at in range(max(len(listed) - 4, 1))} for listed in split]
+    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} for own in split]
     links = (
         (one, other)
         for one, other in combinations(range(len(texts)), 2)
@@ -65,7 +65,8 @@ def test_odd_sketches_estimate_high_similarities_more_precisely():
     def errors(shared):
         pairs = ([f"{n}-{at}" for at in range(404)] for n in range(100))
         texts = [" ".join(listed[:size]) for listed in pairs for size in (404, shared + 4)]
-        folded = sketches.odd_sketches(sketches.min_hashes(sketches.shingle_sets(pa.array(texts), 5)))
+        sets = sketches.shingle_sets(pa.array(texts), 5)
+        folded = sketches.odd_sketches(sketches.min_hashes(sets))
         differing = np.bitwise_count(folded[::2] ^ folded[1::2]).sum(axis=1)
         assert differing.max() <= sketches.most_differing_bits(0.75)
         return np.sqrt(np.mean((sketches.estimated_similarity(differing) - shared / 400) ** 2))

@@ -73,7 +73,7 @@ def test_the_dynamic_programme_equals_trying_every_labelling(seed):
     every = list(labellings(0, 0))
     assert model.decode(lattice) == max(every)[1]
     mass = [
-        [sum(np.exp(score) for score, found in every if (*span, label) in found) for label in (1, 2)]
+        [sum(np.exp(score) for score, found in every if (*span, kind) in found) for kind in (1, 2)]
         for span in spans
     ]
     total = sum(np.exp(score) for score, _ in every)
@@ -137,6 +137,6 @@ def test_odd_rows(spark, odd_docs, no_docs, model):
     assert [row["spans"] for row in records(find_personal_data(odd_docs, model))] == [[]] * 8
     for docs in (odd_docs, no_docs):
         untaught = fit_span_model(weak_examples(docs))
-        (spans,) = column(find_personal_data(documents(spark, ["a@b.c 5550134"]), untaught), "spans")
-        assert [span["kind"] for span in spans] == ["email"]
+        found = find_personal_data(documents(spark, ["a@b.c 5550134"]), untaught)
+        assert [span["kind"] for span in found.first()["spans"]] == ["email"]
     assert find_personal_data(no_docs, model).collect() == []

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfprice.llm import __main__ as command_line
 from shelfprice.llm import frames, jobs
 from shelfprice.llm.corpus import held_out
 from tests.builders import arrow_table
@@ -49,6 +50,14 @@ def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_the_command_line_saves_a_jobs_result(spark, tmp_path, monkeypatch):
+    write_corpus(tmp_path, [prose(1), "too short"])
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["repetition_report", str(tmp_path), str(tmp_path / "report")])
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert by_key(report, "doc_id", "kept") == {0: True, 1: False}
+
+
 def test_a_fifth_of_the_ids_is_held_out(spark):
     ids = spark.range(-5, 50).toDF("doc_id").select("doc_id", held_out())
     expected = {n: crc32(str(n).encode()) % 5 == 0 for n in range(-5, 50)}
@@ -62,14 +71,14 @@ def test_nothing_is_learned_from_held_out_labels(spark, small_dir, tmp_path, job
         "labels": {"quality": 1 - F.col("quality"), "toxic": 1 - F.col("toxic")},
     }
     for name, values in wrong.items():
-        changes = {key: F.when(held_out(), new).otherwise(F.col(key)) for key, new in values.items()}
-        rows = spark.read.parquet(f"{small_dir}/{name}.parquet").withColumns(changes)
+        mixed = {key: F.when(held_out(), new).otherwise(F.col(key)) for key, new in values.items()}
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet").withColumns(mixed)
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     assert_same_frames(job(spark, tmp_path), job(spark, small_dir))
 
 
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
-    rows = spark.range(5000).selectExpr("id", "CASE WHEN id < 9 THEN 0 ELSE 1 + int(id < 900) END c")
+    rows = spark.range(5000).selectExpr("id", "if(id < 9, 0, 1 + int(id < 900)) AS c")
     sample = frames.bounded_sample(rows, 300, balanced_by="c")
     sizes = by_key(sample.groupBy("c").count(), "c", "count")
     assert sum(sizes.values()) == 300 and sizes[0] == 9 and abs(sizes[1] - sizes[2]) < 60

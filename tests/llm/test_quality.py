@@ -31,8 +31,9 @@ def test_bad_texts_and_their_share_are_found_without_a_negative_label(corpus, mo
     assert column(score_quality(corpus, model).where("score >= 0.3"), "doc_id") == list(range(700))
 
 
-def test_the_model_does_not_depend_on_the_partitioning(corpus, model):
-    dealt = corpus.repartition(7)
+def test_the_model_does_not_depend_on_the_partitioning_or_on_copies(corpus, model):
+    copies = corpus.where("doc_id = 500").selectExpr("*", "explode(sequence(1, 500))").drop("col")
+    dealt = corpus.union(copies).repartition(7)
     again = fit_quality_model(dealt.where("doc_id < 300"), dealt, sample_size=500)
     assert again.weights.tolist() == model.weights.tolist()
 
@@ -54,7 +55,8 @@ def test_held_out_documents_are_judged_as_they_are_labelled(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     rows = records(jobs.quality_scores(spark, large_dir).where("held_out").join(labels, "doc_id"))
     for label in (0, 1):
-        assert np.mean([row["predicted"] == label for row in rows if row["quality"] == label]) > 0.95
+        right = [row["predicted"] == label for row in rows if row["quality"] == label]
+        assert np.mean(right) > 0.95
 
 
 def test_odd_rows(odd_docs, no_docs, model):

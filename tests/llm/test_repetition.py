@@ -45,12 +45,14 @@ def test_each_limit_is_passed_by_a_text_exactly_on_it(spark):
         text(2000, RepetitionRules().max_repeat): (False, True),
         text(2000, RepetitionRules().max_repeat + 1): (False, False),
     }
-    assert by_key(measure_repetition(documents(spark, cases)), "text", "base_failed", "kept") == cases
+    measured = measure_repetition(documents(spark, cases))
+    assert by_key(measured, "text", "base_failed", "kept") == cases
 
 
 def test_lines_and_symbols_are_counted_and_other_texts_do_not_matter(spark):
     shared = " ".join(words(1, 30))
-    measured = measure_repetition(documents(spark, ["a<b>\n \n \na<b>\na<b> \na<b>", shared, shared]))
+    texts = ["a<b>\n \n \na<b>\na<b> \na<b>", shared, shared]
+    measured = measure_repetition(documents(spark, texts))
     counts = by_key(measured, "doc_id", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert counts == {0: (8, 2, 0), 1: (0, 0, 0), 2: (0, 0, 0)}
 

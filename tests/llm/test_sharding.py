@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def test_copies_of_one_text_spread_and_each_shard_is_one_file(spark, tmp_path, c
     sizes = by_key(stored.groupBy(F.input_file_name().alias("file")).count(), "file", "count")
     assert len(sizes) == len(set(column(stored, "shard_id"))) and 9 * max(sizes.values()) <= 400
     assign_shards(docs, 400).explain()
-    assert not {"Python", "Arrow"} & set(capsys.readouterr().out.replace("Eval", " ").split())
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
 def test_odd_rows(odd_docs, no_docs):

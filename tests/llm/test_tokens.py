@@ -26,7 +26,8 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encoding(vocabulary):
-    return tiktoken.Encoding("", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    ranks = vocabulary.ranks
+    return tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def character_spans(encoding, text):

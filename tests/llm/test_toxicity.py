@@ -51,7 +51,8 @@ def test_the_automaton_equals_edit_distances(terms, changes):
 def model(spark, make):
     def text(number):
         insults = (INSULTS[(number + n) % 3].format("abcdefg"[number % 7]) for n in range(2))
-        return f"{prose(number, 40)} {' '.join(insults) if number < 60 else 'dance'} {prose(-number)}"
+        middle = " ".join(insults) if number < 60 else "dance"
+        return f"{prose(number, 40)} {middle} {prose(number)}"
 
     copies = [f"{text(0)} {n}" for n in range(40)]
     labels = make.frame(LABELS, [(n, int(n < 60 or n >= 400)) for n in range(440)])
