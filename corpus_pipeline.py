@@ -2,10 +2,13 @@
 
 Each stage takes what the one before it kept. Its result is stored as Parquet in the session's
 shared folder, so a lost executor never costs more than tasks of the current stage.
+
+    python corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import sys
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,7 @@ from shelfprice.llm.near_duplicates import drop_near_duplicates
 from shelfprice.llm.recipe import TRAINING_MIXTURE, domain_language_source
 from shelfprice.llm.repetition import drop_repetitive
 from shelfprice.llm.sharding import assign_shards, laid_out
-from shelfprice.session import shared_folder, spread
+from shelfprice.session import build_session, shared_folder, spread
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    run(build_session(), *sys.argv[1:])
