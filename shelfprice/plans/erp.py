@@ -138,10 +138,11 @@ def _settled(inputs: Inputs, approvals: DataFrame, since: date | None) -> DataFr
 def _store_answers(warehouse: Warehouse, settled: DataFrame, since: date | None) -> None:
     table, status = warehouse.conditions, F.col("status")
     confirmed = _in_state(settled.where(status == decisions.QUEUED), erp.CONFIRMED)
-    failed = settled.where(status == erp.CALL_FAILED).withColumn("valid_from", F.col("decision_date"))
-    issued = table.read(failed).join(failed, "decision_id", "left_semi")
-    void = issued.join(confirmed, table.key, "left_anti").withColumn("condition_record", F.lit(None))
-    table.upsert(confirmed.unionByName(_in_state(void, erp.FAILED), allowMissingColumns=True))
+    failed = settled.where(status == erp.CALL_FAILED)
+    stored = table.read(failed.withColumn("valid_from", F.col("decision_date")))
+    void = stored.join(failed, "decision_id", "left_semi").join(confirmed, table.key, "left_anti")
+    marked = _in_state(void.drop("condition_record"), erp.FAILED)
+    table.upsert(confirmed.unionByName(marked, allowMissingColumns=True))
     warehouse.write_back_failures.replace(failed, keep=utc_date("ts") < since if since else None)
 
 

@@ -86,7 +86,7 @@ def load_or_fit_models(
     tables_dir: str | None = None,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
-    """Score every item with the saved models, after fitting and saving both if either is missing."""
+    """Score every item with the saved models, fitting and saving both if either is missing."""
     matrix = checkpointed(feature_matrix(spark, data_dir, tables_dir=tables_dir))
     store = ModelStore.open(model_dir, matrix, boosting)
     fitted = F.lit(store.train_if_incomplete(matrix, boosting)).alias("fitted")

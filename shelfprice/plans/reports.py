@@ -113,7 +113,7 @@ def upload_gaps(
 
 
 def markdown_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For finance: per store and day, what the markdowns that the ERP confirmed cost at the tills."""
+    """For finance: per store and day, what the confirmed markdowns cost at the tills."""
     inputs = Inputs(spark, data_dir)
     approvals = decisions.screened_approvals(inputs.decisions())
     settled = erp.settle_approvals(approvals, inputs.read_for_parsing(ERP_REPLIES))

@@ -117,7 +117,8 @@ def stream_reply_watch(
     decided = stream_approvals(
         spark, data_dir, output_dir=warehouse.folder.path, files_per_batch=files_per_batch
     )
-    requests, progress = approvals.queued_requests(warehouse), warehouse.stream_folder("reply_watch")
+    requests = approvals.queued_requests(warehouse)
+    progress = warehouse.stream_folder("reply_watch")
     replies = inputs.stream(schemas.ERP_REPLIES, progress, files_per_batch)
     reply_watch.start_reply_watch(warehouse, requests, replies, None, disorder).awaitTermination()
     queued = decided.where(F.col("status") == QUEUED)

@@ -228,7 +228,7 @@ def _table_rows(stored: DataFrame) -> DataFrame:
 
 
 class DatedTable(_Table):
-    """A history partitioned by date, and ``then_by`` more columns. Writes touch only their dates."""
+    """A history partitioned by date and ``then_by`` others. Writes touch only their dates."""
 
     def __init__(
         self,

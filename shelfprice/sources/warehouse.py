@@ -227,7 +227,7 @@ class Warehouse:
         return VersionedTable(folder, _EXPLAINED_PRICES)
 
     def held_model_markdowns(self, day: date) -> VersionedTable:
-        """Those of the ``explained_prices`` that wait for a manager, being below the margin floor."""
+        """The ``explained_prices`` that are below the margin floor, and wait for a manager."""
         folder = self.folder / "gold" / "held_model_markdowns" / day.isoformat()
         return VersionedTable(folder, _HELD_MARKDOWNS)
 

@@ -38,7 +38,7 @@ def start_deciding(
 
 def queued_requests(warehouse: Warehouse) -> DataFrame:
     """The requests that ``start_deciding`` queues, as a stream."""
-    table, bound = warehouse.approvals, str(MAX_FILES_PER_BATCH)
+    table, options = warehouse.approvals, {"maxFilesPerTrigger": str(MAX_FILES_PER_BATCH)}
     table.folder.create()
-    outcomes = read_stream(warehouse.spark, table.schema, table.folder.path, maxFilesPerTrigger=bound)
+    outcomes = read_stream(warehouse.spark, table.schema, table.folder.path, **options)
     return outcomes.where(F.col("status") == decisions.QUEUED)

@@ -89,10 +89,10 @@ def test_a_feed_that_is_a_folder_is_streamed_in_place_as_it_grows(spark, warehou
 
 def test_a_single_file_that_was_written_again_is_not_ignored(spark, warehouse, tmp_path):
     def run():
-        return ingest.ingest_stock_changes(spark, tmp_path, output_dir=warehouse.folder.path).count()
+        return ingest.ingest_stock_changes(spark, tmp_path, output_dir=warehouse.folder.path)
 
     write_input(tmp_path, STOCK_CHANGES, {})
-    assert run() == run() == 1
+    assert run().count() == run().count() == 1
     write_input(tmp_path, STOCK_CHANGES, {}, {})
     with pytest.raises(ChangedInputError):
         run()

@@ -170,7 +170,9 @@ def test_an_empty_table_fails_training_and_gives_no_markdowns(
 
 def test_only_a_complete_folder_is_used_without_fitting(spark, awkward_dir, tmp_path):
     def start(fitted):
-        scored = models.load_or_fit_models(spark, awkward_dir, model_dir=tmp_path, boosting=ONE_TREE)
+        scored = models.load_or_fit_models(
+            spark, awkward_dir, model_dir=tmp_path, boosting=ONE_TREE
+        )
         item_count = feature_matrix(spark, awkward_dir).count()
         assert column(scored.dropna(), "fitted") == [fitted] * item_count
         return scored.drop("fitted")

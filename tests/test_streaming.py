@@ -71,7 +71,8 @@ def test_stock_follows_late_changes_deletes_and_changes_of_unit(warehouse, tmp_p
 def test_a_batch_of_one_store_needs_only_its_own_bucket(warehouse, tmp_path, run):
     land(tmp_path, STOCK_CHANGES, *({"werks": f"S{n}"} for n in range(30)))
     run(landing.follow_stock_on_hand)
-    (own,) = warehouse.stock_on_hand.parts_in(warehouse.stock_on_hand.read().where("store_id = 'S1'"))
+    table = warehouse.stock_on_hand
+    (own,) = table.parts_in(table.read().where("store_id = 'S1'"))
     others = [
         file
         for file in Path(warehouse.folder.path).rglob("*.parquet")
@@ -81,7 +82,7 @@ def test_a_batch_of_one_store_needs_only_its_own_bucket(warehouse, tmp_path, run
         file.write_text("spoiled for the test, so that reading it would fail")
     land(tmp_path, STOCK_CHANGES, {"labst": 3, "cdc_ts": at("02:00")})
     run(landing.follow_stock_on_hand)
-    stock = by_key(warehouse.stock_on_hand.read_parts([own]), "store_id", "stock")
+    stock = by_key(table.read_parts([own]), "store_id", "stock")
     assert others and stock["S1"] == 3
 
 
