@@ -72,6 +72,12 @@ def lists(owners: np.ndarray, count: int, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One list per row of a matrix."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the integers in each ``values[bounds[i]:bounds[i + 1]]``."""
     return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])

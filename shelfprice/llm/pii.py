@@ -156,7 +156,8 @@ def _other_forms(kind: str, value: str) -> tuple[list[str], list[str]]:
         styles = ((" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "."), (" @ ", "."))
         names = (name, name.split(".")[0] or name)
         forms = [own + at + host.replace(".", dot) for own in names for at, dot in styles]
-        return forms, [f"@{names[1]}", f"{names[1]} dot {host.split('.')[0]}", f"{names[1]} @ 9"]
+        phrases = ("@{0}", "{0} dot {0}", "{0} at {0} dot {0}", "{0} @ 9")
+        return forms, [phrase.format(names[1]) for phrase in phrases]
     if kind == "ip":
         parts = value.split(".")
         forms = ["[.]".join(parts), "(.)".join(parts), "[.]".join(value.rsplit(".", 1))]

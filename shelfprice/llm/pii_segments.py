@@ -21,9 +21,12 @@ TRIGGER = (
 MAX_TOKENS = 20
 MAX_CHARS = 96
 
+# Common top-level domains that are no ordinary English words.
+_DOMAINS = frozenset("com org net edu gov io eu uk de fr es nl".split())
+
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _MARKS = {"@": "@", "at": "A", "dot": "D"}
-_FEATURES = 13
+_FEATURES = 14
 
 
 def regions(text: str) -> Iterator[tuple[int, int]]:
@@ -93,6 +96,7 @@ def _segments(
             f"numbers {len(groups)} {octets} {letters}",
             f"grouping {groups} {letters}",
             f"address {min(ats, 2)} {min(dots, 1)} {letters}",
+            f"domain {min(ats, 1)} {tokens[last] in _DOMAINS}",
             f"loose words {min(loose_words, 4)} {'A' in shape or 'D' in shape}",
             f"brackets {shape.count('(') - shape.count(')')} {shape.count('[') - shape.count(']')}",
             f"opens {' ' if gaps[first] else shapes[first - 1]}{shape[:2]}",

@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.batches import evaluated_once, lists, per_text, sums
+from shelfprice.llm.batches import evaluated_once, per_text, rows_as_lists, sums
 from shelfprice.llm.fitting import logistic_regression, minimise, sigmoid
 from shelfprice.llm.frames import bounded_sample
 from shelfprice.llm.words import NON_BLANK, code_points, repeated_lines, split_words, translated
+from shelfprice.session import checkpointed
 
 SAMPLE_SIZE = 20_000
 
@@ -179,8 +180,7 @@ def _profiles(texts: pa.Array) -> pa.Array:
             repeated_lines(texts),
         ]
     )
-    values = pa.array(counts.ravel(), pa.int32())
-    return lists(np.arange(counts.size) // counts.shape[1], len(texts), values)
+    return rows_as_lists(counts.astype(np.int32))
 
 
 def _kind(character: str) -> str:

@@ -10,7 +10,7 @@ from shelfprice.session import checkpointed
 from tests.llm.texts import documents, prose
 from tests.support import by_key, column, records
 
-SPOILERS = [str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:4] + " ha" * 90]
+SPOILERS = [str.upper, lambda text: text.replace(" ", " | "), lambda text: "ha " * (len(text) // 3)]
 
 
 @pytest.fixture(scope="module")
