@@ -19,13 +19,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.batches import lists, per_text, structs, whole_text
+from shelfprice.llm.batches import per_text, rows_as_lists, structs, whole_text
 from shelfprice.llm.components import connected_components
 from shelfprice.llm.frames import broadcast_if_small, unused_name
 from shelfprice.llm.linking import link_groups
 from shelfprice.llm.sketches import (
     SAMPLES,
     band_keys,
+    fewest_equal_samples,
     min_hashes,
     most_differing_bits,
     odd_sketches,
@@ -95,14 +96,15 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     found = per_text(partial(_sketch, similarity), _SKETCHED).alias("found")
     sketched = checkpointed(texts.select("id", found).select("id", "found.*"))
 
-    classes = sketched.where(F.col("n_shingles") > 0).groupBy("fingerprint")
-    classes = checkpointed(classes.agg(F.min("id").alias("representative")))
-    keys = ["id", "fingerprint"]
-    representatives = sketched.join(classes.toDF("fingerprint", "id"), keys, "left_semi")
-    clusters = _candidate_clusters(representatives, sketched, similarity)
-    roots = _confirmed_groups(clusters, texts, sketched, similarity)
+    by_set = sketched.where(F.col("n_shingles") > 0).groupBy("fingerprint")
+    shared = (F.first(name).alias(name) for name in ("bands", "sketch"))
+    classes = checkpointed(by_set.agg(F.min("id").alias("id"), *shared))
+    sketches = classes.select("id", "sketch")
+    clusters = _candidate_clusters(_buckets(classes, texts, similarity), sketches, similarity)
+    roots = _confirmed_groups(clusters, texts, sketches, similarity)
 
-    members = sketched.join(classes, "fingerprint", "left").select(
+    representatives = classes.select("fingerprint", F.col("id").alias("representative"))
+    members = sketched.join(representatives, "fingerprint", "left").select(
         "id", "n_shingles", F.coalesce("representative", "id").alias("root")
     )
     documents = checkpointed(
@@ -128,28 +130,56 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _buckets(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``group`` and ``id`` of the buckets in which similar texts meet.
+
+    A passage that a large part of the corpus shares crowds unrelated texts into one band bucket.
+    But similar texts agree on most of their samples. So a text that has too few frequent samples
+    for that shares a rare one with each of its partners, and meets them in that sample's bucket
+    instead. Only texts that consist mostly of frequent shingles stay in the crowd.
+    """
+    is_large = F.col("size") > similarity.block_rows
+    banded = _shared_keys(classes, "bands")
+    crowded = banded.where(is_large)
+    if crowded.isEmpty():
+        return banded
+
+    own = per_text(partial(_samples, similarity), "array<long>").alias("samples")
+    crowd = texts.join(broadcast_if_small(crowded.select("id").distinct()), "id")
+    sampled = _shared_keys(checkpointed(crowd.select("id", own).distinct()), "samples")
+    frequent = sampled.where(is_large).groupBy("id").count()
+    staying = frequent.where(F.col("count") >= fewest_equal_samples(similarity.percent / 100))
+    small = banded.unionByName(sampled).where(~is_large)
+    return checkpointed(small.unionByName(crowded.join(staying, "id", "left_semi")))
+
+
+def _shared_keys(rows: DataFrame, keys: str) -> DataFrame:
+    """Each ``id`` with those of its keys, as ``group``, that several ids have: ``size`` of them."""
+    members = rows.select(F.explode(keys).alias("group"), "id")
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    return checkpointed(members.join(checkpointed(sizes.where(F.col("size") > 1)), "group"))
+
+
 def _candidate_clusters(
-    representatives: DataFrame, sketched: DataFrame, similarity: Similarity
+    buckets: DataFrame, sketches: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """``id`` and ``group`` of the texts that a band and the odd sketches tie to another text."""
-    buckets = representatives.select(
-        F.explode("bands").alias("group"), "id", F.lit(1).cast("long").alias("weight")
-    )
+    """``id`` and ``group`` of the texts that a bucket and the odd sketches tie to another text."""
+    members = buckets.select("group", "id", F.lit(1).cast("long").alias("weight"))
     matcher = partial(_by_sketches, most_differing_bits(similarity.percent / 100))
-    links = link_groups(buckets, sketched.select("id", "sketch"), matcher, similarity.block_rows)
+    links = link_groups(members, sketches, matcher, similarity.block_rows)
     ends = F.explode(F.array("id", "root")).alias("id")
     return connected_components(links).select(ends, F.col("root").alias("group")).distinct()
 
 
 def _confirmed_groups(
-    clusters: DataFrame, texts: DataFrame, sketched: DataFrame, similarity: Similarity
+    clusters: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """``id`` and ``root`` of the components that the full sets confirm within the clusters."""
-    candidates = checkpointed(texts.join(broadcast_if_small(clusters), "id"))
+    candidates = checkpointed(texts.join(broadcast_if_small(clusters), "id").distinct())
     least = F.lit(similarity.block_bytes // similarity.block_rows)
     weight = F.greatest(F.octet_length("text"), least).cast("long")
     members = candidates.select("group", "id", weight.alias("weight"))
-    payloads = candidates.select("id", "text").join(sketched.select("id", "sketch"), "id")
+    payloads = candidates.select("id", "text").join(sketches, "id")
     matcher = partial(_by_full_sets, similarity, most_differing_bits(similarity.percent / 100))
     return connected_components(link_groups(members, payloads, matcher, similarity.block_bytes))
 
@@ -157,16 +187,19 @@ def _confirmed_groups(
 def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
     sets = shingle_sets(texts, similarity.shingle_words)
     samples = min_hashes(sets)
-    keys = band_keys(samples, similarity.bands, similarity.band_size)
-    owners = np.arange(keys.size) // similarity.bands
     return structs(
         n_shingles=np.array([len(members) for members in sets], np.int64),
         fingerprint=pa.array([xxhash.xxh3_128_digest(members) for members in sets], pa.binary()),
-        bands=lists(owners, len(sets), pa.array(keys.ravel())),
+        bands=rows_as_lists(band_keys(samples, similarity.bands, similarity.band_size)),
         sketch=pa.array([row.tobytes() for row in odd_sketches(samples)], pa.binary()),
     )
 
 
+def _samples(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    samples = min_hashes(shingle_sets(texts, similarity.shingle_words))
+    return rows_as_lists(samples.astype(np.int64))
+
+
 def _by_sketches(most_bits: int, tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
     packed = b"".join(tile["sketch"].to_numpy(zero_copy_only=False))
     sketches = np.frombuffer(packed, np.uint64).reshape(len(tile), -1)

@@ -19,6 +19,9 @@ from shelfprice.llm.words import NON_BLANK, split_words
 SAMPLES = 256
 SKETCH_BITS = 1024
 
+# A pair is given up only if its estimate lies this many standard deviations below the threshold.
+_DEVIATIONS = 5
+
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values with their bits mixed, by the SplitMix64 finaliser."""
@@ -81,10 +84,16 @@ def estimated_similarity(differing_bits: np.ndarray) -> np.ndarray:
     return np.maximum(0, 1 + SKETCH_BITS / (4 * SAMPLES) * np.log(even_excess))
 
 
-def most_differing_bits(similarity: float, deviations: float = 5.0) -> int:
-    """The most bits that may differ before the estimate is ``deviations`` below ``similarity``."""
+def fewest_equal_samples(similarity: float) -> int:
+    """The fewest MinHash samples on which two texts that are this similar may agree."""
+    expected = SAMPLES * similarity
+    return math.floor(expected - _DEVIATIONS * math.sqrt(expected * (1 - similarity)))
+
+
+def most_differing_bits(similarity: float) -> int:
+    """The most bits in which the odd sketches of two texts that are this similar may differ."""
     sampling = similarity * (1 - similarity) / SAMPLES
     load = 8 * SAMPLES * (1 - similarity) / SKETCH_BITS
     collisions = SKETCH_BITS * (math.expm1(load) - load) / (4 * SAMPLES) ** 2
-    lowest = similarity - deviations * math.sqrt(sampling + collisions)
+    lowest = similarity - _DEVIATIONS * math.sqrt(sampling + collisions)
     return int((estimated_similarity(np.arange(1, SKETCH_BITS + 1)) >= lowest).sum())

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from shelfprice.llm import sketches
+from shelfprice.llm import near_duplicates, sketches
 from shelfprice.llm.components import connected_components
 from shelfprice.llm.linking import link_groups
 from shelfprice.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -50,6 +50,19 @@ def test_groups_far_larger_than_a_block_equal_brute_force(spark):
     assert by_key(groups, "doc_id", "component_id") == brute_force(texts)
 
 
+def test_a_shared_passage_crowds_no_bucket_and_hides_no_copy(spark, monkeypatch):
+    def link_small_groups(members, *arguments):
+        assert max(column(members.groupBy("group").count(), "count")) <= 16
+        return link_groups(members, *arguments)
+
+    texts = [" ".join(words("passage", 60) + words(n, 80)) for n in range(1500)]
+    texts += [f"{text} and more" for text in texts[:100]]
+    monkeypatch.setattr(near_duplicates, "link_groups", link_small_groups)
+    few_bands = Similarity(bands=6, band_size=2, block_rows=16)
+    copies = near_duplicate_groups(documents(spark, texts), few_bands).where("NOT kept")
+    assert by_key(copies, "doc_id", "component_id") == {1500 + n: n for n in range(100)}
+
+
 def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark):
     def numbered(name, shingles):
         return " ".join(f"{name}{n}" for n in range(shingles + 4))
@@ -98,6 +111,11 @@ def test_an_id_with_two_texts_is_linked_through_both(spark):
     assert by_key(near_duplicate_groups(docs), "doc_id", "component_id") == {1: 1, 2: 1, 3: 1}
 
 
+def test_a_row_that_is_repeated_many_times_is_compared_once(spark):
+    docs = documents(spark, [(1, prose(1) + " More.")] + [(2, prose(1))] * 5000)
+    assert by_key(near_duplicate_groups(docs), "doc_id", "component_id") == {1: 1, 2: 1}
+
+
 def test_odd_rows(odd_docs, no_docs):
     longer = odd_docs.where("doc_id = 4").replace(4, 8, "doc_id")
     longer = longer.withColumn("text", longer["text"].substr(1000, 1 << 30))
