@@ -41,6 +41,11 @@ def text_or(cell: Column, fallback: Column) -> Column:
     return F.when(cell != "", cell).otherwise(fallback)
 
 
+def letters_and_digits(typed: Column) -> Column:
+    """The text without anything but its ASCII letters and digits."""
+    return F.regexp_replace(typed, "[^A-Za-z0-9]", "")
+
+
 def clean_store_id(typed: Column) -> Column:
     """The ASCII letters and digits of a typed store id; the default store if none was typed."""
-    return F.regexp_replace(text_or(typed, F.lit(DEFAULT_STORE)), "[^A-Za-z0-9]", "")
+    return letters_and_digits(text_or(typed, F.lit(DEFAULT_STORE)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.clock import DateRange
 from shelfprice.functions import labels
-from shelfprice.functions.cells import clean_store_id
+from shelfprice.functions.cells import letters_and_digits
 from shelfprice.functions.dates import falls_within, seconds_between
 from shelfprice.operators import decisions
 from shelfprice.operators.joins import lookup
@@ -36,7 +36,9 @@ def with_names(markdowns: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def is_asked_store(store_id: str | None) -> Column:
     """Whether a row is of the store whose id was typed like this; without an id, every row is."""
-    return F.lit(True) if store_id is None else F.col("store_id") == clean_store_id(F.lit(store_id))
+    if store_id is None:
+        return F.lit(True)
+    return F.col("store_id") == letters_and_digits(F.lit(store_id))
 
 
 def store_lists(
