@@ -192,14 +192,14 @@ def _salience(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _entries(written: list[str]) -> Iterator[tuple[tuple[str, bool], float]]:
-    """A text's words and stems, each counting up to once, or twice if it has several contexts."""
+    """A text's words and stems, each counting up to once for each of its first three contexts."""
     contexts = dict.fromkeys(pairwise(["", *written]))
     words = [word for before, word in contexts if word != before and word.isalpha()]
     entries = Counter((word, False) for word in words if len(word) <= _LONGEST_TERM)
     for size in _STEM_LETTERS:
         entries.update((word[:size], True) for word in words if len(word) > size)
     for (text, stem), count in entries.items():
-        yield (text, stem), min(count, 2) * min(1.0, count / len(words) / _SALIENT_SHARES[stem])
+        yield (text, stem), min(count, 3) * min(1.0, count / len(words) / _SALIENT_SHARES[stem])
 
 
 def _found(model: ToxicityModel) -> Column:
