@@ -30,6 +30,7 @@ SAMPLE_DOCUMENTS = 20_000
 SAMPLE_SIZE = 1_200
 
 _LONGEST_EXAMPLE = 20 * MAX_CHARS
+_DECODED_AT_ONCE = 100 * MAX_CHARS
 _SPAN = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
 _EXAMPLES = pa.list_(pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct(_SPAN)))]))
 
@@ -102,10 +103,16 @@ def _find(model: SemiCrf, texts: pa.Array) -> pa.Array:
 
 
 def _decoded(model: SemiCrf, text: str) -> Iterator[Span]:
-    for offset, limit in regions(text):
-        lattice, starts, ends = candidates(text[offset:limit])
-        for first, after, label in model.decode(lattice):
-            yield KINDS[label - 1], offset + starts[first], offset + ends[after - 1]
+    """The model's entities. A long region is decoded in steps, each seeing its surroundings."""
+    margin, reach = 2 * MAX_CHARS, 0
+    for low, high in regions(text):
+        for step in range(low, high, _DECODED_AT_ONCE):
+            offset, limit = max(step - margin, low), step + _DECODED_AT_ONCE
+            lattice, starts, ends = candidates(text[offset : min(limit + margin, high)])
+            for first, after, label in model.decode(lattice):
+                if max(step, reach) <= offset + starts[first] < limit:
+                    reach = offset + ends[after - 1]
+                    yield KINDS[label - 1], offset + starts[first], reach
 
 
 def _labelled(text: str, spans: list) -> tuple[Lattice, list[Segment]] | None:

@@ -133,6 +133,14 @@ def test_the_end_of_a_long_text_is_read(spark, model):
     assert tuple(span.values()) == ("phone", len(text) - 12, len(text), False)
 
 
+def test_a_long_list_of_numbers_loses_none_between_decoding_steps(spark, model):
+    entries = [f"ab (415) 555-{number:04} cd " for number in range(1100)]
+    (spans,) = column(find_personal_data(documents(spark, ["".join(entries)]), model), "spans")
+    assert [(span["start"], span["end"]) for span in spans] == [
+        (21 * number + 3, 21 * number + 17) for number in range(1100)
+    ]
+
+
 def test_odd_rows(spark, odd_docs, no_docs, model):
     assert [row["spans"] for row in records(find_personal_data(odd_docs, model))] == [[]] * 8
     for docs in (odd_docs, no_docs):
