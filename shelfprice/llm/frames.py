@@ -39,6 +39,19 @@ def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def by_ids(rows: DataFrame, name: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose integer column ``name`` is in that of ``ids``; with ``left_anti``, the rest.
+
+    The ids are joined as bitmaps of 64 neighbours, so that far more of them fit a broadcast.
+    """
+    value, mask = F.col(name).cast("long"), unused_name(rows)
+    word, bit = F.shiftright(value, 6), value.bitwiseAND(63).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    masks = ids.groupBy(word.alias(f"{mask}word")).agg(F.bit_or(flag).alias(mask))
+    listed = (word == F.col(f"{mask}word")) & (F.getbit(mask, bit) == 1)
+    return rows.join(broadcast_if_small(masks), listed, how)
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number in [0, 1) that depends only on the keys, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

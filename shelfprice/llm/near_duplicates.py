@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm.batches import per_text, rows_as_lists, structs, whole_text
 from shelfprice.llm.components import connected_components
-from shelfprice.llm.frames import broadcast_if_small, unused_name
+from shelfprice.llm.frames import by_ids
 from shelfprice.llm.linking import link_groups
 from shelfprice.llm.sketches import (
     SAMPLES,
@@ -77,16 +77,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     The smallest id stays and, of rows that share it, the one whose text sorts first. Rows without
     an id can't be named in a link, and stay.
     """
-    groups = _grouped(docs, similarity)
-    affected = broadcast_if_small(groups.where(~F.col("kept") | (F.col("n_rows") > 1)))
-    row = unused_name(docs)
-    packed = docs.select("doc_id", F.struct("*").alias(row))
-    kept = packed.join(affected, "doc_id", "left_anti")
-    repeated = affected.where("kept")
-    if not repeated.isEmpty():
-        first = F.min_by(row, F.struct(F.col(row)["text"])).alias(row)
-        kept = kept.union(packed.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first))
-    return kept.select(f"{row}.*")
+    groups = checkpointed(_grouped(docs, similarity).where("NOT kept OR n_rows > 1"))
+    unique, repeated = by_ids(docs, "doc_id", groups, "left_anti"), groups.where("kept")
+    if repeated.isEmpty():
+        return unique
+    first = F.min_by(F.struct("*"), F.struct("text")).alias("first")
+    chosen = by_ids(docs, "doc_id", repeated).groupBy("doc_id").agg(first)
+    return unique.union(chosen.select("first.*"))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -145,7 +142,7 @@ def _buckets(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         return banded
 
     own = per_text(partial(_samples, similarity), "array<long>").alias("samples")
-    crowd = texts.join(broadcast_if_small(crowded.select("id").distinct()), "id")
+    crowd = by_ids(texts, "id", crowded)
     sampled = _shared_keys(checkpointed(crowd.select("id", own).distinct()), "samples")
     frequent = sampled.where(is_large).groupBy("id").count()
     staying = frequent.where(F.col("count") >= fewest_equal_samples(similarity.percent / 100))
@@ -175,11 +172,11 @@ def _confirmed_groups(
     clusters: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """``id`` and ``root`` of the components that the full sets confirm within the clusters."""
-    candidates = checkpointed(texts.join(broadcast_if_small(clusters), "id").distinct())
+    candidates = checkpointed(by_ids(texts, "id", clusters).distinct())
     least = F.lit(similarity.block_bytes // similarity.block_rows)
     weight = F.greatest(F.octet_length("text"), least).cast("long")
-    members = candidates.select("group", "id", weight.alias("weight"))
-    payloads = candidates.select("id", "text").join(sketches, "id")
+    members = candidates.select("id", weight.alias("weight")).join(clusters, "id")
+    payloads = candidates.join(sketches, "id")
     matcher = partial(_by_full_sets, similarity, most_differing_bits(similarity.percent / 100))
     return connected_components(link_groups(members, payloads, matcher, similarity.block_bytes))
 

@@ -77,6 +77,13 @@ def test_nothing_is_learned_from_held_out_labels(spark, small_dir, tmp_path, job
     assert_same_frames(job(spark, tmp_path), job(spark, small_dir))
 
 
+def test_rows_are_picked_by_ids_of_any_size_and_sign(make):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    rows, picked = (make.frame("id bigint", zip(values)) for values in ([None, *ids], ids[::2]))
+    assert column(frames.by_ids(rows, "id", picked), "id") == ids[::2]
+    assert column(frames.by_ids(rows, "id", picked, "left_anti"), "id") == [None, *ids[1::2]]
+
+
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     rows = spark.range(5000).selectExpr("id", "if(id < 9, 0, 1 + int(id < 900)) AS c")
     sample = frames.bounded_sample(rows, 300, balanced_by="c")
