@@ -6,9 +6,11 @@ repeated and a past day rebuilt. Business days are UTC dates.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
+from functools import cache
 
 # The instant that a job prices for when it is called from Python without ``as_of``.
 DEFAULT_AS_OF = datetime(2026, 3, 4, 17, 20, tzinfo=timezone.utc)
@@ -19,6 +21,8 @@ REFRESH_TIME = time(5, 45)
 
 def in_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A value without a time zone is taken to be UTC already."""
+    if moment is DEFAULT_AS_OF:
+        _warn_of_default()
     if moment.tzinfo is None:
         return moment.replace(tzinfo=timezone.utc)
     return moment.astimezone(timezone.utc)
@@ -51,8 +55,15 @@ class DateRange:
         return [DateRange(first, min(first + timedelta(days=6), self.last)) for first in starts]
 
     def __iter__(self) -> Iterator[date]:
+        if self is DEFAULT_WEEK:
+            _warn_of_default()
         for offset in range((self.last - self.first).days + 1):
             yield self.first + timedelta(days=offset)
 
 
-DEFAULT_WEEK = DateRange.ending(business_day(DEFAULT_AS_OF), 7)
+DEFAULT_WEEK = DateRange.ending(DEFAULT_AS_OF.date(), 7)
+
+
+@cache
+def _warn_of_default() -> None:
+    logging.getLogger(__name__).warning("No date was given, so jobs run for %s", DEFAULT_AS_OF)

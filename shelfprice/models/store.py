@@ -32,12 +32,14 @@ class ModelStore:
     """The saved classifiers and regressors, each with its training report.
 
     A regressor is kept under the classifier whose risk it learned from. So a half-finished or
-    repeated training can never pair a regressor with another classifier.
+    repeated training can never pair a regressor with another classifier. An instance stays with
+    the classifier that it first found or last saved, whatever other jobs save meanwhile.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self._classifiers = Versions(folder / "classifier")
+        self._classifier: Version | None = None
         self.evaluations = Versions(folder / "evaluations")
 
     @classmethod
@@ -59,7 +61,8 @@ class ModelStore:
 
     def saved_classifier(self) -> Version | None:
         """The newest classifier's folder and report, if there is one."""
-        return self._classifiers.newest()
+        self._classifier = self._classifier or self._classifiers.newest()
+        return self._classifier
 
     def saved_regressor(self) -> Version | None:
         """The folder and report of the newest regressor on the newest classifier, if any."""
@@ -68,7 +71,7 @@ class ModelStore:
 
     def save_classifier(self, model: Model, report: dict | None = None) -> None:
         """Make this the newest classifier. It has no regressor yet."""
-        self._classifiers.publish(
+        self._classifier = self._classifiers.publish(
             lambda new: model.save(new.path), kind=type(model).__name__, report=report
         )
 

@@ -191,6 +191,13 @@ def test_a_new_classifier_is_never_paired_with_an_old_regressor(spark, small_dir
         store.load()
 
 
+def test_a_job_keeps_its_models_while_another_starts_retraining(spark, small_dir, tmp_path):
+    items = Inputs(spark, small_dir).read(INVENTORY_FEATURES)
+    store = models.trained_store(items, tmp_path, ONE_TREE)
+    ModelStore(store.folder).save_classifier(store.load_classifier())
+    assert store.load().regressor.getNumTrees == 1
+
+
 def test_models_are_shared_only_for_the_same_data_and_settings(spark, small_dir):
     def folder(matrix, boosting=ONE_TREE):
         return ModelStore.open(None, matrix, boosting).folder.path
