@@ -68,7 +68,8 @@ def mix(
     key = F.struct("doc_id", "digest").alias(f"{name}key")
     drawn = _draws(docs, levels, mixture, tokens).groupBy(key).agg(F.count("*").alias(name))
     own_key = F.struct("doc_id", _digest(levels).alias("digest"))
-    joined = docs.join(broadcast_if_small(drawn), own_key == F.col(f"{name}key"))
+    # The draws grow with the corpus, so they are never broadcast.
+    joined = docs.join(drawn.hint("merge"), own_key == F.col(f"{name}key"))
     repeated = joined.withColumn(name, F.explode(F.sequence(F.lit(1), name)))
     return repeated.drop(name, f"{name}key")
 
