@@ -77,7 +77,10 @@ def shard_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 def laid_out(assigned: DataFrame) -> DataFrame:
     """The rows of ``assign_shards``, each shard in one piece and in the order of its ids."""
-    return assigned.repartition("shard_id").sortWithinPartitions("shard_id", "doc_id")
+    count = int(assigned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Shard numbers are nearly consecutive, so dealing them in turn is more even than hashing.
+    dealt = assigned.repartitionById(count, (F.col("shard_id") % count).cast("int"))
+    return dealt.sortWithinPartitions("shard_id", "doc_id")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> None:
