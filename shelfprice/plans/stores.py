@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfprice.clock import DEFAULT_AS_OF, business_day
 from shelfprice.operators import serving
@@ -38,13 +39,17 @@ def store_lists(
 ) -> DataFrame:
     """Today's list for every store or for one: its own sheet if it sent one, else the gold rows.
 
-    A missing upload table means that no store sent a sheet.
+    A missing upload table means that no store sent a sheet. Unless a store has recommendations
+    under exactly that ``store_id``, only its letters and digits count: ``BE-01`` finds ``BE01``.
     """
     inputs = Inputs(spark, data_dir)
     tables = upstream(inputs, tables_dir, current_state)
-    wanted = serving.is_asked_store(store_id)
+    advised, wanted = tables.recommendations(as_of), serving.is_asked_store(store_id)
+    if store_id and not (store_id.isascii() and store_id.isalnum()):
+        exact = F.col("store_id") == store_id
+        wanted = wanted if advised.where(exact).isEmpty() else exact
     return serving.store_lists(
-        tables.recommendations(as_of).where(wanted),
+        advised.where(wanted),
         tables.uploads_in_force(business_day(as_of)).where(wanted),
         inputs.read(INVENTORY_FEATURES),
     )
