@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.operators.joins import lookup
 from shelfprice.session import checkpointed
 
 
@@ -29,20 +30,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
     lowest = _smallest_neighbours(edges).withColumnRenamed("id", "root")
-    joined = edges.join(lowest, "root", "left")
+    joined = lookup(edges, lowest, ["root"])
     return joined.select("id", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours on to the smallest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("id")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbours(edges), "id")
+    joined = lookup(edges, _smallest_neighbours(edges), ["id"], "inner")
     return joined.select(moved.alias("id"), F.col("lowest").alias("root"))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    # Stored, because Spark splits no skewed join that shares its stage with an aggregation.
-    return checkpointed(edges.groupBy("id").agg(F.min("root").alias("lowest")))
+    return edges.groupBy("id").agg(F.min("root").alias("lowest"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

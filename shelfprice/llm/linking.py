@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.batches import sorted_groups
+from shelfprice.operators.joins import lookup
 from shelfprice.session import checkpointed
 
 # Given a tile's rows, a test that says which of some rows are similar to one row.
@@ -51,7 +52,7 @@ def _anchored_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     totals = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("weight") / block_weight).alias("blocks")
     )
-    sized = members.join(checkpointed(totals.where(F.col("size") > 1)), "group")
+    sized = lookup(members, totals.where(F.col("size") > 1), ["group"], "inner")
     blocks = F.least("blocks", "size")
     home = _dealt("block", blocks)
     anchor = (blocks > 1) & (_dealt("anchor", F.col("size")) < _ANCHORS)
@@ -80,7 +81,7 @@ def _block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
     inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("root") == F.col("core")
     block = F.when(in_core, outer + _dealt("core", inner)).otherwise(_dealt("rest", outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
-    paired = members.join(checkpointed(cores.where(outer > 0)), "group").select(
+    paired = lookup(members, cores.where(outer > 0), ["group"], "inner").select(
         *_CARRIED, "root", in_core.alias("leads"), block.alias("block"), F.explode(partners)
     )
     sides = {"low": F.least("block", "col"), "high": F.greatest("block", "col")}

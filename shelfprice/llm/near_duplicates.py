@@ -32,6 +32,7 @@ from shelfprice.llm.sketches import (
     odd_sketches,
     shingle_sets,
 )
+from shelfprice.operators.joins import lookup
 from shelfprice.session import checkpointed
 
 _SKETCHED = "n_shingles long, fingerprint binary, bands array<long>, sketch binary"
@@ -147,14 +148,15 @@ def _buckets(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     frequent = sampled.where(is_large).groupBy("id").count()
     staying = frequent.where(F.col("count") >= fewest_equal_samples(similarity.percent / 100))
     small = banded.unionByName(sampled).where(~is_large)
-    return checkpointed(small.unionByName(crowded.join(staying, "id", "left_semi")))
+    buckets = small.unionByName(crowded.join(staying, "id", "left_semi"))
+    return checkpointed(buckets.hint("rebalance"))
 
 
 def _shared_keys(rows: DataFrame, keys: str) -> DataFrame:
     """Each ``id`` with those of its keys, as ``group``, that several ids have: ``size`` of them."""
     members = rows.select(F.explode(keys).alias("group"), "id")
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    return checkpointed(members.join(checkpointed(sizes.where(F.col("size") > 1)), "group"))
+    return checkpointed(lookup(members, sizes.where(F.col("size") > 1), ["group"], "inner"))
 
 
 def _candidate_clusters(
