@@ -2,7 +2,7 @@
 
 1. One scan reduces every text to a fingerprint, its band keys and its odd sketch.
 2. Texts with equal shingle sets become one class, which its smallest id represents.
-3. Representatives that share a band key are compared by their odd sketches. Those that may be
+3. Representatives that share a bucket are compared by their odd sketches. Those that may be
    similar form clusters, each a union of the true groups.
 4. Only the texts in clusters are read again, and links are confirmed on their full sets.
 """
@@ -43,8 +43,8 @@ class Similarity:
     """When two texts are linked, and how such pairs are searched.
 
     Sets of ``shingle_words``-word shingles are linked from a Jaccard similarity of ``percent``.
-    With the default bands, a pair at exactly 75% is missed about three times in a million, and one
-    at 80% five times in a billion. No pair below the threshold is ever linked.
+    With the default bands, a pair at exactly 75% is missed about four times in a million, and one
+    at 80% five times in a billion. Every link is confirmed on the full sets.
 
     A task compares at most two blocks, each of about ``block_rows`` or ``block_bytes`` of text.
     """
@@ -146,10 +146,9 @@ def _buckets(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     crowd = by_ids(texts, "id", crowded)
     sampled = _shared_keys(checkpointed(crowd.select("id", own).distinct()), "samples")
     frequent = sampled.where(is_large).groupBy("id").count()
-    staying = frequent.where(F.col("count") >= fewest_equal_samples(similarity.percent / 100))
-    small = banded.unionByName(sampled).where(~is_large)
-    buckets = small.unionByName(crowded.join(staying, "id", "left_semi"))
-    return checkpointed(buckets.hint("rebalance"))
+    stays = F.col("count") >= fewest_equal_samples(similarity.percent / 100)
+    thinned = banded.join(frequent, "id", "left").where(~is_large | stays).drop("count")
+    return thinned.unionByName(sampled.where(~is_large))
 
 
 def _shared_keys(rows: DataFrame, keys: str) -> DataFrame:
