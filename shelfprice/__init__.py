@@ -5,4 +5,4 @@ DataFrames, ``sources`` reads and stores tables, ``streaming`` keeps tables curr
 ``plans`` puts these together into jobs that run from an input folder.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

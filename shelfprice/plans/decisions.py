@@ -32,8 +32,9 @@ def adjudicate_approvals(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Decide every approval, applying an item once per store and day, and store the outcomes."""
-    table = Warehouse(spark, output_dir).approvals
-    table.replace_dates(decisions.adjudicate(Inputs(spark, data_dir).decisions(since)))
+    table = Warehouse(spark, output_dir).adjudications
+    outcomes = decisions.adjudicate(Inputs(spark, data_dir).decisions(since))
+    table.replace_parts(outcomes.hint("rebalance", "decision_date"))
     return table.read().drop("decision_date")
 
 

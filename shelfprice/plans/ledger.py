@@ -76,7 +76,7 @@ def backfill_ledger(
     """
     feeds, history = Inputs(spark, data_dir).feeds(), Warehouse(spark, output_dir).ledger_history
     for week in dates.weeks():
-        if missing := [day for day in week if not history.has(day)]:
+        if missing := history.missing_parts(week):
             gap = DateRange(missing[0], missing[-1])
-            history.replace_dates(ledger_by_morning(feeds, gap), gap)
-    return history.read(dates)
+            history.replace_parts(ledger_by_morning(feeds, gap), gap)
+    return history.read_parts(dates)

@@ -110,11 +110,12 @@ def backfill_markdowns(
     """
     feeds, table = FromFeeds(Inputs(spark, data_dir)), Warehouse(spark, output_dir).label_changes
     for week in dates.weeks():
-        before = table.read([week.first - timedelta(days=1)]).drop("previous_price", "label_change")
+        day_before = week.first - timedelta(days=1)
+        before = table.read_parts([day_before]).drop("previous_price", "label_change")
         daily = feeds.morning_recommendations(week).select(before.columns).unionByName(before)
         in_week = F.col("recommendation_date") >= week.first
-        table.replace_dates(pricing.with_label_changes(daily).where(in_week), week)
-    return table.read(dates)
+        table.replace_parts(pricing.with_label_changes(daily).where(in_week), week)
+    return table.read_parts(dates)
 
 
 def policy_markdowns(

@@ -65,8 +65,8 @@ def feature_snapshots(
     feeds = FromFeeds(Inputs(spark, data_dir))
     table = Warehouse(spark, output_dir).feature_snapshots
     for week in dates.weeks():
-        table.replace_dates(feeds.feature_snapshots(week), week)
-    return table.read(dates)
+        table.replace_parts(feeds.feature_snapshots(week), week)
+    return table.read_parts(dates)
 
 
 def feature_lookup(

@@ -19,7 +19,7 @@ from shelfprice.operators import decisions, erp, pricing, sales, signals, upload
 from shelfprice.operators.ledger import build_ledger, ledger_by_morning
 from shelfprice.sources import schemas
 from shelfprice.sources.inputs import Inputs
-from shelfprice.sources.tables import DatedTable, VersionedTable
+from shelfprice.sources.tables import VersionedTable
 from shelfprice.sources.warehouse import Warehouse
 
 
@@ -140,10 +140,10 @@ class FromWarehouse:
             )
         return table.read()
 
-    def _every_date(self, table: DatedTable, dates: DateRange, what: str) -> DataFrame:
-        for day in dates:
-            self._require(table.has(day), f"{what} for {day}")
-        return table.read(dates)
+    def _every_date(self, table: VersionedTable, dates: DateRange, what: str) -> DataFrame:
+        missing = ", ".join(map(str, table.missing_parts(dates)))
+        self._require(not missing, f"{what} for {missing}")
+        return table.read_parts(dates)
 
     def _require(self, stored: bool, what: str) -> None:
         if not stored:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ def load_price_extracts(
     """Load the given nights, by default all, and return the whole bronze table.
 
     Each night's files lie in a subfolder ``batch_date=<night>``. A night replaces its own
-    partition and no other, so loading it again leaves one copy. Rows go from file to file
+    partition and no other, so the table holds it once however often it is loaded. The copy that
+    it replaces is kept in ``bronze/price_loads/<load>/superseded``. Rows go from file to file
     without a shuffle.
     """
     target = warehouse.bronze.location(PRICE_CONDITIONS)
@@ -40,8 +42,14 @@ def load_price_extracts(
     )
     if nights is not None:
         extracts = extracts.where(F.col("batch_date").isin(list(nights)))
-    writer = admitted(extracts, PRICE_CONDITIONS).write.partitionBy("batch_date")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(target.path, mode="overwrite")
+    load = warehouse.bronze.folder / "price_loads" / uuid4().hex
+    admitted(extracts, PRICE_CONDITIONS).write.parquet(load.path, partitionBy="batch_date")
+    target.create()
+    for night in load.names_descending("batch_date=*"):
+        if (target / night).exists():
+            (load / "superseded").create()
+            (target / night).move_to(load / "superseded" / night)
+        (load / night).move_to(target / night)
     # A partition folder can't tell empty text from null, and a night's label is never null.
     return warehouse.bronze.read(PRICE_CONDITIONS).fillna({"batch_date": ""})
 

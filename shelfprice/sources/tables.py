@@ -1,17 +1,17 @@
 """The two ways in which results are kept on plain files. Both are safe to write twice.
 
 A table has one writer at a time and any number of readers. One that was never written reads as
-no rows.
+no rows. No write changes or removes a stored file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from heapq import nlargest
 from itertools import islice
 from math import ceil
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -25,6 +25,8 @@ from shelfprice.sources.folders import Folder, Version, Versions
 NULL_PART = "none"
 _WHOLE = ""
 
+Part = TypeVar("Part")
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -104,6 +106,11 @@ class VersionedTable(_Table):
         """The parts to which these rows belong."""
         return [name for (name,) in rows.select(self.part()).distinct().collect()]
 
+    def missing_parts(self, parts: Iterable[Part]) -> list[Part]:
+        """Those of these parts that were never written, not even as empty."""
+        stored = self._contents().files
+        return [part for part in parts if str(part) not in stored]
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table as of the last completed write; if given, only for the keys in ``keys``."""
         contents = self._contents()
@@ -121,11 +128,11 @@ class VersionedTable(_Table):
             rows = rows.unionByName(self.read().where(keep))
         return self._publish(rows, _Contents(self._part, {}, notes))
 
-    def replace_parts(self, rows: DataFrame, parts: Collection[str], **notes: Any) -> None:
-        """Make these rows, which must all lie in them, the content of these parts."""
+    def replace_parts(self, rows: DataFrame, parts: Iterable[object] = (), **notes: Any) -> None:
+        """Replace every part that has rows here. Any of ``parts`` without is stored as empty."""
         contents = self._contents()
-        others = {name: files for name, files in contents.files.items() if name not in parts}
-        kept = _Contents(contents.part, others, contents.notes | notes)
+        emptied = contents.files | {str(part): [] for part in parts}
+        kept = _Contents(contents.part, emptied, contents.notes | notes)
         self._publish(_conformed(rows, self.schema), kept)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
@@ -174,7 +181,8 @@ class VersionedTable(_Table):
             else:
                 self._writer(stamped).save(new.path)
                 written.append(_WHOLE)
-            on_top = {name: [*kept.files.get(name, []), new.name] for name in written}
+            below = kept.files if is_patch else {}
+            on_top = {name: [*below.get(name, []), new.name] for name in written}
             new.notes.update(kept._replace(files=kept.files | on_top)._asdict())
 
         version = self._versions.publish(write)
@@ -228,7 +236,7 @@ def _table_rows(stored: DataFrame) -> DataFrame:
 
 
 class DatedTable(_Table):
-    """A history partitioned by date and ``then_by`` others. Writes touch only their dates."""
+    """A log, partitioned by date and ``then_by`` others. It only grows, so it can be streamed."""
 
     def __init__(
         self,
@@ -240,11 +248,7 @@ class DatedTable(_Table):
     ) -> None:
         super().__init__(folder, schema, file_format)
         self.date_column = date_column
-        self._partition_columns = [date_column, *then_by]
-
-    def has(self, day: date) -> bool:
-        """Whether that date has been written."""
-        return self._partition(day).exists()
+        self._partition_by = [date_column, *then_by]
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The given dates, without listing the files of any other; by default all dates."""
@@ -260,32 +264,16 @@ class DatedTable(_Table):
         """What is stored for the dates to which these rows belong."""
         return self.read(self.dates_in(rows) if self.folder.exists() else ())
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
-        """Replace every date that has rows here. Any of ``dates`` without is stored as empty."""
-        files_before = {day: self._files(day) for day in dates}
-        writer = self._partitioned(rows).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.folder.path, mode="overwrite")
-        for day, files in files_before.items():
-            if self._files(day) == files:
-                nothing = no_rows(self.folder.spark, self.schema).drop(self.date_column)
-                self._writer(nothing).save(self._partition(day).path, mode="overwrite")
-
     def append(self, rows: DataFrame) -> None:
         """Add rows that the caller knows to be new."""
-        self._partitioned(rows).save(self.folder.path, mode="append")
+        # Rebalancing gathers a quiet date into few files and splits a busy one over many tasks.
+        writer = self._writer(_conformed(rows, self.schema).hint("rebalance", *self._partition_by))
+        writer.save(self.folder.path, mode="append", partitionBy=self._partition_by)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose key isn't stored yet. A key must always fall on the same date."""
         stored = matching(self.read_dates_of(rows), rows, [key])
         self.append(rows.join(stored, key, "left_anti"))
 
-    def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a quiet date into few files and splits a busy one over many tasks.
-        balanced = _conformed(rows, self.schema).hint("rebalance", *self._partition_columns)
-        return self._writer(balanced).partitionBy(*self._partition_columns)
-
     def _partition(self, day: date) -> Folder:
         return self.folder / f"{self.date_column}={day}"
-
-    def _files(self, day: date) -> list[str]:
-        return list(self._partition(day).names_descending())

@@ -148,12 +148,14 @@ class Warehouse:
         self.earliest_expiry = self._by_store(silver / "expiry", _EARLIEST_EXPIRY)
         self.price_book = self._by_store(silver / "price_book", _PRICE_BOOK)
         self.ledger = self._by_store(silver / "ledger", _LEDGER)
-        self.ledger_history = DatedTable(
-            silver / "ledger_history", f"snapshot_date date, {_LEDGER}", "snapshot_date"
+        self.ledger_history = VersionedTable(
+            silver / "ledger_history", f"snapshot_date date, {_LEDGER}", part="snapshot_date"
         )
 
         gold = self.folder / "gold"
-        self.label_changes = DatedTable(gold / "history", _LABEL_CHANGES, "recommendation_date")
+        self.label_changes = VersionedTable(
+            gold / "history", _LABEL_CHANGES, part="recommendation_date"
+        )
         self.held_markdowns = VersionedTable(gold / "below_margin_floor", _HELD_MARKDOWNS)
         self.pricing_policy = VersionedTable(gold / "pricing_policy", _PRICING_POLICY)
         self.store_feed = VersionedTable(gold / "store_feed", _STORE_RECORDS, file_format="json")
@@ -166,6 +168,10 @@ class Warehouse:
         self.refused_lines = VersionedTable(uploads / "rejects", _REFUSED_LINES, ["upload_id"])
 
         decisions = self.folder / "decisions"
+        # The batch job may revise an outcome when a late request turns up. The stream never does.
+        self.adjudications = VersionedTable(
+            decisions / "adjudications", _APPROVALS, part="decision_date"
+        )
         self.approvals = DatedTable(decisions / "approvals", _APPROVALS, "decision_date")
         self.rejections = DatedTable(decisions / "rejections", _REJECTIONS, "decision_date")
         self.refused_approvals = VersionedTable(decisions / "not_recommended", _REFUSED_APPROVALS)
@@ -189,7 +195,9 @@ class Warehouse:
         self.refused_updates = VersionedTable(
             features / "refused_updates", schemas.FEATURE_UPDATES.schema, ["update_id"]
         )
-        self.feature_snapshots = DatedTable(features / "daily", _FEATURE_SNAPSHOTS, "snapshot_date")
+        self.feature_snapshots = VersionedTable(
+            features / "daily", _FEATURE_SNAPSHOTS, part="snapshot_date"
+        )
         self.update_scores = DatedTable(features / "update_scores", _UPDATE_SCORES, "sent_date")
 
         sales = self.folder / "sales"

@@ -105,10 +105,12 @@ def _closed_windows(requests: DataFrame, replies: DataFrame, disorder: str) -> D
 
 
 def _store_batch(warehouse: Warehouse, standing: DataFrame, batch_number: int) -> None:
-    """Write a batch into folders of its own, so that a repeated batch replaces itself."""
+    """Write a batch into folders of its own. A repeated batch adds only what they still lack."""
     # A stateful query's session can't split a skewed join. The union runs in the warehouse's.
-    rows = no_rows(warehouse.spark, _STANDING).unionByName(standing)
+    rows, folder = no_rows(warehouse.spark, _STANDING).unionByName(standing), warehouse.reply_watch
+    own = (folder / name / f"batch={batch_number}" for name in folder.names_descending("status=*"))
+    if paths := [written.path for written in own if written.exists()]:
+        stored = warehouse.spark.read.schema("decision_id bigint").parquet(*paths)
+        rows = rows.join(stored, "decision_id", "left_anti")
     writer = rows.withColumn("batch", F.lit(batch_number)).hint("rebalance").write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(
-        warehouse.reply_watch.path, mode="overwrite", partitionBy=["status", "batch"]
-    )
+    writer.parquet(folder.path, mode="append", partitionBy=["status", "batch"])

@@ -47,6 +47,8 @@ def test_a_night_replaces_only_itself(warehouse, tmp_path):
     deliver(-1, {"matnr": "not asked for"})
     deliver(0, {"matnr": "twice"}, {"matnr": "twice"})
     assert column(load(0), "matnr") == [None, "", " 007", "twice", "twice"]
+    replaced = warehouse.spark.read.parquet(f"{warehouse.bronze.folder.path}/*/*/superseded")
+    assert column(replaced, "matnr") == ["first try"]
 
     deliver(0, {"matnr": "sound"}, {"zaehk": None})
     with pytest.raises(Exception, match="zaehk must not be null"):
@@ -151,7 +153,7 @@ def test_a_delivery_with_a_null_key_is_refused_whole(spark, warehouse, tmp_path,
 @pytest.mark.parametrize(
     "job, table_name, stored_rows",
     [
-        (decisions.adjudicate_approvals, "approvals", "true"),
+        (decisions.adjudicate_approvals, "adjudications", "true"),
         (decisions.log_rejections, "rejections", "status = 'rejected'"),
         (decisions.validate_approvals, "refused_approvals", "status = 'not_recommended'"),
         (erp.condition_records, "conditions", "status = 'zmkd_queued'"),
@@ -175,7 +177,7 @@ def test_a_rerun_changes_nothing(spark, awkward_dir, warehouse, job, table_name,
 @pytest.mark.parametrize(
     "job, table_name",
     [
-        (decisions.adjudicate_approvals, "approvals"),
+        (decisions.adjudicate_approvals, "adjudications"),
         (decisions.log_rejections, "rejections"),
         (erp.condition_records, "conditions"),
         (erp.condition_outbox, "outbox"),
@@ -298,5 +300,5 @@ def test_one_date_of_features_can_be_rebuilt_alone(spark, awkward_dir, warehouse
     one_date = DateRange(day(-2), day(-2))
     signals.feature_snapshots(spark, awkward_dir, output_dir=output_dir, dates=one_date)
     rewritten = {file.parent.name for file in before ^ files_in(warehouse.feature_snapshots)}
-    assert rewritten == {f"snapshot_date={day(-2)}"}
+    assert rewritten == {f"part={day(-2)}"}
     assert_same_rows(records(warehouse.feature_snapshots.read()), week)

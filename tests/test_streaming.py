@@ -201,6 +201,26 @@ def test_a_timely_reply_that_lands_late_clears_the_flag(spark, warehouse, tmp_pa
     assert overdue() == []
 
 
+def test_a_repeated_batch_of_the_watch_doubles_and_removes_nothing(
+    warehouse, tmp_path, run, monkeypatch
+):
+    def store_the_overdue_only(warehouse, standing, batch_number):
+        store(warehouse, standing.where("status = 'overdue'"), batch_number)
+        raise OSError("power cut")
+
+    store, later = reply_watch._store_batch, at("09:00")
+    land(tmp_path, DECISION_EVENTS, {}, {"item_id": "ham"}, {"item_id": "last", "ts": later})
+    land(tmp_path, ERP_REPLIES, {"reply_ts": at("08:00")}, {"decision_id": 3, "reply_ts": later})
+    run(landing.follow_approvals)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(reply_watch, "_store_batch", store_the_overdue_only)
+        run(landing.follow_replies)
+    (written_first,) = Path(warehouse.reply_watch.path).rglob("*.parquet")
+    run(landing.follow_replies)
+    standing = by_key(reply_watch.watched(warehouse), "item_id", "status")
+    assert standing == {"milk": "answered", "ham": "overdue"} and written_first.exists()
+
+
 def test_the_watch_matches_requests_at_any_offset_in_its_windows(warehouse, tmp_path, run):
     seconds = [0, 0.000001, 15, 29.999999, 30, 45, 59.999999]
     times = [at("08:00") + timedelta(seconds=offset) for offset in seconds] + [at("09:00")]

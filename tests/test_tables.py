@@ -90,15 +90,18 @@ def test_a_patch_holds_only_what_changed(spark, make, folder):
     assert column(table.read(), "value") == [-2, *range(100)]
 
 
-def test_replacing_dates_leaves_the_others_alone(make, folder):
-    table = DatedTable(folder, DATED, "day")
-    table.replace_dates(make.frame(DATED, [(1, day(1)), (2, day(2)), (3, day(3))]))
+def test_replacing_dates_leaves_the_others_and_earlier_readers_alone(make, folder):
+    table = VersionedTable(folder, DATED, part="day")
+    table.replace_parts(make.frame(DATED, [(1, day(1)), (2, day(2)), (3, day(3))]))
+    reader_from_before = table.read()
     with pytest.raises(Exception, match="power cut"):
-        table.replace_dates(failing(make.frame(DATED, [(9, day(1)), (2, day(2))])))
+        table.replace_parts(failing(make.frame(DATED, [(9, day(1)), (2, day(2))])))
     assert column(table.read(), "value") == [1, 2, 3]
-    table.replace_dates(make.frame(DATED, [(20, day(2))]), [day(2), day(3), day(4)])
+    table.replace_parts(make.frame(DATED, [(20, day(2))]), [day(3), day(4)])
     assert column(table.read(), "value") == [1, 20]
-    assert column(table.read([day(2), day(9)]), "value") == [20]
+    assert column(table.read_parts([day(2), day(9)]), "value") == [20]
+    assert table.missing_parts(map(day, range(6))) == [day(0), day(5)]
+    assert column(reader_from_before, "value") == [1, 2, 3]
 
 
 def test_a_small_result_keeps_its_types_even_if_a_column_is_all_null(spark):
