@@ -20,6 +20,8 @@ from shelfprice.session import checkpointed
 ANY = "*"
 UNKNOWN = "unknown"
 
+_WORD = r"\S+"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -63,15 +65,21 @@ def plan_mixture(
 def mix(
     docs: DataFrame, levels: Sequence[Column], mixture: Mixture, tokens: Column | None = None
 ) -> DataFrame:
-    """The rows, whole and with their own columns, once per epoch that ``plan_mixture`` draws."""
-    name = unused_name(docs)
-    key = F.struct("doc_id", "digest").alias(f"{name}key")
-    drawn = _draws(docs, levels, mixture, tokens).groupBy(key).agg(F.count("*").alias(name))
-    own_key = F.struct("doc_id", _digest(levels).alias("digest"))
-    # The draws grow with the corpus, so they are never broadcast.
-    joined = docs.join(drawn.hint("merge"), own_key == F.col(f"{name}key"))
-    repeated = joined.withColumn(name, F.explode(F.sequence(F.lit(1), name)))
-    return repeated.drop(name, f"{name}key")
+    """The rows, whole and with their own columns, once per epoch that ``plan_mixture`` draws.
+
+    A leaf draws a prefix of its stream, so a row needs to know only where that prefix ends. No text
+    is shuffled, unless the leaves themselves are too many to broadcast.
+    """
+    name, seed = unused_name(docs), mixture.seed
+    by_leaf = _draws(docs, levels, mixture, tokens).groupBy(F.col("leaf").alias(f"{name}leaf"))
+    ends = by_leaf.agg(F.max(_position(seed, F.col("epoch"), F.col("digest"))).alias(name))
+
+    drawable = docs.where(F.col("text").rlike(_WORD) if tokens is None else tokens > 0)
+    joined = drawable.join(broadcast_if_small(ends), _leaf(levels) == F.col(f"{name}leaf"))
+    last_epoch = F.col(name)["epoch"]
+    in_last_epoch = _position(seed, last_epoch, _digest(levels)) <= F.col(name)
+    copies = F.array_repeat(F.lit(0), last_epoch + in_last_epoch.cast("int"))
+    return joined.withColumn(name, F.explode(copies)).drop(name, f"{name}leaf")
 
 
 def leaf_budgets(leaves: DataFrame, depth: int, mixture: Mixture) -> DataFrame:
@@ -131,11 +139,13 @@ def _shared_out(nodes: DataFrame) -> DataFrame:
 def _draws(
     docs: DataFrame, levels: Sequence[Column], mixture: Mixture, tokens: Column | None
 ) -> DataFrame:
-    tokens = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
+    tokens = F.regexp_count("text", F.lit(_WORD)) if tokens is None else tokens
     counted = docs.select(
         "doc_id", _digest(levels).alias("digest"), _leaf(levels).alias("leaf"), tokens.alias("n")
     )
-    units = counted.groupBy("doc_id", "digest", "leaf").agg(F.sum("n").alias("n_tokens"))
+    # Filtering after the sum keeps the optimizer from counting every text's tokens twice.
+    n_tokens = F.sum(F.greatest("n", F.lit(0))).alias("n_tokens")
+    units = counted.groupBy("doc_id", "digest", "leaf").agg(n_tokens)
     units = checkpointed(units.where(F.col("n_tokens") > 0))
     leaves = units.groupBy("leaf").agg(
         F.sum("n_tokens").alias("supply"), F.ceil(F.sqrt(F.count("*"))).alias("slices")
@@ -158,7 +168,7 @@ def _with_offsets(rows: DataFrame, seed: int) -> DataFrame:
     An epoch of n documents is totalled in about √n slices of its order, so that no window is
     larger than that, even for a leaf with most of the corpus.
     """
-    place = uniform(F.lit(seed), "epoch", "doc_id", "digest")
+    place = _position(seed, F.col("epoch"), F.col("digest"))["place"]
     sliced = rows.withColumns({"place": place, "slice": F.floor(place * F.col("slices"))})
     keys = ["leaf", "epoch", "slice"]
     totals = sliced.groupBy(*keys).agg(F.sum("n_tokens").alias("n_tokens"))
@@ -168,6 +178,12 @@ def _with_offsets(rows: DataFrame, seed: int) -> DataFrame:
     return sliced.join(starts, keys).withColumn("token_offset", offset)
 
 
+def _position(seed: int, epoch: Column, digest: Column) -> Column:
+    """A struct that sorts a leaf's documents in the order of its stream."""
+    place = uniform(F.lit(seed), epoch, "doc_id", digest)
+    return F.struct(epoch.alias("epoch"), place.alias("place"), "doc_id", digest.alias("digest"))
+
+
 def _before(partition: list[str], order: list[str]) -> Column:
     window = Window.partitionBy(*partition).orderBy(*order)
     return F.sum("n_tokens").over(window) - F.col("n_tokens")

@@ -54,6 +54,24 @@ def test_each_leaf_takes_an_unbroken_prefix_of_its_epochs(spark):
     assert drawn != column(mix(docs, levels(), Mixture({}, 600, 3, seed=1)), "doc_id")
 
 
+def test_mixing_moves_no_text(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.range(0, 900, 1, 3).selectExpr(
+        "id AS doc_id", "repeat('w ', id % 7) AS text", "'en' AS lang", "id % 9 = 0 AS source"
+    )
+    mixed = mix(docs, levels(), Mixture(total_tokens=1000))
+    rows = records(mixed.select("doc_id", F.spark_partition_id().alias("partition")))
+    assert rows and all(row["partition"] == row["doc_id"] // 300 for row in rows)
+
+
+def test_the_mix_follows_the_plan_with_given_token_counts_and_null_ids(spark):
+    rows = [(n if n % 2 else None, f"{n % 5 - 1} {n}", "en", f"s{n % 3}") for n in range(90)]
+    docs, tokens = documents(spark, rows), F.substring_index("text", " ", 1).cast("int")
+    mixture = Mixture({("en", "s0"): 5}, total_tokens=100, max_epochs=2.5)
+    planned = column(plan_mixture(docs, levels(), mixture, tokens), "doc_id")
+    assert column(mix(docs, levels(), mixture, tokens), "doc_id") == planned
+
+
 def test_the_training_mixture_meets_its_domain_weights(spark, medium_dir):
     by_domain = jobs.source_mixture(spark, medium_dir).groupBy("domain").sum("tokens_used")
     tokens = by_key(by_domain, *by_domain.columns)
