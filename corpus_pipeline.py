@@ -58,12 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result below a folder that is new."""
+    """Apply the stages to ``documents``, storing each one's result below a folder that is new.
+
+    The last result has one file per shard, in ``sharding/shard_id=N``.
+    """
     folder = output_dir or f"{shared_folder(spark)}/corpus-{uuid4().hex}"
     docs = spread(read_documents(spark, sf_dir))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result, path = stage(spark, docs, sf_dir), f"{folder}/{name}"
+        result.write.parquet(path, partitionBy="shard_id" if stage is sharding else None)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
 
 

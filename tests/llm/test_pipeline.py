@@ -43,6 +43,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, monkeypatch, bound):
     assert kept_by("decontamination") == [None, 4, 5, 11, 14]
     assert kept_by("mixing").count(14) == 2
     assert column(shards.where("shard_id > 0"), "doc_id") == kept_by("mixing")
+    files = (tmp_path / "stages" / "sharding").rglob("*.parquet")
+    assert [file.parent.name for file in files] == ["shard_id=1"]
 
 
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
