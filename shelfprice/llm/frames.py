@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfprice.session import checkpointed
 
-# So many rows of a few numbers each make a hash table of some tens of megabytes.
+# Rows within both bounds make a hash table of about a hundred megabytes at most.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def unused_name(rows: DataFrame) -> str:
@@ -31,12 +32,15 @@ def unpacked(rows: DataFrame, name: str, leave_out: Collection[str] = ()) -> Dat
 
 
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Fixed-width rows, stored once and marked for broadcast if a count shows that they are few.
+    """The rows, stored once and marked for broadcast if both their count and their size are small.
 
-    Joining them to the corpus then moves no text. Beyond the bound the join shuffles both sides.
+    Joining them to the corpus then moves no text. Beyond a bound the join shuffles both sides.
     """
     stored = checkpointed(narrow)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    written_out = F.octet_length(F.struct("*").cast("string"))
+    count, size = stored.agg(F.count("*"), F.zeroifnull(F.sum(written_out))).first()
+    is_small = count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 def by_ids(rows: DataFrame, name: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:

@@ -86,6 +86,14 @@ def test_rows_are_picked_by_ids_of_any_size_and_sign(make):
     assert column(frames.by_ids(rows, "id", picked, "left_anti"), "id") == [None, *ids[1::2]]
 
 
+@pytest.mark.parametrize("width, join", [(10, "BroadcastHashJoin"), (500, "SortMergeJoin")])
+def test_a_few_wide_rows_are_not_broadcast(spark, monkeypatch, capsys, width, join):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1000)
+    labels = spark.range(3).withColumn("label", F.array(F.lit("x" * width)))
+    spark.range(9).join(frames.broadcast_if_small(labels), "id").explain()
+    assert join in capsys.readouterr().out
+
+
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     rows = spark.range(5000).selectExpr("id", "if(id < 9, 0, 1 + int(id < 900)) AS c")
     sample = frames.bounded_sample(rows, 300, balanced_by="c")
