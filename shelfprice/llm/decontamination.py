@@ -2,25 +2,26 @@
 
 Each task cuts its documents into shards and builds a suffix array over each shard's words. Every
 suffix of the benchmark is binary-searched in it, and each occurrence of the suffix's first words
-is extended to the longest verbatim match. The corpus is never shuffled.
+is extended to the longest verbatim match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.llm.batches import lists, per_text, runs, structs, whole_text
 from shelfprice.llm.frames import unpacked, unused_name
 from shelfprice.llm.suffixes import ABSENT, closed, common_prefix, find_ranges, locate, suffix_array
 from shelfprice.llm.words import ALPHANUMERIC, split_words
+from shelfprice.operators.joins import lookup
 from shelfprice.session import checkpointed
 
 WINDOW = 10
@@ -52,8 +53,9 @@ def find_contamination(
     matches but is not listed, and repeated items count once. Documents are searched one by one,
     repeated ones alike, and an input column that has one of these names is replaced.
 
-    At most ``block_bytes`` of the benchmark, or one longer item, are broadcast at a time. A larger
-    benchmark takes one pass over the corpus per block.
+    At most ``block_bytes`` of the benchmark, or one longer item, are broadcast at a time, and one
+    such block shuffles no text. Each further block reads the corpus once more and stores only its
+    matches, and a single join brings all of those to their texts.
     """
     name = unused_name(docs)
     found = unpacked(_searched(docs, name, benchmark, window, block_bytes), name)
@@ -73,16 +75,26 @@ def drop_contaminated(
 def _searched(
     docs: DataFrame, name: str, benchmark: DataFrame, window: int, block_bytes: int
 ) -> DataFrame:
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        block = docs.sparkSession.sparkContext.broadcast(_test_suffixes(items, window))
-        found = per_text(partial(_search_shard, block), _FOUND, SHARD_BYTES)
-        if number:
-            # Storing the pass before keeps a task from holding several blocks at once.
-            docs = checkpointed(docs).withColumn(name, F.array(name, found))
-            found = F.col(name)[0].withField("matches", F.flatten(F.col(name)["matches"]))
-        docs = docs.withColumn(name, found)
-    in_order = F.sort_array(F.col(name)["matches"])
-    return docs.withColumn(name, F.col(name).withField("matches", in_order))
+    blocks = _blocks(benchmark, block_bytes)
+    searches = (_search(docs.sparkSession, items, window) for items in blocks)
+    found, matches = docs.withColumn(name, next(searches)), F.col(name)["matches"]
+
+    key, more, digest = f"{name}key", f"{name}more", F.sha2(whole_text(), 256)
+    passes = (docs.select(digest.alias(key), search["matches"].alias(more)) for search in searches)
+    # Running each pass on its own keeps a task from holding several blocks at once.
+    stored = [checkpointed(rows.where(F.size(more) > 0).dropDuplicates([key])) for rows in passes]
+    if stored:
+        of_all_blocks = F.flatten(F.collect_list(more)).alias(more)
+        by_text = reduce(DataFrame.union, stored).groupBy(key).agg(of_all_blocks)
+        found = lookup(found.withColumn(key, digest), by_text, [key])
+        matches = F.concat(matches, F.coalesce(more, F.array()))
+    in_order = F.col(name).withField("matches", F.sort_array(matches))
+    return found.withColumn(name, in_order).drop(key, more)
+
+
+def _search(spark: SparkSession, items: list[Row], window: int) -> Column:
+    block = spark.sparkContext.broadcast(_test_suffixes(items, window))
+    return per_text(partial(_search_shard, block), _FOUND, SHARD_BYTES)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
@@ -100,29 +112,39 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
 
 
 def _test_suffixes(items: list[Row], window: int) -> dict:
-    """The items' words, and where each suffix starts that is long enough to be a match."""
+    """The items' words, and the suffixes that are long enough to match, by their first words."""
     words = split_words(pa.array([item.text for item in items], pa.string()), ALPHANUMERIC, True)
     owners, positions = words.owners, np.arange(len(words.ids))
     needed = np.minimum(words.counts, window)[owners]
-    starts = np.flatnonzero(positions + needed <= words.bounds[owners + 1])
+    long_enough = np.flatnonzero(positions + needed <= words.bounds[owners + 1])
+    starts = long_enough + owners[long_enough]
     ids, bounds = closed(words.ids, words.bounds)
+    order = np.lexsort((ids[starts + 1], ids[starts]))
     return {
         "item_ids": pa.array([item.item_id for item in items], pa.string()),
         "vocabulary": words.vocabulary,
         "ids": np.maximum(ids, ABSENT),
         "bounds": bounds,
-        "starts": starts + owners[starts],
-        "needed": needed[starts],
+        "starts": starts[order],
+        "needed": needed[long_enough[order]],
     }
 
 
+def _numbered_like(known: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Each word's position among the ``known`` ones, or else a number of its own beyond them."""
+    numbers = len(known) + np.arange(len(vocabulary))
+    places = pc.index_in(known, vocabulary).fill_null(ABSENT).to_numpy()
+    shared = np.flatnonzero(places != ABSENT)
+    numbers[places[shared]] = shared
+    return numbers
+
+
 def _search_shard(block: Broadcast, texts: pa.Array) -> pa.StructArray:
-    test = block.value
+    test, patterns = block.value, block.value["ids"]
     words = split_words(texts, ALPHANUMERIC, lower=True)
-    symbols, bounds = closed(words.ids, words.bounds)
+    numbers = _numbered_like(test["vocabulary"], words.vocabulary)
+    symbols, bounds = closed(numbers[words.ids], words.bounds)
     order = suffix_array(symbols)
-    known = pc.index_in(test["vocabulary"], words.vocabulary).fill_null(ABSENT).to_numpy()
-    patterns = np.append(known, ABSENT)[test["ids"]]
     low, high = find_ranges(symbols, order, patterns, test["starts"], test["needed"])
 
     matches = []

@@ -86,10 +86,21 @@ def find_ranges(
     starts: np.ndarray,
     lengths: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each ``patterns[start:start + length]``, the range of ``order`` that begins with it."""
-    low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(order))
-    for depth in range(lengths.max(initial=0)):
-        live = np.flatnonzero((low < high) & (depth < lengths))
+    """For each ``patterns[start:start + length]``, the range of ``order`` that begins with it.
+
+    The first two symbols are searched as one number, which is fastest if the patterns are sorted.
+    Most ranges are empty by then, and the others are narrowed one symbol at a time.
+    """
+    leading = (symbols[order] << 32) + symbols.take(order + 1, mode="clip")
+    is_single = lengths == 1
+    pairs = (patterns[starts] << 32) + patterns.take(starts + 1, mode="clip") * ~is_single
+    any_second = is_single * (1 << 31)
+    low = leading.searchsorted(pairs - any_second)
+    high = leading.searchsorted(pairs + any_second, side="right")
+
+    live = np.flatnonzero(low < high)
+    for depth in range(2, lengths.max(initial=0)):
+        live = live[(low[live] < high[live]) & (depth < lengths[live])]
         wanted, rest = patterns[starts[live] + depth], symbols[depth:]
         low[live] = _first_at_least(wanted, rest, order, low[live], high[live])
         high[live] = _first_at_least(wanted + 1, rest, order, low[live], high[live])

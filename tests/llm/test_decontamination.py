@@ -5,8 +5,9 @@ from os.path import commonprefix
 import pyarrow.parquet as pq
 import pytest
 
-from shelfprice.llm import jobs
+from shelfprice.llm import decontamination, jobs
 from shelfprice.llm.decontamination import drop_contaminated, find_contamination
+from shelfprice.session import checkpointed
 from tests.builders import arrow_table
 from tests.llm.texts import LONG_WORDS, documents, table, words
 from tests.support import assert_same_frames, by_key, column, records
@@ -39,6 +40,22 @@ def test_matches_equal_brute_force(spark, make, block_bytes):
         assert row["item_ids"] == sorted({item for _, _, item, _ in expected})
 
 
+def test_further_blocks_store_one_row_per_matching_text(make, odd_docs, monkeypatch):
+    def counted(rows):
+        stored = checkpointed(rows)
+        sizes.append(stored.count())
+        return stored
+
+    sizes = []
+    monkeypatch.setattr(decontamination, "checkpointed", counted)
+    benchmark = make.frame(ITEMS, [(n, " ".join(words(5, 10 * n)[-10:])) for n in (1, 2, 3)])
+    found = find_contamination(odd_docs, benchmark, block_bytes=1)
+    assert column(found, "item_ids") == [[]] * 6 + [["1", "2", "3"]] * 2
+    assert sizes == [1, 1]
+    kept = drop_contaminated(odd_docs, benchmark, block_bytes=1)
+    assert_same_frames(kept, odd_docs.where("NOT doc_id <=> 5"))
+
+
 def test_the_report_ignores_ascii_case_and_punctuation_only(spark, tmp_path):
     passage = words(1, 10)
     items = [(9, " ".join(passage)), *[(10, "été 42")] * 2, (None, "nameless"), (11, None)]
