@@ -20,6 +20,8 @@ TRIGGER = (
 )
 MAX_TOKENS = 20
 MAX_CHARS = 96
+# The digits of the longest card number. Only an e-mail address can have more.
+MAX_DIGITS = 19
 
 # Common top-level domains that are no ordinary English words.
 _DOMAINS = frozenset("com org net edu gov io eu uk de fr es nl".split())
@@ -75,6 +77,7 @@ def _segments(
 ) -> Iterator[list[int]]:
     """Start, end and features of the segments from ``first`` that include the token ``trigger``."""
     shape, digits, groups, octets, loose_words = "", "", [], True, 0
+    may_be_address = not {"@", "A"}.isdisjoint(shapes[first:limit])
     for last in range(first, limit):
         if last > first and gaps[last] == "\n":
             return
@@ -84,6 +87,8 @@ def _segments(
             digits += tokens[last]
             groups.append(len(tokens[last]))
             octets &= is_octet(tokens[last])
+            if len(digits) > MAX_DIGITS and not may_be_address:
+                return
         if last < trigger:
             continue
         ats, dots = shape.count("@") + shape.count("A"), shape.count(".") + shape.count("D")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfprice.llm import jobs
 from shelfprice.llm.pii import find_personal_data, fit_span_model, redacted, weak_examples
 from shelfprice.llm.pii_patterns import pattern_spans
+from shelfprice.llm.pii_segments import candidates
 from shelfprice.llm.semi_crf import Lattice, SemiCrf
 from tests.llm.texts import LONG_WORDS, documents, prose, table
 from tests.support import by_key, column, records
@@ -52,6 +53,16 @@ def test_long_runs_take_linear_time():
     assert pattern_spans(f"{'a' * 500_000} @ {'9' * 500_000}.1.1.1 {'1' * 500_000}") == []
 
 
+def test_only_an_address_is_a_candidate_with_more_digits_than_a_card():
+    def longest(text):
+        lattice, _, _ = candidates(text)
+        return (lattice.ends - lattice.starts).max()
+
+    assert longest("1234 " * 30) == 4
+    assert longest("1234 1234 1234 1234 123 4") == 5
+    assert longest("1234 " * 6 + "at example dot org") == 10
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_dynamic_programme_equals_trying_every_labelling(seed):
     def labellings(start, previous):
