@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.clock import DEFAULT_AS_OF, DEFAULT_WEEK, DateRange, business_day
-from shelfprice.functions.dates import falls_within
+from shelfprice.functions.dates import falls_within, utc_date
 from shelfprice.models import reinforcement, retraining
 from shelfprice.models.boosting import Boosting
 from shelfprice.operators import decisions, sales
-from shelfprice.plans.upstream import upstream
+from shelfprice.operators.joins import aligned_join
+from shelfprice.operators.keys import ITEM_STORE
+from shelfprice.plans.upstream import FromFeeds, FromWarehouse, upstream
+from shelfprice.session import checkpointed
 from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import TILL_LINES
@@ -88,20 +92,25 @@ def learn_pricing_policy(
     output_dir: str | None = None,
     tables_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
-    training_days: int = 6,
+    training_days: int | None = None,
     learning: reinforcement.Learning = reinforcement.Learning(),
 ) -> DataFrame:
     """Learn from past decisions and the sales after them which discount pays in which state.
 
-    The decisions are those of the last ``training_days``, each in the state of its own morning.
+    Every decision up to ``as_of`` counts, each in the state of its own morning. If given,
+    ``training_days`` keeps only that date and so many before it.
     """
     inputs = Inputs(spark, data_dir)
-    tables = upstream(inputs, tables_dir)
-    dates = DateRange.ending(business_day(as_of), 1 + training_days)
+    tables, today = upstream(inputs, tables_dir), business_day(as_of)
+    finished = tables.feedback(as_of).where(F.col("period_complete") & (utc_date("ts") <= today))
+    if training_days is not None:
+        window = DateRange.ending(today, 1 + training_days)
+        finished = finished.where(falls_within(F.col("ts"), window))
+    feedback = checkpointed(finished)
     steps = reinforcement.logged_steps(
-        tables.feedback(as_of).where(falls_within(F.col("ts"), dates)),
+        feedback,
         sales.daily_sales(inputs.read(TILL_LINES)),
-        tables.morning_ledgers(dates),
+        _mornings_of(feedback, tables, today),
         learning,
     )
     policy = reinforcement.learn_policy(steps, learning)
@@ -134,3 +143,19 @@ def learned_markdowns(
         warehouse.pricing_policy.read(),
         learning,
     )
+
+
+def _mornings_of(feedback: DataFrame, tables: FromFeeds | FromWarehouse, today: date) -> DataFrame:
+    """The ledger rows that the decisions were made on, from a week of mornings at a time."""
+    decided = feedback.select(*ITEM_STORE, utc_date("ts").alias("snapshot_date"))
+    weeks: list[DateRange] = []
+    for (day,) in sorted(decided.select("snapshot_date").distinct().collect()):
+        continues = weeks and (day - weeks[-1].first).days < 7
+        weeks.append(DateRange(weeks.pop().first if continues else day, day))
+
+    def ledger_rows(week: DateRange) -> DataFrame:
+        keys = decided.where(F.col("snapshot_date").between(week.first, week.last)).distinct()
+        ledgers = tables.morning_ledgers(week)
+        return checkpointed(aligned_join(ledgers, keys, keys.columns, "left_semi"))
+
+    return reduce(DataFrame.unionByName, map(ledger_rows, weeks or [DateRange(today, today)]))

@@ -152,6 +152,25 @@ def test_a_step_has_the_state_of_its_own_morning(spark, tmp_path):
     }
 
 
+def test_old_decisions_count_unless_a_window_is_asked_for(spark, tmp_path):
+    known = {"vfdat": compact(-82), "cdc_ts": at("01:00", -95), "ingest_ts": at("01:00", -95)}
+    restocked = {"vfdat": compact(-2), "cdc_ts": at("01:00", -9), "ingest_ts": at("01:00", -9)}
+    for table in (PRICE_CONDITIONS, STOCK_CHANGES, EXPIRY_CHANGES):
+        write_input(tmp_path, table, known, restocked)
+    decided = ({"ts": at("08:00", days)} for days in (-89, -83, -82, -4))
+    write_input(tmp_path, DECISION_EVENTS, *decided)
+    write_input(tmp_path, TILL_LINES)
+
+    def steps(**options):
+        policy = learning.learn_pricing_policy(spark, tmp_path, **options)
+        return by_key(policy, "shelf_life", "marked_down_before", "step_count")
+
+    recent = {"two days": (False, 1)}
+    assert steps() == {"longer": (False, 1), "tomorrow": (False, 1), "today": (True, 1), **recent}
+    assert steps(training_days=6) == recent
+    assert steps(training_days=0) == {}
+
+
 def test_markdowns_follow_the_stored_policy_where_it_has_a_choice(spark, make, warehouse, tmp_path):
     days_left = {"fresh": 0, "marked": 0, "later": 3}
     stocked = [{"werks": store, "vfdat": compact(days)} for store, days in days_left.items()]
