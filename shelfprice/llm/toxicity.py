@@ -2,6 +2,7 @@
 
 A hit counts for less inside a quotation or near a word that reports speech, and for more near a
 word that addresses the reader. The lexicon can be given, learned from labelled documents, or both.
+A text is judged as a whole and by its densest passage, so that length can't dilute abuse.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from shelfprice.session import checkpointed
 
 SAMPLE_SIZE = 8_000
 MAX_TERMS = 2_000
+PASSAGE_WORDS = 200
 
 # Words that report speech or mention a word, and words that address the reader, in English, German,
 # French and Spanish.
@@ -45,8 +47,9 @@ _STEM_LETTERS = range(3, 11)
 _LONGEST_TERM = 40
 # A word, and a stem, count fully for a text in which they make up these shares of the words.
 _SALIENT_SHARES = (0.002, 0.005)
+_MEASURES = ("hit_weight", "passage_weight", "n_words")
 _FOUND = """
-    score double, hit_weight double, n_words long,
+    score double, hit_weight double, passage_weight double, n_words long,
     hits array<struct<
         start: long, end: long, word: string, term: string, edits: long, context: double
     >>
@@ -87,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     in the lexicon is taken. A null or empty text has no hits and the score of any such text.
     Repeated rows stay, and an input column named ``score`` or ``hits`` is replaced.
     """
-    return with_fields(docs, _found(model), leave_out=["hit_weight", "n_words"])
+    return with_fields(docs, _found(model), leave_out=_MEASURES)
 
 
 def fit_toxicity_model(
@@ -114,11 +117,11 @@ def fit_toxicity_model(
     near_misses = bounded_sample(clean_hits.where("edits > 0").select("word").distinct(), 100_000)
     model = replace(model, ordinary=frozenset(row.word for row in near_misses.collect()))
 
-    rows = with_fields(sample, _found(model)).select("toxic", "hit_weight", "n_words").collect()
-    toxic, weight, n_words = map(np.array, zip(*sorted(rows)))
+    rows = with_fields(sample, _found(model)).select("toxic", *_MEASURES).collect()
+    toxic, weight, densest, n_words = map(np.array, zip(*sorted(rows)))
     # The terms were chosen for being rare in these very texts, so their rate here is too low.
     background = model.background + weight[toxic == 0].sum() / max(n_words[toxic == 0].sum(), 1)
-    evidence = _evidence(weight, n_words, background)
+    evidence = _evidence(weight, densest, n_words, background)
     # Undo the balancing, so that a score is a probability among all labelled documents.
     share = labels.agg(F.avg("toxic")).first()[0]
     importance = len(toxic) * np.where(toxic, share / sizes[1], (1 - share) / sizes[0])
@@ -218,7 +221,9 @@ def _find(model: ToxicityModel, matcher: Matcher, batch: pa.Array) -> pa.StructA
     context = np.fromiter(_context_factors(model.context, texts, text, words, owners), float)
     weight = np.array([model.terms[term].weight for term in terms]) * model.context.per_edit**edits
     total = np.bincount(owners, weight * context, len(texts)).astype(float)
+    densest = _densest_passages(words, owners, weight * context, text.bounds)
     n_words = np.diff(text.bounds)
+    evidence = _evidence(total, densest, n_words, model.background)
     hits = structs(
         start=text.starts[words] - text.origins[owners],
         end=text.ends[words] - text.origins[owners],
@@ -228,14 +233,35 @@ def _find(model: ToxicityModel, matcher: Matcher, batch: pa.Array) -> pa.StructA
         context=context,
     )
     return structs(
-        score=sigmoid(_evidence(total, n_words, model.background) @ np.array(model.weights)),
+        score=sigmoid(evidence @ np.array(model.weights)),
         hit_weight=total,
+        passage_weight=densest,
         n_words=n_words,
         hits=lists(owners, len(texts), hits),
     )
 
 
-def _evidence(weight: np.ndarray, n_words: np.ndarray, background: float) -> np.ndarray:
+def _densest_passages(
+    words: np.ndarray, owners: np.ndarray, weights: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
+    """Per text, the greatest weight of the hits within ``PASSAGE_WORDS`` consecutive words."""
+    ends = np.searchsorted(words, np.minimum(words + PASSAGE_WORDS, bounds[owners + 1]))
+    # Each passage is summed on its own, so that other texts in the batch can't affect the rounding.
+    edges = np.c_[np.arange(len(words)), ends].ravel()
+    densest = np.zeros(len(bounds) - 1)
+    np.maximum.at(densest, owners, np.add.reduceat(np.append(weights, 0.0), edges)[::2])
+    return densest
+
+
+def _evidence(
+    weight: np.ndarray, densest: np.ndarray, n_words: np.ndarray, background: float
+) -> np.ndarray:
+    """Per text, each feature of the whole or of its densest passage, whichever is greater."""
+    passage = _features(densest, np.minimum(n_words, PASSAGE_WORDS), background)
+    return np.maximum(_features(weight, n_words, background), passage)
+
+
+def _features(weight: np.ndarray, n_words: np.ndarray, background: float) -> np.ndarray:
     """Per text: a constant, and the presence, amount and density of the hits beyond chance."""
     excess = np.maximum(weight - background * n_words, 0)
     density = 200 * excess / (n_words + 50)

@@ -99,6 +99,15 @@ def test_the_end_of_a_long_text_is_read(spark, model):
     assert [hit["term"] for hit in scored.first()["hits"]] == ["dunce"]
 
 
+def test_an_abusive_passage_is_not_diluted_by_a_long_text(spark, model):
+    half, abuse = prose(1, LONG_WORDS // 2), "What a numbskull, such a dunce."
+    texts = [f"{half} {middle} {half}" for middle in (abuse, f'She said "{abuse}"', "")]
+    texts.append(f"{prose(1, 500)} {abuse}")
+    scored = score_toxicity(documents(spark, texts), model).select("doc_id", "score")
+    buried, quoted, clean, shorter = (score for _, score in sorted(scored.collect()))
+    assert buried == shorter > 0.5 > quoted >= clean
+
+
 def test_odd_rows(make, odd_docs, no_docs, model):
     scores = column(score_toxicity(odd_docs, model).where("n_words = 'mine'"), "score")
     assert len(scores) == 8 and 0 < scores[0] == scores[-1] < 0.1
