@@ -33,8 +33,8 @@ class Term:
 
     @property
     def edits(self) -> int:
-        """Insertions, deletions, substitutions and swaps allowed; none in short words and stems."""
-        return 0 if self.stem or len(self.text) < 5 else 1 if len(self.text) < 9 else 2
+        """Insertions, deletions, substitutions and swaps allowed; at most one in a stem."""
+        return 0 if len(self.text) < 5 else 1 if self.stem or len(self.text) < 9 else 2
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,7 @@ class Matcher:
         if not term.stem:
             node.terms.append(number)
         elif node.rest is None:
-            node.rest = _Node(terms=[number])
+            node.rest = _Node(terms=[number], edits=term.edits)
             node.rest.rest = node.rest
 
     def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:

@@ -35,10 +35,9 @@ def distance(one, other):
 def test_the_automaton_equals_edit_distances(terms, changes):
     def closest(word):
         for number, term in enumerate(terms):
-            if term.stem and word[:-1].startswith(term.text):
-                yield 0, number
-            elif not term.stem and distance(word, term.text) <= term.edits:
-                yield distance(word, term.text), number
+            readings = [word[:size] for size in range(len(word))] if term.stem else [word]
+            if (edits := min(distance(read, term.text) for read in readings)) <= term.edits:
+                yield edits, number
 
     edited = (t.text[:at] + new + t.text[at + cut :] for t in terms for at, cut, new in changes)
     words = sorted(set(filter(None, edited)))
@@ -87,6 +86,15 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark, model):
     assert tuple(hit.values()) == (6, 13, "numskul", "numbskull", 2, 1.5)
 
 
+def test_a_stem_is_found_despite_one_typo_unless_the_word_is_ordinary(spark):
+    stems = [Term("grotz", stem=True), Term("snib", stem=True)]
+    model = ToxicityModel(stems, ordinary=frozenset({"grotto"}))
+    typos = ["gr*tzling", "gortzling", "grtzling", "grootzling"]
+    text = " ".join([*typos, "grotzling", "grotto", "graszling", "sn*bling"])
+    (hits,) = column(score_toxicity(documents(spark, [text]), model), "hits")
+    assert {hit["word"]: hit["edits"] for hit in hits} == dict.fromkeys(typos, 1) | {"grotzling": 0}
+
+
 def test_held_out_documents_are_judged_as_they_are_labelled(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     rows = records(jobs.toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id"))
