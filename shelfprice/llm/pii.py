@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
@@ -19,20 +20,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.batches import per_text, whole_text
-from shelfprice.llm.frames import bounded_sample, texts_of
+from shelfprice.llm.batches import evaluated_once, per_text, whole_text
+from shelfprice.llm.frames import bounded_sample
 from shelfprice.llm.pii_patterns import KINDS, Span, digits_of, pattern_spans
 from shelfprice.llm.pii_segments import MAX_CHARS, TRIGGER, candidates, regions
 from shelfprice.llm.semi_crf import Lattice, Segment, SemiCrf
 from shelfprice.session import checkpointed
 
-SAMPLE_DOCUMENTS = 20_000
 SAMPLE_SIZE = 1_200
 
 _LONGEST_EXAMPLE = 20 * MAX_CHARS
 _DECODED_AT_ONCE = 100 * MAX_CHARS
 _SPAN = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
 _EXAMPLES = pa.list_(pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct(_SPAN)))]))
+_PASSAGES = pa.list_(pa.struct([("kind", pa.string()), ("text", pa.string())]))
+_NO_KIND = "none"
 
 
 def find_personal_data(docs: DataFrame, model: SemiCrf) -> DataFrame:
@@ -67,22 +69,41 @@ def redacted(text: Column, spans: Column) -> Column:
 def fit_span_model(examples: DataFrame, sample_size: int = SAMPLE_SIZE) -> SemiCrf:
     """Fit on at most ``sample_size`` short examples: a ``text`` and its ``spans`` of ``KINDS``.
 
-    An example is passed over if a span is no candidate segment. With no example the model adds
+    The kinds, and the examples without any, get about equal shares; those of a scarce kind are
+    repeated. An example counts for the kinds of its spans, or for its ``kind`` if there is such a
+    column. It is passed over if a span is no candidate segment. With no example the model adds
     nothing to the patterns.
     """
     short = examples.where(F.length("text") <= _LONGEST_EXAMPLE)
-    rows = bounded_sample(short.select(whole_text().alias("text"), "spans"), sample_size).collect()
-    labelled = (_labelled(row.text, row.spans or []) for row in rows)
-    return SemiCrf(1 + len(KINDS)).fit(list(filter(None, labelled)))
+    if "kind" not in short.columns:
+        short = short.withColumn("kind", F.explode_outer(F.array_distinct("spans.kind")))
+    sample = _sample_by_kind(short.select("kind", whole_text().alias("text"), "spans"), sample_size)
+    rows, labelled = sample.collect(), []
+    counts = Counter(row.kind for row in rows)
+    for row in rows:
+        if example := _labelled(row.text, row.spans or []):
+            labelled += [example] * max(1, len(rows) // len(counts) // counts[row.kind])
+    return SemiCrf(1 + len(KINDS)).fit(labelled)
+
+
+def weak_examples(docs: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """Examples for ``fit_span_model``, each with the ``kind`` that it teaches.
+
+    All documents are searched. Of the passages found, at most ``sample_size`` are rewritten, about
+    as many of each kind, so a rare kind keeps all of its own.
+    """
+    found = per_text(_passages, "array<struct<kind: string, text: string>>")
+    passages = docs.select(found.alias("passages")).select(F.inline("passages"))
+    spans = "array<struct<kind: string, start: long, end: long>>"
+    varied = evaluated_once(_examples, f"array<struct<text: string, spans: {spans}>>")
+    listed = _sample_by_kind(passages, sample_size).withColumn("examples", varied("kind", "text"))
+    return checkpointed(listed.select("kind", F.inline("examples")))
 
 
-def weak_examples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Examples for ``fit_span_model`` from at most ``sample_documents`` documents."""
-    sample = texts_of(docs, bounded_sample(docs.select("doc_id"), sample_documents))
-    spans = "array<struct<kind: string, start: long, end: long>>"
-    result = f"array<struct<text: string, spans: {spans}>>"
-    listed = sample.select(per_text(_examples, result).alias("examples"))
-    return checkpointed(listed.select(F.inline("examples")))
+def _sample_by_kind(rows: DataFrame, size: int) -> DataFrame:
+    """Copies are dropped first, or they would use up the share of their kind."""
+    distinct = checkpointed(rows.fillna({"kind": _NO_KIND}).distinct())
+    return bounded_sample(distinct, size, balanced_by="kind")
 
 
 def _find(model: SemiCrf, texts: pa.Array) -> pa.Array:
@@ -130,29 +151,47 @@ def _labelled(text: str, spans: list) -> tuple[Lattice, list[Segment]] | None:
     return (lattice, entities) if known else None
 
 
-def _examples(texts: pa.Array) -> pa.Array:
-    def examples(text: str) -> Iterator[tuple[str, list[Span]]]:
-        for offset, limit in regions(text):
-            if limit - offset <= _LONGEST_EXAMPLE:
-                yield from _variations(text[offset:limit])
+def _passages(texts: pa.Array) -> pa.Array:
+    """Each region once per kind that it holds; of a long one, the surroundings of its matches."""
+
+    def passages(text: str) -> Iterator[tuple[str, str]]:
+        for low, high in regions(text):
+            region, is_short = text[low:high], high - low <= _LONGEST_EXAMPLE
+            margin, reach = len(region) if is_short else 2 * MAX_CHARS, {}
+            for kind, start, end in pattern_spans(region):
+                if end > reach.get(kind, 0):
+                    reach[kind] = end + margin
+                    yield kind, region[max(start - margin, 0) : end + margin]
+            if is_short and not reach:
+                yield _NO_KIND, region
 
     marked = pc.match_substring_regex(texts, TRIGGER).to_pylist()
-    found = [[*examples(text.as_py())] if has_mark else [] for text, has_mark in zip(texts, marked)]
-    return pa.array(found, _EXAMPLES)
+    found = [[*passages(text.as_py())] if has_mark else [] for text, has_mark in zip(texts, marked)]
+    return pa.array(found, _PASSAGES)
+
+
+def _examples(kinds: pa.Array, texts: pa.Array) -> pa.Array:
+    varied = map(_variations, kinds.to_pylist(), texts.to_pylist())
+    return pa.array(list(map(list, varied)), _EXAMPLES)
 
 
-def _variations(text: str) -> Iterator[tuple[str, list[Span]]]:
-    """A passage as it is and, if it has one match, with that in other forms and spoiled."""
+def _variations(kind: str, text: str) -> Iterator[tuple[str, list[Span]]]:
+    """A passage as it is, and with one match of this kind in other forms and spoiled."""
     spans = pattern_spans(text)
     yield text, spans
-    if len(spans) == 1:
-        kind, start, end = spans[0]
-        others, spoiled = _other_forms(kind, text[start:end])
+    for own, start, end in spans:
+        before = [span for span in spans if span[2] <= start]
+        after = [span for span in spans if span[1] >= end]
+        if own != kind or len(before) + len(after) < len(spans) - 1:
+            continue
         choice = crc32(text.encode())
-        for form in (others[choice % len(others)], others[(choice + 1) % len(others)]):
-            yield text[:start] + form + text[end:], [(kind, start, start + len(form))]
-        for form in (spoiled[choice % len(spoiled)], spoiled[(choice + 1) % len(spoiled)]):
-            yield text[:start] + form + text[end:], []
+        for forms, is_entity in zip(_other_forms(kind, text[start:end]), (True, False)):
+            for form in (forms[choice % len(forms)], forms[(choice + 1) % len(forms)]):
+                shift = start + len(form) - end
+                entity = [(kind, start, end + shift)] if is_entity else []
+                moved = [(other, low + shift, high + shift) for other, low, high in after]
+                yield text[:start] + form + text[end:], [*before, *entity, *moved]
+        return
 
 
 def _other_forms(kind: str, value: str) -> tuple[list[str], list[str]]:

@@ -128,6 +128,27 @@ def test_the_model_adds_the_forms_that_the_patterns_miss(spark, model):
     assert by_key(clean, "text", "clean") == cases
 
 
+def test_a_rare_kind_is_learned_among_many_documents_with_other_numbers(spark):
+    common = spark.range(60_000).selectExpr(
+        "id AS doc_id",
+        "if(id % 2 = 0, concat('Order ', 1000000 + id), concat('a', id, '@example.org')) AS text",
+    )
+    ips = {n: ".".join(map(str, random.Random(n).choices(range(256), k=4))) for n in range(1, 7)}
+    rare = [(-n, f"{prose(n, 4)[:-1]} {ip} {prose(99 + n, 4)}") for n, ip in ips.items()]
+    examples = weak_examples(common.union(documents(spark, rare).select("doc_id", "text")))
+    assert {text for _, text in rare} <= set(column(examples, "text"))
+    docs = documents(spark, ["It came from 203[.]0[.]113[.]9 twice"])
+    (spans,) = column(find_personal_data(docs, fit_span_model(examples)), "spans")
+    assert [tuple(span.values()) for span in spans] == [("ip", 13, 30, False)]
+
+
+def test_a_match_among_other_matches_and_numbers_is_rewritten_too(spark):
+    text = f"{'1234567, ' * 300}ann@example.org from 192.0.2.7 today"
+    examples = records(weak_examples(documents(spark, [text])))
+    values = {row["text"][span["start"] : span["end"]] for row in examples for span in row["spans"]}
+    assert len(values) == 6 and all(re.fullmatch("ann.*org|192.*7", value) for value in values)
+
+
 def test_the_report_lists_spans_in_code_points(spark, tmp_path):
     pq.write_table(table(["😀 1.2.3.4@a.b +1 415 555 0134", None]), tmp_path / "documents.parquet")
     report = jobs.personal_data(spark, tmp_path)
