@@ -9,7 +9,7 @@ good texts, the class prior, is estimated over the whole corpus (Garg and others
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -26,6 +26,12 @@ from shelfprice.session import checkpointed
 
 SAMPLE_SIZE = 20_000
 
+_DECAY = 1e-3
+# The fit ends when a further step promises to lower the risk by less than this.
+_LEAST_GAIN = 1e-7
+# Sums over the corpus are in whole multiples of this, so that their order can't change them.
+_UNIT = 2.0**-32
+
 _CHARACTER_KINDS = "lower upper digit space break stop emphasis pause other".split()
 _PUNCTUATION = {"\n": "break", ".": "stop", "!": "emphasis", "?": "emphasis"}
 _PAUSES = ",;:'\"()-’“”«»"
@@ -68,8 +74,9 @@ def fit_quality_model(
     prior: float | None = None,
     sample_size: int = SAMPLE_SIZE,
 ) -> QualityModel:
-    """Fit on at most ``sample_size`` distinct profiles of either ``with_profile`` table.
+    """Fit on all distinct unlabelled profiles, and at most ``sample_size`` of the positives'.
 
+    Both tables come from ``with_profile``. As many unlabelled profiles give the starting weights.
     Unless it is given, ``prior`` is estimated from all unlabelled rows, counting copies once. With
     fewer than two distinct positives or no unlabelled text, every text with a word scores 0.5.
     """
@@ -96,7 +103,9 @@ def fit_quality_model(
     weights, features = ranking, (model.features(good), model.features(mixed))
     for assumed in (0.9 * prior, prior):
         weights = minimise(non_negative_risk(*features, assumed), weights)
-    return replace(model, weights=weights, prior=prior)
+    model = replace(model, weights=weights, prior=prior)
+    is_whole = len(mixed) == unlabelled.count()
+    return model if is_whole else _fitted_to_all(model, *features, unlabelled)
 
 
 def score_quality(profiled: DataFrame, model: QualityModel) -> DataFrame:
@@ -109,20 +118,83 @@ def score_quality(profiled: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def non_negative_risk(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float = 1e-3
+    positives: np.ndarray,
+    unlabelled: np.ndarray,
+    prior: float,
+    decay: float = _DECAY,
+    correction: np.ndarray | None = None,
 ) -> Callable[[np.ndarray], np.ndarray]:
-    """The gradient of ``prior * R_p(+) + max(0, R_u(-) - prior * R_p(-))``, by sigmoid loss."""
+    """The gradient of ``prior * R_p(+) + max(0, R_u(-) - prior * R_p(-))``, by sigmoid loss.
+
+    ``correction`` is added to ``R_u(-)``: a constant, followed by a slope for each weight.
+    """
+    added = np.zeros(1 + positives.shape[1]) if correction is None else correction
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         good, mixed = sigmoid(positives @ weights), sigmoid(unlabelled @ weights)
         raises_good = prior * (good * (1 - good)) @ positives / len(good)
-        raises_mixed = (mixed * (1 - mixed)) @ unlabelled / len(mixed)
-        negative_risk = mixed.mean() - prior * good.mean()
+        raises_mixed = (mixed * (1 - mixed)) @ unlabelled / len(mixed) + added[1:]
+        negative_risk = mixed.mean() + added[0] + added[1:] @ weights - prior * good.mean()
         return decay * weights - raises_good + (negative_risk > 0) * (raises_mixed - raises_good)
 
     return gradient
 
 
+def _fitted_to_all(
+    model: QualityModel, positives: np.ndarray, sample: np.ndarray, unlabelled: DataFrame
+) -> QualityModel:
+    """Minimise the risk over all unlabelled profiles, with one pass over them for each step.
+
+    A pass gives their exact risk and gradient; the sample only lends its curvature, so that a step
+    can go far (Shamir and others, 2014). A step that breaks its promise is tried again shorter.
+    """
+
+    def risk(weights: np.ndarray, mixed: float) -> float:
+        good = model.prior * sigmoid(positives @ weights).mean()
+        return model.prior - good + max(0, mixed - good) + _DECAY / 2 * weights @ weights
+
+    def step(start: np.ndarray, exact: np.ndarray, damping: float) -> tuple[np.ndarray, float]:
+        missed = exact - _scores_and_slopes(sample, start).mean(axis=0)
+        missed[0] -= missed[1:] @ start
+        gradient = non_negative_risk(positives, sample, model.prior, correction=missed)
+        end = minimise(lambda weights: gradient(weights) + damping * (weights - start), start)
+        return end, risk(end, sigmoid(sample @ end).mean() + missed[0] + missed[1:] @ end)
+
+    exact, damping = _unlabelled_risk(model, unlabelled), _DECAY / 4
+    while True:
+        weights, promised = step(model.weights, exact, damping)
+        current = risk(model.weights, exact[0])
+        if not current - promised > _LEAST_GAIN:
+            return model
+        trial = replace(model, weights=weights)
+        measured = _unlabelled_risk(trial, unlabelled)
+        if current - risk(weights, measured[0]) > (current - promised) / 4:
+            model, exact, damping = trial, measured, damping / 2
+        else:
+            damping = max(4 * damping, _DECAY)
+
+
+def _unlabelled_risk(model: QualityModel, unlabelled: DataFrame) -> np.ndarray:
+    """``R_u(-)`` over all the profiles, followed by its gradient."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = _scores_and_slopes(model.features(_matrix(batch["profile"])), model.weights)
+            units = np.rint(terms / _UNIT).astype(np.int64).sum(axis=0)
+            yield pa.record_batch([rows_as_lists(np.r_[len(batch), units][None])], ["sums"])
+
+    cores = unlabelled.sparkSession.sparkContext.defaultParallelism
+    summed = unlabelled.coalesce(cores).mapInArrow(partial_sums, "sums array<long>")
+    entries = (F.col("sums")[at].cast("decimal(38, 0)") for at in range(2 + len(model.weights)))
+    count, *totals = map(float, summed.agg(*map(F.sum, entries)).first())
+    return np.array(totals) * _UNIT / count
+
+
+def _scores_and_slopes(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    scores = sigmoid((features * weights).sum(axis=1))
+    return np.c_[scores, (scores * (1 - scores))[:, None] * features]
+
+
 def _best_bin_prior(ranker: QualityModel, held_back: np.ndarray, unlabelled: DataFrame) -> float:
     """Above a high score nearly all texts are good, so the two tails' ratio is the prior."""
     good = ranker.scores(held_back)

@@ -38,6 +38,12 @@ def test_the_model_does_not_depend_on_the_partitioning_or_on_copies(corpus, mode
     assert again.weights.tolist() == model.weights.tolist()
 
 
+def test_the_unlabelled_texts_outside_the_sample_shape_the_fit(corpus):
+    positives = corpus.where("doc_id < 100")
+    small, whole = (fit_quality_model(positives, corpus, 0.7, size) for size in (100, 1000))
+    assert small.weights == pytest.approx(whole.weights, abs=0.03)
+
+
 @pytest.mark.parametrize("shift", [-2, 2], ids=["unbiased", "held at zero"])
 def test_the_gradient_is_that_of_the_non_negative_risk(shift):
     def risk(weights):
