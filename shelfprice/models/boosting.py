@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -26,14 +27,21 @@ STACKED_FEATURES = (*FEATURES, "expiry_risk")
 # off, needs nothing learned from the data, and works for a feature that is never known.
 MISSING = -1e30
 
+# A task goes over its examples for every level of every tree, at up to 300 bytes each.
+EXAMPLES_PER_PARTITION = 200_000
+
+# Equal examples are dealt in runs, of which this many fill a partition.
+_RUNS_PER_PARTITION = 10
+
 
 @dataclass(frozen=True)
 class Boosting:
     """The settings of a boosted model.
 
-    The examples are dealt into ``partitions`` by their content. MLlib samples its thresholds per
-    partition, so their number is a setting of the model like the seed: the same rows and settings
-    give the same model on any cluster. Allow one partition per million examples or so.
+    The examples are dealt by their content into ``partitions``, or into the smallest multiple of
+    that which leaves ``EXAMPLES_PER_PARTITION`` or fewer to each on average. MLlib samples its
+    thresholds per partition, so their number never follows the cores: the same rows and settings
+    give the same model on any cluster.
     """
 
     trees: int = 50
@@ -133,13 +141,28 @@ def _fit(estimator: Estimator, examples: DataFrame, partitions: int) -> Any:
     """Fit on examples laid out by their content.
 
     MLlib samples its thresholds by position. Laid out this way, the same rows give the same
-    model however they were stored, and every task has the same amount of work.
+    model however they were stored, and more rows make more tasks instead of larger ones.
     """
-    content = F.xxhash64("features", "label")
-    dealt = checkpointed(examples.repartition(partitions, content).sortWithinPartitions(content))
-    if dealt.isEmpty():
+    counted = checkpointed(examples.groupBy("features", "label").agg(F.count("*").alias("copies")))
+    (total,) = counted.agg(F.sum("copies")).first()
+    if not total:
         raise EmptyInputError("there are no labelled rows to fit a model on")
-    return estimator.fit(dealt)
+    multiple = ceil(total / (partitions * EXAMPLES_PER_PARTITION))
+    return estimator.fit(checkpointed(_dealt(counted, partitions * multiple)))
+
+
+def _dealt(counted: DataFrame, partitions: int) -> DataFrame:
+    """Every copy of every example. A frequent one is cut into runs, so that no task gets it all."""
+    run = F.lit(EXAMPLES_PER_PARTITION // _RUNS_PER_PARTITION)
+    copies, start = F.col("copies"), F.col("start")
+    place = F.xxhash64("features", "label").bitwiseXOR(start)
+    return (
+        counted.withColumn("start", F.explode(F.sequence(F.lit(0), copies - 1, run)))
+        .repartition(partitions, place)
+        .sortWithinPartitions(place)
+        .withColumn("copy", F.explode(F.sequence(start, F.least(start + run, copies) - 1)))
+        .select("features", "label")
+    )
 
 
 def _with_output(

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfprice.models import boosting
 from shelfprice.session import SHARED_FOLDER_SETTING, build_session
 from shelfprice.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
@@ -49,6 +50,13 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def small_fits(monkeypatch):
+    """Let few examples fill a partition of a fit, and say how many."""
+    monkeypatch.setattr(boosting, "EXAMPLES_PER_PARTITION", 100)
+    return boosting.EXAMPLES_PER_PARTITION
+
+
 @pytest.fixture(scope="session")
 def make(spark):
     return Builders(spark)

@@ -1,11 +1,14 @@
 """The models are fitted with few trees here, which is quicker and must already be good enough."""
 
 import math
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import fmean
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import functions as F
 
 from shelfprice.errors import EmptyInputError, MissingModelError
 from shelfprice.functions.labels import FEATURE_PHRASES
@@ -110,6 +113,17 @@ def test_the_number_of_cores_does_not_change_the_model(spark, monkeypatch):
     assert trees(4) == trees(8)
 
 
+@pytest.mark.parametrize(("count", "distinct"), [(2_000, 2_000), (8_000, 8_000), (8_003, 2)])
+def test_a_fit_gets_every_example_in_tasks_of_bounded_size(spark, small_fits, count, distinct):
+    features = [f"id % {distinct} AS {name}" for name in FEATURES]
+    matrix = spark.range(count).selectExpr(*features, "id % 2 AS expiry_label")
+    dealt = fit_classifier(matrix, SimpleNamespace(fit=lambda examples: examples))
+    rows = dealt.withColumn("task", F.spark_partition_id()).collect()
+    given = Counter((n % distinct, n % 2) for n in range(count))
+    assert Counter((row.features[0], row.label) for row in rows) == given
+    assert max(Counter(row.task for row in rows).values()) <= 2.5 * small_fits
+
+
 def test_a_filter_on_the_scores_does_not_run_the_models_again(spark, small_dir, saved, capsys):
     def model_calls(rows):
         rows.explain("formatted")
