@@ -2,6 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.sql import functions as F
 
 from shelfprice.models import boosting
 from shelfprice.session import SHARED_FOLDER_SETTING, build_session
@@ -57,6 +59,21 @@ def small_fits(monkeypatch):
     return boosting.EXAMPLES_PER_PARTITION
 
 
+@pytest.fixture
+def fit_tasks(monkeypatch):
+    """For each fit of a test, how many examples its tasks get if ten fill a partition."""
+    fits, fit = [], Estimator.fit
+
+    def recorded(estimator, examples):
+        tasks = examples.groupBy(F.spark_partition_id()).count().collect()
+        fits.append([size for _, size in tasks])
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(boosting, "EXAMPLES_PER_PARTITION", 10)
+    monkeypatch.setattr(Estimator, "fit", recorded)
+    return fits
+
+
 @pytest.fixture(scope="session")
 def make(spark):
     return Builders(spark)

@@ -37,6 +37,17 @@ def by_item_and_store(rows):
     return {(row["item_id"], row["store_id"]): row for row in rows}
 
 
+def test_both_models_learn_from_all_mornings_in_small_tasks(
+    spark, awkward_dir, fit_tasks, tmp_path
+):
+    store_models.explained_store_prices(
+        spark, awkward_dir, model_dir=tmp_path, boosting=Boosting(trees=1, partitions=1)
+    )
+    earlier = f"SELECT * FROM ({FEATURE_SNAPSHOTS}) WHERE snapshot_date < DATE '{TODAY}'"
+    assert list(map(sum, fit_tasks)) == [sql_result(earlier, awkward_dir).num_rows] * 2
+    assert max(map(max, fit_tasks)) <= 25
+
+
 def test_every_stocked_item_gets_a_price_and_its_reasons(medium_dir, prices):
     shelf = f"""SELECT DISTINCT item_id, store_id, current_price, shelf_life_hours AS hours_to_close
         FROM ({MORNING_LEDGERS}) WHERE snapshot_date = DATE '{TODAY}'"""
