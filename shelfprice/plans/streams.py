@@ -18,6 +18,7 @@ from shelfprice.operators.decisions import QUEUED
 from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.plans.models import trained_store
 from shelfprice.sources import schemas
+from shelfprice.sources.folders import Versions
 from shelfprice.sources.inputs import MAX_FILES_PER_BATCH, Inputs
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming import approvals, inventory, reply_watch, sales, scores
@@ -150,11 +151,21 @@ def stream_model_scores(
     boosting: Boosting = Boosting(),
     files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Score item updates as they arrive, with saved models that are loaded once."""
+    """Score item updates as they arrive, with saved models that are loaded once.
+
+    Without a ``model_dir``, finding the models takes a pass over all items. Only the first start
+    makes it: a restart carries on with the same models, even if items or settings have changed.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     items = inputs.read_for_parsing(schemas.INVENTORY_FEATURES)
-    models = trained_store(items, model_dir, boosting).load()
     progress = warehouse.stream_folder("update_scores")
+    found = Versions(progress / "models")
+    if not model_dir and (earlier := found.newest()):
+        model_dir = earlier.notes["folder"]
+    store = trained_store(items, model_dir, boosting)
+    if not model_dir:
+        found.record(folder=store.folder.path)
+    models = store.load()
     updates = inputs.stream(schemas.FEATURE_UPDATES, progress, files_per_batch)
     scores.start_scoring(warehouse, models, updates).awaitTermination()
     return warehouse.update_scores.read().drop("sent_date")

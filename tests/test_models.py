@@ -288,6 +288,19 @@ def test_contributions_add_up_to_the_prediction(spark, data_dir, model_dir):
             assert row[f"reason_{lang}"] == " · ".join(phrases)
 
 
+def test_explanations_count_every_item_of_a_fit_in_many_tasks(spark, fit_tasks, tmp_path):
+    items = [{"item_id": str(n), "stock_pressure": int(n < 30)} for n in range(120)]
+    folder = write_input(tmp_path, INVENTORY_FEATURES, *items)
+    rows = records(models.explain_markdowns(spark, folder, model_dir=folder, boosting=ONE_TREE))
+    assert [(len(tasks), sum(tasks)) for tasks in fit_tasks] == [(12, 120)] * 2
+    assert sorted(Counter(row["raw_discount"] for row in rows).values()) == [30, 90]
+    mean = fmean(row["raw_discount"] for row in rows)
+    for row in rows:
+        assert row["base_value"] == pytest.approx(mean)
+        assert sum(row["contributions"]) == pytest.approx(row["raw_discount"] - mean)
+        assert row["top_features"][0] == "stock_pressure"
+
+
 def test_streamed_scores_equal_those_of_one_batch(spark, awkward_dir, model_dir, saved):
     updates = Inputs(spark, awkward_dir).read(FEATURE_UPDATES)
     streamed = streams.stream_model_scores(spark, awkward_dir, model_dir=model_dir)
@@ -296,6 +309,27 @@ def test_streamed_scores_equal_those_of_one_batch(spark, awkward_dir, model_dir,
     assert column(streamed, "update_id") == column(with_item, "update_id")
 
 
+def test_a_stream_fits_in_small_tasks_and_restarts_without_reading_the_items(
+    spark, warehouse, fit_tasks, tmp_path
+):
+    def run():
+        return streams.stream_model_scores(
+            spark, tmp_path, output_dir=warehouse.folder.path, boosting=ONE_TREE
+        )
+
+    items = [{"item_id": f"streamed-{n}", "inventory_age_days": n} for n in range(120)]
+    write_input(tmp_path, INVENTORY_FEATURES, *items)
+    write_input(tmp_path, FEATURE_UPDATES, {})
+    (scored,) = records(run())
+    assert list(map(sum, fit_tasks)) == [120, 120]
+    assert max(map(max, fit_tasks)) <= 25
+
+    # Made up for the test: a broken file, so that any pass over the items fails.
+    (tmp_path / f"{INVENTORY_FEATURES.name}.parquet").write_text("not a table")
+    assert records(run()) == [scored]
+    assert len(fit_tasks) == 2
+
+
 def test_an_update_that_is_resent_later_is_scored_once(spark, warehouse, model_dir, tmp_path):
     for updates in ([{}], [{}, {"current_price": None}]):
         land(tmp_path, FEATURE_UPDATES, *updates)
