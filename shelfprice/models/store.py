@@ -22,7 +22,7 @@ from shelfprice.models.boosting import (
     with_risk,
 )
 from shelfprice.operators import metrics
-from shelfprice.session import checkpointed, concurrently
+from shelfprice.session import concurrently
 from shelfprice.sources.folders import Folder, Version, Versions
 
 log = logging.getLogger(__name__)
@@ -116,8 +116,10 @@ class ModelStore:
         self._regressors(classifier).publish(lambda new: model.save(new.path), report=report)
 
     def train(self, matrix: DataFrame, boosting: Boosting = Boosting()) -> None:
-        """Fit and save the classifier, and then the regressor on its risk."""
-        matrix = checkpointed(matrix)
+        """Fit and save the classifier, and then the regressor on its risk.
+
+        Each fit and each report reads the matrix, so it should come from a checkpoint.
+        """
         self.train_classifier(matrix, boosting)
         self.train_regressor(matrix, boosting)
 

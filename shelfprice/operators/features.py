@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.json_text import array_mean, number_array
 from shelfprice.functions.money import DISCOUNT, clipped_discount
+from shelfprice.session import checkpointed
 
 # The model inputs. Saved models depend on these and on their order.
 FEATURES = (
@@ -44,10 +45,22 @@ def discount_label() -> Column:
 
 def with_price_mean(items: DataFrame) -> DataFrame:
     """Add ``price_history_mean`` from the JSON price history; null if that is unusable."""
+    if _is_parsed(items):
+        return items
     parsed = items.withColumn("_prices", number_array(F.col("price_history_7d")))
     return parsed.withColumn("price_history_mean", array_mean(F.col("_prices"))).drop("_prices")
 
 
+def parsed_items(items: DataFrame) -> DataFrame:
+    """What the models need of each item, computed once, with the mean in place of the history.
+
+    Parsing costs far more than reading, so a job that goes over the items again takes these.
+    """
+    if _is_parsed(items):
+        return items
+    return checkpointed(with_price_mean(items).select("item_id", *FEATURES, "shelf_life_hours"))
+
+
 def feature_matrix(items: DataFrame) -> DataFrame:
     """Per item, the six features as doubles and the two labels."""
     return with_price_mean(items).select(
@@ -155,3 +168,7 @@ def drift(matrix: DataFrame, ledger: DataFrame) -> DataFrame:
     summary = training.unionByName(serving).agg(F.array(*map(moments, FEATURES)).alias("moments"))
     shift = F.try_divide(F.col("serve_mean") - F.col("train_mean"), "train_std")
     return summary.select(F.inline("moments")).withColumn("mean_shift", shift)
+
+
+def _is_parsed(items: DataFrame) -> bool:
+    return "price_history_mean" in items.columns and "price_history_7d" not in items.columns

@@ -98,7 +98,7 @@ def holdout_evaluation(
 
     The held-out ROC area and mean absolute error are logged, and saved with the models.
     """
-    matrix = feature_matrix(spark, data_dir)
+    matrix = checkpointed(feature_matrix(spark, data_dir))
     store, training = _holdout_store(model_dir, matrix, boosting)
     store.train(training, boosting)
     scored = checkpointed(
@@ -128,7 +128,7 @@ def boosting_curve(
 
     The models are those that ``holdout_evaluation`` saved, and are fitted first if it hasn't.
     """
-    matrix = feature_matrix(spark, data_dir)
+    matrix = checkpointed(feature_matrix(spark, data_dir))
     store, training = _holdout_store(model_dir, matrix, boosting)
     store.train_if_incomplete(training, boosting)
     return validation.boosting_curve(matrix, store.load())

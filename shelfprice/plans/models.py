@@ -21,6 +21,7 @@ from shelfprice.operators import features, pricing, serving
 from shelfprice.plans.features import feature_matrix, stored_items
 from shelfprice.plans.upstream import upstream
 from shelfprice.session import checkpointed
+from shelfprice.sources.folders import Folder
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.warehouse import Warehouse
 
@@ -187,7 +188,9 @@ def explain_markdowns(
 
 def trained_store(items: DataFrame, model_dir: str | None, boosting: Boosting) -> ModelStore:
     """The model store, after fitting both models on the feature table if either was missing."""
-    matrix = features.feature_matrix(items)
+    if model_dir and (store := ModelStore(Folder(items.sparkSession, model_dir))).saved_regressor():
+        return store
+    matrix = features.feature_matrix(features.parsed_items(items))
     store = ModelStore.open(model_dir, matrix, boosting)
     store.train_if_incomplete(matrix, boosting)
     return store

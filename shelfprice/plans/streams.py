@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from shelfprice.clock import DEFAULT_AS_OF, business_day
 from shelfprice.functions.dates import instant, shelf_life_hours
 from shelfprice.models.boosting import Boosting
+from shelfprice.models.store import ModelStore
 from shelfprice.operators.decisions import QUEUED
 from shelfprice.operators.keys import ITEM_STORE
 from shelfprice.plans.models import trained_store
 from shelfprice.sources import schemas
-from shelfprice.sources.folders import Versions
+from shelfprice.sources.folders import Folder, Versions
 from shelfprice.sources.inputs import MAX_FILES_PER_BATCH, Inputs
 from shelfprice.sources.warehouse import Warehouse
 from shelfprice.streaming import approvals, inventory, reply_watch, sales, scores
@@ -155,12 +156,14 @@ def stream_model_scores(
 
     Without a ``model_dir``, finding the models takes a pass over all items. Only the first start
     makes it: a restart carries on with the same models, even if items or settings have changed.
+    If those models are gone from the shared folder, it finds or fits others like a first start.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     items = inputs.read_for_parsing(schemas.INVENTORY_FEATURES)
     progress = warehouse.stream_folder("update_scores")
     found = Versions(progress / "models")
-    if not model_dir and (earlier := found.newest()):
+    earlier = None if model_dir else found.newest()
+    if earlier and ModelStore(Folder(spark, earlier.notes["folder"])).saved_regressor():
         model_dir = earlier.notes["folder"]
     store = trained_store(items, model_dir, boosting)
     if not model_dir:

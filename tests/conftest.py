@@ -6,6 +6,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from shelfprice.models import boosting
+from shelfprice.operators import features
 from shelfprice.session import SHARED_FOLDER_SETTING, build_session
 from shelfprice.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
@@ -74,6 +75,20 @@ def fit_tasks(monkeypatch):
     return fits
 
 
+@pytest.fixture
+def parsed_histories(spark, monkeypatch):
+    """Counts the price histories that the tasks of a test parse."""
+    count, parse = spark.sparkContext.accumulator(0), features.number_array
+
+    @F.udf("array<double>")
+    def counted(prices):
+        count.add(1)
+        return prices
+
+    monkeypatch.setattr(features, "number_array", lambda text: counted(parse(text)))
+    return count
+
+
 @pytest.fixture(scope="session")
 def make(spark):
     return Builders(spark)

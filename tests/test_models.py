@@ -18,7 +18,7 @@ from shelfprice.models.store import ModelStore
 from shelfprice.operators.features import FEATURES
 from shelfprice.plans import landing, markdowns, models, streams
 from shelfprice.plans.features import feature_matrix, upsert_features
-from shelfprice.sources.folders import Folder
+from shelfprice.sources.folders import Folder, Versions
 from shelfprice.sources.inputs import Inputs
 from shelfprice.sources.schemas import FEATURE_UPDATES, INVENTORY_FEATURES
 from tests.builders import land, write_input
@@ -330,6 +330,31 @@ def test_a_stream_fits_in_small_tasks_and_restarts_without_reading_the_items(
     assert len(fit_tasks) == 2
 
 
+def test_a_stream_parses_each_item_once_over_all_its_starts(
+    spark, warehouse, parsed_histories, tmp_path
+):
+    items = [{"item_id": f"parsed-{n}", "price_history_7d": f"[{n}, 2]"} for n in range(20)]
+    write_input(tmp_path, INVENTORY_FEATURES, *items)
+    write_input(tmp_path, FEATURE_UPDATES, {})
+    for _ in range(2):
+        scored = streams.stream_model_scores(
+            spark, tmp_path, output_dir=warehouse.folder.path, boosting=ONE_TREE
+        )
+        assert (scored.count(), parsed_histories.value) == (1, len(items))
+
+
+def test_a_stream_whose_models_are_gone_saves_no_others_in_their_place(spark, warehouse, tmp_path):
+    write_input(tmp_path, INVENTORY_FEATURES, {})
+    write_input(tmp_path, FEATURE_UPDATES, {})
+    gone = tmp_path / "models_of_earlier_items"
+    Versions(warehouse.stream_folder("update_scores") / "models").record(folder=str(gone))
+    scored = streams.stream_model_scores(
+        spark, tmp_path, output_dir=warehouse.folder.path, boosting=ONE_TREE
+    )
+    assert scored.count() == 1
+    assert not gone.exists()
+
+
 def test_an_update_that_is_resent_later_is_scored_once(spark, warehouse, model_dir, tmp_path):
     for updates in ([{}], [{}, {"current_price": None}]):
         land(tmp_path, FEATURE_UPDATES, *updates)
