@@ -177,7 +177,7 @@ def explain_markdowns(
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Each item's SHAP values, and its three strongest reasons in French and Dutch."""
-    items = upstream(Inputs(spark, data_dir), tables_dir).items()
+    items = features.parsed_items(upstream(Inputs(spark, data_dir), tables_dir).items())
     store = trained_store(items, model_dir, boosting)
     models, saved = store.load(), store.saved_regressor()
     leaves = explanations.saved_leaves(spark, saved.path, models.regressor.treeWeights)

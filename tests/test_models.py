@@ -301,6 +301,13 @@ def test_explanations_count_every_item_of_a_fit_in_many_tasks(spark, fit_tasks,
         assert row["top_features"][0] == "stock_pressure"
 
 
+def test_fitting_and_explaining_parse_each_item_once(spark, parsed_histories, tmp_path):
+    items = [{"item_id": f"explained-{n}", "price_history_7d": f"[{n}, 2]"} for n in range(20)]
+    folder = write_input(tmp_path, INVENTORY_FEATURES, *items)
+    explained = records(models.explain_markdowns(spark, folder, boosting=ONE_TREE))
+    assert len(explained) == parsed_histories.value == len(items)
+
+
 def test_streamed_scores_equal_those_of_one_batch(spark, awkward_dir, model_dir, saved):
     updates = Inputs(spark, awkward_dir).read(FEATURE_UPDATES)
     streamed = streams.stream_model_scores(spark, awkward_dir, model_dir=model_dir)
