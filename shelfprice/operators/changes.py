@@ -62,7 +62,9 @@ def current_rows_by_morning(changes: DataFrame, feed: ChangeFeed, dates: DateRan
     """``current_rows`` per ``snapshot_date``, from what had arrived by that morning's refresh."""
     arrival = first_refresh_date("ingest_ts")
     images = _images(changes, feed)
-    newest = greatest_by_date(images, feed.key, "image", arrival, dates, ERP_ITEM_STORE)
+    # In order of store and item, neighbouring rows are alike and compress well in the shuffle.
+    key = list(dict.fromkeys(("werks", "matnr", *feed.key)))
+    newest = greatest_by_date(images, key, "image", arrival, dates, ERP_ITEM_STORE)
     return drop_tombstones(_unpacked(newest, feed))
 
 

@@ -19,24 +19,55 @@ def greatest_by_date(
     dates: DateRange,
     gathered_by: Sequence[str],
 ) -> DataFrame:
-    """Per key and ``snapshot_date``, the greatest ``value`` among the rows known by that date.
+    """Per key and ``snapshot_date``, the greatest struct ``value`` among the rows known by then.
 
-    Every date has its own maximum in one aggregation. So the log is shuffled once, and only
-    after it has been reduced to a row per key. Those rows are gathered by some of the keys before
-    they fan out to dates, which spares the steps that follow any shuffle of their own.
+    The log is reduced to a row per key before it is shuffled, and a value counts there only for
+    the date on which it arrived. Each value is then gathered once by some of the keys, with the
+    dates that it holds for. It fans out to them last, so the steps that follow need no shuffle.
     """
-    greatest = [
-        F.struct(
-            F.lit(day).alias("snapshot_date"),
-            F.max(F.when(known_from <= day, F.col(value))).alias(value),
-        )
-        for day in dates
-    ]
-    by_key = rows.groupBy(key_hash(keys), *keys).agg(F.array(*greatest).alias("_by_date"))
-    gathered = by_key.repartition(*gathered_by)
-    return gathered.select(*keys, F.inline("_by_date")).where(F.col(value).isNotNull())
+    arrival = F.greatest(known_from, F.lit(dates.first))
+    known = rows.where(known_from <= dates.last).withColumn("_arrival", arrival)
+    arrived = [F.max(F.when(F.col("_arrival") == day, F.col(value))) for day in dates]
+    so_far = [F.array_max(F.slice("_arrived", 1, place + 1)) for place in range(len(arrived))]
+    # A hash of all keys would scatter like rows, and add eight random bytes to each.
+    by_key = known.groupBy(key_hash(keys[:1]), *keys).agg(F.array(*arrived).alias("_arrived"))
+    periods = _periods(by_key.withColumn("_by_date", F.array(*so_far)), keys, dates)
+    return _gathered(periods, gathered_by, is_small=rows.rdd.getNumPartitions() <= 1).select(
+        *keys,
+        F.explode(F.sequence("_from", "_until")).alias("snapshot_date"),
+        F.struct(*rows.schema[value].dataType.names).alias(value),
+    )
 
 
 def on_snapshot_date(by_date: str, dates: DateRange) -> Column:
     """The row's own element of an array that has one for each of ``dates``."""
     return F.get(by_date, F.datediff("snapshot_date", F.lit(dates.first)))
+
+
+def _periods(by_key: DataFrame, keys: Sequence[str], dates: DateRange) -> DataFrame:
+    """Each value in ``_by_date`` once, with the dates ``_from`` and ``_until`` which it holds.
+
+    Its fields become plain columns, so that Spark filters and prunes them ahead of a shuffle.
+    """
+    value = F.col("_value")
+    held = by_key.withColumn("_value", F.explode(F.array_distinct("_by_date")))
+    days_before = F.array_position("_by_date", value).cast("int") - 1
+    days_after = F.array_position(F.reverse("_by_date"), value).cast("int") - 1
+    return held.where(value.isNotNull()).select(
+        *keys,
+        "_value.*",
+        F.date_add(F.lit(dates.first), days_before).alias("_from"),
+        F.date_sub(F.lit(dates.last), days_after).alias("_until"),
+    )
+
+
+def _gathered(periods: DataFrame, keys: Sequence[str], is_small: bool) -> DataFrame:
+    """The periods by these keys, in all the session's shuffle partitions unless the log is small.
+
+    Adaptive execution merges partitions by their bytes, unaware that the rows are to fan out.
+    """
+    if is_small:
+        return periods.repartition(*keys)
+    settings = periods.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return periods.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)

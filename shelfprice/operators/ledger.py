@@ -7,6 +7,7 @@ per key however busy an item is.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -100,7 +101,8 @@ def ledger_by_morning(
     """Each morning's ledger of current stock, as it could be known then, in one pass."""
     grain, morning = ("snapshot_date", *ITEM_STORE), refresh_instant("snapshot_date")
     stock = current_rows_by_morning(feeds.stock, LOCATIONS, dates)
-    expiry = current_rows_by_morning(feeds.expiry, BINS, dates)
+    # A bin's other values only break ties between changes that give the same expiry date.
+    expiry = current_rows_by_morning(feeds.expiry, replace(BINS, values=("vfdat",)), dates)
     books = price_book_by_morning(feeds.prices, dates)
     priced = aligned_join(sellable_stock(stock, expiry, morning, grain), books, ITEM_STORE)
     entries = priced.withColumn("entry", on_snapshot_date("prices", dates))

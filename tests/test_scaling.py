@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfprice.clock import DEFAULT_WEEK
 from shelfprice.operators import decisions
 from shelfprice.operators.joins import as_of_lookup
+from shelfprice.operators.ledger import Feeds, ledger_by_morning
 from shelfprice.operators.ordering import with_position, with_running_total
 from shelfprice.plans import erp, markdowns, reports, signals, stores, uploads
 from shelfprice.plans.upstream import FromFeeds
@@ -35,6 +36,18 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffled_columns(plan_of):
+    """The names of the columns that go through the shuffles whose description has some text."""
+
+    def columns(frame, text):
+        shuffle = r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: .*"
+        inputs = re.findall(shuffle + re.escape(text), plan_of(frame, "formatted"))
+        return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+    return columns
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -94,6 +107,19 @@ def test_a_backfill_shuffles_nothing_after_fanning_out_to_dates(spark, small_dir
     assert len(exchanges) == 5 and not any("snapshot_date" in line for line in exchanges)
 
 
+def test_a_backfill_gathers_only_the_values_in_use(spark, small_dir, shuffled_columns):
+    week = FromFeeds(Inputs(spark, small_dir)).morning_recommendations(DEFAULT_WEEK)
+    gathered = shuffled_columns(week.select("discount_pct"), "REPARTITION")
+    assert gathered == {"matnr", "werks", "labst", "meinh", "vfdat", "_from", "_until"}
+
+
+def test_only_small_feeds_fan_out_in_merged_partitions(spark, small_dir):
+    feeds = Inputs(spark, small_dir).feeds()
+    split = Feeds(*(feed.union(feed) for feed in feeds))
+    few, many = (ledger_by_morning(f, DEFAULT_WEEK).rdd.getNumPartitions() for f in (feeds, split))
+    assert few < many == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_approvals_of_a_hot_item_are_split_over_tasks(spark, settings, plan_of):
     settings(
         {
