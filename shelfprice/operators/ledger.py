Shuffle only the columns that feature_snapshots uses

Symptom: feature_snapshots wrote 269 MB of shuffle for 0.07 GB of input.
Evidence: Beside the change feeds, the price book shuffled 39.5 MB, including each date's newest price line, which no feature uses. All dates' sales and receipts also went along into the weather join.
Fix: Let Spark prune those values: every column of the morning price book is an array of its own, and a row takes its date's sales and receipt before the weather join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 962 -> 961 s, shuffle 2.99 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.95 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1208 -> 608 MB; at 6 GB of input CPU 4028 -> 3811 s, shuffle 18.94 -> 12.91 GB, spill 5.92 -> 2.35 GB, read 5.76 -> 5.63 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 1145 -> 1044 MB; with hot keys, at 1 GB of input CPU 1005 -> 994 s, shuffle 3.30 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.91 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 1147 -> 602 MB.

@@ -105,8 +105,8 @@ def ledger_by_morning(
     expiry = current_rows_by_morning(feeds.expiry, replace(BINS, values=("vfdat",)), dates)
     books = price_book_by_morning(feeds.prices, dates)
     priced = aligned_join(sellable_stock(stock, expiry, morning, grain), books, ITEM_STORE)
-    entries = priced.withColumn("entry", on_snapshot_date("prices", dates))
-    return _with_features(entries.select("*", "entry.*"), morning, grain, defaults)
+    entry = {name: on_snapshot_date(name, dates) for name in books.drop(*ITEM_STORE).columns}
+    return _with_features(priced.withColumns(entry), morning, grain, defaults)
 
 
 def sellable_stock(

@@ -53,11 +53,20 @@ def price_book(conditions: DataFrame, day: date, mean_days: int = MEAN_DAYS) ->
 def price_book_by_morning(
     conditions: DataFrame, dates: DateRange, mean_days: int = MEAN_DAYS
 ) -> DataFrame:
-    """Per item and store, ``prices``: for each date, its entry from what had arrived by morning."""
+    """``price_book`` in arrays that hold, for each date, what had arrived by its morning.
+
+    Every column is an array of its own, so that Spark reads and shuffles only for those in use.
+    """
     known_from = F.greatest(F.col("batch_date").try_cast("date"), first_refresh_date("ingest_ts"))
-    entries = [F.struct(*_book_entry(known_from <= day, day, mean_days)) for day in dates]
+    entries = [_book_entry(known_from <= day, day, mean_days) for day in dates]
+    prices, batch_dates, recent_rows, means = zip(*entries)
     lines = base_price_lines(conditions, dates.last)
-    return lines.groupBy(*ITEM_STORE).agg(F.array(*entries).alias("prices"))
+    return lines.groupBy(*ITEM_STORE).agg(
+        F.array(*prices).alias("latest_price"),
+        F.array(*batch_dates).alias("latest_batch_date"),
+        F.array(*recent_rows).alias("recent_rows"),
+        F.array(*means).alias("price_history_mean"),
+    )
 
 
 def price_changes(conditions: DataFrame) -> DataFrame:

@@ -92,13 +92,12 @@ def feature_snapshots(
 
     velocity = sales.velocity(on_snapshot_date("week_units", dates))
     last_receipt = on_snapshot_date("last_receipts", dates)
+    age = F.datediff("snapshot_date", last_receipt)
+    # A row takes its own date's values first, or the weather's join would shuffle all dates'.
+    dated = joined.withColumns({"inventory_age_days": age, "sales_velocity_7d": velocity})
     weather = _weather_of_days_before(readings, dates)
-    measured = lookup(joined, weather, ["store_id", "snapshot_date"]).withColumns(
-        {
-            "inventory_age_days": F.datediff("snapshot_date", last_receipt),
-            "stock_pressure": ratio_if_positive(F.col("stock"), velocity),
-            "sales_velocity_7d": velocity,
-        }
+    measured = lookup(dated, weather, ["store_id", "snapshot_date"]).withColumn(
+        "stock_pressure", ratio_if_positive(F.col("stock"), F.col("sales_velocity_7d"))
     )
     return measured.select(
         *_ITEM_STORE_DATE, "stock", *(F.col(name).cast("double") for name in FEATURES)

@@ -120,6 +120,16 @@ def test_only_small_feeds_fan_out_in_merged_partitions(spark, small_dir):
     assert few < many == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_features_shuffle_neither_price_lines_nor_other_dates(
+    spark, small_dir, settings, plan_of, shuffled_columns
+):
+    settings(NO_BROADCAST)
+    snapshots = FromFeeds(Inputs(spark, small_dir)).feature_snapshots(DEFAULT_WEEK)
+    assert not re.findall("ReadSchema: .*knumv", plan_of(snapshots, "formatted"))
+    to_weather = shuffled_columns(snapshots, "coalesce(snapshot_date")
+    assert "stock" in to_weather and not to_weather & {"week_units", "last_receipts"}
+
+
 def test_the_approvals_of_a_hot_item_are_split_over_tasks(spark, settings, plan_of):
     settings(
         {
